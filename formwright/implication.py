@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from formwright.model import Columns, Dependency, NormalForm, merged, per_column, without
+from formwright.model import Columns, Dependency, NormalForm, merged, per_column, shared, without
 
 
 def closure(columns: Iterable[str], fds: Sequence[Dependency]) -> set[str]:
@@ -30,16 +30,17 @@ def violates(form: NormalForm, fd: Dependency, key: Columns, fds: Sequence[Depen
     return not is_superkey(fd.lhs, key, fds)
 
 
-def restrict(fds: Sequence[Dependency], columns: Iterable[str]) -> list[Dependency]:
+def restrict(fds: Sequence[Dependency], columns: Sequence[str]) -> list[Dependency]:
     """The dependencies that remain among ``columns``, one right column each.
 
     Chains through an absent column are bridged: without ``B``, ``A -> B`` and ``B,C -> D`` leave
     ``A,C -> D`` (Gottlob, "Computing covers for embedded functional dependencies", 1987).
     """
     rules = per_column(fds)
-    for absent in without(merged(fd.columns for fd in fds), columns):
+    in_order = merged([columns, *(fd.columns for fd in fds)])
+    for absent in without(in_order, columns):
         bridges = [
-            Dependency(before.lhs + without(after.lhs, [absent]), after.rhs)
+            Dependency(shared(in_order, before.lhs + without(after.lhs, [absent])), after.rhs)
             for before in rules
             for after in rules
             if absent in before.rhs and absent in after.lhs

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formwright.model import Declarations, MultivaluedDependency
+from formwright.model import Declarations, MultivaluedDependency, NormalForm
+from formwright.parallel import spread
 from formwright.plans.merge import Feed
+from formwright.plans.normalize import Normalization, normalize
 from formwright.sources import files
 from formwright.sources.archive import unpack_files
 from formwright.sources.scratch import new_folder
@@ -143,7 +145,7 @@ class Archive:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "file_id bigint, file_name string, csv_bytes binary"
-        return read_table(spark, data_dir, self.name, schema, spread=True)
+        return spread(read_table(spark, data_dir, self.name, schema))
 
     def unpack(self, spark: SparkSession, data_dir: str) -> str:
         """A folder with the files, which lasts as long as the application."""
@@ -155,3 +157,9 @@ class Archive:
 
 ORDER_FILES = Archive("order_files", CAFE_ORDERS)
 ENROLMENT_FILES = Archive("enrolment_files", ENROLMENTS)
+
+
+def third_normal_form(spark: SparkSession, data_dir: str, dataset: Dataset) -> Normalization:
+    """A dataset's lazy 3NF tables, trusting its declarations."""
+    rows = dataset.read(spark, data_dir)
+    return normalize(rows, dataset.declared, NormalForm.THIRD, on_violation="trust")

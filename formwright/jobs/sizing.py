@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formwright.jobs.datasets import CAFE_ORDERS, COURSE_BOOKS, DELIVERIES, ENROLMENTS
-from formwright.jobs.warehouse import third_normal_form
+from formwright.jobs.datasets import (
+    CAFE_ORDERS,
+    COURSE_BOOKS,
+    DELIVERIES,
+    ENROLMENTS,
+    third_normal_form,
+)
 from formwright.operators import estimates, profiling
 from formwright.operators.lists import clean_cells
 from formwright.operators.relational import union_labelled
@@ -19,7 +24,7 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_redundancy_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes that each split of the cleaned orders would save."""
-    orders = clean_cells(CAFE_ORDERS.read(spark, data_dir, spread=True))
+    orders = clean_cells(CAFE_ORDERS.read(spark, data_dir))
     return profiling.measure_savings(orders, CAFE_ORDERS.declared.fds)
 
 
@@ -32,7 +37,7 @@ def estimate_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_dependency_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all pairs of order columns for likely dependencies, in one scan."""
-    return estimates.estimate_pair_strengths(CAFE_ORDERS.read(spark, data_dir, spread=True))
+    return estimates.estimate_pair_strengths(CAFE_ORDERS.read(spark, data_dir))
 
 
 def estimate_heavy_determinants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from formwright.jobs.datasets import (
     MENU_OPTIONS,
     MILK_CHOICE,
     ORDER_FILES,
+    third_normal_form,
 )
-from formwright.jobs.warehouse import third_normal_form
 from formwright.model import Dependency, without
 from formwright.operators.relational import empty_table, stack_tables
 from formwright.plans.normalize import normalize

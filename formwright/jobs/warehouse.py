@@ -12,8 +12,8 @@ from formwright.jobs.datasets import (
     ENROLMENT_FEED,
     ENROLMENTS,
     ORDER_FILES,
+    third_normal_form,
 )
-from formwright.model import NormalForm
 from formwright.operators.changes import apply_changes, facts_lost_by_deletion
 from formwright.operators.ddl import as_script, create_statements
 from formwright.operators.decompose import split_on_mvd
@@ -34,20 +34,13 @@ from formwright.operators.surrogates import with_surrogate_keys
 from formwright.parallel import run_together
 from formwright.plans.append import append_new_rows
 from formwright.plans.merge import VersionedTables
-from formwright.plans.normalize import Normalization, normalize, rejected_table
+from formwright.plans.normalize import rejected_table
 from formwright.plans.stages import STATEMENTS_FILE
 from formwright.sources import files
 from formwright.sources.catalog import load_relations, save_relations
 from formwright.sources.csv_scan import read_csv
 from formwright.sources.scratch import new_folder
 from formwright.sources.store import TableStore
-from formwright.sources.tables import Dataset
-
-
-def third_normal_form(spark: SparkSession, data_dir: str, dataset: Dataset) -> Normalization:
-    """A dataset's lazy 3NF tables, trusting its declarations."""
-    rows = dataset.read(spark, data_dir)
-    return normalize(rows, dataset.declared, NormalForm.THIRD, on_violation="trust")
 
 
 def publish_catalog_tables(

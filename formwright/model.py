@@ -251,7 +251,7 @@ def require_distinct_names(names: Sequence[str]) -> None:
     """Raise ``ValueError`` if two names are equal but for case, which Spark cannot tell apart."""
     counts = Counter(name.lower() for name in names)
     if colliding := [name for name in names if counts[name.lower()] > 1]:
-        raise ValueError(f"column names collide: {colliding}")
+        raise ValueError(f"names collide: {colliding}")
 
 
 def require_comparable(df: DataFrame) -> None:

@@ -30,8 +30,8 @@ from formwright.operators.join_dependencies import violations_of_5nf
 from formwright.operators.lists import check_1nf
 from formwright.operators.lossless import check_lossless
 from formwright.operators.relational import select, summary_table
-from formwright.operators.tagging import distinct_counts, totals
-from formwright.operators.validation import INCOMPLETE, combination_counts, side_labels
+from formwright.operators.tagging import totals
+from formwright.operators.validation import INCOMPLETE, combination_counts, group_sizes, side_labels
 from formwright.parallel import run_together
 
 # Tables with more columns are searched for join dependencies only on request.
@@ -151,12 +151,7 @@ def _count_jds(relation: Relation, declared: Declarations, search_width: int) ->
 
 def _audit_fds(relation: Relation, fds: Dependencies, form: NormalForm) -> DataFrame:
     fds = fds_on(relation.df, fds)
-    groups = distinct_counts(
-        relation.df,
-        [fd.lhs for fd in fds],
-        _variants=[fd.rhs for fd in fds],
-        _rows=[relation.columns] * len(fds),
-    )
+    groups = group_sizes(relation.df.distinct(), fds)
     labels = _labels(relation, fds) | {
         "_harmful": [violates(form, fd, relation.key, fds) for fd in fds]
     }

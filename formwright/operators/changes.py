@@ -17,10 +17,15 @@ from formwright.model import (
     shared,
     without,
 )
-from formwright.operators.conflicts import memberships
+from formwright.operators.conflicts import memberships, sides_per_tag
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, extend, project, select, union_all
-from formwright.operators.tagging import TAG, constant_per_tag, struct_per_tag, tag_projections
+from formwright.operators.tagging import (
+    TAG,
+    aggregate_projections,
+    constant_per_tag,
+    struct_per_tag,
+)
 from formwright.sources.scratch import materialize
 
 
@@ -61,11 +66,7 @@ def judge_against_facts(
         if not holders:
             raise ValueError(f"no known table holds all columns of {fd}")
         tables.append(select(holders[0], fd.columns, _tag=str(tag)))
-    facts = select(
-        union_all(tables),
-        _group=struct_per_tag([fd.lhs for fd in fds]),
-        _variant=struct_per_tag([fd.rhs for fd in fds]),
-    ).distinct()
+    facts = select(union_all(tables), **sides_per_tag(fds)).distinct()
 
     claims = memberships(incoming, fds, keep)
     claims = join_on(claims, extend(project(facts, ["_group"]), _seen="true"), ["_group"], "left")
@@ -87,7 +88,7 @@ def judge_insertions(stored: Sequence[Relation], incoming: DataFrame) -> DataFra
     """
     column_sets = [relation.columns for relation in stored]
     key = struct_per_tag([relation.key for relation in stored])
-    offered = materialize(extend(tag_projections(incoming, column_sets).distinct(), _key=key))
+    offered = materialize(extend(aggregate_projections(incoming, column_sets), _key=key))
     present = union_all(extend(it.df, _tag=str(tag)) for tag, it in enumerate(stored))
     present = join_on(extend(present, _key=key), select(offered, ["_key"]), ["_key"], "semi")
 
@@ -111,13 +112,12 @@ def facts_lost_by_deletion(df: DataFrame, doomed: DataFrame, fds: Dependencies)
     fds = fds_on(df, fds)
     marks = extend(doomed.distinct(), _doomed="true")
     rows = join_on(df.distinct(), marks, doomed.columns, "left")
-    tagged = tag_projections(rows, [fd.columns for fd in fds], keep=["_doomed"])
-    facts = aggregate(
-        tagged, without(tagged.columns, ["_doomed"]), _rows="count(*)", _gone="count(_doomed)"
+    facts = aggregate_projections(
+        rows, [fd.columns for fd in fds], _rows="count(*)", _gone="count(_doomed)"
     )
     return select(
         facts.where("_gone = _rows"),
         lhs=constant_per_tag([label(fd.lhs) for fd in fds]),
-        **{name: quote(name) for name in shared(df.columns, tagged.columns)},
+        **{name: quote(name) for name in shared(df.columns, facts.columns)},
         deleted_rows="_gone",
     )

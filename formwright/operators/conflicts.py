@@ -30,11 +30,10 @@ from formwright.operators.profiling import text_columns
 from formwright.operators.relational import aggregate, extend, select
 from formwright.operators.tagging import (
     TAG,
+    aggregate_tagged,
     constant_per_tag,
-    mask,
     per_tag,
     struct_per_tag,
-    tag_projections,
     tag_rows,
     totals,
 )
@@ -48,15 +47,22 @@ def memberships(
 
     Without ``null_groups``, a left value that contains a null belongs to no group.
     """
-    tagged = tag_rows(df, len(fds))
-    if not null_groups:
-        tagged = tagged.where(f"NOT {per_tag(any_null(fd.lhs) for fd in fds)}")
-    return select(
-        tagged,
-        [TAG, *keep],
-        _group=struct_per_tag([fd.lhs for fd in fds]),
-        _variant=struct_per_tag([fd.rhs for fd in fds]),
-    )
+    return select(_tag_members(df, fds, null_groups), [TAG, *keep], **sides_per_tag(fds))
+
+
+def count_variants(df: DataFrame, fds: Sequence[Dependency], null_groups: bool = True) -> DataFrame:
+    """The distinct ``memberships``, each with its ``_rows`` and the dependency's own columns."""
+    tagged = _tag_members(df, fds, null_groups)
+    variants = aggregate_tagged(tagged, [fd.columns for fd in fds], _rows="count(*)")
+    return extend(variants, **sides_per_tag(fds))
+
+
+def sides_per_tag(fds: Sequence[Dependency]) -> dict[str, str]:
+    """SQL for the ``_group`` and the ``_variant`` of a row that is tagged by dependency."""
+    return {
+        "_group": struct_per_tag([fd.lhs for fd in fds]),
+        "_variant": struct_per_tag([fd.rhs for fd in fds]),
+    }
 
 
 def fd_violations(df: DataFrame, fds: Dependencies) -> DataFrame:
@@ -66,11 +72,7 @@ def fd_violations(df: DataFrame, fds: Dependencies) -> DataFrame:
     ``n_rows``, the distinct rows with this variant, and the group's ``n_variants``.
     """
     fds = fds_on(df, fds)
-    tagged = tag_projections(df.distinct(), [fd.columns for fd in fds])
-    variants = extend(
-        aggregate(tagged, tagged.columns, _rows="count(*)"),
-        _group=struct_per_tag([fd.lhs for fd in fds]),
-    )
+    variants = count_variants(df.distinct(), fds)
     # Counting by _rows keeps both sides of the join identical, so that their shuffle is shared.
     disputed = aggregate(variants, ["_group"], _variants="count_if(_rows > 0)")
     columns = shared(df.columns, merged(fd.columns for fd in fds))
@@ -93,17 +95,20 @@ def conflicts_after_cleaning(df: DataFrame, fds: Dependencies) -> DataFrame:
     fields = [df.schema[rule.rhs[0]] for rule in rules]
     value = per_tag(f"IF({quote(it.name)} IS NULL, NULL, {as_text(it)})" for it in fields)
     tagged = extend(tag_rows(df, len(rules)), _value=value)
-    raw = mask(tagged, [rule.lhs for rule in rules], ["_value"]).distinct()
+    raw = aggregate_tagged(tagged, [(*rule.lhs, "_value") for rule in rules])
 
     is_text = constant_per_tag([field.name in text_columns(df) for field in fields])
-    group = [TAG, *merged(rule.lhs for rule in rules)]
-    spellings = aggregate(
+    spellings = aggregate_tagged(
         extend(raw, _cleaned=f"IF({is_text}, {cleaned('_value')}, _value)"),
-        [*group, "_cleaned"],
+        [(*rule.lhs, "_cleaned") for rule in rules],
         _spellings="count(*)",
     )
-    groups = aggregate(
-        spellings, group, _raw="sum(_spellings)", _clean="count(*)", _real="count(_cleaned)"
+    groups = aggregate_tagged(
+        spellings,
+        [rule.lhs for rule in rules],
+        _raw="sum(_spellings)",
+        _clean="count(*)",
+        _real="count(_cleaned)",
     )
     return totals(
         groups,
@@ -126,7 +131,7 @@ def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -
     members = memberships(
         extend(df, _entity=struct_of(entity)), fds, keep=["_entity"], null_groups=False
     )
-    variants = select(members, ["_group", "_variant"]).distinct()
+    variants = count_variants(df, fds, null_groups=False)
     disputed = aggregate(variants, ["_group"], _variants="count(*)").where("_variants > 1")
     disputed = materialize(select(disputed, ["_group"], dst="monotonically_increasing_id()"))
 
@@ -143,3 +148,8 @@ def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -
         **{f"cluster_{name}": f"_first.{quote(name)}" for name in entity},
         cluster_size="_size",
     )
+
+
+def _tag_members(df: DataFrame, fds: Sequence[Dependency], null_groups: bool) -> DataFrame:
+    tagged = tag_rows(df, len(fds))
+    return tagged if null_groups else tagged.where(f"NOT {per_tag(any_null(it.lhs) for it in fds)}")

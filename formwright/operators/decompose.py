@@ -44,6 +44,7 @@ from formwright.operators.lossless import check_lossless
 from formwright.operators.profiling import text_columns
 from formwright.operators.relational import project, project_away
 from formwright.operators.validation import check_mvds
+from formwright.parallel import map_together
 
 BASE_TABLE = "BaseTable_1NF"
 
@@ -208,10 +209,12 @@ def _split_each(
     relations: Sequence[Relation], split: Callable[[Relation], Iterable[Relation]]
 ) -> list[Relation]:
     """Split every table. Tables keep their names; a new name that is taken gets a number."""
+    if not relations:
+        return []
+    splits = map_together(relations[0].df.sparkSession, lambda it: list(split(it)), relations)
     taken = {relation.name.lower() for relation in relations}
     result = []
-    for relation in relations:
-        pieces = list(split(relation))
+    for relation, pieces in zip(relations, splits):
         for piece in pieces:
             if not (piece is pieces[-1] and piece.name == relation.name):
                 names = (f"{piece.name}_{number}" if number else piece.name for number in count())

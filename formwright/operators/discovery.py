@@ -14,7 +14,7 @@ from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import array, as_text, quote
+from formwright.functions.sql import array, quote, struct_of
 from formwright.model import (
     Columns,
     Dependencies,
@@ -23,19 +23,18 @@ from formwright.model import (
     label,
     require_comparable,
     shared,
-    without,
 )
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, extend, select, summary_table
 from formwright.operators.tagging import (
     TAG,
-    constant_per_tag,
-    mask,
-    tag_projections,
+    aggregate_projections,
+    aggregate_tagged,
+    retag,
     tag_rows,
     totals,
 )
-from formwright.operators.validation import side_labels
+from formwright.operators.validation import group_sizes, side_labels, sum_up_variants
 from formwright.sources.scratch import materialize, materialize_measuring
 
 ColumnSet = frozenset[str]
@@ -94,46 +93,21 @@ def score_column_pairs(df: DataFrame) -> DataFrame:
     fewest distinct rows that must go for the dependency to hold. Both directions of a pair are
     read from one count of its value combinations.
     """
-    columns = df.columns
-    pairs = list(combinations(range(len(columns)), 2))
-    cells = select(df.distinct(), _cells=array(as_text(field) for field in df.schema))
-    combos = aggregate(
-        select(
-            tag_rows(cells, len(pairs)),
-            [TAG],
-            _one=f"_cells[{constant_per_tag([i for i, _ in pairs])}]",
-            _other=f"_cells[{constant_per_tag([j for _, j in pairs])}]",
-        ),
-        [TAG, "_one", "_other"],
-        _rows="count(*)",
-    )
-    directed = select(
-        extend(combos, _turn="explode(array(0, 1))"),
-        ["_rows"],
-        _tag=f"2 * {TAG} + _turn",
-        _left="IF(_turn = 0, _one, _other)",
-    )
-    fds = [Dependency(columns[i], columns[j]) for pair in pairs for i, j in permutations(pair)]
-    return _scores(directed, fds)
+    pairs = list(combinations(df.columns, 2))
+    fds = [Dependency(*turned) for pair in pairs for turned in permutations(pair)]
+    combos = aggregate_projections(df.distinct(), pairs, _rows="count(*)")
+    return _scores(sum_up_variants(retag(combos, pairs, [fd.columns for fd in fds]), fds), fds)
 
 
 def score_fds(rows: DataFrame, fds: Dependencies) -> DataFrame:
     """The scores of ``score_column_pairs`` for chosen dependencies. Repeated rows all count."""
     fds = fds_on(rows, fds)
-    tagged = tag_projections(rows, [fd.columns for fd in fds])
-    variants = aggregate(tagged, tagged.columns, _rows="count(*)")
-    return _scores(mask(variants, [fd.lhs for fd in fds], keep=["_rows"]), fds)
+    return _scores(group_sizes(rows, fds), fds)
 
 
-def _scores(variants: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
-    """Sum up a table of tag, left value and ``_rows`` that has one row per right side."""
-    group = without(variants.columns, ["_rows"])
+def _scores(groups: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
     summary = totals(
-        aggregate(variants, group, _size="sum(_rows)", _top="max(_rows)"),
-        side_labels(fds),
-        n_rows="_size",
-        n_groups="1",
-        rows_to_remove="_size - _top",
+        groups, side_labels(fds), n_rows="_rows", n_groups="1", rows_to_remove="_rows - _most"
     )
     return extend(summary, confidence="1 - coalesce(try_divide(rows_to_remove, n_rows), 0D)")
 
@@ -146,7 +120,6 @@ def _refine(
     """Test the claims that the known agreements allow, until all of them have stood the test."""
     agreements: set[ColumnSet] = set()
     proven: dict[ColumnSet, ColumnSet] = {}
-    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     while True:
         current = claims(agreements)
         untested = {lhs: rhs for lhs, rhs in current.items() if not rhs <= proven.get(lhs, lhs)}
@@ -166,14 +139,13 @@ def _counterexamples(
     """Per failing left side, the column sets on which a refuting pair of each group agrees."""
     lefts = [shared(columns, lhs) for lhs in claims]
     wholes = [shared(columns, lhs | rhs) for lhs, rhs in claims.items()]
-    variants = tag_projections(rows, wholes, keep=["_row"])
+    variants = tag_rows(rows, len(claims))
     if any(whole != columns for whole in wholes):
-        variants = aggregate(variants, variants.drop("_row").columns, _row="min(_row)")
-    members = mask(variants, lefts, keep=["_row"])
-    groups = aggregate(members, members.drop("_row").columns, _one="min(_row)", _other="max(_row)")
+        variants = aggregate_tagged(variants, wholes, _row="min(_row)")
+    groups = aggregate_tagged(variants, lefts, _one="min(_row)", _other="max(_row)")
 
     pairs = select(groups.where("_one < _other"), [TAG, "_one", "_other"])
-    cells = f"struct({', '.join(map(quote, columns))})"
+    cells = struct_of(columns)
     for side in ("_one", "_other"):
         pairs = join_on(pairs, select(rows, **{side: "_row", f"{side}_cells": cells}), [side])
     agreed = array(f"_one_cells.{name} <=> _other_cells.{name}" for name in map(quote, columns))

@@ -8,11 +8,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import array, fingerprint, literal, named_struct, quote
+from formwright.functions.sql import array, fingerprint, literal, named_struct, quote, quoted
 from formwright.model import Columns, as_columns, merged, require_columns
-from formwright.operators.profiling import column_report, text_columns
+from formwright.operators.profiling import text_columns
 from formwright.operators.relational import aggregate, extend, select
 from formwright.operators.tagging import TAG, constant_per_tag, per_tag, tag_rows
+from formwright.parallel import spread
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -24,35 +25,29 @@ TRACKED_VALUES = 10_000
 def estimate_projection_sizes(df: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
     """Per planned table: ``table_name``, the exact ``input_rows`` and its ``estimated_rows``."""
     require_columns(df, merged(tables.values()))
-    hashes = {f"_hash_{i}": fingerprint(columns) for i, columns in enumerate(tables.values())}
-    rows = (
-        {"table_name": literal(name), "input_rows": "count(*)", "estimated_rows": _distinct(hashed)}
-        for name, hashed in zip(tables, hashes)
+    return select(
+        _one_row_each(_sketch_sizes(df, list(tables.values())), len(tables)),
+        table_name=constant_per_tag(list(tables)),
+        input_rows="_rows",
+        estimated_rows=f"_sizes[{TAG}]",
     )
-    schema = "table_name string, input_rows bigint, estimated_rows bigint"
-    return column_report(select(df, **hashes), rows, schema)
 
 
 def estimate_pair_strengths(df: DataFrame) -> DataFrame:
     """Per ordered pair of columns: ``lhs, rhs, lhs_values, pair_values, strength``.
 
-    ``lhs -> rhs`` holds if adding ``rhs`` creates no new values, so its strength is near 1. Each
-    cell is hashed once, and both directions of a pair share a sketch.
+    ``lhs -> rhs`` holds if adding ``rhs`` creates no new values, so its strength is near 1. Both
+    directions of a pair share a sketch.
     """
-    columns = df.columns
-    hashed = select(df, **{f"_hash_{i}": fingerprint([name]) for i, name in enumerate(columns)})
-    sketched = list(combinations_with_replacement(range(len(columns)), 2))
-    sketches = array(_sketch(f"xxhash64(_hash_{i}, _hash_{j})") for i, j in sketched)
-    counts = select(hashed, _counts=f"transform({sketches}, it -> hll_sketch_estimate(it))")
-
-    slots = {pair: slot for slot, pair in enumerate(sketched)}
-    pairs = list(permutations(range(len(columns)), 2))
+    sketched = [as_columns(pair) for pair in combinations_with_replacement(df.columns, 2)]
+    slots = {frozenset(columns): slot for slot, columns in enumerate(sketched)}
+    pairs = list(permutations(df.columns, 2))
     report = select(
-        tag_rows(counts, len(pairs)),
-        lhs=constant_per_tag([columns[i] for i, _ in pairs]),
-        rhs=constant_per_tag([columns[j] for _, j in pairs]),
-        lhs_values=f"_counts[{constant_per_tag([slots[i, i] for i, _ in pairs])}]",
-        pair_values=f"_counts[{constant_per_tag([slots[min(it), max(it)] for it in pairs])}]",
+        _one_row_each(_sketch_sizes(df, sketched), len(pairs)),
+        lhs=constant_per_tag([lhs for lhs, _ in pairs]),
+        rhs=constant_per_tag([rhs for _, rhs in pairs]),
+        lhs_values=f"_sizes[{constant_per_tag([slots[frozenset(it[:1])] for it in pairs])}]",
+        pair_values=f"_sizes[{constant_per_tag([slots[frozenset(it)] for it in pairs])}]",
     )
     return extend(report, strength="least(try_divide(lhs_values, pair_values), 1D)")
 
@@ -104,7 +99,7 @@ def width_percentiles(df: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
         n_values="max(_total)",
         width="min(_length) FILTER (WHERE _up_to * 100 >= _total * percentile)",
     )
-    named = extend(widths, column_name=f"CAST({constant_per_tag(texts)} AS STRING)")
+    named = extend(widths, column_name=constant_per_tag(texts))
     return select(named, ["column_name", "percentile", "n_values", "width"])
 
 
@@ -124,9 +119,21 @@ def sample_groups(
     return df.where(f"{draw} < {int(fraction * 2**53)}").distinct()
 
 
-def _sketch(hashed: str) -> str:
-    return f"hll_sketch_agg({hashed}, {SKETCH_BITS})"
+def _sketch_sizes(df: DataFrame, column_sets: Sequence[Columns]) -> DataFrame:
+    """One row: ``_rows``, and ``_sizes``, the estimated distinct values of each column set.
+
+    Each cell is hashed once, however many sets have its column.
+    """
+    hashed = select(df, **{name: fingerprint([name]) for name in merged(column_sets)})
+    if len(column_sets) > len(df.columns):
+        hashed = spread(hashed)
+    sketches = array(
+        f"hll_sketch_agg(xxhash64({', '.join(quoted(columns))}), {SKETCH_BITS})"
+        for columns in column_sets
+    )
+    sizes = f"transform({sketches}, it -> hll_sketch_estimate(it))"
+    return select(hashed, _rows="count(*)", _sizes=sizes)
 
 
-def _distinct(hashed: str) -> str:
-    return f"hll_sketch_estimate({_sketch(hashed)})"
+def _one_row_each(summary: DataFrame, n_tags: int) -> DataFrame:
+    return extend(summary, _tag=f"explode({literal(range(n_tags))})")

@@ -2,55 +2,57 @@
 
 Each division of the columns into three non-empty blocks gives three pieces, the unions of two
 blocks. Any two of these pieces, or all three, are a candidate. That covers every split in two and
-every cyclic split in three whose pieces have no column common to all.
+every cyclic split in three whose pieces have no column common to all. Three to six columns have 4,
+24, 100 and 360 candidates, so the search is for narrow tables, such as 4NF leaves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from formwright.model import Columns, JoinDependency, jd_label, shared, without
-from formwright.operators.joins import natural_join
-from formwright.operators.relational import project, select, summary_table
-from formwright.operators.tagging import TAG, distinct_counts, struct_per_tag, tag_rows, totals
+from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
+from formwright.operators.joins import join_on, natural_join
+from formwright.operators.relational import aggregate, extend, select, summary_table
+from formwright.operators.tagging import (
+    TAG,
+    aggregate_projections,
+    count_projected,
+    retag,
+    struct_per_tag,
+    totals,
+)
+from formwright.parallel import map_together, run_together
 from formwright.sources.scratch import materialize
 
+# In a candidate of two pieces, the first block is the hinge: the columns that both pieces have.
 Blocks = tuple[Columns, Columns, Columns]
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A tested split. It is implied by keys if two pieces share columns that identify the rows."""
-
-    components: JoinDependency
-    spurious_rows: int
-    implied_by_keys: bool
-
-    @property
-    def holds(self) -> bool:
-        return self.spurious_rows == 0
-
-    @property
-    def breaks_5nf(self) -> bool:
-        return self.holds and not self.implied_by_keys
-
-
 def find_join_dependencies(df: DataFrame) -> DataFrame:
     """Every candidate: ``components, n_components, spurious_rows, holds, implied_by_keys``.
 
-    Three to six columns have 4, 24, 100 and 360 candidates, so this is for narrow tables.
+    A candidate is implied by keys, and so harmless, if two of its pieces share columns that
+    identify the rows.
     """
-    rows = [
-        (jd_label(it.components), len(it.components), it.spurious_rows, it.holds, it.implied_by_keys)
-        for it in _tested_candidates(df, skip_implied=False)
-    ]
+    report = []
+    if len(df.columns) >= 3:
+        table = _Projections(df)
+        hinged, cycles = table.hinged_divisions(), table.divisions()
+        pair_sizes, cycle_sizes = run_together(
+            df.sparkSession, partial(table.pair_sizes, hinged), partial(table.cycle_sizes, cycles)
+        )
+        candidates = [(table.pieces(it)[:2], it[:1]) for it in hinged]
+        candidates += [(table.pieces(it), it) for it in cycles]
+        for (pieces, overlaps), size in zip(candidates, pair_sizes + cycle_sizes):
+            spurious, implied = size - table.n_rows, table.has_key(overlaps)
+            report.append((jd_label(pieces), len(pieces), spurious, spurious == 0, implied))
     return summary_table(
         df.sparkSession,
-        rows,
+        report,
         "components string, n_components int, spurious_rows bigint, holds boolean, "
         "implied_by_keys boolean",
     )
@@ -59,67 +61,98 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
 def violations_of_5nf(df: DataFrame) -> Iterator[JoinDependency]:
     """The candidates that hold and are not implied by keys; fewest pieces, smallest overlap first.
 
-    Splits in three, which need joins, are tested only if the caller asks for that many.
+    Splits in three, which need joins, are tested only if the caller reads that far.
     """
-    return (it.components for it in _tested_candidates(df, skip_implied=True) if it.breaks_5nf)
-
-
-def _tested_candidates(df: DataFrame, skip_implied: bool) -> Iterator[Candidate]:
-    columns = tuple(df.columns)
-    hinged = list(_hinged_divisions(columns))
-    if not hinged:
+    if len(df.columns) < 3:
         return
-    rows = materialize(df.distinct())
-    n_rows = rows.count()
-    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-    unique = set()
-    for (hinge, one, other), (n_groups, size) in zip(hinged, _two_piece_sizes(rows, hinged)):
-        if n_groups == n_rows:
-            unique.add(hinge)
-        pieces = (shared(columns, hinge + one), shared(columns, hinge + other))
-        yield Candidate(pieces, size - n_rows, hinge in unique)
-
-    cycles = [blocks for blocks in hinged if columns[0] in blocks[0]]
-    if skip_implied:
-        cycles = [blocks for blocks in cycles if unique.isdisjoint(blocks)]
-    for blocks, size in zip(cycles, _three_piece_sizes(rows, cycles)):
-        pieces = tuple(shared(columns, one + other) for one, other in combinations(blocks, 2))
-        yield Candidate(pieces, size - n_rows, not unique.isdisjoint(blocks))
-
-
-def _hinged_divisions(columns: Columns) -> Iterator[Blocks]:
-    """Each division three times, with another block in front: the one that two pieces share."""
-    for hinge_size in range(1, len(columns) - 1):
-        for hinge in combinations(columns, hinge_size):
-            first, *free = without(columns, hinge)
-            for size in range(len(free)):
-                for joined in combinations(free, size):
-                    yield hinge, (first, *joined), without(free, joined)
-
-
-def _two_piece_sizes(rows: DataFrame, divisions: Sequence[Blocks]) -> list[tuple[int, int]]:
-    """Per division, the distinct values of its hinge and the size of the join on it."""
-    hinges, ones, others = zip(*divisions)
-    sizes = totals(
-        distinct_counts(rows, hinges, _ones=ones, _others=others),
-        {"position": range(len(divisions))},
-        n_groups="1",
-        size="_ones * _others",
-    )
-    return [(row.n_groups, row.size) for row in sorted(sizes.collect())]
-
-
-def _three_piece_sizes(rows: DataFrame, divisions: Sequence[Blocks]) -> list[int]:
-    """Per division, the size of the join of all three pieces; one join serves all divisions."""
-    if not divisions:
-        return []
-    names = ("_a", "_b", "_c")
-    blocks = select(
-        tag_rows(rows, len(divisions)),
-        [TAG],
-        **{name: struct_per_tag(sets) for name, sets in zip(names, zip(*divisions))},
-    )
-    joined = natural_join([project(blocks, [TAG, *pair]) for pair in combinations(names, 2)])
-    sizes = totals(joined, {"position": range(len(divisions))}, size="1")
-    return [row.size for row in sorted(sizes.collect())]
+    table = _Projections(df)
+    hinged = [it for it in table.hinged_divisions() if not table.has_key(it[:1])]
+    hinged = [it for it in hinged if table.least_pair_size(it) <= table.n_rows]
+    for blocks, size in zip(hinged, table.pair_sizes(hinged)):
+        if size == table.n_rows:
+            yield table.pieces(blocks)[:2]
+    cycles = [it for it in table.divisions() if not table.has_key(it)]
+    for blocks, size in zip(cycles, table.cycle_sizes(cycles)):
+        if size == table.n_rows:
+            yield table.pieces(blocks)
+
+
+class _Projections:
+    """All projections of a table, written once, from which the size of any rejoin follows."""
+
+    def __init__(self, df: DataFrame):
+        self._columns = tuple(df.columns)
+        widths = range(1, len(self._columns) + 1)
+        self._sets = [columns for n in widths for columns in combinations(self._columns, n)]
+        self._rows = materialize(aggregate_projections(df, self._sets))
+        sizes = _sums_per_tag(self._rows, len(self._sets), "1")
+        self._sizes = dict(zip(map(frozenset, self._sets), sizes))
+        self.n_rows = self._size(self._columns)
+
+    def hinged_divisions(self) -> list[Blocks]:
+        """Each division three times, with another block as the hinge; small hinges first."""
+        divisions = []
+        for hinge in (it for it in self._sets if len(it) <= len(self._columns) - 2):
+            first, *free = without(self._columns, hinge)
+            for joined in (it for n in range(len(free)) for it in combinations(free, n)):
+                divisions.append((hinge, (first, *joined), without(free, joined)))
+        return divisions
+
+    def divisions(self) -> list[Blocks]:
+        return [blocks for blocks in self.hinged_divisions() if self._columns[0] in blocks[0]]
+
+    def pieces(self, blocks: Blocks) -> JoinDependency:
+        """The three pieces, those that have the first block first."""
+        return tuple(shared(self._columns, one + other) for one, other in combinations(blocks, 2))
+
+    def has_key(self, blocks: Iterable[Columns]) -> bool:
+        return any(self._size(block) == self.n_rows for block in blocks)
+
+    def least_pair_size(self, blocks: Blocks) -> int:
+        """A lower bound that refutes most candidates for free: per hinge value, m·n ≥ m + n - 1."""
+        hinge, one, other = blocks
+        return self._size(hinge + one) + self._size(hinge + other) - self._size(hinge)
+
+    def pair_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
+        """Per division, the size of the join of two pieces on the hinge, from counts alone."""
+        if not divisions:
+            return []
+        hinges, ones, others = zip(*divisions)
+        groups = count_projected(self._rows, self._sets, hinges, _ones=ones, _others=others)
+        return _sums_per_tag(groups, len(divisions), "_ones * _others")
+
+    def cycle_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
+        """Per division, the size of the join of all three pieces. One join serves them all.
+
+        The block with the fewest values is held as bitmaps, so 64 of them are matched at a time.
+        """
+        if not divisions:
+            return []
+        ordered = [sorted(blocks, key=self._size) for blocks in divisions]
+        blocks = dict(zip(("_few", "_one", "_other"), zip(*ordered)))
+
+        def piece(*names: str) -> DataFrame:
+            wanted = [merged(parts) for parts in zip(*(blocks[name] for name in names))]
+            values = {name: struct_per_tag(blocks[name]) for name in names}
+            return select(retag(self._rows, self._sets, wanted), **values)
+
+        few = piece("_few").repartitionByRange("_few").sortWithinPartitions("_few")
+        numbers = materialize(extend(few, _number="monotonically_increasing_id()"))
+
+        def bitmaps(name: str) -> DataFrame:
+            numbered = join_on(piece(name, "_few"), numbers, ["_few"])
+            bits = {f"{name}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
+            return aggregate(extend(numbered, _word="_number DIV 64"), [name, "_word"], **bits)
+
+        pieces = [piece("_one", "_other"), bitmaps("_one"), bitmaps("_other")]
+        joined = natural_join(map_together(self._rows.sparkSession, materialize, pieces))
+        tagged = extend(joined, _tag=f"_one.{TAG}")
+        return _sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
+
+    def _size(self, columns: Columns) -> int:
+        return self._sizes[frozenset(columns)]
+
+
+def _sums_per_tag(tagged: DataFrame, n_tags: int, summand: str) -> list[int]:
+    sums = totals(tagged, {"position": range(n_tags)}, total=summand)
+    return [row.total for row in sorted(sums.collect())]

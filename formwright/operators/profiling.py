@@ -9,14 +9,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from formwright.functions.sql import array, as_text, literal, named_struct, quote
 from formwright.model import Columns, Dependencies, Relation, fds_on, label
-from formwright.operators.relational import (
-    aggregate,
-    extend,
-    select,
-    union_all,
-    union_labelled,
-)
-from formwright.operators.tagging import per_tag, tag_projections, totals
+from formwright.operators.relational import extend, select, union_all, union_labelled
+from formwright.operators.tagging import aggregate_projections, per_tag, totals
 
 DEFAULT_WIDTH = 255
 FIXED_CELL_BYTES = 8
@@ -94,8 +88,7 @@ def measure_savings(df: DataFrame, fds: Dependencies) -> DataFrame:
     as they are repeated in all rows, against the new table, which needs the left columns too.
     """
     fds = fds_on(df, fds)
-    tagged = tag_projections(df, [fd.columns for fd in fds])
-    facts = aggregate(tagged, tagged.columns, _copies="count(*)")
+    facts = aggregate_projections(df, [fd.columns for fd in fds], _copies="count(*)")
 
     def weight(columns: Columns) -> str:
         return " + ".join(["0L", *(_cell_bytes(df.schema[name]) for name in columns)])

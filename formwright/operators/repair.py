@@ -24,7 +24,7 @@ from formwright.model import (
     require_columns,
     shared,
 )
-from formwright.operators.conflicts import memberships
+from formwright.operators.conflicts import count_variants, memberships
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, extend, rewrite, select, union_all
 from formwright.operators.tagging import TAG, per_tag
@@ -160,17 +160,14 @@ def mark_consistent_subset(df: DataFrame, key: Iterable[str], fds: Dependencies)
 
 def _variants(df: DataFrame, rules: Sequence[Dependency]) -> DataFrame:
     """For rules with one right column: each group's values, their rows, and whether not null."""
-    members = memberships(df, rules, null_groups=False)
-    variants = aggregate(members, [TAG, "_group", "_variant"], _rows="count(*)")
     known = per_tag(f"_variant.{quote(rule.rhs[0])} IS NOT NULL" for rule in rules)
-    return extend(variants, _known=known)
+    return extend(count_variants(df, rules, null_groups=False), _known=known)
 
 
 def _strict_winners(rows: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
     """Per disputed group, its most frequent variant and whether another is as frequent."""
-    variants = aggregate(memberships(rows, fds), [TAG, "_group", "_variant"], _rows="count(*)")
     groups = aggregate(
-        variants,
+        count_variants(rows, fds),
         [TAG, "_group"],
         _winner="min_by(_variant, struct(-_rows, _variant))",
         _rival="max_by(_variant, struct(_rows, _variant))",

@@ -1,13 +1,15 @@
 """Answer a question about many column sets of a table with one scan.
 
-Each row is repeated once per column set. The copy carries the set's position as ``_tag`` and keeps
-only the set's columns, the others being null. One aggregation over the copies then does the work
-of one aggregation per set. Copies are combined before they are shuffled, so a value that fills a
-third of the table costs no more than any other.
+Each row is repeated once per column set, and the copy carries the set's position as ``_tag``. One
+aggregation over the copies then does the work of one aggregation per set. Copies are combined
+before they are shuffled, so a value that fills a third of the table costs no more than any other.
+
+In a tagged result, a column is null in the rows whose set lacks it.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,51 +17,56 @@ from pyspark.sql import DataFrame
 from formwright.functions.sql import first_match, literal, named_struct, quote
 from formwright.model import Columns, merged
 from formwright.operators.relational import aggregate, extend, select
+from formwright.parallel import spread
 
 TAG = "_tag"
 
+# From this many copies per row on, even a small table is worth dealing out to all cores.
+_MANY_TAGS = 20
+
 
 def per_tag(expressions: Iterable[str]) -> str:
     """SQL that evaluates, in each row, the expression at the position of the row's tag."""
-    return first_match((f"{TAG} = {tag}", value) for tag, value in enumerate(expressions))
+    return _choose(enumerate(expressions))
 
 
 def constant_per_tag(values: Sequence[object]) -> str:
     """SQL for the Python value at the position of the row's tag."""
-    return f"{literal(values)}[{TAG}]"
+    return f"{literal(values)}[{TAG}]" if values else "CAST(NULL AS STRING)"
 
 
 def struct_per_tag(column_sets: Sequence[Columns]) -> str:
-    """SQL for the row's own column set as a struct, which has the same type under every tag."""
-    columns = merged(column_sets)
-    return per_tag(
-        named_struct(
-            {TAG: TAG} | {name: quote(name) if name in own else "NULL" for name in columns}
-        )
-        for own in column_sets
-    )
+    """SQL for the row's tag and own columns as a struct, whose type is the same under every tag.
+
+    It is nullable on purpose. A null-safe join on a nullable key shuffles both sides afresh, which
+    adaptive execution needs in order to split the partition of a hot key.
+    """
+    fields = {
+        name: _choose((tag, quote(name)) for tag, own in enumerate(column_sets) if name in own)
+        for name in merged(column_sets)
+    }
+    return f"IF({TAG} < {len(column_sets)}, {named_struct({TAG: TAG} | fields)}, NULL)"
 
 
 def tag_rows(df: DataFrame, n_tags: int) -> DataFrame:
     """Every row once per tag."""
-    return extend(df, _tag=f"explode(CAST({literal(range(n_tags))} AS ARRAY<INT>))")
+    rows = spread(df) if n_tags >= _MANY_TAGS else df
+    return extend(rows, _tag=f"explode(CAST({literal(range(n_tags))} AS ARRAY<INT>))")
 
 
-def mask(tagged: DataFrame, column_sets: Sequence[Columns], keep: Iterable[str] = ()) -> DataFrame:
-    """The tag, ``keep`` and the sets' columns, each null in the rows whose set lacks it."""
-    masked = {}
-    for name in merged(column_sets):
-        tags = [str(tag) for tag, columns in enumerate(column_sets) if name in columns]
-        partial = f"IF({TAG} IN ({', '.join(tags)}), {quote(name)}, NULL)"
-        masked[name] = quote(name) if len(tags) == len(column_sets) else partial
-    return select(tagged, [TAG, *keep], **masked)
-
-
-def tag_projections(
-    df: DataFrame, column_sets: Sequence[Columns], keep: Iterable[str] = ()
+def retag(
+    tagged: DataFrame, column_sets: Sequence[Columns], wanted: Sequence[Columns]
 ) -> DataFrame:
-    """Every row projected on every column set, with the columns in ``keep`` left as they are."""
-    return mask(tag_rows(df, len(column_sets)), column_sets, keep)
+    """Rows tagged by ``column_sets``, now once per position at which ``wanted`` has their set."""
+    positions = defaultdict(list)
+    for position, columns in enumerate(wanted):
+        positions[frozenset(columns)].append(position)
+    new_tags = literal(positions[frozenset(columns)] for columns in column_sets)
+    return select(
+        tagged,
+        [name for name in tagged.columns if name != TAG],
+        _tag=f"explode(CAST({new_tags} AS ARRAY<ARRAY<INT>>)[{TAG}])",
+    )
 
 
 def untag(tagged: DataFrame, tag: int, columns: Iterable[str]) -> DataFrame:
@@ -67,6 +74,39 @@ def untag(tagged: DataFrame, tag: int, columns: Iterable[str]) -> DataFrame:
     return select(tagged.where(f"{TAG} = {tag}"), columns)
 
 
+def aggregate_tagged(
+    tagged: DataFrame, column_sets: Sequence[Columns], /, **measures: str
+) -> DataFrame:
+    """One row per tag and value of the tag's column set, with the named SQL aggregates.
+
+    Columns of the same type share slots while they are grouped and shuffled, so a row is only as
+    wide as the widest set, however many columns the sets have between them.
+    """
+    sources: dict[str, dict[int, str]] = defaultdict(dict)
+    targets: dict[str, dict[int, str]] = defaultdict(dict)
+    types = [field.dataType for field in tagged.schema]
+    for tag, columns in enumerate(column_sets):
+        taken: Counter[int] = Counter()
+        for name in columns:
+            kind = types.index(tagged.schema[name].dataType)
+            taken[kind] += 1
+            slot = f"_slot_{kind}_{taken[kind]}"
+            sources[slot][tag], targets[name][tag] = quote(name), slot
+
+    packed = extend(tagged, **{slot: _choose(it.items()) for slot, it in sources.items()})
+    keys = [TAG, *sources]
+    groups = aggregate(packed, keys, **measures) if measures else select(packed, keys).distinct()
+    unpacked = {name: _choose(it.items()) for name, it in targets.items()}
+    return select(groups, [TAG], **unpacked, **{name: quote(name) for name in measures})
+
+
+def aggregate_projections(
+    df: DataFrame, column_sets: Sequence[Columns], /, **measures: str
+) -> DataFrame:
+    """The distinct rows of every projection, tagged, with aggregates over the rows behind each."""
+    return aggregate_tagged(tag_rows(df, len(column_sets)), column_sets, **measures)
+
+
 def distinct_counts(
     df: DataFrame, groupings: Sequence[Columns], /, **counted: Sequence[Columns]
 ) -> DataFrame:
@@ -75,18 +115,24 @@ def distinct_counts(
     Each keyword names an output column and lists what it counts, one column set per grouping.
     A projection that several counts need is deduplicated only once.
     """
-    width = len(counted)
-    uses: dict[Columns, list[int]] = {}
-    for slot, column_sets in enumerate(counted.values()):
-        for tag, (group, columns) in enumerate(zip(groupings, column_sets, strict=True)):
-            uses.setdefault(tuple(sorted({*group, *columns})), []).append(tag * width + slot)
+    column_sets = list(dict.fromkeys(_projections_for(groupings, counted)))
+    projections = aggregate_projections(df, column_sets)
+    return count_projected(projections, column_sets, groupings, **counted)
+
 
-    values = tag_projections(df, list(uses)).distinct()
-    uses_of_value = f"CAST({literal(uses.values())} AS ARRAY<ARRAY<INT>>)[{TAG}]"
-    used = select(values, merged(groupings), _use=f"explode({uses_of_value})")
-    retagged = extend(used, _tag=f"CAST(_use DIV {width} AS INT)")
-    counts = {name: f"count_if(_use % {width} = {slot})" for slot, name in enumerate(counted)}
-    return aggregate(mask(retagged, groupings, ["_use"]), [TAG, *merged(groupings)], **counts)
+def count_projected(
+    projections: DataFrame,
+    column_sets: Sequence[Columns],
+    groupings: Sequence[Columns],
+    /,
+    **counted: Sequence[Columns],
+) -> DataFrame:
+    """``distinct_counts`` from projections that are at hand, tagged by ``column_sets``."""
+    uses = retag(projections, column_sets, _projections_for(groupings, counted))
+    n_tags = len(groupings)
+    tagged = select(uses, merged(groupings), _tag=f"{TAG} % {n_tags}", _count=f"{TAG} DIV {n_tags}")
+    counts = {name: f"count_if(_count = {position})" for position, name in enumerate(counted)}
+    return aggregate_tagged(tagged, groupings, **counts)
 
 
 def totals(
@@ -107,3 +153,21 @@ def totals(
     )
     constants = {name: constant_per_tag(values) for name, values in labels.items()}
     return select(sums, **constants, **{name: name for name in summands})
+
+
+def _choose(options: Iterable[tuple[int, str]]) -> str:
+    """SQL for the expression paired with the row's tag, or null. Equal ones share a branch."""
+    tags = defaultdict(list)
+    for tag, expression in options:
+        tags[expression].append(str(tag))
+    return first_match((f"{TAG} IN ({', '.join(own)})", value) for value, own in tags.items())
+
+
+def _projections_for(
+    groupings: Sequence[Columns], counted: Mapping[str, Sequence[Columns]]
+) -> list[Columns]:
+    return [
+        tuple(sorted({*group, *columns}))
+        for column_sets in counted.values()
+        for group, columns in zip(groupings, column_sets, strict=True)
+    ]

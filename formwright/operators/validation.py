@@ -20,8 +20,14 @@ from formwright.model import (
     mvds_on,
     require_columns,
 )
-from formwright.operators.relational import aggregate, extend, select
-from formwright.operators.tagging import distinct_counts, per_tag, totals
+from formwright.operators.relational import aggregate, extend
+from formwright.operators.tagging import (
+    aggregate_projections,
+    aggregate_tagged,
+    distinct_counts,
+    per_tag,
+    totals,
+)
 
 
 def side_labels(dependencies: Sequence[Dependency]) -> dict[str, list[str]]:
@@ -32,13 +38,30 @@ def side_labels(dependencies: Sequence[Dependency]) -> dict[str, list[str]]:
     }
 
 
+def group_sizes(df: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
+    """Per dependency (the tag) and left value, its distinct right sides and rows, repeats included.
+
+    Returns the left columns, ``_variants``, ``_rows`` and ``_most``, the rows of the commonest.
+    """
+    return sum_up_variants(
+        aggregate_projections(df, [fd.columns for fd in fds], _rows="count(*)"), fds
+    )
+
+
+def sum_up_variants(variants: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
+    """``group_sizes`` from the tagged distinct values of both sides, each with its ``_rows``."""
+    return aggregate_tagged(
+        variants, [fd.lhs for fd in fds], _variants="count(*)", _most="max(_rows)", _rows="sum(_rows)"
+    )
+
+
 def check_fds(df: DataFrame, fds: Dependencies) -> DataFrame:
     """Per functional dependency: ``lhs, rhs, n_groups, violating_groups, holds``.
 
     A group is a left value; it violates if it occurs with more than one right side.
     """
     fds = fds_on(df, fds)
-    groups = distinct_counts(df, [fd.lhs for fd in fds], _variants=[fd.rhs for fd in fds])
+    groups = group_sizes(df, fds)
     summary = totals(groups, side_labels(fds), n_groups="1", violating_groups="_variants > 1")
     return extend(summary, holds="violating_groups = 0")
 
@@ -52,7 +75,7 @@ def check_keys(df: DataFrame, column_sets: Iterable[Iterable[str]]) -> DataFrame
     keys = [as_columns(columns) for columns in column_sets]
     require_columns(df, merged(keys))
     summary = totals(
-        distinct_counts(df, keys, _rows=[df.columns] * len(keys)),
+        aggregate_projections(df.distinct(), keys, _rows="count(*)"),
         {"key_columns": [label(key) for key in keys]},
         n_rows="_rows",
         distinct_keys="1",
@@ -68,16 +91,14 @@ def check_declarations(relation: Relation, fds: Dependencies) -> DataFrame:
     Returns ``kind`` ('key' or 'dependency'), ``lhs``, ``rule`` and ``violating_groups``.
     """
     fds = fds_on(relation.df, fds)
-    rules = [Dependency(relation.key, relation.columns), *fds]
-    groups = distinct_counts(
-        relation.df, [rule.lhs for rule in rules], _variants=[rule.rhs for rule in rules]
-    )
+    rules = [Dependency(relation.key, ()), *fds]
     labels = {
         "kind": ["key"] + ["dependency"] * len(fds),
         "lhs": [label(rule.lhs) for rule in rules],
         "rule": [label(relation.key), *map(str, fds)],
     }
-    return totals(groups, labels, violating_groups="_variants > 1")
+    broken = per_tag(["_rows > 1"] + ["_variants > 1"] * len(fds))
+    return totals(group_sizes(relation.df.distinct(), rules), labels, violating_groups=broken)
 
 
 def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
@@ -89,8 +110,14 @@ def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
     return sorted(findings, key=lambda finding: (finding.kind != "key", finding.rule))
 
 
+def verify_unique_key(relation: Relation) -> Finding:
+    """Whether a database would accept the rows under their key. Here even a copy is a duplicate."""
+    keys = aggregate(relation.df, relation.key, _rows="count(*)")
+    return Finding(relation.name, "key", label(relation.key), keys.where("_rows > 1").count())
+
+
 def combination_counts(df: DataFrame, mvds: Sequence[MultivaluedDependency]) -> DataFrame:
-    """Per dependency (the tag) and left value, its distinct ``_rights``, ``_rests`` and ``_rows``."""
+    """Per dependency (the tag) and left value: its distinct ``_rights``, ``_rests``, ``_rows``."""
     rests = [mvd.rest(df.columns) for mvd in mvds]
     return distinct_counts(
         df,
@@ -130,11 +157,8 @@ def check_fd_per_group(df: DataFrame, fd: Dependency, within: Iterable[str]) ->
     [fd] = fds_on(df, [fd])
     within = as_columns(within)
     require_columns(df, within)
-    groups = distinct_counts(
-        df, [merged([within, fd.lhs])], _variants=[fd.rhs], _rows=[df.columns]
-    )
     summary = aggregate(
-        select(groups, [*within, "_variants", "_rows"]),
+        group_sizes(df.distinct(), [Dependency(within + fd.lhs, fd.rhs)]),
         within,
         n_rows="sum(_rows)",
         n_groups="count(*)",

@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Keep all cores busy when the jobs or their inputs are small."""
 
 from __future__ import annotations
 
@@ -8,14 +8,29 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 16
 
+# Below this size a table may be a single row group or shuffle partition, and so a single task.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, ahead of much work per row.
+
+    A large table has enough partitions of its own, and is never shuffled for this.
+    """
+    if df.isStreaming:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if size < SMALL_TABLE_BYTES else df
+
+
 class JobPool(ThreadPoolExecutor):
     """A thread pool whose Spark jobs belong to the job group of the thread that submits them."""
 

@@ -13,7 +13,7 @@ from formwright.model import BrokenDeclarations, Declarations, NormalForm, Relat
 from formwright.operators.profiling import manifest
 from formwright.operators.relational import extend, summary_table
 from formwright.operators.repair import mark_contradictions
-from formwright.operators.validation import check_declarations, validate
+from formwright.operators.validation import check_declarations, verify_unique_key
 from formwright.parallel import map_together, run_together
 from formwright.plans.normalize import Normalization, Target, normalize, set_aside, write_findings
 from formwright.plans.stages import Output
@@ -97,10 +97,9 @@ def normalize_majority(
         partial(set_aside, spark, folder, [quarantine]),
     )
 
-    lossless, *key_checks = run_together(
-        spark, result.is_lossless, *(partial(validate, table) for table in result.tables)
+    lossless, *findings = run_together(
+        spark, result.is_lossless, *(partial(verify_unique_key, table) for table in result.tables)
     )
-    findings = [finding for check in key_checks for finding in check]
     write_findings(spark, folder, result.findings + findings)
     if not all(finding.holds for finding in findings):
         raise BrokenDeclarations(findings)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from formwright.functions.sql import quote
 from formwright.model import Columns, Relation
@@ -109,7 +108,7 @@ class VersionedTables:
         table = self._store.tables.get(change.name)
         if table is None:
             return False
-        if tuple(StructType.fromJson(table.schema).names) != change.columns:
+        if tuple(table.row_type.names) != change.columns:
             return True
         paths = self._store.paths(table)
         base, *pending = (files.size_in_bytes(self._store.spark, path) for path in paths)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import chain
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from formwright.operators.lossless import rejoins_exactly
 from formwright.operators.profiling import count_rows
 from formwright.operators.relational import empty_table
 from formwright.operators.validation import validate
+from formwright.parallel import run_together
 from formwright.plans.stages import Output, Stage, StageWriter
 from formwright.sources import files
 from formwright.sources.csv_scan import CsvScan, read_csv
@@ -41,9 +44,10 @@ Target = NormalForm | float | str
 
 @dataclass(frozen=True)
 class Normalization:
-    """The stages of a normalization, lowest form first."""
+    """The stages of a normalization, lowest form first, and the verdicts on its declarations."""
 
     stages: list[Stage]
+    validation: list[Finding]
 
     @property
     def tables(self) -> list[Relation]:
@@ -63,7 +67,7 @@ class Normalization:
     @property
     def findings(self) -> list[Finding]:
         """The verdict on every key and dependency that was tested."""
-        return [finding for stage in self.stages for finding in stage.findings]
+        return self.validation + [finding for stage in self.stages for finding in stage.findings]
 
     def table(self, name: str) -> Relation:
         return {table.name: table for table in self.tables}[name]
@@ -109,20 +113,22 @@ def normalize(
     declared.require_fit(df)
     if on_violation not in get_args(OnViolation):
         raise ValueError(f"on_violation must be one of {get_args(OnViolation)}")
-    source = [Relation(decompose.BASE_TABLE, df, declared.key)]
-    if output is None:
-        return Normalization(list(_derive(source, declared, forms, on_violation)))
-
     output = Output(output) if isinstance(output, str) else output
-    writer = StageWriter(df.sparkSession, output, f"{df.schema.simpleString()} {declared}")
-    stages = writer.completed(forms)
-    start = stages[-1].relations if stages else source
-    derived = _derive(start, declared, forms[len(stages) :], on_violation)
-    if not output.every_stage:
-        *unwritten, final = derived
-        stages, derived = stages + unwritten, [final]
-    result = Normalization(stages + writer.write(derived))
-    write_findings(df.sparkSession, output.folder, result.findings)
+    writer = output and StageWriter(df.sparkSession, output, f"{df.dtypes} {declared}", forms)
+
+    source = Relation(decompose.BASE_TABLE, df, declared.key)
+    stages = _derive(source, declared, forms, writer.completed() if writer else [])
+    first = next(stages)
+    check = partial(_validate_base, first.relations[0], declared, on_violation)
+    finish = partial(writer.write if writer else list, chain([first], stages))
+    if on_violation == "report":
+        validation, stages = run_together(df.sparkSession, check, finish)
+    else:
+        validation, stages = check(), finish()
+
+    result = Normalization(stages, validation)
+    if output:
+        write_findings(df.sparkSession, output.folder, result.findings)
     return result
 
 
@@ -165,21 +171,17 @@ def write_findings(spark: SparkSession, folder: str, findings: Sequence[Finding]
 
 
 def _derive(
-    relations: list[Relation],
-    declared: Declarations,
-    forms: Sequence[NormalForm],
-    on_violation: OnViolation,
+    source: Relation, declared: Declarations, forms: Sequence[NormalForm], done: Sequence[Stage]
 ) -> Iterator[Stage]:
-    for form in forms:
+    """The stages that are done, and then the remaining ones, each derived from the one before."""
+    yield from done
+    relations = done[-1].relations if done else [source]
+    for form in forms[len(done) :]:
         findings: list[Finding] = []
         relations = _step(form, relations, declared, findings.append)
-        if form is NormalForm.FIRST and on_violation != "trust":
-            findings = _validate_base(relations[0], declared)
-            if on_violation == "stop" and not all(finding.holds for finding in findings):
-                raise BrokenDeclarations(findings)
         for finding in findings:
             decompose.log_finding(finding)
-        yield Stage(form, relations, findings)
+        yield Stage(form, relations, sorted(findings, key=lambda finding: finding.table_name))
 
 
 def _step(
@@ -202,11 +204,20 @@ def _step(
             return decompose.to_5nf(relations, declared.jds, declared.fds, report)
 
 
-def _validate_base(base: Relation, declared: Declarations) -> list[Finding]:
+def _validate_base(
+    base: Relation, declared: Declarations, on_violation: OnViolation
+) -> list[Finding]:
     """List columns have left by now, for tables that expect several values per determinant."""
+    if on_violation == "trust":
+        return []
     remaining = [
         Dependency(fd.lhs, shared(fd.rhs, base.columns))
         for fd in declared.fds
         if not without(fd.lhs, base.columns)
     ]
-    return validate(base, [fd for fd in remaining if fd.rhs])
+    findings = validate(base, [fd for fd in remaining if fd.rhs])
+    if on_violation == "stop" and not all(finding.holds for finding in findings):
+        raise BrokenDeclarations(findings)
+    for finding in findings:
+        decompose.log_finding(finding)
+    return findings

@@ -48,6 +48,10 @@ class Output:
     resume: bool = False
     should_stop: Callable[[NormalForm, str], bool] | None = None
 
+    def __post_init__(self) -> None:
+        if self.resume and not self.every_stage:
+            raise ValueError("a run can only be resumed from stages that are written")
+
 
 class RunStopped(RuntimeError):
     """``Output.should_stop`` ended a run. Its complete stages are kept for a resumed one."""
@@ -63,16 +67,17 @@ class _Written:
 class StageWriter:
     """One run on an output folder. ``job`` describes the work, to recognize it when resuming."""
 
-    def __init__(self, spark: SparkSession, output: Output, job: str):
+    def __init__(self, spark: SparkSession, output: Output, job: str, forms: Sequence[NormalForm]):
         self._spark = spark
         self._output = output
+        self._forms = forms if output.every_stage else forms[-1:]
         self._job = hashlib.sha256(job.encode()).hexdigest()
         self._run = len(files.list_names(spark, f"{output.folder}/_runs")) + 1
 
-    def completed(self, forms: Sequence[NormalForm]) -> list[Stage]:
+    def completed(self) -> list[Stage]:
         """The leading stages that need not be written again."""
         stages: list[Stage] = []
-        for form in forms if self._output.resume else ():
+        for form in self._forms if self._output.resume else ():
             store = self._store(form)
             # A stage older than the one below it was derived from tables since replaced.
             if not store.version or (stages and store.notes["run"] < stages[-1].run):
@@ -84,15 +89,19 @@ class StageWriter:
         return stages
 
     def write(self, stages: Iterable[Stage]) -> list[Stage]:
-        """Write the stages as they come, and return them as stored.
+        """Write the stages that are due as they come, and return all, the written ones as stored.
 
         Tables of all stages are written side by side, but stages are committed in order. A table
         that passes a stage unchanged is copied from its first files and not computed again.
         """
         firsts: dict[Relation, Future[_Written]] = {}
         commits: list[Future[Stage]] = []
+        passed: list[Stage] = []
         with JobPool(self._spark) as pool:
             for stage in stages:
+                if stage.run or stage.form not in self._forms:
+                    passed.append(stage)
+                    continue
                 if not commits:
                     files.write_text(self._spark, f"{self._output.folder}/_runs/{self._run}", "")
                 store, writes = self._store(stage.form), []
@@ -100,7 +109,7 @@ class StageWriter:
                     writes.append(pool.submit(self._write, store, stage.form, it, firsts.get(it)))
                     firsts.setdefault(it, writes[-1])
                 commits.append(pool.submit(self._commit, store, stage, writes, commits[-1:]))
-        return [commit.result() for commit in commits]
+        return passed + [commit.result() for commit in commits]
 
     def _store(self, form: NormalForm) -> TableStore:
         folder = f"{self._output.folder}/{form.label}"

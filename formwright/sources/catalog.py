@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from formwright.functions.sql import literal, quote
-from formwright.model import Relation
+from formwright.model import Relation, require_distinct_names
 from formwright.parallel import map_together
 from formwright.sources import files
 from formwright.sources.store import TableStore
@@ -26,9 +27,10 @@ def save_relations(relations: Sequence[Relation], database: str, location: str)
     """
     spark = relations[0].df.sparkSession
     location = files.qualified(spark, location)
+    names = [_full_name(database, relation.name) for relation in relations]
+    require_distinct_names(names)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {literal(location)}")
-    for relation in relations:
-        name = _full_name(database, relation.name)
+    for name in names:
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
 
@@ -60,4 +62,5 @@ def load_relations(spark: SparkSession, database: str, names: Sequence[str]) ->
 
 
 def _full_name(database: str, table_name: str) -> str:
-    return f"{quote(database)}.{quote(table_name)}"
+    """Catalogs allow only letters, digits and underscores in a table's name."""
+    return f"{quote(database)}.{quote(re.sub('[^0-9A-Za-z]', '_', table_name))}"

@@ -86,7 +86,7 @@ def _records_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = _mark_open_lines(_read_lines(spark, paths))
     parts = _join_open_lines(lines, ["_file", "_block", "_utf8", "_starts_open"])
     crosses_border = "_open OR (_starts_open AND _number = 0)"
-    mended = _join_open_lines(parts.where(crosses_border), ["_file", "_utf8"])
+    mended = _join_open_lines(parts.where(crosses_border).drop("_number"), ["_file", "_utf8"])
     whole = select(parts.where(f"NOT ({crosses_border})"), mended.columns).union(mended)
 
     decoded = rewrite(whole, {"_text": f"IF(_utf8, _text, {_from_latin1('_text')})"})

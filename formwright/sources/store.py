@@ -9,6 +9,7 @@ rewritten from themselves. Nothing is ever deleted; ``obsolete_folders`` names w
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -21,7 +22,9 @@ from pyspark.sql.types import StructType
 from formwright.model import Relation
 from formwright.parallel import map_together
 from formwright.sources import files
-from formwright.sources.formats import read_files, write_files
+from formwright.sources.formats import fits_csv, read_files, write_files
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,17 @@ class StoredTable:
     file_format: str
     folders: list[str]
 
+    @property
+    def row_type(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def plus(self, more: StoredTable) -> StoredTable:
+        """This table with the folders of another, which must have the same columns and format."""
+        mine, offered = (f"{it.row_type.simpleString()} as {it.file_format}" for it in (self, more))
+        if offered != mine:
+            raise ValueError(f"cannot append {offered} to {self.name}, which is {mine}")
+        return replace(self, folders=self.folders + more.folders)
+
 
 class TableStore:
     """The tables under ``folder``, as of the newest commit when this object was made.
@@ -63,8 +77,7 @@ class TableStore:
 
     def open(self, table: StoredTable) -> Relation:
         """The rows of a written table, committed or not."""
-        schema = StructType.fromJson(table.schema)
-        rows = read_files(self.spark, self.paths(table), schema, table.file_format)
+        rows = read_files(self.spark, self.paths(table), table.row_type, table.file_format)
         return Relation(table.name, rows, table.key)
 
     def paths(self, table: StoredTable) -> list[str]:
@@ -79,21 +92,20 @@ class TableStore:
     ) -> None:
         """Add rows to some tables and rewrite others in one commit, creating any that are new."""
         extended = {relation.name for relation in appended} & self.tables.keys()
-        for relation in appended:
-            if relation.name in extended:
-                _require_same_columns(relation, self.tables[relation.name])
         tables = dict(self.tables)
         for table in map_together(self.spark, self.write, [*appended, *rewritten]):
-            earlier = tables[table.name].folders if table.name in extended else []
-            tables[table.name] = replace(table, folders=earlier + table.folders)
+            tables[table.name] = tables[table.name].plus(table) if table.name in extended else table
         self.commit(tables.values(), **(self.notes | notes))
 
     def write(self, relation: Relation) -> StoredTable:
         """Write a relation's files. No reader sees them until they are passed to ``commit``."""
         folder = f"{_folder_name(relation.name)}/v{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
-        write_files(relation.df, f"{self.folder}/{folder}", self.file_format)
-        schema = relation.df.schema.jsonValue()
-        return StoredTable(relation.name, relation.key, schema, self.file_format, [folder])
+        schema, file_format = relation.df.schema, self.file_format
+        if file_format == "csv" and not fits_csv(schema):
+            logger.warning("CSV cannot hold the types of %s, so it is Parquet", relation.name)
+            file_format = "parquet"
+        write_files(relation.df, f"{self.folder}/{folder}", file_format)
+        return StoredTable(relation.name, relation.key, schema.jsonValue(), file_format, [folder])
 
     def commit(self, tables: Iterable[StoredTable], **notes: Any) -> None:
         """Make written tables the current content, with notes that later runs can read."""
@@ -123,9 +135,3 @@ class TableStore:
 def _folder_name(table_name: str) -> str:
     """Table names derive from file headers, so they must not be able to leave the store."""
     return quote(table_name, safe="").replace(".", "%2E")
-
-
-def _require_same_columns(relation: Relation, table: StoredTable) -> None:
-    stored = StructType.fromJson(table.schema).simpleString()
-    if (offered := relation.df.schema.simpleString()) != stored:
-        raise ValueError(f"cannot append {offered} to {table.name}, which is {stored}")

@@ -8,25 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formwright.model import Columns, Declarations, Relation
-from formwright.sources import files
 
-# Below this size a table may be a single row group, which only one task can read.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
-
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, spread: bool = False
-) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder.
-
-    ``spread`` deals a small table out to all cores, for jobs that do much work per row. A large one
-    has enough splits of its own and is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(schema).parquet(path)
-    if spread and files.size_in_bytes(spark, path) < SMALL_TABLE_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """``<data_dir>/<name>.parquet``, a file or a folder."""
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -41,8 +27,8 @@ class Dataset:
     def columns(self) -> Columns:
         return tuple(StructType.fromDDL(self.schema).names)
 
-    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        return read_table(spark, data_dir, self.name, self.schema, spread)
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return read_table(spark, data_dir, self.name, self.schema)
 
-    def relation(self, spark: SparkSession, data_dir: str, spread: bool = False) -> Relation:
-        return Relation(self.name, self.read(spark, data_dir, spread), self.declared.key)
+    def relation(self, spark: SparkSession, data_dir: str) -> Relation:
+        return Relation(self.name, self.read(spark, data_dir), self.declared.key)

@@ -29,7 +29,7 @@ from formwright.operators.changes import judge_against_facts
 from formwright.operators.conflicts import memberships
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, empty_table, extend, select
-from formwright.operators.tagging import TAG, constant_per_tag, tag_projections
+from formwright.operators.tagging import TAG, aggregate_projections, constant_per_tag
 from formwright.plans.merge import VersionedTables
 from formwright.sources.scratch import materialize, measuring
 from formwright.sources.store import TableStore
@@ -198,7 +198,7 @@ class MultivaluedMonitor:
         """Streams have no distinct count, so each first sighting of a value is counted instead."""
         mvd, rest = self._mvd, self._mvd.rest(rows.columns)
         counted = {"n_rows": mvd.columns + rest, "n_right": mvd.columns, "n_rest": mvd.lhs + rest}
-        sightings = tag_projections(rows, list(counted.values())).dropDuplicates()
+        sightings = aggregate_projections(rows, list(counted.values()))
         counts = {name: f"count_if({TAG} = {tag})" for tag, name in enumerate(counted)}
         return aggregate(sightings, mvd.lhs, **counts)
 

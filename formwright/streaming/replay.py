@@ -14,11 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from formwright.sources import files
 from formwright.sources.archive import unpack_files
 from formwright.sources.scratch import new_folder
-from formwright.streaming.runtime import run_available
+from formwright.streaming.runtime import run_available, session_settings
 
 WAVES = 3
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
@@ -46,7 +48,10 @@ def replay_files(archive: DataFrame, job: Job, waves: int = WAVES) -> None:
     folder = _new_replay_folder(spark)
     wave = f"concat('replay_wave=', pmod(xxhash64(file_id), {waves}))"
     unpack_files(archive, f"{folder}/waiting", subfolder=wave)
-    _deliver(spark, folder, job(watch_files(spark, f"{folder}/inbox")))
+    # By default, Spark looks up a batch's files with one task for each.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LISTING_PARALLELISM: listing_tasks}):
+        _deliver(spark, folder, job(watch_files(spark, f"{folder}/inbox")))
 
 
 def _new_replay_folder(spark: SparkSession) -> str:
@@ -60,12 +65,9 @@ def _deliver(spark: SparkSession, folder: str, writer: DataStreamWriter) -> None
     """State partitions are fixed at the first start, so they are sized for all that is to come."""
     cores = spark.sparkContext.defaultParallelism
     volume = files.size_in_bytes(spark, f"{folder}/waiting")
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(cores, volume // INPUT_BYTES_PER_STATE_PARTITION)),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
+    partitions = max(cores, volume // INPUT_BYTES_PER_STATE_PARTITION)
     for name in files.list_names(spark, f"{folder}/waiting"):
         if name.startswith("replay_wave="):
             arrived = f"{folder}/inbox/{name.replace('=', '-')}"
             files.publish(spark, f"{folder}/waiting/{name}", arrived)
-            run_available(spark, writer, settings)
+            run_available(spark, writer, {"spark.sql.shuffle.partitions": str(partitions)})

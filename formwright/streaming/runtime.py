@@ -26,7 +26,7 @@ def start(
 ) -> StreamingQuery:
     """Start a job with ``settings``, and with ``STATE_SETTINGS`` where the session has no own."""
     unset = {name: it for name, it in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with _session_settings(spark, unset | dict(settings or {})):
+    with session_settings(spark, unset | dict(settings or {})):
         return writer.start()
 
 
@@ -60,8 +60,8 @@ def append_once(
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A query copies them when it starts, and keeps its copy."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
