@@ -96,4 +96,4 @@ def as_text(field: StructField) -> str:
     if isinstance(field.dataType, (FloatType, DoubleType)):
         return f"CAST({name} + 0 AS STRING)"  # Adding zero turns -0.0 into 0.0.
     options = ", ".join(literal(text) for option in _MICROSECOND_JSON.items() for text in option)
-    return f"to_json(struct({name}), map({options}))"
+    return f"IF({name} IS NULL, NULL, to_json(struct({name}), map({options})))"

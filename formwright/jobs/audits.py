@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,7 @@ def check_functional_dependencies(spark: SparkSession, data_dir: str) -> DataFra
         ENROLMENTS: [*ENROLMENTS.declared.fds, ("course", "professor")],
         DELIVERIES: DELIVERIES.declared.fds,
     }
-    return union_labelled(
-        {it.name: validation.check_fds(it.read(spark, data_dir), claims[it]) for it in claims}
-    )
+    return _test_claims(spark, data_dir, validation.check_fds, claims)
 
 
 def check_multivalued_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +41,7 @@ def check_multivalued_dependencies(spark: SparkSession, data_dir: str) -> DataFr
         MENU_OPTIONS: MENU_OPTIONS.declared.mvds,
         SUPPLY_DEALS: [("supplier_id", "ingredient")],
     }
-    return union_labelled(
-        {it.name: validation.check_mvds(it.read(spark, data_dir), claims[it]) for it in claims}
-    )
+    return _test_claims(spark, data_dir, validation.check_mvds, claims)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +52,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         TUTORIALS: [TUTORIALS.declared.key, ("student_id", "tutor_id")],
         DELIVERIES: [DELIVERIES.declared.key],
     }
-    return union_labelled(
-        {it.name: validation.check_keys(it.read(spark, data_dir), claims[it]) for it in claims}
-    )
+    return _test_claims(spark, data_dir, validation.check_keys, claims)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +105,9 @@ def audit_4nf(spark: SparkSession, data_dir: str) -> DataFrame:
         SUPPLY_DEALS: [("shop_id", ["supplier_id", "ingredient"])],
         DELIVERIES: [("delivery_id", "ingredient")],
     }
-    return union_all(audits.check_4nf(it.relation(spark, data_dir), claims[it]) for it in claims)
+    return union_all(
+        audits.check_4nf(table.relation(spark, data_dir), mvds) for table, mvds in claims.items()
+    )
 
 
 def highest_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +122,14 @@ def highest_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
     datasets = (CAFE_ORDERS, ENROLMENTS, DELIVERIES, TUTORIALS, COURSE_BOOKS, SUPPLY_DEALS)
     return union_all(map_together(spark, rate, datasets))
+
+
+def _test_claims(
+    spark: SparkSession,
+    data_dir: str,
+    check: Callable[[DataFrame, Sequence], DataFrame],
+    claims: Mapping[Dataset, Sequence],
+) -> DataFrame:
+    return union_labelled(
+        {table.name: check(table.read(spark, data_dir), own) for table, own in claims.items()}
+    )

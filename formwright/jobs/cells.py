@@ -71,4 +71,6 @@ def check_1nf(spark: SparkSession, data_dir: str) -> DataFrame:
         SUPPLY_DEALS,
         DELIVERIES,
     )
-    return union_labelled({it.name: lists.check_1nf(it.read(spark, data_dir)) for it in datasets})
+    return union_labelled(
+        {dataset.name: lists.check_1nf(dataset.read(spark, data_dir)) for dataset in datasets}
+    )

@@ -3,7 +3,8 @@
 from formwright.jobs import datasets_sql as sql
 
 CLEANED_ORDER_COPIES = f"""
-SELECT {sql.ORDER_COLUMNS}, count(*) AS copies FROM {sql.cleaned_orders("cafe_orders")} GROUP BY ALL"""
+SELECT {sql.ORDER_COLUMNS}, count(*) AS copies
+FROM {sql.cleaned_orders("cafe_orders")} GROUP BY ALL"""
 
 HANDLING_INSTRUCTIONS = f"""
 SELECT delivery_id, generate_subscripts(steps, 1)::INT AS position, unnest(steps) AS element
@@ -63,7 +64,8 @@ MULTIVALUED_PROFILE = sql.union(
 
 ATOMICITY = sql.union(
     f"""SELECT '{table}' AS table_name,
-        {" + ".join(f"{_is_multivalued(table, it)}::BIGINT" for it in sizes)} AS multivalued_columns,
+        {" + ".join(f"{_is_multivalued(table, column)}::BIGINT" for column in sizes)}
+            AS multivalued_columns,
         count(*) FILTER (greatest({", ".join(sizes.values())}) > 1) AS multivalued_rows,
         multivalued_columns = 0 AS is_1nf FROM {table}"""
     for table, sizes in _SIZES.items()

@@ -89,7 +89,9 @@ def clean(text: str) -> str:
 
 def same(one: str, other: str, columns: str) -> str:
     """A join condition under which null equals null."""
-    return " AND ".join(f"{one}.{it} IS NOT DISTINCT FROM {other}.{it}" for it in names(columns))
+    return " AND ".join(
+        f"{one}.{name} IS NOT DISTINCT FROM {other}.{name}" for name in names(columns)
+    )
 
 
 def distinct(source: str, columns: str = "*") -> str:
@@ -150,7 +152,7 @@ def elements(source: str, owner: str, column: str) -> str:
     """The distinct pairs of an owner and an element of its comma-separated cells."""
     return f"""(SELECT DISTINCT {owner}, {clean("piece")} AS element
         FROM (SELECT {owner}, unnest(string_split({column}, ',')) AS piece FROM {source})
-        WHERE element <> '' AND {" AND ".join(f"{it} IS NOT NULL" for it in names(owner))})"""
+        WHERE element <> '' AND {" AND ".join(f"{name} IS NOT NULL" for name in names(owner))})"""
 
 
 def cleaned_orders(source: str) -> str:
@@ -174,7 +176,8 @@ def csv_records(archive: str) -> str:
             FROM {archive}
         ), records AS (
             SELECT file_id, encoding, unnest(cut) AS record, generate_subscripts(cut, 1) AS number
-            FROM (SELECT *, regexp_extract_all(content, '(?:[^"\r\n]|"[^"]*")+') AS cut FROM decoded)
+            FROM (SELECT *, regexp_extract_all(content, '(?:[^"\r\n]|"[^"]*")+') AS cut
+                FROM decoded)
         )
         SELECT file_id, encoding, number = 1 AS is_header,
             list_transform(regexp_extract_all(',' || record, ',((?:[^",]|"[^"]*")*)', 1),
@@ -185,12 +188,13 @@ def csv_records(archive: str) -> str:
 
 def has_bad_integer(columns: str, integers: str) -> str:
     cells = [f"cells[{names(columns).index(name) + 1}]" for name in names(integers)]
-    return "(" + " OR ".join(f"({it} IS NOT NULL AND NOT {is_integer(it)})" for it in cells) + ")"
+    misfits = (f"({cell} IS NOT NULL AND NOT {is_integer(cell)})" for cell in cells)
+    return f"({' OR '.join(misfits)})"
 
 
 def accepted_records(archive: str, columns: str, integers: str) -> str:
     typed = ", ".join(
-        f"try_cast(cells[{position}] AS {'BIGINT' if name in names(integers) else 'TEXT'}) AS {name}"
+        f"try_cast(cells[{position}] AS {'BIGINT' if name in names(integers) else 'TEXT'}) {name}"
         for position, name in enumerate(names(columns), start=1)
     )
     return f"""(SELECT file_id, encoding, {typed} FROM {csv_records(archive)}
@@ -200,7 +204,8 @@ def accepted_records(archive: str, columns: str, integers: str) -> str:
 
 def latest_changes(key: str, where: str = "true") -> str:
     return f"""(FROM enrolment_changes WHERE {where}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY changed_at DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 
 ORDER_TEXTS = minus(ORDER_COLUMNS, names(ORDER_INTEGERS))

@@ -15,8 +15,8 @@ def _column_sets(table: str, columns: str) -> str:
             count(*) FILTER (list_count(list_filter(cells, {member})) < bit_count(bits)) > 0
                 AS has_nulls
         FROM range({2 ** len(names)}) AS sets(bits)
-        LEFT JOIN (SELECT DISTINCT [{", ".join(f"{it}::TEXT" for it in names)}] AS cells FROM {table})
-            ON true
+        LEFT JOIN (SELECT DISTINCT [{", ".join(f"{name}::TEXT" for name in names)}] AS cells
+            FROM {table}) ON true
         GROUP BY bits)"""
 
 
@@ -29,12 +29,14 @@ WITH sets AS MATERIALIZED {_column_sets("deliveries", _DELIVERY_ATTRIBUTES)},
 holding AS MATERIALIZED (
     SELECT part.names, rhs
     FROM (SELECT *, unnest(names) AS rhs FROM sets) whole
-    JOIN sets part ON part.names = list_filter(whole.names, lambda it: it <> rhs) AND part.n = whole.n
+    JOIN sets part
+        ON part.names = list_filter(whole.names, lambda it: it <> rhs) AND part.n = whole.n
 )
 SELECT array_to_string(names, ',') AS lhs, rhs, len(names)::INT AS lhs_size
 FROM holding h
 WHERE NOT EXISTS (FROM holding smaller
-    WHERE smaller.rhs = h.rhs AND smaller.names <> h.names AND list_has_all(h.names, smaller.names))"""
+    WHERE smaller.rhs = h.rhs AND smaller.names <> h.names
+        AND list_has_all(h.names, smaller.names))"""
 
 _ORDER_ATTRIBUTES = (
     "order_id,order_date,total_cost,customer_id,drink_id,drink_name,drink_size,food_id,"
@@ -53,8 +55,8 @@ CANDIDATE_KEYS = sql.union(
 )
 
 _COLUMN_VALUES = (
-    f"""SELECT DISTINCT '{table}' AS table_name, '{it}' AS column_name, typeof({it}) AS kind,
-        {it}::TEXT AS cell FROM {table} WHERE {it} IS NOT NULL"""
+    f"""SELECT DISTINCT '{table}' AS table_name, '{name}' AS column_name, typeof({name}) AS kind,
+        {name}::TEXT AS cell FROM {table} WHERE {name} IS NOT NULL"""
     for table, columns in {
         "enrolments": sql.ROLL_COLUMNS,
         "tutorials": "student_id,subject,tutor_id",
@@ -63,7 +65,7 @@ _COLUMN_VALUES = (
         "supply_deals": sql.DEAL_COLUMNS,
         "deliveries": f"delivery_id,shop_id,supplier_id,{sql.DELIVERY_TEXTS}",
     }.items()
-    for it in sql.names(columns)
+    for name in sql.names(columns)
 )
 COLUMN_INCLUSIONS = f"""
 WITH cells AS (

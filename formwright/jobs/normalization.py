@@ -66,8 +66,8 @@ def normalize_orders_to_1nf(
         "element string",
     )
     elements = (
-        select(it.df, it.columns[:-1], table_name=literal(it.name), element=it.columns[-1])
-        for it in lists
+        select(table.df, table.key[:-1], table_name=literal(table.name), element=table.key[-1])
+        for table in lists
     )
     return union_all([shape, *elements])
 
@@ -101,7 +101,9 @@ def normalize_tutorials_to_bcnf(
 ) -> DataFrame:
     """Move the subject to its tutor, which changes the bookings' key; rows name their key."""
     tables = _normalize(spark, data_dir, TUTORIALS, "BCNF", output).tables
-    keyed = [it.with_rows(extend(it.df, key_columns=literal(label(it.key)))) for it in tables]
+    keyed = [
+        table.with_rows(extend(table.df, key_columns=literal(label(table.key)))) for table in tables
+    ]
     return stack_tables(keyed, ["key_columns", *TUTORIALS.columns])
 
 

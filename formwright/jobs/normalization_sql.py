@@ -12,7 +12,9 @@ def _projections(source: str, tables: dict[str, str], where: str = "true") -> li
 
 
 _LIST_TABLES = [
-    sql.table_rows(f"{name}_relation", sql.elements("wide", owner, name), f"{owner}, element {name}")
+    sql.table_rows(
+        f"{name}_relation", sql.elements("wide", owner, name), f"{owner}, element AS {name}"
+    )
     for name, owner in sql.ORDER_LISTS.items()
 ]
 _FREE_DRINKS = sql.independent("wide", "order_id", "drink_id", "food_id")
@@ -48,7 +50,8 @@ ORDER_LIST_ELEMENTS = _stacked(
     ],
 )
 
-_ORDERS_2NF = {name: it for name, it in sql.ORDER_TABLES.items() if name != "customer_id_relation"}
+_ORDERS_2NF = dict(sql.ORDER_TABLES)
+del _ORDERS_2NF["customer_id_relation"]
 _ORDERS_2NF["order_id_relation"] += ",customer_name"
 ORDERS_AT_2NF = f"""
 WITH wide AS MATERIALIZED {sql.cleaned_orders("cafe_orders")}
@@ -76,7 +79,8 @@ SELECT DISTINCT 'student_id_subject_final_relation' AS table_name,
     'student_id,tutor_id' AS key_columns, student_id, NULL::TEXT AS subject, tutor_id, weekly_hours
 FROM tutorials
 UNION ALL
-SELECT DISTINCT 'tutor_id_BCNF_relation', 'tutor_id', NULL, subject, tutor_id, NULL FROM tutorials"""
+SELECT DISTINCT 'tutor_id_BCNF_relation', 'tutor_id', NULL, subject, tutor_id, NULL
+FROM tutorials"""
 
 _FREE_PROFESSORS = sql.independent("course_books", "course", "professor", "textbook")
 _BOOKS_SPLIT = {
@@ -99,7 +103,8 @@ WITH judged AS (
 )
 SELECT 'shop_id_drink_id_drink_size_milk_syrup_'
         || if(sizes OR milks, 'final', 'main') || '_relation' AS table_name,
-    shop_id, drink_id, if(sizes, NULL, drink_size) AS drink_size, if(milks, NULL, milk) AS milk, syrup
+    shop_id, drink_id, if(sizes, NULL, drink_size) AS drink_size,
+    if(milks, NULL, milk) AS milk, syrup
 FROM judged
 UNION
 SELECT 'shop_id_drink_id_4NF_relation', shop_id, drink_id, drink_size, NULL, NULL
@@ -111,12 +116,13 @@ FROM judged WHERE milks"""
 
 def _deal_candidate(place: int, hinges: list[str]) -> str:
     pairs = [pair for pair in sql.DEAL_PAIRS if set(hinges) & set(sql.names(pair))]
-    repeats = (f"{sql.size('supply_deals', it)} < {sql.size('supply_deals')}" for it in hinges)
+    repeats = (f"{sql.size('supply_deals', name)} < {sql.size('supply_deals')}" for name in hinges)
     return f"""SELECT {place} AS place, {pairs} AS pairs
         WHERE {sql.lossless("supply_deals", pairs)} AND {" AND ".join(repeats)}"""
 
 
 _HINGES = [["shop_id"], ["supplier_id"], ["ingredient"], ["shop_id", "supplier_id", "ingredient"]]
+_DEALS_WHOLE = {"shop_id_supplier_id_ingredient_main_relation": sql.DEAL_COLUMNS}
 _DEALS_5NF = [
     sql.table_rows(
         f"{pair.replace(',', '_')}_5NF_relation",
@@ -125,12 +131,11 @@ _DEALS_5NF = [
         f"EXISTS (FROM chosen WHERE list_contains(pairs, '{pair}'))",
     )
     for pair in sql.DEAL_PAIRS
-] + _projections(
-    "supply_deals", {"shop_id_supplier_id_ingredient_main_relation": "*"}, "NOT EXISTS (FROM chosen)"
-)
+] + _projections("supply_deals", _DEALS_WHOLE, "NOT EXISTS (FROM chosen)")
 SUPPLY_DEALS_AT_5NF = f"""
 WITH chosen AS MATERIALIZED (
-    FROM ({sql.union(_deal_candidate(*it) for it in enumerate(_HINGES))}) ORDER BY place LIMIT 1
+    FROM ({sql.union(_deal_candidate(*entry) for entry in enumerate(_HINGES))})
+    ORDER BY place LIMIT 1
 )
 {_stacked(sql.DEAL_COLUMNS, _DEALS_5NF)}"""
 
@@ -155,7 +160,7 @@ SELECT *, max(violating_groups) OVER (PARTITION BY table_name) = 0 AS published
 FROM ({sql.union(_VERDICTS)})"""
 
 # Only the rows of a strict winner all have the first rank, and are the only ones that have it.
-_VOTES = [f"count(*) OVER (PARTITION BY {it}, {sql.ROLL_FDS[it]})" for it in sql.ROLL_FDS]
+_VOTES = [f"count(*) OVER (PARTITION BY {lhs}, {sql.ROLL_FDS[lhs]})" for lhs in sql.ROLL_FDS]
 _LOSSES = [
     f"""WHEN count(*) OVER (PARTITION BY {lhs} ORDER BY votes[{place}] DESC) > votes[{place}]
         THEN '{lhs}'"""
@@ -182,8 +187,11 @@ _ROLL_2NF = {
 }
 _STAGE_TABLES = [
     ("1NF", "BaseTable_1NF", "enrolments", 1),
-    *(("2NF", name, sql.distinct("enrolments", it), 1) for name, it in _ROLL_2NF.items()),
-    *(("3NF", name, sql.distinct("enrolments", it), 2) for name, it in sql.ROLL_TABLES.items()),
+    *(
+        (form, name, sql.distinct("enrolments", columns), run)
+        for form, tables, run in (("2NF", _ROLL_2NF, 1), ("3NF", sql.ROLL_TABLES, 2))
+        for name, columns in tables.items()
+    ),
 ]
 RESUMED_STAGE_SIZES = sql.union(
     f"""SELECT '{form}' AS normal_form, '{name}' AS table_name, count(*) AS n_rows,

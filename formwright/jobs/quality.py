@@ -25,8 +25,8 @@ def list_dependency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_effect_on_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dependent column of orders and roll, how many conflicts cleaning would remove."""
     reports = {
-        it.name: conflicts_after_cleaning(it.read(spark, data_dir), it.declared.fds)
-        for it in (CAFE_ORDERS, ENROLMENTS)
+        table.name: conflicts_after_cleaning(table.read(spark, data_dir), table.declared.fds)
+        for table in (CAFE_ORDERS, ENROLMENTS)
     }
     return union_labelled(reports)
 

@@ -34,11 +34,12 @@ CONFLICTS_AFTER_CLEANING = sql.union(
     for column in sql.names(rhs)
 )
 
-_VOTES = (f"count({it}) OVER (PARTITION BY {lhs}, {it}) AS {it}_votes" for lhs, it in _RULES)
+_VOTES = (f"count({rhs}) OVER (PARTITION BY {lhs}, {rhs}) AS {rhs}_votes" for lhs, rhs in _RULES)
 _WINNERS = (
     f"""if({_complete(lhs)},
-        first_value({it}) OVER (PARTITION BY {lhs} ORDER BY {it}_votes DESC, {it}), {it}) AS {it}"""
-    for lhs, it in _RULES
+        first_value({rhs}) OVER (PARTITION BY {lhs} ORDER BY {rhs}_votes DESC, {rhs}),
+        {rhs}) AS {rhs}"""
+    for lhs, rhs in _RULES
 )
 ROLL_REPAIRED_BY_MAJORITY = f"""
 SELECT DISTINCT {sql.ROLL_COLUMNS} FROM (
@@ -47,9 +48,9 @@ SELECT DISTINCT {sql.ROLL_COLUMNS} FROM (
 )"""
 
 _FILLS = ", ".join(
-    f"""coalesce({it}, if({_complete(lhs)} AND count(DISTINCT {it}) OVER (PARTITION BY {lhs}) = 1,
-        max({it}) OVER (PARTITION BY {lhs}), NULL)) AS {it}"""
-    for lhs, it in [("student_id,course", "professor"), *_RULES]
+    f"""coalesce({rhs}, if({_complete(lhs)} AND count(DISTINCT {rhs}) OVER (PARTITION BY {lhs}) = 1,
+        max({rhs}) OVER (PARTITION BY {lhs}), NULL)) AS {rhs}"""
+    for lhs, rhs in [("student_id,course", "professor"), *_RULES]
 )
 # The longest chain, from enrolment to professor to room, has two links. A third pass is spare.
 ROLL_WITH_FORCED_VALUES = f"""

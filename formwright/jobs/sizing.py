@@ -18,7 +18,7 @@ from formwright.operators.relational import union_labelled
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls, longest value and key membership of each column of orders, books, deliveries."""
-    tables = [it.relation(spark, data_dir) for it in (CAFE_ORDERS, COURSE_BOOKS, DELIVERIES)]
+    tables = [table.relation(spark, data_dir) for table in (CAFE_ORDERS, COURSE_BOOKS, DELIVERIES)]
     return profiling.profile_schema(tables).drop("n_rows")
 
 
@@ -32,7 +32,8 @@ def estimate_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: about how many rows each of the orders' 3NF tables will have."""
     planned = third_normal_form(spark, data_dir, CAFE_ORDERS).base_pieces
     orders = clean_cells(CAFE_ORDERS.read(spark, data_dir))
-    return estimates.estimate_projection_sizes(orders, {it.name: it.columns for it in planned})
+    tables = {table.name: table.columns for table in planned}
+    return estimates.estimate_projection_sizes(orders, tables)
 
 
 def estimate_dependency_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ _SPARK_TYPES = """MAP {
 }"""
 
 SCHEMA_PROFILE = sql.union(
-    f"""SELECT '{table}' AS table_name, '{it}' AS column_name, {position} AS position,
-        coalesce({_SPARK_TYPES}[typeof(any_value({it}))], 'struct<email:string,extension:int>')
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS position,
+        coalesce({_SPARK_TYPES}[typeof(any_value({name}))], 'struct<email:string,extension:int>')
             AS sql_type,
-        if(sql_type = 'string', coalesce(max(length({it}::TEXT)), 0), NULL)::INT AS max_length,
-        count(*) - count({it}) AS null_count, {it in sql.names(key)} AS is_key,
+        if(sql_type = 'string', coalesce(max(length({name}::TEXT)), 0), NULL)::INT AS max_length,
+        count(*) - count({name}) AS null_count, {name in sql.names(key)} AS is_key,
         max_length <= 255 AS fits_255
     FROM {table}"""
     for table, columns, key in [
@@ -20,14 +20,15 @@ SCHEMA_PROFILE = sql.union(
         ("course_books", sql.BOOK_COLUMNS, sql.BOOK_COLUMNS),
         ("deliveries", sql.DELIVERY_COLUMNS, "delivery_id"),
     ]
-    for position, it in enumerate(sql.names(columns), start=1)
+    for position, name in enumerate(sql.names(columns), start=1)
 )
 
 
 def _weight(source: str, columns: str) -> str:
+    integers = sql.names(sql.ORDER_INTEGERS)
     cells = (
-        f"8 * count({it})" if it in sql.names(sql.ORDER_INTEGERS) else f"ifnull(sum(strlen({it})), 0)"
-        for it in sql.names(columns)
+        f"8 * count({name})" if name in integers else f"ifnull(sum(strlen({name})), 0)"
+        for name in sql.names(columns)
     )
     return f"(SELECT ({' + '.join(cells)})::BIGINT FROM {source})"
 
@@ -44,11 +45,11 @@ WITH wide AS MATERIALIZED {sql.cleaned_orders("cafe_orders")}
 SELECT *, wide_bytes - split_bytes AS saved_bytes FROM ({sql.union(_SAVINGS)})"""
 
 WIDTH_PERCENTILES = sql.union(
-    f"""SELECT '{table}' AS table_name, '{it}' AS column_name, {percentile} AS percentile,
-        count({it}) AS n_values,
-        list_sort(list(length({it})))[(n_values * {percentile} + 99) // 100]::INT AS width
-    FROM {table} WHERE {it} IS NOT NULL"""
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {percentile} AS percentile,
+        count({name}) AS n_values,
+        list_sort(list(length({name})))[(n_values * {percentile} + 99) // 100]::INT AS width
+    FROM {table} WHERE {name} IS NOT NULL"""
     for table, columns in (("cafe_orders", sql.ORDER_TEXTS), ("deliveries", sql.DELIVERY_TEXTS))
-    for it in sql.names(columns)
+    for name in sql.names(columns)
     for percentile in (50, 90, 99)
 )

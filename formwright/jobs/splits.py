@@ -66,7 +66,7 @@ def check_lossless_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset.read(spark, data_dir)
         for dataset in (ENROLMENTS, TUTORIALS, COURSE_BOOKS, SUPPLY_DEALS)
     )
-    complete_pieces = [drop_incomplete(project(tutorials, it)) for it in TUTORIAL_PIECES]
+    complete_pieces = [drop_incomplete(project(tutorials, piece)) for piece in TUTORIAL_PIECES]
     roll_pieces = [*(fd.columns for fd in ENROLMENTS.declared.fds), ENROLMENT_LINKS]
     splits = {
         "enrolments_3nf": (roll, roll_pieces),
@@ -74,7 +74,7 @@ def check_lossless_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         "tutorials_without_nulls": (tutorials, complete_pieces),
         "course_books_4nf": (books, [("course", "professor"), ("course", "textbook")]),
         "supply_deals_5nf": (deals, DEAL_PAIRS),
-        "supply_deals_two_pairs": (deals, [it for it in DEAL_PAIRS if "supplier_id" in it]),
+        "supply_deals_two_pairs": (deals, [pair for pair in DEAL_PAIRS if "supplier_id" in pair]),
     }
     verdicts = {name: check_lossless(table, pieces) for name, (table, pieces) in splits.items()}
     return union_labelled(verdicts, "split_name")

@@ -45,7 +45,7 @@ def _candidates(table: str, columns: str) -> list[str]:
     splits = set()
     for blocks in product(range(3), repeat=len(names)):
         if len(set(blocks)) == 3:
-            pieces = [[it for it, own in zip(names, blocks) if own != out] for out in range(3)]
+            pieces = [[name for name, own in zip(names, blocks) if own != out] for out in range(3)]
             pieces = sorted(map(",".join, pieces))
             splits |= {tuple(pieces), *combinations(pieces, 2)}
     return [_candidate(table, pieces) for pieces in sorted(splits)]
@@ -53,7 +53,7 @@ def _candidates(table: str, columns: str) -> list[str]:
 
 def _candidate(table: str, pieces: tuple[str, ...]) -> str:
     overlaps = [set(sql.names(a)) & set(sql.names(b)) for a, b in combinations(pieces, 2)]
-    most_values = ", ".join(sql.size(table, ",".join(sorted(it))) for it in overlaps)
+    most_values = ", ".join(sql.size(table, ",".join(sorted(common))) for common in overlaps)
     return f"""SELECT '{table}' AS table_name, '{"|".join(pieces)}' AS components,
         {len(pieces)} AS n_components, count(*) - {sql.size(table)} AS spurious_rows,
         count(*) = {sql.size(table)} AS holds,
@@ -85,7 +85,8 @@ FROM {sql.rejoin("menu_options", ["shop_id,drink_id,milk", "shop_id,drink_id,dri
 EXCEPT FROM menu_options"""
 
 LOSSY_SPLIT_SIZES = f"""
-SELECT course, {sql.variety("student_id")} AS n_students, {sql.variety("professor")} AS n_professors,
+SELECT course, {sql.variety("student_id")} AS n_students,
+    {sql.variety("professor")} AS n_professors,
     {sql.variety("student_id,professor")} AS original_rows,
     n_students * n_professors AS rejoined_rows, rejoined_rows - original_rows AS spurious_rows
 FROM enrolments GROUP BY course"""

@@ -3,10 +3,11 @@
 from formwright.jobs import datasets_sql as sql
 from formwright.jobs.warehouse_sql import CHANGED_ROLL_ROWS
 
+_ORDER_ROWS = (sql.table_rows(name, "wide", columns) for name, columns in sql.ORDER_TABLES.items())
 RECEIVED_ORDERS_AT_3NF = f"""
 WITH wide AS MATERIALIZED {sql.cleaned_orders(sql.RECEIVED_ORDERS)}
 SELECT table_name, {sql.ATOMIC_ORDER_COLUMNS}
-FROM ({sql.union(sql.table_rows(name, "wide", it) for name, it in sql.ORDER_TABLES.items())})"""
+FROM ({sql.union(_ORDER_ROWS)})"""
 
 DELIVERY_LOT_CODES = f"SELECT * FROM {sql.LOT_CODES}"
 
@@ -41,7 +42,8 @@ GROUP BY change_day"""
 
 CHANGE_VERDICTS = sql.union(
     f"""SELECT DISTINCT change_id, '{lhs}' AS lhs,
-        CASE WHEN EXISTS (FROM enrolments e WHERE {sql.same("c", "e", f"{lhs},{rhs}")}) THEN 'agrees'
+        CASE WHEN EXISTS (FROM enrolments e WHERE {sql.same("c", "e", f"{lhs},{rhs}")})
+                THEN 'agrees'
             WHEN EXISTS (FROM enrolments e WHERE {sql.same("c", "e", lhs)}) THEN 'conflicts'
             ELSE 'new' END AS verdict
     FROM enrolment_changes c WHERE NOT withdrawn"""

@@ -14,8 +14,8 @@ from formwright.jobs.datasets import (
     ORDER_FILES,
     third_normal_form,
 )
-from formwright.operators.changes import apply_changes, facts_lost_by_deletion
-from formwright.operators.ddl import as_script, create_statements
+from formwright.operators.changes import copies_left_stale, facts_lost_by_deletion
+from formwright.operators.ddl import as_script, create_statements, foreign_key_statements
 from formwright.operators.decompose import split_on_mvd
 from formwright.operators.history import validity_periods
 from formwright.operators.joins import join_on
@@ -42,6 +42,8 @@ from formwright.sources.csv_scan import read_csv
 from formwright.sources.scratch import new_folder
 from formwright.sources.store import TableStore
 
+LINKS_FILE = "foreign_keys.sql"
+
 
 def publish_catalog_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = "cafe"
@@ -70,6 +72,16 @@ def create_table_statements(
     return statements
 
 
+def create_foreign_key_statements(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Derive the links among the café's 3NF tables; write those that the rows allow as a script."""
+    links = foreign_key_statements(third_normal_form(spark, data_dir, CAFE_ORDERS).tables)
+    script = as_script(row.ddl for row in links.collect() if row.enforceable)
+    files.write_text(spark, f"{output or new_folder(spark, 'schema')}/{LINKS_FILE}", script)
+    return links
+
+
 def merge_enrolment_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -105,9 +117,8 @@ def append_order_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the roll has only before ('left') or only after ('right') its changes."""
-    before, feed = ENROLMENTS.read(spark, data_dir), ENROLMENT_FEED
-    changes = ENROLMENT_CHANGES.read(spark, data_dir)
-    after = apply_changes(before, changes, feed.key, feed.version, feed.deleted)
+    before = ENROLMENTS.read(spark, data_dir)
+    after = ENROLMENT_FEED.apply(ENROLMENT_CHANGES.read(spark, data_dir), before)
     return diff_relations(before, after)
 
 
@@ -121,6 +132,14 @@ def find_deletion_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_update_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the feed has changed in some rows of the wide roll, but not in all."""
+    changes, feed = ENROLMENT_CHANGES.read(spark, data_dir), ENROLMENT_FEED
+    roll = feed.apply(changes, ENROLMENTS.read(spark, data_dir))
+    edits = changes.where("NOT withdrawn")
+    return copies_left_stale(roll, edits, ENROLMENTS.declared.fds, feed.version)
+
+
 def assign_surrogate_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

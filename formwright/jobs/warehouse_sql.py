@@ -10,9 +10,9 @@ _PUBLISHED = [
         for (name, columns), key in zip(sql.ORDER_TABLES.items(), [*sql.ORDER_FDS, sql.ORDER_KEY])
     ),
     *(
-        (f"{it}_relation", f"{sql.elements('wide', owner, it)} AS t({both})", both, both)
-        for it, owner in sql.ORDER_LISTS.items()
-        for both in [f"{owner},{it}"]
+        (f"{name}_relation", f"{sql.elements('wide', owner, name)} AS t({both})", both, both)
+        for name, owner in sql.ORDER_LISTS.items()
+        for both in [f"{owner},{name}"]
     ),
 ]
 CATALOG_COLUMNS = f"WITH {_CLEANED_ORDERS} " + sql.union(
@@ -27,11 +27,12 @@ CATALOG_COLUMNS = f"WITH {_CLEANED_ORDERS} " + sql.union(
 
 def _statement(name: str, source: str, columns: str, key: str) -> str:
     lines = [f"'CREATE TABLE `{name}` ('"]
-    for it in sql.names(columns):
-        width = f"VARCHAR(' || greatest(255, max(length({it}))) || ')"
-        lines.append(f"'    `{it}` {'BIGINT' if it == 'student_id' else width},'")
+    for column in sql.names(columns):
+        width = f"VARCHAR(' || greatest(255, max(length({column}))) || ')"
+        lines.append(f"'    `{column}` {'BIGINT' if column == 'student_id' else width},'")
     lines += [f"'    PRIMARY KEY (`{key.replace(',', '`, `')}`)'", "');'"]
-    return f"SELECT '{name}' AS table_name, concat_ws(chr(10), {', '.join(lines)}) ddl FROM {source}"
+    return f"""SELECT '{name}' AS table_name, concat_ws(chr(10), {", ".join(lines)}) AS ddl
+        FROM {source}"""
 
 
 _ROLL_KEYS = dict(zip(sql.ROLL_TABLES, ["student_id,course", *sql.ROLL_FDS]))
@@ -40,10 +41,36 @@ _BOOK_TABLES = {
     "course_professor_textbook_final_relation": "course,textbook",
 }
 CREATE_STATEMENTS = sql.union(
-    [_statement(name, "enrolments", it, _ROLL_KEYS[name]) for name, it in sql.ROLL_TABLES.items()]
-    + [_statement(name, "course_books", it, it) for name, it in _BOOK_TABLES.items()]
+    [_statement(name, "enrolments", sql.ROLL_TABLES[name], key) for name, key in _ROLL_KEYS.items()]
+    + [_statement(name, "course_books", columns, columns) for name, columns in _BOOK_TABLES.items()]
 )
 
+# Child table and key of each link. Projections of the same rows cannot have orphans.
+_ORDER_LINKS = [
+    ("order_id_relation", "customer_id"),
+    ("order_id_drink_id_relation", "order_id"),
+    ("order_id_drink_id_relation", "drink_id"),
+    ("order_id_food_id_relation", "order_id"),
+    ("order_id_food_id_relation", "food_id"),
+    (sql.ORDER_MAIN, "order_id,drink_id"),
+    (sql.ORDER_MAIN, "order_id,food_id"),
+    *((f"{column}_relation", owner) for column, owner in sql.ORDER_LISTS.items()),
+]
+
+
+def _link(child: str, key: str) -> str:
+    parent, listed = f"{key.replace(',', '_')}_relation", key.replace(",", "`, `")
+    rows = sql.distinct("wide", sql.ORDER_TABLES[parent])
+    return f"""SELECT '{child}' AS child_table, '{parent}' AS parent_table, '{key}' AS key_columns,
+        0::BIGINT AS orphan_rows, count(*) AS duplicate_parent_keys, count(*) = 0 AS enforceable,
+        'ALTER TABLE `{child}` ADD FOREIGN KEY (`{listed}`) REFERENCES `{parent}` (`{listed}`);' ddl
+    FROM (SELECT 1 FROM {rows} GROUP BY {key} HAVING count(*) > 1)"""
+
+
+FOREIGN_KEY_STATEMENTS = f"""
+WITH {_CLEANED_ORDERS}
+{sql.union(_link(child, key) for child, key in _ORDER_LINKS)}"""
+
 _APPLIED_CHANGES = {
     name: sql.latest_changes(key, "true" if name == sql.ROLL_MAIN else "NOT withdrawn")
     for name, key in _ROLL_KEYS.items()
@@ -84,12 +111,26 @@ APPEND_TALLY = f"""
 WITH {_CLEANED_ORDERS}, incoming AS MATERIALIZED {sql.cleaned_orders(sql.RECEIVED_ORDERS)}
 SELECT *, rows_before + inserted_rows AS rows_after FROM ({sql.union(_TALLIES)})"""
 
-SNAPSHOT_DIFFERENCE = f"""
-WITH changed AS (
+_CHANGED_ROLL = f"""changed AS (
     SELECT {sql.ROLL_COLUMNS} FROM enrolments ANTI JOIN enrolment_changes USING (student_id, course)
     UNION ALL
     SELECT {sql.ROLL_COLUMNS} FROM {sql.latest_changes("student_id, course")} WHERE NOT withdrawn
+)"""
+
+_STALE_FACTS = (
+    f"""SELECT '{lhs}' AS lhs, fact.*, count(*) AS n_rows,
+        count(*) FILTER (NOT ({sql.same("fact", "held", rhs)})) AS stale_rows
+    FROM {sql.distinct(sql.latest_changes(lhs, "NOT withdrawn"), f"{lhs},{rhs}")} fact
+    JOIN {sql.distinct("changed")} held ON {sql.same("fact", "held", lhs)} GROUP BY ALL"""
+    for lhs, rhs in sql.ROLL_FDS.items()
 )
+UPDATE_ANOMALIES = f"""
+WITH {_CHANGED_ROLL}
+SELECT lhs, {sql.ROLL_COLUMNS}, n_rows, stale_rows FROM ({sql.union(_STALE_FACTS)})
+WHERE stale_rows > 0"""
+
+SNAPSHOT_DIFFERENCE = f"""
+WITH {_CHANGED_ROLL}
 SELECT 'left' AS side, * FROM (FROM enrolments EXCEPT FROM changed)
 UNION ALL
 SELECT 'right', * FROM (FROM changed EXCEPT FROM enrolments)"""
@@ -115,7 +156,8 @@ FROM (SELECT DISTINCT course, textbook FROM course_books)"""
 PRICE_HISTORY = """
 WITH priced AS (
     SELECT *, unit_price IS DISTINCT FROM lag(unit_price) OVER in_order AS starts
-    FROM (SELECT DISTINCT * FROM deliveries WHERE delivered_at IS NOT NULL AND unit_price IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM deliveries
+        WHERE delivered_at IS NOT NULL AND unit_price IS NOT NULL)
     WINDOW in_order AS (PARTITION BY supplier_id, ingredient ORDER BY delivered_at, delivery_id)
 ), numbered AS (
     SELECT *, sum(starts::INT) OVER (

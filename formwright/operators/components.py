@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """``node, root, rank``: per batch of edges, the best-ranked node that each node reaches."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             src, dst, src_rank, dst_rank = (column.to_numpy() for column in batch.columns)
             ranked = np.column_stack([np.append(src_rank, dst_rank), np.append(src, dst)])
@@ -71,4 +71,4 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         src_rank=f"xxhash64(src, {seed})",
         dst_rank=f"xxhash64(dst, {seed})",
     )
-    return ranked.mapInArrow(contract, "node bigint, root bigint, rank bigint")
+    return ranked.mapInArrow(find_roots, "node bigint, root bigint, rank bigint")

@@ -93,7 +93,7 @@ def conflicts_after_cleaning(df: DataFrame, fds: Dependencies) -> DataFrame:
     """
     rules = per_column(fds_on(df, fds))
     fields = [df.schema[rule.rhs[0]] for rule in rules]
-    value = per_tag(f"IF({quote(it.name)} IS NULL, NULL, {as_text(it)})" for it in fields)
+    value = per_tag(map(as_text, fields))
     tagged = extend(tag_rows(df, len(rules)), _value=value)
     raw = aggregate_tagged(tagged, [(*rule.lhs, "_value") for rule in rules])
 
@@ -152,4 +152,4 @@ def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -
 
 def _tag_members(df: DataFrame, fds: Sequence[Dependency], null_groups: bool) -> DataFrame:
     tagged = tag_rows(df, len(fds))
-    return tagged if null_groups else tagged.where(f"NOT {per_tag(any_null(it.lhs) for it in fds)}")
+    return tagged if null_groups else tagged.where(f"NOT {per_tag(any_null(fd.lhs) for fd in fds)}")

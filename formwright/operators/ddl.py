@@ -1,4 +1,4 @@
-"""``CREATE TABLE`` statements whose text columns are wide enough for the data."""
+"""SQL statements that create normalized tables and link them, fitted to the data."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from formwright.functions.sql import quote, quoted
-from formwright.model import Relation
+from formwright.model import Relation, label
+from formwright.operators.inclusion import check_foreign_key, foreign_keys_among
 from formwright.operators.profiling import DEFAULT_WIDTH, longest, text_columns
 from formwright.operators.relational import select, summary_table
+from formwright.operators.validation import verify_unique_key
 from formwright.parallel import map_together
 
 
@@ -47,6 +49,36 @@ def create_statements(relations: Sequence[Relation]) -> DataFrame:
     return summary_table(spark, rows, "table_name string, ddl string")
 
 
+def foreign_key_statements(relations: Sequence[Relation]) -> DataFrame:
+    """The statements that link normalized tables, and whether a database would accept each.
+
+    Returns ``child_table, parent_table, key_columns, orphan_rows, duplicate_parent_keys,
+    enforceable, ddl``. Tables split on a broken dependency have duplicate keys.
+    """
+    spark = relations[0].df.sparkSession
+    links = foreign_keys_among(relations)
+    parents = list(dict.fromkeys(parent for _, parent in links))
+    key_checks = dict(zip(parents, map_together(spark, verify_unique_key, parents)))
+
+    def describe(link: tuple[Relation, Relation]) -> tuple:
+        child, parent = link
+        orphans = check_foreign_key(child.df, parent.df, parent.key).first().orphan_rows
+        duplicates, columns = key_checks[parent].violations, ", ".join(quoted(parent.key))
+        ddl = (
+            f"ALTER TABLE {quote(child.name)} ADD FOREIGN KEY ({columns}) "
+            f"REFERENCES {quote(parent.name)} ({columns});"
+        )
+        enforceable = not orphans and not duplicates
+        return child.name, parent.name, label(parent.key), orphans, duplicates, enforceable, ddl
+
+    return summary_table(
+        spark,
+        map_together(spark, describe, links),
+        "child_table string, parent_table string, key_columns string, orphan_rows bigint, "
+        "duplicate_parent_keys bigint, enforceable boolean, ddl string",
+    )
+
+
 def as_script(statements: Iterable[str]) -> str:
     """Statements as the text of a SQL file."""
     return "\n\n".join(statements) + "\n"

@@ -106,7 +106,7 @@ def to_2nf(relations: Sequence[Relation], fds: Dependencies) -> list[Relation]:
     def as_main(base: Relation) -> Relation:
         return Relation(_name(base.key, "main_relation"), base.df.distinct(), base.key)
 
-    named = [as_main(it) if it.name == BASE_TABLE else it for it in relations]
+    named = [as_main(table) if table.name == BASE_TABLE else table for table in relations]
     return _apply_fds(named, as_fds(fds), NormalForm.SECOND)
 
 
@@ -152,7 +152,7 @@ def to_4nf(
         yield from split(child, child.name)
         yield from split(remainder.renamed(final_name), final_name)
 
-    return _split_each(relations, lambda it: split(it, _name(it.key, "final_relation")))
+    return _split_each(relations, lambda table: split(table, _name(table.key, "final_relation")))
 
 
 def split_on_jd(
@@ -211,7 +211,7 @@ def _split_each(
     """Split every table. Tables keep their names; a new name that is taken gets a number."""
     if not relations:
         return []
-    splits = map_together(relations[0].df.sparkSession, lambda it: list(split(it)), relations)
+    splits = map_together(relations[0].df.sparkSession, lambda table: list(split(table)), relations)
     taken = {relation.name.lower() for relation in relations}
     result = []
     for relation, pieces in zip(relations, splits):
@@ -238,9 +238,10 @@ def _apply_fds(
         yield from split(Relation(name, project(relation.df, fd.columns), fd.lhs), name)
         yield from split(_remainder(relation, fd, fds).renamed(final_name), final_name)
 
-    return _split_each(
-        relations, lambda it: split(it, _name(it.key, "final_relation") if moves_keys else it.name)
-    )
+    def name_of_remainder(table: Relation) -> str:
+        return _name(table.key, "final_relation") if moves_keys else table.name
+
+    return _split_each(relations, lambda table: split(table, name_of_remainder(table)))
 
 
 def _next_violation(
@@ -257,7 +258,7 @@ def _next_violation(
     splits = [fd for fd in splits if violates(form, fd, relation.key, fds)]
 
     def strands_another(fd: Dependency) -> bool:
-        return any(shared(it.lhs, fd.rhs) and without(it.lhs, fd.columns) for it in splits)
+        return any(shared(other.lhs, fd.rhs) and without(other.lhs, fd.columns) for other in splits)
 
     return min(splits, key=lambda fd: (strands_another(fd), len(fd.lhs)), default=None)
 

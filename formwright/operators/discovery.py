@@ -39,6 +39,9 @@ from formwright.sources.scratch import materialize, materialize_measuring
 
 ColumnSet = frozenset[str]
 
+# Agreements fetched per failing claim. Any that are left out and matter turn up in a later pass.
+_LESSONS_PER_PASS = 256
+
 
 def find_minimal_fds(df: DataFrame) -> DataFrame:
     """Every minimal dependency that all rows obey: ``lhs`` (sorted names), ``rhs``, ``lhs_size``.
@@ -136,7 +139,7 @@ def _refine(
 def _counterexamples(
     rows: DataFrame, columns: Columns, claims: Mapping[ColumnSet, ColumnSet]
 ) -> dict[ColumnSet, set[ColumnSet]]:
-    """Per failing left side, the column sets on which a refuting pair of each group agrees."""
+    """Per failing left side, column sets on which pairs of rows that refute it agree."""
     lefts = [shared(columns, lhs) for lhs in claims]
     wholes = [shared(columns, lhs | rhs) for lhs, rhs in claims.items()]
     variants = tag_rows(rows, len(claims))
@@ -149,8 +152,14 @@ def _counterexamples(
     for side in ("_one", "_other"):
         pairs = join_on(pairs, select(rows, **{side: "_row", f"{side}_cells": cells}), [side])
     agreed = array(f"_one_cells.{name} <=> _other_cells.{name}" for name in map(quote, columns))
+    patterns = select(pairs, [TAG], _agreed=agreed).distinct()
+    widest = aggregate(
+        extend(patterns, _lot=f"pmod(xxhash64(_agreed), {_LESSONS_PER_PASS})"),
+        [TAG, "_lot"],
+        _agreed="max_by(_agreed, size(array_remove(_agreed, false)))",
+    )
     sides, refuted = list(claims), {}
-    for tag, flags in select(pairs, [TAG], _agreed=agreed).distinct().collect():
+    for tag, _, flags in widest.collect():
         agreement = ColumnSet(name for name, flag in zip(columns, flags) if flag)
         refuted.setdefault(sides[tag], set()).add(agreement)
     return refuted
@@ -161,6 +170,6 @@ def _minimal_hitting_sets(sets: Iterable[ColumnSet]) -> Sequence[ColumnSet]:
     hitters = [ColumnSet()]
     for target in sorted(set(sets), key=lambda names: (len(names), sorted(names))):
         hitting = [hitter for hitter in hitters if hitter & target]
-        grown = [it | {name} for it in hitters if not it & target for name in sorted(target)]
-        hitters = hitting + [it for it in grown if not any(hitter <= it for hitter in hitting)]
+        grown = [old | {name} for old in hitters if not old & target for name in sorted(target)]
+        hitters = hitting + [new for new in grown if not any(hitter <= new for hitter in hitting)]
     return hitters

@@ -46,8 +46,8 @@ def estimate_pair_strengths(df: DataFrame) -> DataFrame:
         _one_row_each(_sketch_sizes(df, sketched), len(pairs)),
         lhs=constant_per_tag([lhs for lhs, _ in pairs]),
         rhs=constant_per_tag([rhs for _, rhs in pairs]),
-        lhs_values=f"_sizes[{constant_per_tag([slots[frozenset(it[:1])] for it in pairs])}]",
-        pair_values=f"_sizes[{constant_per_tag([slots[frozenset(it)] for it in pairs])}]",
+        lhs_values=f"_sizes[{constant_per_tag([slots[frozenset(pair[:1])] for pair in pairs])}]",
+        pair_values=f"_sizes[{constant_per_tag([slots[frozenset(pair)] for pair in pairs])}]",
     )
     return extend(report, strength="least(try_divide(lhs_values, pair_values), 1D)")
 

@@ -54,7 +54,7 @@ def validity_periods(
 
 
 def _runs_within_ranges(events: DataFrame, subject: Columns) -> DataFrame:
-    """Runs numbered from 1 per subject and range. Copies of an event share a range, and count once."""
+    """Runs numbered from 1 per subject and range. Copies of an event count once."""
     within = f"PARTITION BY _range, {', '.join(quoted(subject))}"
     in_order = f"{within} ORDER BY _time, _id, _value"
     event = "struct(_time, _id, _value)"

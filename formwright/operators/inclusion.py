@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, LongType, StringType
 
-from formwright.functions.sql import any_null, as_text, literal, quote
-from formwright.model import as_columns, require_columns
+from formwright.functions.sql import any_null, as_text, literal
+from formwright.model import Relation, as_columns, require_columns, without
 from formwright.operators.relational import aggregate, extend, select, union_all
 from formwright.operators.tagging import TAG, constant_per_tag, per_tag, tag_rows
 
@@ -39,6 +40,23 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, columns: Iterable[str
     return extend(summary, holds="orphan_rows = 0")
 
 
+def foreign_keys_among(relations: Sequence[Relation]) -> list[tuple[Relation, Relation]]:
+    """The ``(child, parent)`` pairs of a normalized schema: the child has the parent's whole key.
+
+    A pair that follows from two others is left out, and so is one between tables of the same key.
+    """
+
+    def points_at(child: Relation, parent: Relation) -> bool:
+        return set(child.key) != set(parent.key) and not without(parent.key, child.columns)
+
+    return [
+        (child, parent)
+        for child, parent in permutations(relations, 2)
+        if points_at(child, parent)
+        and not any(points_at(child, via) and set(parent.key) < set(via.key) for via in relations)
+    ]
+
+
 def find_inclusions(
     tables: Mapping[str, DataFrame], types: Iterable[DataType] = KEY_TYPES
 ) -> DataFrame:
@@ -53,7 +71,7 @@ def find_inclusions(
     names, columns, kinds, cells = [], [], [], []
     for name, df in tables.items():
         fields = [field for field in df.schema if field.dataType in types]
-        value = per_tag(f"IF({quote(it.name)} IS NULL, NULL, {as_text(it)})" for it in fields)
+        value = per_tag(map(as_text, fields))
         tagged = select(tag_rows(df, len(fields)), _value=value, _tag=f"{TAG} + {len(columns)}")
         cells.append(tagged.where("_value IS NOT NULL"))
         names += [name] * len(fields)

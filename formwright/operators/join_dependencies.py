@@ -45,8 +45,8 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
         pair_sizes, cycle_sizes = run_together(
             df.sparkSession, partial(table.pair_sizes, hinged), partial(table.cycle_sizes, cycles)
         )
-        candidates = [(table.pieces(it)[:2], it[:1]) for it in hinged]
-        candidates += [(table.pieces(it), it) for it in cycles]
+        candidates = [(table.pieces(blocks)[:2], blocks[:1]) for blocks in hinged]
+        candidates += [(table.pieces(blocks), blocks) for blocks in cycles]
         for (pieces, overlaps), size in zip(candidates, pair_sizes + cycle_sizes):
             spurious, implied = size - table.n_rows, table.has_key(overlaps)
             report.append((jd_label(pieces), len(pieces), spurious, spurious == 0, implied))
@@ -66,12 +66,12 @@ def violations_of_5nf(df: DataFrame) -> Iterator[JoinDependency]:
     if len(df.columns) < 3:
         return
     table = _Projections(df)
-    hinged = [it for it in table.hinged_divisions() if not table.has_key(it[:1])]
-    hinged = [it for it in hinged if table.least_pair_size(it) <= table.n_rows]
+    hinged = [blocks for blocks in table.hinged_divisions() if not table.has_key(blocks[:1])]
+    hinged = [blocks for blocks in hinged if table.least_pair_size(blocks) <= table.n_rows]
     for blocks, size in zip(hinged, table.pair_sizes(hinged)):
         if size == table.n_rows:
             yield table.pieces(blocks)[:2]
-    cycles = [it for it in table.divisions() if not table.has_key(it)]
+    cycles = [blocks for blocks in table.divisions() if not table.has_key(blocks)]
     for blocks, size in zip(cycles, table.cycle_sizes(cycles)):
         if size == table.n_rows:
             yield table.pieces(blocks)
@@ -92,9 +92,9 @@ class _Projections:
     def hinged_divisions(self) -> list[Blocks]:
         """Each division three times, with another block as the hinge; small hinges first."""
         divisions = []
-        for hinge in (it for it in self._sets if len(it) <= len(self._columns) - 2):
+        for hinge in (part for part in self._sets if len(part) <= len(self._columns) - 2):
             first, *free = without(self._columns, hinge)
-            for joined in (it for n in range(len(free)) for it in combinations(free, n)):
+            for joined in (part for n in range(len(free)) for part in combinations(free, n)):
                 divisions.append((hinge, (first, *joined), without(free, joined)))
         return divisions
 

@@ -1,7 +1,7 @@
 """Natural joins in which null matches null, ordered so that no step outgrows the result.
 
-No side is ever broadcast by force. Adaptive execution broadcasts one that it has measured to be
-small, and otherwise splits the partitions of hot keys.
+No side is ever broadcast by force. Spark broadcasts one that is below its size threshold, and
+otherwise adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formwright.functions.sql import all_of, quoted
 from formwright.model import merged, shared, without
@@ -23,7 +24,12 @@ def join_on(
     columns = list(columns)
     if not columns:
         raise ValueError(f"no shared column connects {left.columns} with {right.columns}")
-    condition = all_of(f"_left.{name} <=> _right.{name}" for name in quoted(columns))
+    # Spark sorts by a prefix of the first key, which a struct lacks, so its hash goes in front.
+    structs = [name for name in columns[:1] if isinstance(left.schema[name].dataType, StructType)]
+    condition = all_of(
+        [f"xxhash64(_left.{name}) = xxhash64(_right.{name})" for name in quoted(structs)]
+        + [f"_left.{name} <=> _right.{name}" for name in quoted(columns)]
+    )
     joined = left.alias("_left").join(right.alias("_right"), F.expr(condition), how)
     if how in ("semi", "anti"):
         return joined
@@ -44,7 +50,7 @@ def join_size(pieces: Sequence[DataFrame]) -> DataFrame:
     """One row whose ``n_rows`` is the exact size of the natural join, which is not built.
 
     Each piece hands its neighbour only a count per shared value, so a join of trillions of rows is
-    sized in time linear in its pieces (Yannakakis, "Algorithms for acyclic database schemes", 1981).
+    sized in linear time (Yannakakis, "Algorithms for acyclic database schemes", 1981).
     """
 
     def multiply(host: DataFrame, ear: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import fingerprint
-from formwright.model import Dependency, merged, mvds_on
+from formwright.functions.sql import fingerprint, struct_of
+from formwright.model import Columns, Dependency, merged, mvds_on
 from formwright.operators.joins import join_on, join_size, natural_join
 from formwright.operators.relational import (
     aggregate,
@@ -108,24 +108,27 @@ def missing_combinations(
         _down=f"ceil(_rests / {tile_side})",
     )
     rows = materialize(join_on(select(df, columns), grids, mvd.lhs))
-    rights = select(
-        project(rows, [*mvd.columns, "_across", "_down"]),
-        mvd.columns,
-        _x=f"pmod({fingerprint(mvd.rhs)}, _across)",
-        _y="explode(sequence(0L, _down - 1))",
-    )
-    rests = select(
-        project(rows, [*mvd.lhs, *rest, "_across", "_down"]),
-        mvd.lhs + rest,
-        _x="explode(sequence(0L, _across - 1))",
-        _y=f"pmod({fingerprint(rest)}, _down)",
-    )
-    tile = [*mvd.lhs, "_x", "_y"]
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    combinations = join_on(rights.repartition(cores), rests.repartition(cores), tile)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: Columns, x: str, y: str) -> DataFrame:
+        placed = extend(project(rows, [*mvd.lhs, *side, "_across", "_down"]), _x=x, _y=y)
+        tiles = select(placed, mvd.lhs + side, _tile=struct_of([*mvd.lhs, "_x", "_y"]))
+        return tiles.repartition(partitions, "_tile")
+
+    rights = tiled(mvd.rhs, x=_one_strip(mvd.rhs, "_across"), y=_every_strip("_down"))
+    rests = tiled(rest, x=_every_strip("_across"), y=_one_strip(rest, "_down"))
+    combinations = rights.join(select(rests, [*rest, "_tile"]), "_tile")
     return select(join_on(combinations, project(rows, columns), columns, "anti"), columns)
 
 
+def _one_strip(columns: Columns, n_strips: str) -> str:
+    return f"pmod({fingerprint(columns)}, {n_strips})"
+
+
+def _every_strip(n_strips: str) -> str:
+    return f"explode(sequence(0L, {n_strips} - 1))"
+
+
 def _require_cover(df: DataFrame, pieces: Sequence[DataFrame]) -> None:
     covered = merged(piece.columns for piece in pieces)
     if set(covered) != set(df.columns):

@@ -40,7 +40,7 @@ def with_surrogate_keys(df: DataFrame, columns: Sequence[str]) -> list[Relation]
     keys = {column: f"{column}_key" for column in columns}
     lookups = map_together(
         df.sparkSession,
-        lambda it: Relation(f"{it}_lookup", number_values(df, it, keys[it]), keys[it]),
+        lambda name: Relation(f"{name}_lookup", number_values(df, name, keys[name]), keys[name]),
         columns,
     )
     links = project(df, columns)

@@ -93,10 +93,10 @@ def aggregate_tagged(
             slot = f"_slot_{kind}_{taken[kind]}"
             sources[slot][tag], targets[name][tag] = quote(name), slot
 
-    packed = extend(tagged, **{slot: _choose(it.items()) for slot, it in sources.items()})
+    packed = extend(tagged, **{slot: _choose(options.items()) for slot, options in sources.items()})
     keys = [TAG, *sources]
     groups = aggregate(packed, keys, **measures) if measures else select(packed, keys).distinct()
-    unpacked = {name: _choose(it.items()) for name, it in targets.items()}
+    unpacked = {name: _choose(options.items()) for name, options in targets.items()}
     return select(groups, [TAG], **unpacked, **{name: quote(name) for name in measures})
 
 

@@ -50,8 +50,9 @@ def group_sizes(df: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
 
 def sum_up_variants(variants: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
     """``group_sizes`` from the tagged distinct values of both sides, each with its ``_rows``."""
+    groups = [fd.lhs for fd in fds]
     return aggregate_tagged(
-        variants, [fd.lhs for fd in fds], _variants="count(*)", _most="max(_rows)", _rows="sum(_rows)"
+        variants, groups, _variants="count(*)", _most="max(_rows)", _rows="sum(_rows)"
     )
 
 

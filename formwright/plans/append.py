@@ -36,7 +36,11 @@ def append_new_rows(
     TableStore(store.spark, f"{store.folder}/{SET_ASIDE}").update(appended=held_back)
 
     inserted = judged.where("_verdict = 'inserted'")
-    store.update([it.with_rows(untag(inserted, tag, it.columns)) for tag, it in enumerate(before)])
+    additions = [
+        table.with_rows(untag(inserted, tag, table.columns)) for tag, table in enumerate(before)
+    ]
+    store.update(appended=additions)
+    store.compact()
 
     stored = [
         select(table.df, _tag=str(tag), _verdict=f"'{moment}'")

@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame
 
 from formwright.functions.sql import quote
 from formwright.model import Columns, Relation
-from formwright.operators.changes import latest
+from formwright.operators.changes import apply_changes, latest
 from formwright.operators.joins import join_on
 from formwright.operators.relational import project, select, union_all
-from formwright.sources import files
-from formwright.sources.store import TableStore
+from formwright.sources.store import MAX_FOLDERS, TableStore
 
 DELETED = "_deleted"
 
-# Folders of appended changes after which a table is rewritten, however small they are.
-MAX_PENDING_FOLDERS = 64
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,6 +29,10 @@ class Feed:
     version: Columns
     deleted: str
 
+    def apply(self, changes: DataFrame, wide: DataFrame) -> DataFrame:
+        """The wide table itself after the changes."""
+        return apply_changes(wide, changes, self.key, self.version, self.deleted)
+
     def split(self, changes: DataFrame, layout: Sequence[Relation]) -> list[Relation]:
         """Per table of ``layout``, the latest change of each of its keys.
 
@@ -110,6 +110,5 @@ class VersionedTables:
             return False
         if tuple(table.row_type.names) != change.columns:
             return True
-        paths = self._store.paths(table)
-        base, *pending = (files.size_in_bytes(self._store.spark, path) for path in paths)
-        return sum(pending) >= base or len(pending) >= MAX_PENDING_FOLDERS
+        base, *pending = self._store.sizes(table)
+        return sum(pending) >= base or len(pending) >= MAX_FOLDERS

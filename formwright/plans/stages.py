@@ -1,7 +1,7 @@
 """Write the tables of each normal form, so that a stopped run can be resumed.
 
-``<folder>/<form>/`` is a ``TableStore`` with that form's tables and a ``create_tables.sql``. A stage
-is complete once its store has a commit, whose notes hold the run that wrote it and its findings.
+``<folder>/<form>/`` is a ``TableStore`` with that form's tables and a ``create_tables.sql``.
+A stage is complete once its store has a commit, whose notes hold its run and its findings.
 """
 
 from __future__ import annotations
@@ -105,9 +105,10 @@ class StageWriter:
                 if not commits:
                     files.write_text(self._spark, f"{self._output.folder}/_runs/{self._run}", "")
                 store, writes = self._store(stage.form), []
-                for it in stage.relations:
-                    writes.append(pool.submit(self._write, store, stage.form, it, firsts.get(it)))
-                    firsts.setdefault(it, writes[-1])
+                for table in stage.relations:
+                    write = pool.submit(self._write, store, stage.form, table, firsts.get(table))
+                    firsts.setdefault(table, write)
+                    writes.append(write)
                 commits.append(pool.submit(self._commit, store, stage, writes, commits[-1:]))
         return passed + [commit.result() for commit in commits]
 
@@ -140,8 +141,9 @@ class StageWriter:
         written = [write.result() for write in writes]
         for commit in earlier:
             commit.result()
-        statements = map(create_statement, stage.relations, (it.widths for it in written))
+        statements = map(create_statement, stage.relations, (write.widths for write in written))
         files.write_text(self._spark, f"{store.folder}/{STATEMENTS_FILE}", as_script(statements))
         findings = [asdict(finding) for finding in stage.findings]
-        store.commit((it.table for it in written), run=self._run, job=self._job, findings=findings)
+        tables = [write.table for write in written]
+        store.commit(tables, run=self._run, job=self._job, findings=findings)
         return replace(stage, relations=store.relations(), run=self._run)

@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.functions.sql import literal
+from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, extend, rewrite, select
 from formwright.sources.scratch import materialize
 
 # Files up to this size are cut in memory by one task each, which needs no shuffle.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -41,17 +42,15 @@ def read_records(
 ) -> DataFrame:
     """The records of one file, or of all files below a folder."""
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return records_of_files(listing, whole_file_bytes)
+    has_large = listing.where(f"length > {whole_file_bytes}").count() > 0
+    return _records(listing, [path] if has_large else [], whole_file_bytes)
 
 
-def records_of_files(listing: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of the files in a ``binaryFile`` scan or micro-batch."""
-    small = listing.where(f"length <= {whole_file_bytes}")
-    records = records_of_contents(small, file="path", content="content")
-    large = listing.where(f"length > {whole_file_bytes}").select("path").collect()
-    if not large:
-        return records
-    return records.unionByName(_records_by_block(listing.sparkSession, [row.path for row in large]))
+def records_of_batch(batch: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of a micro-batch of a ``binaryFile`` stream, whose trigger limits its files."""
+    large = batch.where(f"length > {whole_file_bytes}").select("path").collect()
+    exact_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large]
+    return _records(batch, exact_paths, whole_file_bytes)
 
 
 def records_of_contents(df: DataFrame, file: str, content: str) -> DataFrame:
@@ -77,13 +76,29 @@ def records_of_contents(df: DataFrame, file: str, content: str) -> DataFrame:
     )
 
 
-def _records_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _records(listing: DataFrame, large_paths: list[str], whole_file_bytes: int) -> DataFrame:
+    small = listing.where(f"length <= {whole_file_bytes}")
+    records = records_of_contents(small, file="path", content="content")
+    if not large_paths:
+        return records
+    text = listing.sparkSession.read.text(large_paths, lineSep="\n", recursiveFileLookup=True)
+    lines = select(
+        text.where(f"_metadata.file_size > {whole_file_bytes}"),
+        _file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        _block="_metadata.file_block_start",
+        _place="struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)",
+        _text="value",
+    )
+    return records.unionByName(_records_by_block(lines))
+
+
+def _records_by_block(lines: DataFrame) -> DataFrame:
     """Records of files that are read as lines, block by block.
 
     Lines are joined into records within each block. Only the records that cross a block's border,
     two per block at most, meet in one task per file.
     """
-    lines = _mark_open_lines(_read_lines(spark, paths))
+    lines = _mark_open_lines(lines)
     parts = _join_open_lines(lines, ["_file", "_block", "_utf8", "_starts_open"])
     crosses_border = "_open OR (_starts_open AND _number = 0)"
     mended = _join_open_lines(parts.where(crosses_border).drop("_number"), ["_file", "_utf8"])
@@ -100,23 +115,12 @@ def _records_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         _width=f"size({raw_fields('min_by(_record, _place)')})",
     )
     return select(
-        records.join(headers.hint("broadcast"), "_file"),  # One short row per entry of paths.
+        join_on(records, headers, ["_file"]),
         ["_file", "_encoding", "_width", "_record"],
         _is_header="_place = _first",
     )
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    exact_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return select(
-        spark.read.text(exact_paths, lineSep="\n"),
-        _file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-        _block="_metadata.file_block_start",
-        _place="struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)",
-        _text="value",
-    )
-
-
 def _mark_open_lines(lines: DataFrame) -> DataFrame:
     """Add ``_open``, true if the line ends inside quotes, and the verdicts on block and file.
 

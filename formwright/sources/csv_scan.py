@@ -66,8 +66,8 @@ def scan_records(
 
     Raises ``ValueError`` if the trimmed names in a file's header collide.
     """
-    names = f"transform(_fields, name -> lower({trimmed('name')}))"
-    colliding = f"_is_header AND size(array_distinct({names})) < size(_fields)"
+    names = f"array_remove(transform(_fields, name -> lower({trimmed('name')})), '')"
+    colliding = f"_is_header AND size(array_distinct({names})) < size({names})"
     typed = _typed(
         records,
         schema,

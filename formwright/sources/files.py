@@ -58,6 +58,12 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise FileExistsError(f"cannot publish {draft} as {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all below it. Only for folders that this application has just made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have ``path`` removed when the application ends. Only for folders it has just made."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,8 @@ from formwright.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other call or application uses."""
@@ -26,17 +30,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once and return its rows from a table that lasts as long as the application.
+    """Compute ``df`` once and return its rows from a table that is removed when Spark stops.
 
     The result belongs to the session ``reader``, by default that of ``df``.
     """
     spark = reader or df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    if (made := _short_lived.get()) is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        made.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what this thread materializes within. For jobs that never stop."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def materialize_measuring(df: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` that also returns the named aggregates, taken while the rows are written."""
     watched, results = measuring(df, measures)

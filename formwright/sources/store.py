@@ -24,12 +24,15 @@ from formwright.parallel import map_together
 from formwright.sources import files
 from formwright.sources.formats import fits_csv, read_files, write_files
 
+# Folders per table beyond which listing them starts to cost more than rewriting some.
+MAX_FOLDERS = 64
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a commit. ``folders`` are relative to the store, oldest first."""
+    """A table's entry in a commit. ``folders`` are relative to the store."""
 
     name: str
     key: Sequence[str]
@@ -43,7 +46,8 @@ class StoredTable:
 
     def plus(self, more: StoredTable) -> StoredTable:
         """This table with the folders of another, which must have the same columns and format."""
-        mine, offered = (f"{it.row_type.simpleString()} as {it.file_format}" for it in (self, more))
+        mine = f"{self.row_type.simpleString()} as {self.file_format}"
+        offered = f"{more.row_type.simpleString()} as {more.file_format}"
         if offered != mine:
             raise ValueError(f"cannot append {offered} to {self.name}, which is {mine}")
         return replace(self, folders=self.folders + more.folders)
@@ -120,6 +124,19 @@ class TableStore:
         files.publish(self.spark, draft, f"{self.folder}/_commits/{version:010d}.json")
         self.version, self.tables, self.notes = version, by_name, notes
 
+    def sizes(self, table: StoredTable) -> list[int]:
+        """The bytes in each of a table's folders."""
+        return [files.size_in_bytes(self.spark, path) for path in self.paths(table)]
+
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Where appends have left too many folders, rewrite the smaller half of them as one."""
+        for table in [table for table in self.tables.values() if len(table.folders) > max_folders]:
+            by_size = [folder for _, folder in sorted(zip(self.sizes(table), table.folders))]
+            half = len(by_size) // 2 + 1
+            joined = self.write(self.open(replace(table, folders=by_size[:half])))
+            compacted = replace(table, folders=by_size[half:]).plus(joined)
+            self.commit((self.tables | {table.name: compacted}).values(), **self.notes)
+
     def obsolete_folders(self) -> list[str]:
         """Folders of the current tables that were superseded or never committed."""
         current = {path for table in self.tables.values() for path in self.paths(table)}

@@ -25,7 +25,7 @@ from formwright.model import (
     label,
     merged,
 )
-from formwright.operators.changes import judge_against_facts
+from formwright.operators.changes import judge_against_facts, known_facts
 from formwright.operators.conflicts import memberships
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, empty_table, extend, select
@@ -219,8 +219,8 @@ class FactCheck:
     ):
         self._store = TableStore(spark, folder)
         self._schema = schema
-        self._known = known
         self._fds = as_fds(fds)
+        self._facts = materialize(known_facts(known, self._fds))
         self._event_id = event_id
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -241,4 +241,4 @@ class FactCheck:
         return self._store.read(self.TABLE).df
 
     def _judge(self, events: DataFrame) -> DataFrame:
-        return judge_against_facts(events, self._known, self._fds, keep=[self._event_id])
+        return judge_against_facts(events, self._facts, self._fds, keep=[self._event_id])

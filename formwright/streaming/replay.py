@@ -24,12 +24,14 @@ _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
-def watch_files(spark: SparkSession, inbox: str, **options: object) -> DataFrame:
+def watch_files(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream with one row per file that appears below ``inbox``."""
     reader = spark.readStream.schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    return reader.load(inbox, format="binaryFile", recursiveFileLookup=True, **options)
+    return reader.load(
+        inbox, format="binaryFile", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    )
 
 
 def replay_table(table: DataFrame, job: Job, waves: int = WAVES) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formwright.model import Relation
+from formwright.sources.scratch import short_lived_tables
 from formwright.sources.store import TableStore
 
 # State grows with the data, so it belongs in RocksDB and not on the heap.
@@ -25,7 +26,9 @@ def start(
     spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Start a job with ``settings``, and with ``STATE_SETTINGS`` where the session has no own."""
-    unset = {name: it for name, it in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    unset = {
+        name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None
+    }
     with session_settings(spark, unset | dict(settings or {})):
         return writer.start()
 
@@ -51,10 +54,12 @@ def append_once(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get("batch_id", -1):
-            store.update(appended=tables_of(batch), batch_id=batch_id)
-        else:
+        if batch_id <= store.notes.get("batch_id", -1):
             batch.write.format("noop").mode("append").save()  # State must still see the rows.
+            return
+        with short_lived_tables(store.spark):
+            store.update(appended=tables_of(batch), batch_id=batch_id)
+        store.compact()
 
     return append
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from formwright.model import Declarations, NormalForm, Relation, as_columns
-from formwright.operators.joins import join_on
+from formwright.operators.changes import rows_not_in, within_key_range
 from formwright.operators.lists import unnest
 from formwright.operators.relational import drop_incomplete, empty_table, select
 from formwright.plans.merge import Feed, VersionedTables
 from formwright.plans.normalize import REJECTED_RECORDS, normalize, rejected_table
 from formwright.sources import files
-from formwright.sources.csv_records import records_of_files
+from formwright.sources.csv_records import records_of_batch
 from formwright.sources.csv_scan import scan_records
 from formwright.sources.store import TableStore
 from formwright.streaming.runtime import append_once, checkpointed
@@ -50,15 +50,15 @@ class CsvFolderTables:
         return normalize(rows, self._declared, NormalForm.THIRD, on_violation="trust").base_pieces
 
     def _new_rows(self, listing: DataFrame) -> list[Relation]:
-        scan = scan_records(records_of_files(listing), self._schema)
+        scan = scan_records(records_of_batch(listing), self._schema)
         tables = self._split(scan.rows)
         if self._store.tables:
-            tables = [table.with_rows(self._not_stored(table)) for table in tables]
+            nearby = within_key_range([self._store.read(table.name) for table in tables], scan.rows)
+            tables = [
+                new.with_rows(rows_not_in(new.df, old.df)) for new, old in zip(tables, nearby)
+            ]
         return [*tables, rejected_table(scan)]
 
-    def _not_stored(self, table: Relation) -> DataFrame:
-        return join_on(table.df, self._store.read(table.name).df, table.columns, "anti")
-
 
 class ListTable:
     """The 1NF table of one list column; each pair of determinant and element is emitted once."""

@@ -18,7 +18,7 @@ def has_rows(df, expected):
 
 def layout(relations):
     """Per table name, its columns and its key, each joined by blanks."""
-    return {it.name: (" ".join(it.columns), " ".join(it.key)) for it in relations}
+    return {table.name: (" ".join(table.columns), " ".join(table.key)) for table in relations}
 
 
 def random_rows(seed, n_rows, *domains):
@@ -49,7 +49,7 @@ def determines(rows, lhs, rhs):
 
 
 def subsets(columns):
-    return [it for size in range(len(columns) + 1) for it in combinations(columns, size)]
+    return [part for size in range(len(columns) + 1) for part in combinations(columns, size)]
 
 
 def joined(pieces):

@@ -146,11 +146,12 @@ def test_written_values_keep_their_types(spark, table, tmp_path):
     store.replace([Relation("flat", df, ()), Relation("nested", nested, ())])
     assert store.read("flat").df.collect() == df.collect()
     assert bag(store.read("nested").df) == bag(nested)
-    assert [it.file_format for it in store.tables.values()] == ["csv", "parquet"]
+    assert [stored.file_format for stored in store.tables.values()] == ["csv", "parquet"]
 
 
 def test_unpacked_files_have_exactly_the_archived_bytes(table, tmp_path):
     archive = table("file_id bigint, csv_bytes binary", [(1, b"\xff\r"), (-2, b"")])
     folder = tmp_path / "an in%20box"
     unpack_files(archive, str(folder))
-    assert {it.name: it.read_bytes() for it in folder.iterdir()} == {"1.csv": b"\xff\r", "-2.csv": b""}
+    unpacked = {path.name: path.read_bytes() for path in folder.iterdir()}
+    assert unpacked == {"1.csv": b"\xff\r", "-2.csv": b""}

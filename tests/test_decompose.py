@@ -19,7 +19,7 @@ dependencies = st.lists(st.builds(Dependency, column_sets, column_sets), min_siz
 
 @pytest.fixture(scope="module")
 def integers(table):
-    return lambda columns, rows=(): table(", ".join(f"{it} int" for it in columns), rows)
+    return lambda columns, rows=(): table(", ".join(f"{name} int" for name in columns), rows)
 
 
 @pytest.fixture(scope="module")
@@ -27,14 +27,15 @@ def split(integers):
     """The layout for one-letter columns, with dependencies written like ``"ab>c"``."""
 
     def run(columns, key, fds, target):
-        declared = Declarations(list(key), [tuple(map(list, fd.split(">"))) for fd in fds], lists=())
+        sides = [tuple(map(list, fd.split(">"))) for fd in fds]
+        declared = Declarations(list(key), sides, lists=())
         return layout(normalize(integers(columns), declared, target, on_violation="trust").tables)
 
     return run
 
 
 def a_minimal_key(fds):
-    return next(it for it in subsets("abcdef") if closure(it, fds) == set("abcdef"))
+    return next(key for key in subsets("abcdef") if closure(key, fds) == set("abcdef"))
 
 
 def test_a_partial_determinant_takes_its_whole_chain_along(split):
@@ -141,7 +142,8 @@ def test_a_false_dependency_stops_the_split_or_is_reported(integers):
     with pytest.raises(BrokenDeclarations, match="b -> c"):
         normalize(df, declared)
     reported = normalize(df, declared, on_violation="report")
-    assert [(it.rule, it.violations) for it in reported.findings] == [("a", 0), ("b -> c", 1)]
+    verdicts = [(finding.rule, finding.violations) for finding in reported.findings]
+    assert verdicts == [("a", 0), ("b -> c", 1)]
     assert not reported.is_lossless()
     assert normalize(df, declared, on_violation="trust").findings == []
 
@@ -154,7 +156,7 @@ def test_a_failed_multivalued_dependency_moves_nothing(integers):
         "a_4NF_relation": ("a b", "a b"),
         "a_b_c_d_final_relation": ("a c d", "a c d"),
     }
-    assert {it.rule: it.holds for it in result.stages[-1].findings} == {
+    assert {finding.rule: finding.holds for finding in result.stages[-1].findings} == {
         "a ->> b": True,
         "a ->> c": False,
     }
@@ -180,7 +182,7 @@ def test_a_dependency_among_some_columns_leaves_other_tables_alone(integers):
 
 @pytest.mark.parametrize("jds", [None, [["ab", "cb", "ac"]]], ids=["inferred", "declared"])
 def test_a_cyclic_join_dependency_splits_in_three_only_if_it_holds(integers, jds):
-    declared = Declarations(list("abc"), jds=jds and [[list(it) for it in jd] for jd in jds])
+    declared = Declarations(list("abc"), jds=jds and [[list(piece) for piece in jd] for jd in jds])
     result = normalize(integers("abc", CYCLIC), declared, 5)
     assert layout(result.tables) == {
         f"{one}_{other}_5NF_relation": (f"{one} {other}",) * 2 for one, other in ["ab", "bc", "ac"]

@@ -20,7 +20,7 @@ TABLES = {
 
 
 def minimal(column_sets):
-    return [it for it in column_sets if not any(set(other) < set(it) for other in column_sets)]
+    return [own for own in column_sets if not any(set(other) < set(own) for other in column_sets)]
 
 
 @pytest.mark.parametrize("rows", TABLES.values(), ids=TABLES)
@@ -28,7 +28,7 @@ def test_minimal_dependencies(table, rows):
     expected = [
         (",".join(lhs), rhs, len(lhs))
         for rhs in "abcde"
-        for lhs in minimal([it for it in subsets("abcde") if determines(rows, it, rhs)])
+        for lhs in minimal([part for part in subsets("abcde") if determines(rows, part, rhs)])
         if rhs not in lhs
     ]
     has_rows(discovery.find_minimal_fds(table(SCHEMA, rows)), expected)
@@ -36,8 +36,10 @@ def test_minimal_dependencies(table, rows):
 
 @pytest.mark.parametrize("rows", TABLES.values(), ids=TABLES)
 def test_candidate_keys(table, rows):
-    keys = minimal([it for it in subsets("abcde")[1:] if determines(rows, it, "abcde")])
-    expected = [(",".join(it), len(it), any(None in pick(row, it) for row in rows)) for it in keys]
+    keys = minimal([part for part in subsets("abcde")[1:] if determines(rows, part, "abcde")])
+    expected = [
+        (",".join(key), len(key), any(None in pick(row, key) for row in rows)) for key in keys
+    ]
     has_rows(discovery.find_candidate_keys(table(SCHEMA, rows)), expected)
 
 
@@ -47,7 +49,8 @@ def test_rows_to_remove_for_each_pair_of_columns(table):
         parts = groups(set(rows), lhs).values()
         staying = sum(max(Counter(pick(row, rhs) for row in part).values()) for part in parts)
         expected.append((lhs, rhs, len(parts), len(set(rows)) - staying))
-    has_rows(discovery.score_column_pairs(table(SCHEMA, rows)).drop("n_rows", "confidence"), expected)
+    scores = discovery.score_column_pairs(table(SCHEMA, rows))
+    has_rows(scores.drop("n_rows", "confidence"), expected)
 
 
 def test_estimates_notice_where_a_null_stands(table):
@@ -84,7 +87,7 @@ def test_estimated_pair_counts_and_heavy_values(spark, data_root):
     n_rows = len(orders["order_id"])
     ids = ("customer_id", "drink_id", "food_id")
     counts = Counter((name, value) for name in ids for value in orders[name] if value is not None)
-    heavy = {row[:2]: row[2] for row in sizing.estimate_heavy_determinants(spark, data_dir).collect()}
+    heavy = {row[:2]: row[2] for row in bag(sizing.estimate_heavy_determinants(spark, data_dir))}
     assert {key for key, count in counts.items() if count >= 0.01 * n_rows} <= heavy.keys()
     for key, estimate in heavy.items():
         assert counts[key] >= 0.005 * n_rows >= abs(estimate - counts[key])

@@ -50,7 +50,7 @@ def test_late_and_repeated_changes_never_undo_newer_ones(spark, table, start, tm
 
 def test_appending_holds_back_key_conflicts_and_is_repeatable(spark, table, start, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.replace(it for it in start if it.name == "team_relation")
+    store.replace(piece for piece in start if piece.name == "team_relation")
     teams = [("a", 1), (None, 2), ("c", 1), ("c", None), ("d", 4), ("d", 4)]
     incoming = table("team string, floor int", teams)
 

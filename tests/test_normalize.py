@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import cycle
 
 import pytest
 
@@ -76,7 +77,8 @@ def test_a_csv_file_becomes_tables_statements_and_findings(spark, loans, tmp_pat
         for table in stage.relations:
             file = next(output.glob(f"{stage.form.label}/{table.name}/*/*.csv"))
             assert file.read_text().splitlines()[0] == ",".join(table.columns)
-    assert [it["holds"] for it in json.loads((output / "findings.json").read_text())] == [True] * 4
+    findings = json.loads((output / "findings.json").read_text())
+    assert [finding["holds"] for finding in findings] == [True] * 4
     rejected = TableStore(spark, str(output / "set_aside")).read("rejected_records").df
     assert [row.reason for row in rejected.collect()] == ["surplus_fields"]
 
@@ -86,7 +88,7 @@ def test_awkward_column_names_survive_every_stage(table, tmp_path):
     df = table("a int, b int, c string, d string, e string", [(1, 2, "x", "y,z", "w" * 300)])
     declared = Declarations(names[:2], [(names[0], names[2:4]), (names[2], names[4])], jds=())
     result = normalize(df.toDF(*names), declared, 5, str(tmp_path))
-    assert {name for it in result.tables for name in it.columns} == set(names)
+    assert {name for piece in result.tables for name in piece.columns} == set(names)
     assert result.is_lossless()
     assert "`it's {0}` VARCHAR(300)" in (tmp_path / "5NF" / "create_tables.sql").read_text()
 
@@ -128,7 +130,10 @@ def test_stages_left_from_older_input_are_not_resumed(table, tmp_path):
 def test_the_proof_comes_with_the_manifest(table, tmp_path):
     has_rows(
         normalize_with_proof(table(STAFF_SCHEMA, STAFF_ROWS), STAFF, str(tmp_path)),
-        [("team_relation", "team,floor", "team", 2, True), ("id_main_relation", "id,team", "id", 3, True)],
+        [
+            ("team_relation", "team,floor", "team", 2, True),
+            ("id_main_relation", "id,team", "id", 3, True),
+        ],
     )
     assert [path.name for path in tmp_path.glob("*NF")] == ["3NF"]
 
@@ -154,8 +159,8 @@ def test_minorities_ties_and_repeated_keys_are_quarantined(table, tmp_path):
 
 def test_declarations_are_recovered_from_dirty_rows(table, tmp_path):
     rows = [
-        (visit, item, f"guest {visit % 40}", visit % 40, f"{{t{item}, u{item % 7}}}", visit * item % 11)
-        for visit in range(300)
+        (visit, item, f"guest {guest}", guest, f"{{t{item}, u{item % 7}}}", visit * item % 11)
+        for visit, guest in zip(range(300), cycle(range(40)))
         for item in range(visit % 23, visit % 23 + 3)
     ]
     # Made up for the test: a mistyped name.
@@ -183,7 +188,8 @@ def test_the_order_files_at_5nf_rejoin_to_their_first_normal_form(spark, data_ro
     stores = [TableStore(spark, str(tmp_path / form.label)) for form in NormalForm]
     assert all(store.tables for store in stores)
     base = stores[0].read("BaseTable_1NF").df
-    pieces = [it.df for it in stores[-1].relations() if set(it.columns) <= set(base.columns)]
+    final_tables = stores[-1].relations()
+    pieces = [piece.df for piece in final_tables if set(piece.columns) <= set(base.columns)]
     assert check_lossless(base, pieces).first().lossless
 
 

@@ -54,8 +54,8 @@ def test_diff_ignores_order_and_repeats(table):
 
 @pytest.mark.parametrize("shape", JOIN_SHAPES.values(), ids=JOIN_SHAPES)
 def test_natural_join_and_its_size_match_nested_loops(table, shape):
-    pieces = [(it, random_rows(seed, 10, *[2] * len(it))) for seed, it in enumerate(shape)]
-    frames = [table(", ".join(f"{it} int" for it in columns), rows) for columns, rows in pieces]
+    pieces = [(names, random_rows(seed, 10, *[2] * len(names))) for seed, names in enumerate(shape)]
+    frames = [table(", ".join(f"{name} int" for name in columns), rows) for columns, rows in pieces]
     expected = joined(pieces)
     assert expected
     result = natural_join(frames)

@@ -43,7 +43,8 @@ def clusters_by_search(rows, entity, rules):
             if None not in value and len(values(group, rhs)) > 1:
                 members = values(group, entity)
                 touched = [cluster for cluster in clusters if cluster & members]
-                clusters = [it for it in clusters if it not in touched] + [members.union(*touched)]
+                clusters = [other for other in clusters if other not in touched]
+                clusters.append(members.union(*touched))
     return [(*member, *min(cluster), len(cluster)) for cluster in clusters for member in cluster]
 
 
@@ -56,7 +57,7 @@ def assert_consistent_and_maximal(marked, rows, key, rules):
     assert Counter(row[:-1] for row in marks) == Counter(set(rows))
     kept = [row[:-1] for row in marks if row[-1]]
     assert not any(conflict(*pair) for pair in combinations(kept, 2))
-    assert all(any(conflict(row, it) for it in kept) for row in set(rows) - set(kept))
+    assert all(any(conflict(row, other) for other in kept) for row in set(rows) - set(kept))
 
 
 def test_majority_repair(table):

@@ -6,15 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from formwright import Relation, TableStore
-from formwright.operators.ddl import create_statements
+from formwright.operators.ddl import create_statements, foreign_key_statements
 from formwright.sources.catalog import load_relations, save_relations
-from formwright.sources.scratch import materialize
+from formwright.sources.scratch import materialize, short_lived_tables
 from tests.support import has_rows
 
 
 @pytest.fixture
 def numbers(table):
-    return lambda name, *values: Relation(name, table("n int", [(it,) for it in values]), "n")
+    return lambda name, *values: Relation(name, table("n int", [(n,) for n in values]), "n")
 
 
 def test_replacing_and_appending_are_seen_by_a_new_reader(spark, numbers, tmp_path):
@@ -33,6 +33,15 @@ def test_replacing_and_appending_are_seen_by_a_new_reader(spark, numbers, tmp_pa
     assert not set(reader.paths(reader.tables["a"])) & set(reader.obsolete_folders())
 
 
+def test_compaction_bounds_the_folders_and_keeps_the_rows(spark, numbers, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for value in range(5):
+        store.update(appended=[numbers("a", value)], batch_id=value)
+        store.compact(max_folders=2)
+    assert len(store.tables["a"].folders) == 2 and store.notes == {"batch_id": 4}
+    has_rows(store.read("a").df, [(value,) for value in range(5)])
+
+
 def test_a_failed_write_changes_no_table(spark, numbers, tmp_path):
     TableStore(spark, str(tmp_path)).replace([numbers("a", 1)])
     failing = Relation("b", spark.range(1).selectExpr("int(raise_error('lost')) AS n"), "n")
@@ -59,7 +68,7 @@ def test_a_table_name_cannot_lead_out_of_the_store(spark, numbers, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     store.replace([numbers("../[x]*", 1), numbers("..", 2), numbers("_commits", 3)])
     assert [path.name for path in tmp_path.iterdir()] == ["store"]
-    assert [it.df.first().n for it in TableStore(spark, store.folder).relations()] == [1, 2, 3]
+    assert [read.df.first().n for read in TableStore(spark, store.folder).relations()] == [1, 2, 3]
 
 
 def test_publishing_again_replaces_catalog_tables_and_keeps_their_keys(spark, table, tmp_path):
@@ -83,6 +92,32 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_short_lived_tables_are_removed_early(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "formwright"
+    lasting = materialize(spark.range(3))
+    before = set(scratch.iterdir())
+    with short_lived_tables(spark):
+        assert materialize(lasting).count() == 3
+    assert set(scratch.iterdir()) == before and lasting.count() == 3
+
+
+def test_a_link_is_enforceable_only_without_orphans_and_duplicate_keys(table):
+    relations = [
+        Relation("members", table("id int, team int, desk int", [(1, 1, 1), (2, 9, None)]), "id"),
+        Relation("teams", table("team int, floor int", [(1, 1)]), "team"),
+        Relation("floors", table("floor int, wing int", [(1, 1), (1, 2)]), "floor"),
+        Relation("desks", table("desk int", [(1,)]), "desk"),
+    ]
+    has_rows(
+        foreign_key_statements(relations).drop("key_columns", "ddl"),
+        [
+            ("members", "teams", 1, 0, False),
+            ("members", "desks", 0, 0, True),
+            ("teams", "floors", 0, 1, False),
+        ],
+    )
+
+
 def test_statements_quote_names_keep_types_and_fit_the_text(table):
     df = table(
         "`order` bigint, `a.``b` string, long string, s struct<`x y`:decimal(5,2)>",

@@ -13,6 +13,7 @@ from tests.support import has_rows
 
 EVENTS = "id bigint, team string, floor int"
 TEAM_FLOOR = [("team", "floor")]
+STAFF = Declarations("id", TEAM_FLOOR, lists=())
 
 
 @pytest.fixture
@@ -47,12 +48,12 @@ def send(spark, table, tmp_path, run_and_crash):
     return deliver
 
 
-def test_arriving_files_add_each_row_and_each_rejection_once(spark, folder, tmp_path, run_and_crash):
+def test_arriving_files_add_each_row_and_rejection_once(spark, folder, tmp_path, run_and_crash):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for number, records in enumerate(["1,a,1\nx,a,1\n2,,2", "2,,2\n3,a,9"]):
         (inbox / f"{number}.csv").write_text(f"id,team,floor\n{records}")
-        job = tables.CsvFolderTables(spark, folder, EVENTS, Declarations("id", TEAM_FLOOR, lists=()))
+        job = tables.CsvFolderTables(spark, folder, EVENTS, STAFF)
         run_and_crash(job, watch_files(spark, str(inbox)))
     teams, members = job.relations()
     has_rows(teams.df, [("a", 1), ("a", 9), (None, 2)])
@@ -70,10 +71,11 @@ def test_list_elements_are_emitted_once(spark, folder, send):
 
 def test_a_late_change_does_not_revive_a_deleted_row(spark, table, folder, send):
     schema = f"{EVENTS}, version int, gone boolean"
-    layout = normalize(table(EVENTS, []), Declarations("id", TEAM_FLOOR)).tables
+    layout = normalize(table(EVENTS, []), STAFF).tables
+    feed = Feed(key=("id",), version=("version",), deleted="gone")
 
     def job():
-        return tables.UpsertedTables(spark, folder, schema, layout, Feed(("id",), ("version",), "gone"))
+        return tables.UpsertedTables(spark, folder, schema, layout, feed)
 
     _, members = send(job(), schema, [(1, "a", 1, 1, False)]).relations()
     has_rows(members.df, [(1, "a", 1)])
@@ -88,7 +90,8 @@ def test_the_first_conflict_moves_when_an_earlier_event_arrives(spark, folder, s
         job = monitors.DependencyMonitor(spark, folder, EVENTS, TEAM_FLOOR, "id")
         return send(job, EVENTS, rows).conflicts()
 
-    has_rows(conflicts_after([(5, None, 1), (6, None, None), (7, "a", 1)]), [("team", None, 2, 2, 6)])
+    first = [(5, None, 1), (6, None, None), (7, "a", 1)]
+    has_rows(conflicts_after(first), [("team", None, 2, 2, 6)])
     has_rows(conflicts_after([(5, None, 1), (2, None, None)]), [("team", None, 3, 2, 5)])
 
 
@@ -114,7 +117,8 @@ def test_a_late_event_updates_its_own_day(spark, folder, send):
 
 def test_a_group_leaves_the_report_once_it_is_complete(spark, folder, send):
     def incomplete_after(rows):
-        job = monitors.MultivaluedMonitor(spark, folder, EVENTS, MultivaluedDependency("id", "team"))
+        mvd = MultivaluedDependency("id", "team")
+        job = monitors.MultivaluedMonitor(spark, folder, EVENTS, mvd)
         return send(job, EVENTS, rows).incomplete_groups()
 
     has_rows(incomplete_after([(1, "a", 1), (1, None, 2), (1, "a", 2)]), [(1, 3, 2, 2, 1)])

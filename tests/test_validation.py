@@ -6,7 +6,7 @@ from formwright import Declarations, Dependency, Relation
 from formwright.operators import audits, lossless, validation
 from formwright.operators.inclusion import check_foreign_key, find_inclusions
 from formwright.operators.join_dependencies import find_join_dependencies, violations_of_5nf
-from tests.support import groups, has_rows, random_rows, rejoined, values
+from tests.support import determines, groups, has_rows, random_rows, rejoined, values
 
 SCHEMA = "a int, b int, c int, d int"
 CYCLIC = [(1, 1, 2), (1, 2, 1), (2, 1, 1), (1, 1, 1)]
@@ -24,7 +24,9 @@ def test_dependency_and_key_counts(table, seed):
         head = (",".join(lhs), ",".join(rhs), len(parts))
         broken = sum(len(values(part, rhs)) > 1 for part in parts.values())
         functional.append((*head, broken, broken == 0))
-        gaps = [len(values(it, rhs)) * len(values(it, rest)) - len(it) for it in parts.values()]
+        gaps = [
+            len(values(part, rhs)) * len(values(part, rest)) - len(part) for part in parts.values()
+        ]
         multivalued.append((*head, sum(map(bool, gaps)), sum(gaps), not any(gaps)))
         repeated = sum(len(part) > 1 for part in parts.values())
         nulls = sum(len(part) for value, part in parts.items() if None in value)
@@ -63,7 +65,7 @@ def test_each_audit_flags_its_own_kind_of_dependency(table):
         (audits.check_3nf, "ac"),
         (audits.check_bcnf, "ace"),
     ]:
-        has_rows(audit(relation, fds).where("violates").select("lhs"), [(it,) for it in flagged])
+        has_rows(audit(relation, fds).where("violates").select("lhs"), [(lhs,) for lhs in flagged])
 
 
 @pytest.mark.parametrize(
@@ -96,7 +98,7 @@ def test_a_table_too_wide_to_search_has_an_unknown_fifth_form(table):
 @pytest.mark.parametrize("components", [["ab", "bcd"], ["abc", "bd", "cd"], ["ab", "bc", "cd"]])
 def test_spurious_rows_are_counted_and_listed(table, components):
     rows = random_rows(3, 12, 2, 2, 2, 2)
-    df, pieces = table(SCHEMA, rows), [list(it) for it in components]
+    df, pieces = table(SCHEMA, rows), [list(piece) for piece in components]
     invented = rejoined(rows, components) - set(rows)
     assert invented
     n_rows = len(set(rows))
@@ -140,7 +142,7 @@ def test_join_dependency_search_matches_building_every_join(table, rows):
         pieces = [piece.split(",") for piece in row.components.split("|")]
         overlaps = [set(one) & set(other) for one in pieces for other in pieces if one < other]
         assert row.spurious_rows == len(rejoined(rows, pieces)) - len(set(rows))
-        assert row.implied_by_keys == any(len(values(rows, it)) == len(set(rows)) for it in overlaps)
+        assert row.implied_by_keys == any(determines(rows, shared, "abcd") for shared in overlaps)
         if row.holds and not row.implied_by_keys:
             harmful.add(frozenset(map(tuple, pieces)))
     assert set(map(frozenset, violations_of_5nf(table(SCHEMA, rows)))) == harmful
