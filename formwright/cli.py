@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.jobs.index import all_jobs
-from formwright.model import Columns, Declarations, NormalForm
+from formwright.model import SEARCH_WIDTH, Columns, Declarations, NormalForm
 from formwright.operators.audits import highest_normal_form
 from formwright.operators.profiling import manifest
 from formwright.plans.normalize import normalize, normalize_csv
@@ -75,6 +75,7 @@ def _declarations(options: argparse.Namespace) -> Declarations:
         lists=options.lists,
         separator=options.separator,
         verbatim=options.verbatim,
+        search_width=options.search_width,
     )
 
 
@@ -127,6 +128,7 @@ def _describe_table(command: argparse.ArgumentParser) -> None:
         metavar="PIECE",
         help="a join dependency; searched for if left out, and none if given without pieces",
     )
+    add("--search-width", type=int, default=SEARCH_WIDTH, help="most columns to search among")
     add("--lists", type=_columns, help='the list columns; detected if left out, "" for none')
     add("--separator", default=",", help="between the elements of a list")
     add("--verbatim", type=_columns, default=(), help="text columns that must not be cleaned")

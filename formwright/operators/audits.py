@@ -34,9 +34,6 @@ from formwright.operators.tagging import totals
 from formwright.operators.validation import INCOMPLETE, combination_counts, group_sizes, side_labels
 from formwright.parallel import run_together
 
-# Tables with more columns are searched for join dependencies only on request.
-SEARCH_WIDTH = 6
-
 
 def check_2nf(relation: Relation, fds: Dependencies) -> DataFrame:
     """A dependency violates 2NF if only a part of the key determines a non-key column."""
@@ -90,9 +87,7 @@ def implied_by_key(relation: Relation, jd: JoinDependency, fds: Sequence[Depende
     return any(set(piece) == set(merged(jd)) for piece in jd)
 
 
-def highest_normal_form(
-    name: str, df: DataFrame, declared: Declarations, search_width: int = SEARCH_WIDTH
-) -> DataFrame:
+def highest_normal_form(name: str, df: DataFrame, declared: Declarations) -> DataFrame:
     """One row per form: ``table_name, normal_form, violations, satisfied, is_highest``.
 
     Functional dependencies count as declared; lists, multi-valued and join dependencies count if
@@ -101,7 +96,7 @@ def highest_normal_form(
     """
     declared.require_fit(df)
     relation, fds = Relation(name, df, declared.key), declared.fds
-    counts = (_count_lists, _count_mvds, partial(_count_jds, search_width=search_width))
+    counts = (_count_lists, _count_mvds, _count_jds)
     lists, mvds, jds = run_together(
         df.sparkSession, *(partial(count, relation, declared) for count in counts)
     )
@@ -138,9 +133,9 @@ def _count_mvds(relation: Relation, declared: Declarations) -> int:
     return sum(row.violates for row in audit.collect())
 
 
-def _count_jds(relation: Relation, declared: Declarations, search_width: int) -> int | None:
+def _count_jds(relation: Relation, declared: Declarations) -> int | None:
     if declared.jds is None:
-        searchable = len(relation.columns) <= search_width
+        searchable = len(relation.columns) <= declared.search_width
         return len(list(violations_of_5nf(relation.df))) if searchable else None
     return sum(
         check_lossless(select(relation.df, merged(jd)), jd).first().lossless

@@ -13,6 +13,7 @@ from itertools import count
 
 from formwright.implication import closure, restrict, violates
 from formwright.model import (
+    SEARCH_WIDTH,
     Columns,
     Dependencies,
     Dependency,
@@ -32,7 +33,7 @@ from formwright.model import (
     shared,
     without,
 )
-from formwright.operators.audits import SEARCH_WIDTH, implied_by_key, would_break_4nf
+from formwright.operators.audits import implied_by_key, would_break_4nf
 from formwright.operators.join_dependencies import violations_of_5nf
 from formwright.operators.lists import (
     clean_cells,
@@ -54,7 +55,7 @@ logger = logging.getLogger(__name__)
 
 
 def log_finding(finding: Finding) -> None:
-    """The default ``report``: a warning for what fails, a note for what holds."""
+    """The default ``report``: a note for what holds, and otherwise a warning."""
     logger.log(logging.INFO if finding.holds else logging.WARNING, "%s", finding)
 
 
@@ -176,9 +177,10 @@ def to_5nf(
 
     A declared one applies to the tables that have exactly its columns. With ``jds=None`` they are
     inferred from the rows, and may then be accidents of today's data. The candidates triple with
-    each column, so a table wider than ``search_width`` stays whole, with a warning.
+    each column, so a table wider than ``search_width`` stays whole and is reported as open.
     """
     declared, fds = None if jds is None else [as_jd(jd) for jd in jds], as_fds(fds)
+    too_wide = f"among more than {search_width} columns"
 
     def split_once(relation: Relation) -> list[Relation]:
         if declared is not None:
@@ -188,7 +190,7 @@ def to_5nf(
                     if len(pieces := split_on_jd(relation, jd, report)) > 1:
                         return pieces
         elif len(relation.columns) > search_width:
-            logger.warning("%s is too wide to search for join dependencies", relation.name)
+            report(Finding(relation.name, "search for join dependencies", too_wide, None))
         elif jd := next(violations_of_5nf(relation.df), None):
             report(Finding(relation.name, "join dependency", jd_label(jd), 0))
             return _jd_pieces(relation, jd, fds)

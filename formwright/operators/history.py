@@ -26,7 +26,7 @@ def validity_periods(
     subject = as_columns(subject)
     require_columns(df, [*subject, value, time, event_id])
     events = select(df, subject, _value=quote(value), _time=quote(time), _id=quote(event_id))
-    events = drop_incomplete(events, ["_value", "_time"])
+    events = drop_incomplete(events, ["_value", "_time"]).distinct()
     ranged = extend(
         events.repartitionByRange(*quoted(subject), "_time", "_id"), _range="spark_partition_id()"
     )
@@ -54,21 +54,13 @@ def validity_periods(
 
 
 def _runs_within_ranges(events: DataFrame, subject: Columns) -> DataFrame:
-    """Runs numbered from 1 per subject and range. Copies of an event count once."""
+    """Runs numbered from 1 per subject and range."""
     within = f"PARTITION BY _range, {', '.join(quoted(subject))}"
     in_order = f"{within} ORDER BY _time, _id, _value"
-    event = "struct(_time, _id, _value)"
-    marked = extend(
-        events,
-        _starts=f"NOT (_value <=> lag(_value) OVER ({in_order}))",
-        _is_copy=f"{event} <=> lag({event}) OVER ({in_order})",
-    )
+    marked = extend(events, _starts=f"NOT (_value <=> lag(_value) OVER ({in_order}))")
     numbered = extend(marked, _run=f"count_if(_starts) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
     runs = aggregate(
-        numbered,
-        ["_range", *subject, "_run", "_value"],
-        _from="min(_time)",
-        _events="count_if(NOT _is_copy)",
+        numbered, ["_range", *subject, "_run", "_value"], _from="min(_time)", _events="count(*)"
     )
     return extend(runs, _to=f"lead(_from) OVER ({within} ORDER BY _run)")
 

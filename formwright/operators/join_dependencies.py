@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
+from formwright.operators.estimates import sample_groups
 from formwright.operators.joins import join_on, natural_join
 from formwright.operators.relational import aggregate, extend, select, summary_table
 from formwright.operators.tagging import (
@@ -58,10 +59,12 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
     )
 
 
-def violations_of_5nf(df: DataFrame) -> Iterator[JoinDependency]:
+def violations_of_5nf(df: DataFrame, trial_rows: int = 5000) -> Iterator[JoinDependency]:
     """The candidates that hold and are not implied by keys; fewest pieces, smallest overlap first.
 
-    Splits in three, which need joins, are tested only if the caller reads that far.
+    Splits in three, which need joins, are tested only if the caller reads that far. One that holds
+    also holds for the rows with chosen values in a column, so a trial on about ``trial_rows`` such
+    rows refutes most of them for certain. The rest are tested on all rows.
     """
     if len(df.columns) < 3:
         return
@@ -72,9 +75,11 @@ def violations_of_5nf(df: DataFrame) -> Iterator[JoinDependency]:
         if size == table.n_rows:
             yield table.pieces(blocks)[:2]
     cycles = [blocks for blocks in table.divisions() if not table.has_key(blocks)]
-    for blocks, size in zip(cycles, table.cycle_sizes(cycles)):
-        if size == table.n_rows:
-            yield table.pieces(blocks)
+    if len(cycles) > 1 and table.n_rows > 10 * trial_rows:
+        most_varied = max(df.columns, key=lambda name: table.size([name]))
+        part = sample_groups(df, most_varied, fraction=trial_rows / table.n_rows)
+        cycles = _Projections(part).lossless_cycles(cycles)
+    yield from map(table.pieces, table.lossless_cycles(cycles))
 
 
 class _Projections:
@@ -87,7 +92,10 @@ class _Projections:
         self._rows = materialize(aggregate_projections(df, self._sets))
         sizes = _sums_per_tag(self._rows, len(self._sets), "1")
         self._sizes = dict(zip(map(frozenset, self._sets), sizes))
-        self.n_rows = self._size(self._columns)
+        self.n_rows = self.size(self._columns)
+
+    def size(self, columns: Iterable[str]) -> int:
+        return self._sizes[frozenset(columns)]
 
     def hinged_divisions(self) -> list[Blocks]:
         """Each division three times, with another block as the hinge; small hinges first."""
@@ -106,12 +114,12 @@ class _Projections:
         return tuple(shared(self._columns, one + other) for one, other in combinations(blocks, 2))
 
     def has_key(self, blocks: Iterable[Columns]) -> bool:
-        return any(self._size(block) == self.n_rows for block in blocks)
+        return any(self.size(block) == self.n_rows for block in blocks)
 
     def least_pair_size(self, blocks: Blocks) -> int:
         """A lower bound that refutes most candidates for free: per hinge value, m·n ≥ m + n - 1."""
         hinge, one, other = blocks
-        return self._size(hinge + one) + self._size(hinge + other) - self._size(hinge)
+        return self.size(hinge + one) + self.size(hinge + other) - self.size(hinge)
 
     def pair_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
         """Per division, the size of the join of two pieces on the hinge, from counts alone."""
@@ -128,7 +136,7 @@ class _Projections:
         """
         if not divisions:
             return []
-        ordered = [sorted(blocks, key=self._size) for blocks in divisions]
+        ordered = [sorted(blocks, key=self.size) for blocks in divisions]
         blocks = dict(zip(("_few", "_one", "_other"), zip(*ordered)))
 
         def piece(*names: str) -> DataFrame:
@@ -149,8 +157,9 @@ class _Projections:
         tagged = extend(joined, _tag=f"_one.{TAG}")
         return _sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
 
-    def _size(self, columns: Columns) -> int:
-        return self._sizes[frozenset(columns)]
+    def lossless_cycles(self, divisions: Sequence[Blocks]) -> list[Blocks]:
+        sizes = self.cycle_sizes(divisions)
+        return [blocks for blocks, size in zip(divisions, sizes) if size == self.n_rows]
 
 
 def _sums_per_tag(tagged: DataFrame, n_tags: int, summand: str) -> list[int]:

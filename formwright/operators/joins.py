@@ -106,14 +106,14 @@ def _join_triangle(base: DataFrame, first: DataFrame, second: DataFrame) -> Data
     the other (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985).
     """
 
-    def partners(piece: DataFrame, name: str) -> DataFrame:
-        return aggregate(piece, shared(base.columns, piece.columns), **{name: "count(*)"})
+    def with_partners(rows: DataFrame, piece: DataFrame, count: str) -> DataFrame:
+        on = shared(base.columns, piece.columns)
+        return join_on(rows, aggregate(piece, on, **{count: "count(*)"}), on)
 
-    sized = _join_shared(_join_shared(base, partners(first, "_first")), partners(second, "_second"))
-
-    def through(condition: str, near: DataFrame, far: DataFrame) -> DataFrame:
+    def through(near: DataFrame, far: DataFrame, condition: str) -> DataFrame:
+        # Successive joins use different keys, or a hot key's partition could not be split.
+        sized = with_partners(with_partners(base, near, "_near"), far, "_far")
         return _join_shared(_join_shared(select(sized.where(condition), base.columns), near), far)
 
-    return through("_first <= _second", first, second).unionByName(
-        through("_first > _second", second, first)
-    )
+    by_first = through(first, second, "_near <= _far")
+    return by_first.unionByName(through(second, first, "_near < _far"))

@@ -7,7 +7,6 @@ joins only those back to the rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +25,14 @@ from formwright.model import (
 )
 from formwright.operators.conflicts import count_variants, memberships
 from formwright.operators.joins import join_on
-from formwright.operators.relational import aggregate, extend, rewrite, select, union_all
+from formwright.operators.relational import (
+    aggregate,
+    extend,
+    project,
+    rewrite,
+    select,
+    union_all,
+)
 from formwright.operators.tagging import TAG, per_tag
 from formwright.sources.scratch import materialize, materialize_measuring
 
@@ -122,35 +128,24 @@ def mark_consistent_subset(df: DataFrame, key: Iterable[str], fds: Dependencies)
     within logarithmically many passes (Luby, "A simple parallel algorithm for the maximal
     independent set problem", 1986). Pairs of conflicting rows are never listed.
     """
-    rules = fds_on(df, [*fds, (as_columns(key), df.columns)])
     rows = materialize(extend(df.distinct(), _row="monotonically_increasing_id()"))
+    rules = fds_on(rows, [*fds, (as_columns(key), "_row")])
     undecided = memberships(extend(rows, _hash=fingerprint(df.columns)), rules, ["_row", "_hash"])
-    dropped = []
-    for step in count():
-        draw = f"min(xxhash64(_hash, {step}))"
-        variants = aggregate(undecided, ["_group", "_variant"], _rows="count(*)", _draw=draw)
-        order = "_draw, _variant" if step else "-_rows, _draw, _variant"
-        backed = aggregate(
-            variants, ["_group"], _backed=f"min_by(_variant, struct({order}))", _variants="count(*)"
-        )
-        votes = join_on(undecided, backed.where("_variants > 1"), ["_group"])
-        judged, found = materialize_measuring(
-            aggregate(
-                extend(votes, _wins="_variant = _backed"),
-                ["_row", "_hash"],
-                _kept="bool_and(_wins)",
-                _votes="collect_list(struct(_group, _variant, _wins))",  # One per dependency.
-            ),
-            disputed="count(*)",
+    dropped: list[DataFrame] = []
+    while (backed := _backed_variants(undecided, step=len(dropped))) is not None:
+        votes = extend(join_on(undecided, backed, ["_group"]), _wins="_variant = _backed")
+        judged = aggregate(
+            votes,
+            ["_row", "_hash"],
+            _kept="bool_and(_wins)",
+            _votes="collect_list(struct(_group, _variant, _wins))",  # One per dependency.
         )
-        if not found.get("disputed"):
-            break
-        votes = judged.selectExpr("_row", "_hash", "_kept", "inline(_votes)")
-        settled = select(votes.where("_kept"), ["_group"]).distinct()
-        beaten = select(join_on(votes.where("NOT _wins"), settled, ["_group"], "semi"), ["_row"])
-        dropped.append(materialize(beaten.distinct()))
-        undecided = join_on(votes.where("NOT _kept"), dropped[-1], ["_row"], "anti")
-        undecided = undecided.drop("_kept", "_wins")
+        votes = materialize(judged).selectExpr("_row", "_hash", "_kept", "inline(_votes)")
+        settled = project(votes.where("_kept"), ["_group"])
+        beaten = join_on(votes.where("NOT _wins"), settled, ["_group"], "semi")
+        dropped.append(materialize(project(beaten, ["_row"])))
+        waiting = votes.where("NOT _kept").drop("_kept", "_wins")
+        undecided = join_on(waiting, dropped[-1], ["_row"], "anti")
 
     if not dropped:
         return select(rows, df.columns, kept="true")
@@ -158,6 +153,18 @@ def mark_consistent_subset(df: DataFrame, key: Iterable[str], fds: Dependencies)
     return select(marked, df.columns, kept="_dropped IS NULL")
 
 
+def _backed_variants(undecided: DataFrame, step: int) -> DataFrame | None:
+    """The variant that each disputed group backs in this pass; ``None`` if none is disputed."""
+    draw = f"min(xxhash64(_hash, {step}))"
+    variants = aggregate(undecided, ["_group", "_variant"], _rows="count(*)", _draw=draw)
+    order = "_draw, _variant" if step else "-_rows, _draw, _variant"
+    groups = aggregate(
+        variants, ["_group"], _backed=f"min_by(_variant, struct({order}))", _variants="count(*)"
+    )
+    backed, found = materialize_measuring(groups.where("_variants > 1"), groups="count(*)")
+    return backed if found.get("groups") else None
+
+
 def _variants(df: DataFrame, rules: Sequence[Dependency]) -> DataFrame:
     """For rules with one right column: each group's values, their rows, and whether not null."""
     known = per_tag(f"_variant.{quote(rule.rhs[0])} IS NOT NULL" for rule in rules)

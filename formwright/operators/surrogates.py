@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import quote
+from formwright.functions.sql import literal, quote
 from formwright.model import Relation
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, drop_incomplete, extend, project, select
@@ -17,8 +17,8 @@ from formwright.sources.scratch import materialize
 def number_values(df: DataFrame, column: str, key_name: str) -> DataFrame:
     """The distinct non-null values of a column, numbered from 1 in ascending order without gaps.
 
-    Each task numbers one range of the values. Only the ranges' sizes meet in a single task, to
-    give every range its offset.
+    Each task numbers one range of the values. Only the ranges' sizes are collected, one per
+    shuffle partition, to give every range its offset.
     """
     name = quote(column)
     values = drop_incomplete(project(df, [column]))
@@ -26,10 +26,13 @@ def number_values(df: DataFrame, column: str, key_name: str) -> DataFrame:
     placed = materialize(
         extend(ordered, _range="spark_partition_id()", _place="monotonically_increasing_id()")
     )
-    ranges = aggregate(placed, ["_range"], _size="count(*)", _last="max(_place)")
-    offsets = select(ranges, ["_range"], _offset="sum(_size) OVER (ORDER BY _range) - _last")
-    numbered = placed.join(offsets.hint("broadcast"), "_range")  # One row per shuffle partition.
-    return select(numbered, **{key_name: "_place + _offset", column: name})
+    ranges = sorted(aggregate(placed, ["_range"], size="count(*)", last="max(_place)").collect())
+    offsets, numbered = {0: 0}, 0
+    for number, size, last in ranges:
+        numbered += size
+        offsets[number] = numbered - last
+    by_range = literal(offsets.get(number, 0) for number in range(max(offsets) + 1))
+    return select(placed, **{key_name: f"_place + {by_range}[_range]", column: name})
 
 
 def with_surrogate_keys(df: DataFrame, columns: Sequence[str]) -> list[Relation]:

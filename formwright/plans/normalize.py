@@ -201,7 +201,9 @@ def _step(
         case NormalForm.FOURTH:
             return decompose.to_4nf(relations, declared.mvds, declared.fds, report)
         case NormalForm.FIFTH:
-            return decompose.to_5nf(relations, declared.jds, declared.fds, report)
+            return decompose.to_5nf(
+                relations, declared.jds, declared.fds, report, declared.search_width
+            )
 
 
 def _validate_base(

@@ -17,6 +17,9 @@ from formwright.sources.scratch import new_folder
 from formwright.streaming.runtime import run_available, session_settings
 
 WAVES = 3
+
+# Copies of a row meet in one task when a stream drops them, so a batch must be of bounded size.
+BYTES_PER_BATCH = 4 * 1024 * 1024 * 1024
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -40,7 +43,9 @@ def replay_table(table: DataFrame, job: Job, waves: int = WAVES) -> None:
     folder = _new_replay_folder(spark)
     dealt = table.selectExpr("*", f"int(rand(0) * {waves}) AS replay_wave")
     dealt.write.partitionBy("replay_wave").parquet(f"{folder}/waiting")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(table.schema).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+    )
     _deliver(spark, folder, job(reader.parquet(f"{folder}/inbox")))
 
 

@@ -88,7 +88,7 @@ def test_highest_normal_form(table, rows, declared, highest):
 
 
 def test_a_table_too_wide_to_search_has_an_unknown_fifth_form(table):
-    rating = audits.highest_normal_form("t", table(SCHEMA, []), Declarations("a"), search_width=3)
+    rating = audits.highest_normal_form("t", table(SCHEMA, []), Declarations("a", search_width=3))
     assert [tuple(row)[1:] for row in rating.collect()[-2:]] == [
         ("4NF", 0, True, True),
         ("5NF", None, None, False),
@@ -148,6 +148,13 @@ def test_join_dependency_search_matches_building_every_join(table, rows):
     assert set(map(frozenset, violations_of_5nf(table(SCHEMA, rows)))) == harmful
 
 
+def test_a_trial_on_some_rows_neither_hides_nor_invents_a_join_dependency(table):
+    rows = [(3 * n + a, 3 * n + b, c, c) for n in range(100) for a, b, c in CYCLIC]
+    cycle = (("a", "b"), ("a", "c", "d"), ("b", "c", "d"))
+    assert cycle in violations_of_5nf(table(SCHEMA, rows), trial_rows=30)
+    assert cycle not in violations_of_5nf(table(SCHEMA, rows[:-1]), trial_rows=30)
+
+
 def test_rows_with_a_null_in_the_foreign_key_are_no_orphans(table):
     child = table("a int, b int, c int", [(1, 1, 1), (1, None, 1), (1, 2, 1), (1, 2, 2), (1, 2, 2)])
     parent = table("a int, b int", [(1, 1), (1, 1), (2, 2)])
