@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.jobs.index import all_jobs
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(get_session(options.local_cores), options).show(SHOWN_ROWS, truncate=False)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0

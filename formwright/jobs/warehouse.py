@@ -14,7 +14,7 @@ from formwright.jobs.datasets import (
     ORDER_FILES,
     third_normal_form,
 )
-from formwright.operators.changes import copies_left_stale, facts_lost_by_deletion
+from formwright.operators.anomalies import copies_left_stale, facts_lost_by_deletion
 from formwright.operators.ddl import as_script, create_statements, foreign_key_statements
 from formwright.operators.decompose import split_on_mvd
 from formwright.operators.history import validity_periods

@@ -1,44 +1,27 @@
-"""Apply changes to keyed tables, and judge incoming rows against the facts already known."""
+"""Apply a feed of changes to a keyed table."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
 
-from formwright.functions.sql import literal, quote, struct_of
-from formwright.model import (
-    Dependencies,
-    Relation,
-    as_columns,
-    as_fds,
-    fds_on,
-    label,
-    merged,
-    shared,
-    without,
-)
-from formwright.operators.conflicts import count_variants, memberships, sides_per_tag
+from formwright.functions.sql import quote, struct_of
+from formwright.model import as_columns, merged, without
 from formwright.operators.joins import join_on
-from formwright.operators.relational import aggregate, extend, project, select, union_all
-from formwright.operators.tagging import (
-    TAG,
-    aggregate_projections,
-    constant_per_tag,
-    per_tag,
-    struct_per_tag,
-)
-from formwright.sources.scratch import materialize
+from formwright.operators.relational import aggregate, project, select
 
 
 def latest(changes: DataFrame, key: Iterable[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest ``version`` columns. Works on streams."""
+    """Per key, the row with the greatest ``version`` columns.
+
+    Unlike a window, an aggregate thins out a much-changed key before the shuffle.
+    """
     key = as_columns(key)
     payload = merged([version, without(changes.columns, key)])
     newest = aggregate(changes, key, _newest=f"max({struct_of(payload)})")
-    sources = {name: "" if name in key else "_newest." for name in changes.columns}
-    return select(newest, **{name: source + quote(name) for name, source in sources.items()})
+    unpacked = select(newest, key, **{name: f"_newest.{quote(name)}" for name in payload})
+    return select(unpacked, changes.columns)
 
 
 def apply_changes(
@@ -52,137 +35,3 @@ def apply_changes(
     untouched = join_on(df, project(changes, key), key, "anti")
     current = latest(changes, key, version).where(f"{quote(deleted)} IS NOT TRUE")
     return untouched.unionByName(select(current, df.columns))
-
-
-def within_key_range(stored: Sequence[Relation], incoming: DataFrame) -> list[Relation]:
-    """The stored tables without the rows whose integer key lies outside the incoming ones' range.
-
-    Ids tend to grow with time, so Parquet's statistics let the scan skip most of a large table.
-    """
-    leading = [incoming.schema[relation.key[0]] for relation in stored]
-    integers = [field.name for field in leading if isinstance(field.dataType, IntegralType)]
-    ends = {name: f"array(min({quote(name)}), max({quote(name)}))" for name in integers}
-    ranges = select(incoming, **ends).first().asDict() if ends else {}
-    filters = {
-        name: f"{quote(name)} IS NULL OR {quote(name)} BETWEEN {literal(low)} AND {literal(high)}"
-        for name, (low, high) in ranges.items()
-    }
-    return [table.with_rows(table.df.where(filters.get(table.key[0], "true"))) for table in stored]
-
-
-def rows_not_in(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that ``stored`` lacks.
-
-    Spark can broadcast only the right side of an anti join. Looking up the matches first lets a
-    small batch be sent to the large table, which then need not be shuffled.
-    """
-    matches = join_on(stored, incoming, incoming.columns, "semi")
-    return join_on(incoming, matches, incoming.columns, "anti")
-
-
-def known_facts(tables: Sequence[DataFrame], fds: Dependencies) -> DataFrame:
-    """Each dependency's distinct values, from the first table that has its columns."""
-    fds, sources = as_fds(fds), []
-    for tag, fd in enumerate(fds):
-        holders = [table for table in tables if not without(fd.columns, table.columns)]
-        if not holders:
-            raise ValueError(f"no known table holds all columns of {fd}")
-        sources.append(select(holders[0], fd.columns, _tag=str(tag)))
-    return select(union_all(sources), **sides_per_tag(fds)).distinct()
-
-
-def judge_against_facts(
-    incoming: DataFrame, facts: DataFrame, fds: Dependencies, keep: Iterable[str]
-) -> DataFrame:
-    """Per incoming row and dependency: ``keep``, ``lhs`` and a ``verdict`` by ``known_facts``.
-
-    The verdict is 'new' if the left value is unknown, 'agrees' if it is known with this right side,
-    and otherwise 'conflicts'.
-    """
-    fds, keep = fds_on(incoming, fds), as_columns(keep)
-    claims = memberships(incoming, fds, keep)
-    facts = join_on(facts, project(claims, ["_group"]), ["_group"], "semi")
-    claims = join_on(claims, extend(project(facts, ["_group"]), _seen="true"), ["_group"], "left")
-    claims = join_on(claims, extend(facts, _agrees="true"), facts.columns, "left")
-    return select(
-        claims,
-        keep,
-        lhs=constant_per_tag([label(fd.lhs) for fd in fds]),
-        verdict="CASE WHEN _agrees THEN 'agrees' WHEN _seen THEN 'conflicts' ELSE 'new' END",
-    )
-
-
-def judge_insertions(stored: Sequence[Relation], incoming: DataFrame) -> DataFrame:
-    """Each distinct row that wide ``incoming`` rows offer a stored table, with a ``_verdict``.
-
-    The tag is the table's position. A row is 'unchanged' if it is stored already, 'conflicting' if
-    another row, stored or incoming, has its key, and otherwise 'inserted'. Only the stored rows
-    whose key arrives are compared.
-    """
-    column_sets = [relation.columns for relation in stored]
-    key = struct_per_tag([relation.key for relation in stored])
-    offered = materialize(extend(aggregate_projections(incoming, column_sets), _key=key))
-    present = union_all(extend(table.df, _tag=str(tag)) for tag, table in enumerate(stored))
-    present = join_on(extend(present, _key=key), project(offered, ["_key"]), ["_key"], "semi")
-
-    sides = union_all([extend(offered, _side="1"), extend(present, _side="2")])
-    rows = materialize(aggregate(sides, offered.columns, _sides="bit_or(_side)"))
-    contested = aggregate(rows, ["_key"], _claims="count(*)").where("_claims > 1")
-    return select(
-        join_on(rows.where("_sides <> 2"), contested, ["_key"], "left"),
-        [TAG, *merged(column_sets)],
-        _verdict="CASE WHEN _sides = 3 THEN 'unchanged' "
-        "WHEN _claims > 1 THEN 'conflicting' ELSE 'inserted' END",
-    )
-
-
-def copies_left_stale(
-    df: DataFrame, changes: DataFrame, fds: Dependencies, version: Sequence[str]
-) -> DataFrame:
-    """The facts whose latest change has reached only some of their copies in a wide table.
-
-    Returns ``lhs``, the current fact in the dependencies' columns, ``n_rows``, the distinct rows
-    with its left value, and ``stale_rows``, those of them that still say something else.
-    """
-    fds = fds_on(df, fds)
-    current = latest(memberships(changes, fds, keep=version), [TAG, "_group"], version)
-    copies = select(count_variants(df.distinct(), fds), ["_group", "_rows"], _held="_variant")
-    facts = aggregate(
-        join_on(copies, current, ["_group"]),
-        [TAG, "_group", "_variant"],
-        _all="sum(_rows)",
-        _stale="sum(_rows) FILTER (WHERE _held <> _variant)",
-    )
-    sides = [
-        {name: f"_group.{quote(name)}" for name in fd.lhs}
-        | {name: f"_variant.{quote(name)}" for name in fd.rhs}
-        for fd in fds
-    ]
-    columns = shared(df.columns, merged(sides))
-    return select(
-        facts.where("_stale > 0"),
-        lhs=constant_per_tag([label(fd.lhs) for fd in fds]),
-        **{name: per_tag(side.get(name, "NULL") for side in sides) for name in columns},
-        n_rows="_all",
-        stale_rows="_stale",
-    )
-
-
-def facts_lost_by_deletion(df: DataFrame, doomed: DataFrame, fds: Dependencies) -> DataFrame:
-    """The facts that vanish from a wide table if the rows matching ``doomed`` are deleted.
-
-    A fact is a value of both sides of a dependency, which a normalized schema would keep. Returns
-    ``lhs``, the fact in the dependencies' columns, and ``deleted_rows``, the rows that held it.
-    """
-    fds = fds_on(df, fds)
-    marks = extend(doomed.distinct(), _doomed="true")
-    rows = join_on(df.distinct(), marks, doomed.columns, "left")
-    facts = aggregate_projections(
-        rows, [fd.columns for fd in fds], _rows="count(*)", _gone="count(_doomed)"
-    )
-    return select(
-        facts.where("_gone = _rows"),
-        lhs=constant_per_tag([label(fd.lhs) for fd in fds]),
-        **{name: quote(name) for name in shared(df.columns, facts.columns)},
-        deleted_rows="_gone",
-    )

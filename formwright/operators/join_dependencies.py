@@ -26,12 +26,15 @@ from formwright.operators.tagging import (
     struct_per_tag,
     totals,
 )
-from formwright.parallel import map_together, run_together
+from formwright.parallel import run_together
 from formwright.sources.scratch import materialize
 
 # In a candidate of two pieces, the first block is the hinge: the columns that both pieces have.
 Blocks = tuple[Columns, Columns, Columns]
 
+# Bitmaps of up to this many values have so few words that no join order can blow up.
+FEW_VALUES = 1024
+
 
 def find_join_dependencies(df: DataFrame) -> DataFrame:
     """Every candidate: ``components, n_components, spurious_rows, holds, implied_by_keys``.
@@ -136,24 +139,19 @@ class _Projections:
         """
         if not divisions:
             return []
-        ordered = [sorted(blocks, key=self.size) for blocks in divisions]
-        blocks = dict(zip(("_few", "_one", "_other"), zip(*ordered)))
-
-        def piece(*names: str) -> DataFrame:
-            wanted = [merged(parts) for parts in zip(*(blocks[name] for name in names))]
-            values = {name: struct_per_tag(blocks[name]) for name in names}
-            return select(retag(self._rows, self._sets, wanted), **values)
-
-        few = piece("_few").repartitionByRange("_few").sortWithinPartitions("_few")
-        numbers = materialize(extend(few, _number="monotonically_increasing_id()"))
-
-        def bitmaps(name: str) -> DataFrame:
-            numbered = join_on(piece(name, "_few"), numbers, ["_few"])
-            bits = {f"{name}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
-            return aggregate(extend(numbered, _word="_number DIV 64"), [name, "_word"], **bits)
-
-        pieces = [piece("_one", "_other"), bitmaps("_one"), bitmaps("_other")]
-        joined = natural_join(map_together(self._rows.sparkSession, materialize, pieces))
+        fews, ones, others = zip(*(sorted(blocks, key=self.size) for blocks in divisions))
+        ordered = self._piece(_few=fews).repartitionByRange("_few").sortWithinPartitions("_few")
+        numbers = materialize(extend(ordered, _number="monotonically_increasing_id()"))
+        of_one, of_other = run_together(
+            numbers.sparkSession,
+            partial(_bitmaps, self._piece(_one=ones, _few=fews), "_one", numbers),
+            partial(_bitmaps, self._piece(_other=others, _few=fews), "_other", numbers),
+        )
+        pairs = self._piece(_one=ones, _other=others)
+        if max(map(self.size, fews)) <= FEW_VALUES:
+            joined = join_on(join_on(pairs, of_one, ["_one"]), of_other, ["_other", "_word"])
+        else:
+            joined = natural_join([materialize(pairs), of_one, of_other])
         tagged = extend(joined, _tag=f"_one.{TAG}")
         return _sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
 
@@ -161,6 +159,19 @@ class _Projections:
         sizes = self.cycle_sizes(divisions)
         return [blocks for blocks, size in zip(divisions, sizes) if size == self.n_rows]
 
+    def _piece(self, **blocks: Sequence[Columns]) -> DataFrame:
+        """For every division, the distinct values of the named blocks, each block as one struct."""
+        wanted = [merged(own) for own in zip(*blocks.values())]
+        values = {name: struct_per_tag(column_sets) for name, column_sets in blocks.items()}
+        return select(retag(self._rows, self._sets, wanted), **values)
+
+
+def _bitmaps(piece: DataFrame, block: str, numbers: DataFrame) -> DataFrame:
+    """Per value of ``block``, the numbers of the ``_few`` values it occurs with, 64 to a row."""
+    numbered = extend(join_on(piece, numbers, ["_few"]), _word="_number DIV 64")
+    bits = {f"{block}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
+    return materialize(aggregate(numbered, [block, "_word"], **bits))
+
 
 def _sums_per_tag(tagged: DataFrame, n_tags: int, summand: str) -> list[int]:
     sums = totals(tagged, {"position": range(n_tags)}, total=summand)

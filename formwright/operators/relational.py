@@ -82,9 +82,10 @@ def diff_relations(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     if set(left.columns) != set(right.columns):
         raise ValueError(f"the tables differ in their columns: {left.columns}, {right.columns}")
-    both = union_all([extend(left, _side="1"), extend(right, _side="2")])
-    lone = aggregate(both, left.columns, _sides="bit_or(_side)").where("_sides <> 3")
-    return lone.selectExpr("IF(_sides = 1, 'left', 'right') AS side", *quoted(left.columns))
+    both = union_all([extend(left, _is_left="true"), extend(right, _is_left="false")])
+    rows = aggregate(both, left.columns, _left="bool_or(_is_left)", _right="bool_or(NOT _is_left)")
+    lone = rows.where("_left <> _right")
+    return lone.selectExpr("IF(_left, 'left', 'right') AS side", *quoted(left.columns))
 
 
 def summary_table(

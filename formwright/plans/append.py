@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from formwright.model import Relation
-from formwright.operators.changes import judge_insertions
+from formwright.operators.incoming import judge_insertions
 from formwright.operators.relational import select, union_all
 from formwright.operators.tagging import TAG, constant_per_tag, totals, untag
 from formwright.plans.normalize import SET_ASIDE

@@ -107,7 +107,8 @@ def normalize(
     conflicting rows. "trust" skips the test.
 
     Without ``output`` the tables are lazy. With it, they are written with their ``CREATE TABLE``
-    statements and the findings, and the result reads them from the files.
+    statements and the findings, and the result reads them from the files. Each table reads its own
+    columns from ``df``, so an input that is costly to compute should be materialized first.
     """
     forms = NormalForm.of(target).and_lower()
     declared.require_fit(df)

@@ -25,8 +25,8 @@ from formwright.model import (
     label,
     merged,
 )
-from formwright.operators.changes import judge_against_facts, known_facts
 from formwright.operators.conflicts import memberships
+from formwright.operators.incoming import judge_against_facts, known_facts
 from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, empty_table, extend, select
 from formwright.operators.tagging import TAG, aggregate_projections, constant_per_tag

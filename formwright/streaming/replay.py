@@ -22,6 +22,7 @@ WAVES = 3
 BYTES_PER_BATCH = 4 * 1024 * 1024 * 1024
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -72,9 +73,10 @@ def _deliver(spark: SparkSession, folder: str, writer: DataStreamWriter) -> None
     """State partitions are fixed at the first start, so they are sized for all that is to come."""
     cores = spark.sparkContext.defaultParallelism
     volume = files.size_in_bytes(spark, f"{folder}/waiting")
-    partitions = max(cores, volume // INPUT_BYTES_PER_STATE_PARTITION)
+    needed = max(cores, volume // INPUT_BYTES_PER_STATE_PARTITION)
+    partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     for name in files.list_names(spark, f"{folder}/waiting"):
         if name.startswith("replay_wave="):
             arrived = f"{folder}/inbox/{name.replace('=', '-')}"
             files.publish(spark, f"{folder}/waiting/{name}", arrived)
-            run_available(spark, writer, {"spark.sql.shuffle.partitions": str(partitions)})
+            run_available(spark, writer, {_SHUFFLE_PARTITIONS: str(partitions)})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from formwright.model import Declarations, NormalForm, Relation, as_columns
-from formwright.operators.changes import rows_not_in, within_key_range
+from formwright.operators.incoming import rows_not_in, within_key_range
 from formwright.operators.lists import unnest
 from formwright.operators.relational import drop_incomplete, empty_table, select
 from formwright.plans.merge import Feed, VersionedTables
@@ -100,7 +100,11 @@ class UpsertedTables:
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         def upsert(batch: DataFrame, _batch_id: int) -> None:
-            self._tables.upsert(self._feed.split(batch, self._layout))
+            batch.persist()  # Every table reads it, and the source should be asked only once.
+            try:
+                self._tables.upsert(self._feed.split(batch, self._layout))
+            finally:
+                batch.unpersist()
 
         return checkpointed(changes, self._folder).foreachBatch(upsert)
 

@@ -204,6 +204,8 @@ def test_the_command_line_normalizes_rates_and_refuses(spark, loans, tmp_path, c
     assert main(["normalize", loans, str(tmp_path / "no"), *declared, "--fd", "Member", "Fee"]) == 1
     assert "Member -> Fee fails" in capsys.readouterr().err
 
+    assert main(["rate", str(tmp_path / "absent.csv"), *declared]) == 1
+
 
 def test_the_command_line_runs_a_job(spark, data_root, tmp_path):
     output = str(tmp_path / "result")

@@ -1,6 +1,7 @@
 """Stored table sets, the catalog, scratch space and generated statements."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from formwright import Relation, TableStore
 from formwright.operators.ddl import create_statements, foreign_key_statements
 from formwright.sources.catalog import load_relations, save_relations
-from formwright.sources.scratch import materialize, short_lived_tables
+from formwright.sources.scratch import materialize, new_folder, short_lived_tables
 from tests.support import has_rows
 
 
@@ -92,6 +93,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
 def test_only_short_lived_tables_are_removed_early(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "formwright"
     lasting = materialize(spark.range(3))

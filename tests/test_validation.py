@@ -148,6 +148,12 @@ def test_join_dependency_search_matches_building_every_join(table, rows):
     assert set(map(frozenset, violations_of_5nf(table(SCHEMA, rows)))) == harmful
 
 
+def test_cyclic_splits_are_sized_when_every_block_has_many_values(table):
+    rows = [(3 * n + a, 3 * n + b, 3 * n + c) for n in range(600) for a, b, c in CYCLIC[:3]]
+    found = find_join_dependencies(table("a int, b int, c int", rows))
+    has_rows(found.where("n_components = 3"), [("a,b|a,c|b,c", 3, 600, False, False)])
+
+
 def test_a_trial_on_some_rows_neither_hides_nor_invents_a_join_dependency(table):
     rows = [(3 * n + a, 3 * n + b, c, c) for n in range(100) for a, b, c in CYCLIC]
     cycle = (("a", "b"), ("a", "c", "d"), ("b", "c", "d"))
