@@ -43,7 +43,8 @@ def unless_null_token(text: str, null_tokens: Sequence[str] = NULL_TOKENS) -> st
     """``text``, or null if it is exactly one of the tokens."""
     if not null_tokens:
         return text
-    return f"IF({text} IN ({', '.join(map(literal, null_tokens))}), NULL, {text})"
+    short = f"octet_length({text}) <= {max(len(token.encode()) for token in null_tokens)}"
+    return f"IF({short} AND {text} IN ({', '.join(map(literal, null_tokens))}), NULL, {text})"
 
 
 def parsed(text: str, data_type: DataType) -> str:

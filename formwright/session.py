@@ -13,6 +13,8 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A normalization has more distinct stages than the default of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Wide tables make long methods, and the JVM does not compile those of over 8000 bytes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -2,39 +2,37 @@
 
 Spark's CSV reader takes one encoding and one line end per scan, and reads a file whose fields may
 hold line feeds in a single task. Here each file is UTF-8 if all its bytes are valid UTF-8 and
-ISO-8859-1 otherwise, LF and CRLF may mix, and a large file is read in blocks by many tasks.
+ISO-8859-1 otherwise, LF and CRLF may mix, and a large file is read in chunks by many tasks.
 
-Every function returns one row per record, empty lines left out: ``_file``, ``_encoding``,
-``_is_header``, ``_width`` (the number of fields in the file's header) and ``_record``.
+Records come as ``_file``, ``_encoding``, ``_is_header`` and ``_record``. An empty line is none.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.functions.sql import literal
-from formwright.operators.joins import join_on
-from formwright.operators.relational import aggregate, extend, rewrite, select
+from formwright.operators.relational import aggregate, extend, select
 from formwright.sources.scratch import materialize
 
 # Files up to this size are cut in memory by one task each, which needs no shuffle.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+LINES_PER_CHUNK = 2048
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_CONTENT = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,\n])"|"{_INSIDE_QUOTES}")*+"'
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
-_ENCODING = "IF(_utf8, 'UTF-8', 'ISO-8859-1')"
 
 
-def raw_fields(record: str) -> str:
-    """SQL for a record's array of fields, without outer quotes; inner ones are still doubled."""
-    return f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_CONTENT)})"
+def fields_of(record: str) -> str:
+    """SQL for the array of a record's fields, with their quoting undone."""
+    contents = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_CONTENT)})"
+    return f"""transform({contents}, content -> replace(content, '""', '"'))"""
 
 
 def read_records(
@@ -55,25 +53,12 @@ def records_of_batch(batch: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES)
 
 def records_of_contents(df: DataFrame, file: str, content: str) -> DataFrame:
     """The records of files held in a table; ``file`` and ``content`` are SQL for name and bytes."""
-    raw = select(df, _file=file, _text=f"CAST({content} AS STRING)")
-    judged = extend(raw, _utf8="is_valid_utf8(_text)")
-    unmarked = f"IF(startswith(_text, {_BYTE_ORDER_MARK}), substring(_text, 2), _text)"
-    text = f"IF(_utf8, {unmarked}, {_from_latin1('_text')})"
-    cut = select(
-        judged,
-        ["_file"],
-        _encoding=_ENCODING,
-        _records=f"array_remove(regexp_extract_all({text}, {literal(_RECORD)}), '')",
-    )
-    # The outer form keeps Catalyst from inferring a filter that would cut every file twice.
-    records = extend(cut, _width=f"size({raw_fields('get(_records, 0)')})").selectExpr(
-        "_file", "_encoding", "_width", "posexplode_outer(_records) AS (_position, _record)"
-    )
-    return select(
-        records.where("_record IS NOT NULL"),
-        ["_file", "_encoding", "_width", "_record"],
-        _is_header="_position = 0",
+    raw = select(df, _file=file, _bytes=f"CAST({content} AS STRING)")
+    texts = extend(
+        extend(raw, _utf8="is_valid_utf8(_bytes)", _has_header="true"),
+        _text=f"IF(_utf8 AND startswith(_bytes, {_BYTE_ORDER_MARK}), substring(_bytes, 2), _bytes)",
     )
+    return _labelled(_cut(texts))
 
 
 def _records(listing: DataFrame, large_paths: list[str], whole_file_bytes: int) -> DataFrame:
@@ -81,112 +66,101 @@ def _records(listing: DataFrame, large_paths: list[str], whole_file_bytes: int)
     records = records_of_contents(small, file="path", content="content")
     if not large_paths:
         return records
-    text = listing.sparkSession.read.text(large_paths, lineSep="\n", recursiveFileLookup=True)
-    lines = select(
-        text.where(f"_metadata.file_size > {whole_file_bytes}"),
-        _file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+    lines = listing.sparkSession.read.text(large_paths, lineSep="\n", recursiveFileLookup=True)
+    chunks = _chunks(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
+    return records.union(_records_of_chunks(chunks))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines as ``_file, _chunk, _lines``; ``_chunk`` gives their order."""
+    numbered = select(
+        lines,
+        ["value"],
+        _file="_metadata.file_path",
         _block="_metadata.file_block_start",
-        _place="struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)",
-        _text="value",
+        _line="monotonically_increasing_id()",
+    )
+    chunks = aggregate(
+        extend(numbered, _chunk=f"struct(_block, _line DIV {LINES_PER_CHUNK} AS _run)"),
+        ["_file", "_chunk"],
+        _lines=r"array_join(sort_array(collect_list(struct(_line, value))).value, '\n') || '\n'",
     )
-    return records.unionByName(_records_by_block(lines))
+    return select(chunks, ["_chunk", "_lines"], _file="url_decode(replace(_file, '+', '%2B'))")
 
 
-def _records_by_block(lines: DataFrame) -> DataFrame:
-    """Records of files that are read as lines, block by block.
+def _records_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut each chunk on its own, and mend the few records that cross a border between two."""
+    placed = extend(
+        chunks.join(materialize(_chunk_states(chunks)), ["_file", "_chunk"]),
+        _text="""IF(_starts_open, '"' || _lines, _lines)""",
+    )
+    continued, continues = "(_starts_open AND _is_first)", "(_ends_open AND _is_last)"
+    whole = _cut(placed).where(f"NOT {continued} AND NOT {continues}")
 
-    Lines are joined into records within each block. Only the records that cross a block's border,
-    two per block at most, meet in one task per file.
-    """
-    lines = _mark_open_lines(lines)
-    parts = _join_open_lines(lines, ["_file", "_block", "_utf8", "_starts_open"])
-    crosses_border = "_open OR (_starts_open AND _number = 0)"
-    mended = _join_open_lines(parts.where(crosses_border).drop("_number"), ["_file", "_utf8"])
-    whole = select(parts.where(f"NOT ({crosses_border})"), mended.columns).union(mended)
-
-    decoded = rewrite(whole, {"_text": f"IF(_utf8, _text, {_from_latin1('_text')})"})
-    record = r"IF(endswith(_text, '\r'), left(_text, length(_text) - 1), _text)"
-    records = select(decoded, ["_file", "_place"], _encoding=_ENCODING, _record=record)
-    records = materialize(records).where("_record <> ''")
-    headers = aggregate(
-        records,
-        ["_file"],
-        _first="min(_place)",
-        _width=f"size({raw_fields('min_by(_record, _place)')})",
+    parts = _cut(placed.where("_starts_open OR _ends_open")).where(f"{continued} OR {continues}")
+    in_file = "PARTITION BY _file ORDER BY _chunk, _is_first DESC ROWS UNBOUNDED PRECEDING"
+    numbered = extend(
+        parts,
+        _number=f"count_if(NOT {continued}) OVER ({in_file})",
+        _part=f"IF({continued}, substring(_record, 2), _record)",
     )
-    return select(
-        join_on(records, headers, ["_file"]),
-        ["_file", "_encoding", "_width", "_record"],
-        _is_header="_place = _first",
+    mended = aggregate(
+        numbered,
+        ["_file", "_utf8", "_number"],
+        _is_header="bool_or(_is_header)",
+        _record="array_join(sort_array(collect_list(struct(_chunk, _part)))._part, '')",
     )
+    return _labelled(whole).union(_labelled(mended))
 
 
-def _mark_open_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_open``, true if the line ends inside quotes, and the verdicts on block and file.
+def _chunk_states(chunks: DataFrame) -> DataFrame:
+    """Per chunk: ``_starts_open`` and ``_ends_open`` (inside quotes), ``_has_header``, ``_utf8``.
 
-    A block cannot know whether it starts inside quotes, so it is traced under both assumptions.
-    Chaining the blocks' outcomes, one row each, then tells which assumption was right.
+    A chunk cannot know how it starts, so it is traced both ways. That shows whether it keeps the
+    state, flips it, or sets it whatever it was. The true state is that of the last chunk to set it,
+    changed by the flips since. Only these flags meet in one task per file.
     """
     pattern = literal(_ENDS_IN_QUOTES)
-    lines = extend(
-        lines,
-        _open_from_outside=f"_text RLIKE {pattern}",
-        _open_from_inside=f"""concat('"', _text) RLIKE {pattern}""",
+    traced = select(
+        chunks,
+        ["_file", "_chunk"],
+        _from_outside=f"_lines RLIKE {pattern}",
+        _from_inside=f"""'"' || _lines RLIKE {pattern}""",
+        _valid="is_valid_utf8(_lines)",
+        _blank=f"_lines RLIKE {literal(r'\A(?:\r?\n)*+\z')}",
     )
-    lines = _chain(lines, "PARTITION BY _file, _block ORDER BY _place")
-    blocks = aggregate(
-        lines,
-        ["_file", "_block"],
-        _open_from_outside="max_by(_open_from_outside, _place.line)",
-        _open_from_inside="max_by(_open_from_inside, _place.line)",
-        _valid="bool_and(is_valid_utf8(_text))",
+    in_file = "PARTITION BY _file ORDER BY _chunk"
+    so_far = f"OVER ({in_file} ROWS UNBOUNDED PRECEDING)"
+    flipped = extend(traced, _flips=f"count_if(_from_outside AND NOT _from_inside) {so_far}")
+    setting = "IF(_from_outside = _from_inside, int(_from_inside) + _flips, NULL)"
+    chained = extend(
+        flipped, _ends_open=f"(coalesce(last({setting}, true) {so_far}, 0) + _flips) % 2 = 1"
     )
-    in_file = "PARTITION BY _file ORDER BY _block"
-    verdicts = select(
-        _chain(blocks, in_file),
-        ["_file", "_block"],
-        _starts_open=f"lag(_open_from_outside, 1, false) OVER ({in_file})",
+    return select(
+        chained,
+        ["_file", "_chunk", "_ends_open"],
+        _starts_open=f"lag(_ends_open, 1, false) OVER ({in_file})",
+        _has_header=f"NOT _blank AND count_if(NOT _blank) {so_far} = 1",
         _utf8="bool_and(_valid) OVER (PARTITION BY _file)",
     )
-    return extend(
-        lines.join(verdicts, ["_file", "_block"]),
-        _open="IF(_starts_open, _open_from_inside, _open_from_outside)",
-    )
 
 
-def _chain(steps: DataFrame, window: str) -> DataFrame:
-    """Turn each step's effect on the quote state into the effect of all steps up to it.
-
-    A step keeps the state, flips it, or sets it whatever it was. So the state is that of the last
-    setting step, or the initial one, changed by the flips since.
-    """
-    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    counted = extend(
-        steps, _flips=f"count_if(_open_from_outside AND NOT _open_from_inside) {so_far}"
-    )
-    setting = "IF(_open_from_outside = _open_from_inside, int(_open_from_inside) + _flips, NULL)"
-    anchored = extend(counted, _anchor=f"last({setting}, true) {so_far}")
-    states = {
-        "_open_from_outside": "(coalesce(_anchor, 0) + _flips) % 2 = 1",
-        "_open_from_inside": "(coalesce(_anchor, 1) + _flips) % 2 = 1",
-    }
-    return select(rewrite(anchored, states), steps.columns)
-
-
-def _join_open_lines(lines: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join each line that ends inside quotes with the lines that follow, up to a closed one."""
-    before = "ORDER BY _place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    numbered = extend(
-        lines, _number=f"count_if(NOT _open) OVER (PARTITION BY {', '.join(within)} {before})"
-    )
-    return aggregate(
-        numbered,
-        [*within, "_number"],
-        _text=r"array_join(sort_array(collect_list(struct(_place, _text)))._text, '\n')",
-        _place="min(_place)",
-        _open="bool_and(_open)",
+def _cut(texts: DataFrame) -> DataFrame:
+    """Decode each ``_text`` and add a row per ``_record``, with its place in that text."""
+    decoded = "IF(_utf8, _text, decode(CAST(_text AS BINARY), 'ISO-8859-1'))"
+    records = f"array_remove(regexp_extract_all({decoded}, {literal(_RECORD)}), '')"
+    counted = extend(extend(texts, _records=records), _count="size(_records)")
+    # The outer form keeps Catalyst from inferring a filter that would cut every text twice.
+    rows = counted.selectExpr("*", "posexplode_outer(_records) AS (_index, _record)")
+    return extend(
+        rows.where("_record IS NOT NULL"),
+        _is_first="_index = 0",
+        _is_last="_index = _count - 1",
+        _is_header="_has_header AND _index = 0",
     )
 
 
-def _from_latin1(text: str) -> str:
-    return f"decode(CAST({text} AS BINARY), 'ISO-8859-1')"
+def _labelled(records: DataFrame) -> DataFrame:
+    return select(
+        records, ["_file", "_is_header", "_record"], _encoding="IF(_utf8, 'UTF-8', 'ISO-8859-1')"
+    )

@@ -1,31 +1,32 @@
 """Read CSV files as they are received: typed rows, rejected records and inferred schemas.
 
 The first record of each file is its header. Fields go to columns by position and are not trimmed;
-missing last fields and null tokens are null. A record is rejected if it has more fields than the
-header or the schema, or if a field is not spelt like a value of its column's type.
+missing last fields and null tokens are null. A record is rejected if it has more fields than there
+are columns, or if a field is not spelt like a value of its column's type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from formwright.functions.parsing import NULL_TOKENS, parsed, unless_null_token
 from formwright.functions.sql import any_of, first_match, quote
 from formwright.functions.text import WHITE_SPACE, trimmed
 from formwright.model import require_distinct_names
-from formwright.operators.relational import aggregate, extend, select
-from formwright.sources.csv_records import WHOLE_FILE_BYTES, raw_fields, read_records
+from formwright.operators.relational import aggregate, extend, select, summary_table
+from formwright.sources.csv_records import WHOLE_FILE_BYTES, fields_of, read_records
 from formwright.sources.scratch import materialize_measuring
 
 # Tried in this order; a column that fits none is text.
 INFERRED_TYPES = (LongType(), DoubleType(), BooleanType())
 
+_HEADER_NAMES = "IF(_is_header, _fields, array())"
 _ACCEPTED = "_status IN ('complete', 'short')"
-_REJECTED = "_status IN ('surplus_fields', 'bad_value')"
+_REASONS = "('surplus_fields', 'bad_value')"
 
 
 @dataclass(frozen=True)
@@ -66,21 +67,16 @@ def scan_records(
 
     Raises ``ValueError`` if the trimmed names in a file's header collide.
     """
-    names = f"array_remove(transform(_fields, name -> lower({trimmed('name')})), '')"
-    colliding = f"_is_header AND size(array_distinct({names})) < size({names})"
-    typed = _typed(
-        records,
-        schema,
-        null_tokens,
-        _record=f"IF({_REJECTED}, _record, NULL)",
-        _colliding=colliding,
-    )
+    names = f"array_remove(transform({_HEADER_NAMES}, name -> lower({trimmed('name')})), '')"
+    colliding = f"size(array_distinct({names})) < size({names})"
+    typed = _typed(records, schema, null_tokens, _colliding=colliding)
     stored, found = materialize_measuring(typed, bad_file="min(IF(_colliding, _file, NULL))")
     if found.get("bad_file") is not None:
         raise ValueError(f"column names collide in the header of {found['bad_file']}")
+    rejected = stored.where(f"_status IN {_REASONS}")
     return CsvScan(
-        located=stored.where(_ACCEPTED).drop("_status", "_record", "_colliding"),
-        rejected=select(stored.where(_REJECTED), file="_file", reason="_status", record="_record"),
+        located=stored.where(_ACCEPTED).drop("_status", "_rejected", "_colliding"),
+        rejected=select(rejected, file="_file", reason="_status", record="_rejected"),
     )
 
 
@@ -95,8 +91,8 @@ def intake_report(
     Returns ``file, encoding, padded_headers, n_records, surplus_records, bad_value_records,
     accepted_records, short_records``; short records are among the accepted ones.
     """
-    padded = f"size(filter(_fields, name -> name <> {trimmed('name')}))"
-    typed = _typed(records, schema, null_tokens, _padded=f"IF(_is_header, {padded}, 0)")
+    padded = f"size(filter({_HEADER_NAMES}, name -> name <> {trimmed('name')}))"
+    typed = _typed(records, schema, null_tokens, _padded=padded)
     tallies = select(typed, ["_file", "_encoding", "_status", "_padded"])
     report = aggregate(
         tallies.unionByName(select(files, ["_file"]), allowMissingColumns=True),
@@ -116,18 +112,16 @@ def infer_column_types(records: DataFrame, null_tokens: Sequence[str] = NULL_TOK
     """Per column: ``position, column_name, null_count, value_count, inferred_type``.
 
     The type is the first that every value fits, so one misfit in any file decides. Records with
-    surplus fields are left out. Where headers disagree, the most frequent name wins.
+    more fields than any header are left out. Where headers disagree, the commonest name wins.
     """
-    split = extend(records, _fields=raw_fields("_record"))
-    positions = "IF(size(_fields) <= _width, sequence(1, _width), NULL)"
-    cells = select(
-        select(split, ["_is_header", "_fields"], position=f"explode({positions})"),
-        ["position", "_is_header"],
-        _text=_field_text("position - 1"),
+    split = extend(records, _fields=fields_of("_record"))
+    fields = extend(split, _width="size(_fields)").selectExpr(
+        "_is_header", "_width", "posexplode_outer(_fields) AS (_index, _text)"
     )
     cells = select(
-        cells,
-        ["position"],
+        fields,
+        ["_width"],
+        position="_index + 1",
         _name=f"IF(_is_header, {trimmed('_text')}, NULL)",
         _value=f"IF(_is_header, NULL, {unless_null_token('_text', null_tokens)})",
     )
@@ -135,20 +129,13 @@ def infer_column_types(records: DataFrame, null_tokens: Sequence[str] = NULL_TOK
         f"_fits_{data_type.simpleString()}": f"count({parsed('_value', data_type)})"
         for data_type in INFERRED_TYPES
     }
-    counts = aggregate(
-        cells, ["position", "_name"], _cells="count(*)", _values="count(_value)", **fitting
-    )
-    verdicts = [("sum(_values) = 0", "'string'")] + [
-        (f"sum({name}) = sum(_values)", f"'{data_type.simpleString()}'")
-        for name, data_type in zip(fitting, INFERRED_TYPES)
-    ]
-    return aggregate(
-        counts,
-        ["position"],
-        column_name="min_by(_name, struct(-_cells, _name)) FILTER (WHERE _name IS NOT NULL)",
-        null_count="sum(IF(_name IS NULL, _cells - _values, 0))",
-        value_count="sum(_values)",
-        inferred_type=first_match(verdicts, otherwise="'string'"),
+    groups = ["position", "_width", "_name"]
+    counts = aggregate(cells, groups, _cells="count(*)", _values="count(_value)", **fitting)
+    return summary_table(
+        records.sparkSession,
+        _describe_columns(counts.collect()),
+        "position int, column_name string, null_count bigint, value_count bigint, "
+        "inferred_type string",
     )
 
 
@@ -170,37 +157,55 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _field_text(index: str | int) -> str:
-    return f"""replace(get(_fields, {index}), '""', '"')"""
+def _describe_columns(counts: Sequence[Row]) -> Iterator[tuple[int, str, int, int, str]]:
+    """Sum up the counts per position, record width and header name."""
+    headers = [row for row in counts if row["_name"] is not None]
+    n_columns = max((row.position for row in headers), default=0)
+    data = [row for row in counts if row["_name"] is None and row["_width"] <= n_columns]
+    n_records = sum(row["_cells"] for row in data if row.position == 1)
+    for position in range(1, n_columns + 1):
+        names = [(-row["_cells"], row["_name"]) for row in headers if row.position == position]
+        own = [row for row in data if row.position == position]
+        n_values = sum(row["_values"] for row in own)
+        fitting = (
+            name
+            for name in (data_type.simpleString() for data_type in INFERRED_TYPES)
+            if sum(row[f"_fits_{name}"] for row in own) == n_values > 0
+        )
+        yield position, min(names)[1], n_records - n_values, n_values, next(fitting, "string")
 
 
 def _typed(
     records: DataFrame, schema: StructType | str, null_tokens: Sequence[str], **extras: str
 ) -> DataFrame:
-    """``_file, _encoding, _status``, the schema's columns, and extras over the record's fields."""
+    """``_file, _encoding, _status, _rejected``, the schema's columns, and extras over ``_fields``.
+
+    The fields are decoded in a loop, and all typed in the projection that has the extras. Spelt out
+    step by step, the generated method would be too long for the JVM to compile.
+    """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     require_distinct_names([field.name for field in fields])
-    split = extend(records, _fields=raw_fields("_record"))
-    raw = extend(split, **{f"_raw_{i}": _field_text(i) for i in range(len(fields))})
-    texts = select(
-        raw,
-        split.columns,
-        **{f"_text_{i}": unless_null_token(f"_raw_{i}", null_tokens) for i in range(len(fields))},
+    split = extend(records, _fields=fields_of("_record"))
+    nulled = extend(
+        split, _texts=f"transform(_fields, text -> {unless_null_token('text', null_tokens)})"
     )
-    values = {field.name: parsed(f"_text_{i}", field.dataType) for i, field in enumerate(fields)}
+    texts = {field.name: f"get(_texts, {position})" for position, field in enumerate(fields)}
+    values = {field.name: parsed(texts[field.name], field.dataType) for field in fields}
     misfits = (
-        f"_text_{i} IS NOT NULL AND {quote(field.name)} IS NULL"
-        for i, field in enumerate(fields)
+        f"{texts[field.name]} IS NOT NULL AND {values[field.name]} IS NULL"
+        for field in fields
         if not isinstance(field.dataType, StringType)
     )
     status = first_match(
         [
             ("_is_header", "'header'"),
-            (f"size(_fields) > least(_width, {len(fields)})", "'surplus_fields'"),
+            (f"size(_fields) > {len(fields)}", "'surplus_fields'"),
             (any_of(misfits), "'bad_value'"),
-            ("size(_fields) < _width", "'short'"),
+            (f"size(_fields) < {len(fields)}", "'short'"),
         ],
         otherwise="'complete'",
     )
-    judged = extend(extend(texts, **values), _status=status)
-    return select(judged, ["_file", "_encoding", "_status", *values], **extras)
+    rejected = f"IF({status} IN {_REASONS}, _record, NULL)"
+    return select(
+        nulled, ["_file", "_encoding"], _status=status, _rejected=rejected, **values, **extras
+    )

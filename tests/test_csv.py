@@ -10,6 +10,7 @@ import pytest
 
 from formwright import Relation, TableStore, read_csv
 from formwright.sources.archive import unpack_files
+from formwright.sources.csv_records import read_records
 from formwright.sources.csv_scan import trim_headers
 from tests.support import bag, has_rows
 
@@ -28,9 +29,9 @@ def encode_field(draw, text):
     return text
 
 
-@pytest.fixture(params=["whole files", "blocks"])
+@pytest.fixture(params=["whole files", "chunks"])
 def scan(request, spark):
-    """Reads small files whole, or as if they were large, in blocks of a few lines."""
+    """Reads small files whole, or as if they were large, in chunks of a few lines."""
     if request.param == "whole files":
         return lambda path, schema=None: read_csv(spark, str(path), schema)
     session = spark.newSession()
@@ -47,7 +48,7 @@ def test_awkward_fields_in_mixed_encodings_and_line_ends(scan, tmp_path):
         for number in range(150):
             cells = [awkward_text(draw, fragments) for _ in range(2)]
             if number == 70:
-                cells[0] = 'a cell of many lines, "longer" than a block\n' * 30
+                cells[0] = 'a cell of many lines, "longer" than a chunk\n' * 30
             text += ",".join([str(number), *(encode_field(draw, cell) for cell in cells)])
             text += draw.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
             encoding = "ISO-8859-1" if codec == "latin-1" else "UTF-8"
@@ -81,6 +82,29 @@ def test_one_invalid_byte_decides_the_encoding_of_the_whole_file(scan, tmp_path)
     assert bag(scan(tmp_path).rows) == Counter({("Ã©",): 1, ("x",): 500, ("é",): 1})
 
 
+def test_chunk_borders_may_fall_anywhere(spark, tmp_path):
+    # Made up for the test: a header of several lines, and quotes that open or close nothing.
+    records = ['"\n",x', '5" nail,"a\n""\n,"', '"a"b"c,"\n\n\n"', '",\n",",\n"', 'plain,""']
+    (tmp_path / "data.csv").write_text("\n" * 40 + '"a\n\n\nb",c\n' + "\n".join(records * 6))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7")
+    expected = bag(read_records(spark, str(tmp_path)))
+    assert sorted(expected.values()) == [1] + [6] * len(records)
+    assert bag(read_records(session, str(tmp_path), whole_file_bytes=0)) == expected
+
+
+def test_the_records_of_one_large_file_are_spread_over_tasks(spark, tmp_path):
+    body = "".join(f'{number},"a\nb"\n' for number in range(50_000))
+    (tmp_path / "data.csv").write_text(f"id,text\n{body}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = read_records(session, str(tmp_path), whole_file_bytes=0)
+    per_task = bag(records.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 50_001 and max(per_task.values()) < 15_000
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     (tmp_path / "data.csv").write_text('text\n"' + 'a,""\n' * 200_000 + '"')
     assert read_csv(spark, str(tmp_path), "text string").rows.first().text == 'a,"\n' * 200_000

@@ -6,6 +6,7 @@ import pytest
 
 from formwright import Declarations, Dependency, MultivaluedDependency, normalize
 from formwright.plans.merge import Feed
+from formwright.sources.csv_records import WHOLE_FILE_BYTES
 from formwright.streaming import monitors, tables
 from formwright.streaming.replay import watch_files
 from formwright.streaming.runtime import STATE_SETTINGS, run_available
@@ -61,6 +62,18 @@ def test_arriving_files_add_each_row_and_rejection_once(spark, folder, tmp_path,
     has_rows(job.rejected().select("record"), [("x,a,1",)])
 
 
+def test_a_large_arriving_file_is_read_in_chunks(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    name = "x" * 1000 + "\ny"
+    record = f'1,"{name}",2\n'
+    (inbox / "large[1].csv").write_text("id,team,floor\n" + record * (WHOLE_FILE_BYTES // 1000))
+    (inbox / "small.csv").write_text("id,team,floor\n2,a,1")
+    job = tables.CsvFolderTables(spark, folder, EVENTS, STAFF)
+    run_available(spark, job.writer(watch_files(spark, str(inbox))))
+    has_rows(job.relations()[0].df, [(name, 2), ("a", 1)])
+
+
 def test_list_elements_are_emitted_once(spark, folder, send):
     schema = "id int, tags array<string>"
     for rows in ([(1, ["a", " a"]), (2, None)], [(1, ["{a}", "b", None])]):
