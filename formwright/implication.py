@@ -39,12 +39,13 @@ def restrict(fds: Sequence[Dependency], columns: Sequence[str]) -> list[Dependen
     rules = per_column(fds)
     in_order = merged([columns, *(fd.columns for fd in fds)])
     for absent in without(in_order, columns):
+        causes = [rule.lhs for rule in rules if absent in rule.rhs]
+        effects = [rule for rule in rules if absent in rule.lhs]
         bridges = [
-            Dependency(shared(in_order, before.lhs + without(after.lhs, [absent])), after.rhs)
-            for before in rules
-            for after in rules
-            if absent in before.rhs and absent in after.lhs
+            Dependency(shared(in_order, cause + without(effect.lhs, [absent])), effect.rhs)
+            for cause in causes
+            for effect in effects
         ]
-        kept = (rule for rule in rules + bridges if rule.rhs and absent not in rule.columns)
-        rules = list(dict.fromkeys(kept))
+        kept = [rule for rule in rules if absent not in rule.columns]
+        rules = kept + [rule for rule in dict.fromkeys(bridges) if rule.rhs and rule not in kept]
     return rules

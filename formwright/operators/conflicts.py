@@ -27,7 +27,7 @@ from formwright.model import (
 from formwright.operators.components import connected_components
 from formwright.operators.joins import join_on
 from formwright.operators.profiling import text_columns
-from formwright.operators.relational import aggregate, extend, select
+from formwright.operators.relational import aggregate, extend, project, select
 from formwright.operators.tagging import (
     TAG,
     aggregate_tagged,
@@ -40,19 +40,19 @@ from formwright.operators.tagging import (
 from formwright.sources.scratch import materialize
 
 
-def memberships(
-    df: DataFrame, fds: Sequence[Dependency], keep: Iterable[str] = (), null_groups: bool = True
-) -> DataFrame:
-    """Every row once per dependency: ``_tag``, ``keep``, its ``_group`` and its ``_variant``.
-
-    Without ``null_groups``, a left value that contains a null belongs to no group.
-    """
-    return select(_tag_members(df, fds, null_groups), [TAG, *keep], **sides_per_tag(fds))
+def memberships(df: DataFrame, fds: Sequence[Dependency], keep: Iterable[str] = ()) -> DataFrame:
+    """Every row once per dependency: ``_tag``, ``keep``, its ``_group`` and its ``_variant``."""
+    return select(tag_rows(df, len(fds)), [TAG, *keep], **sides_per_tag(fds))
 
 
 def count_variants(df: DataFrame, fds: Sequence[Dependency], null_groups: bool = True) -> DataFrame:
-    """The distinct ``memberships``, each with its ``_rows`` and the dependency's own columns."""
-    tagged = _tag_members(df, fds, null_groups)
+    """The distinct ``memberships``, each with its ``_rows`` and the dependency's own columns.
+
+    Without ``null_groups``, a left value that contains a null belongs to no group.
+    """
+    tagged = tag_rows(df, len(fds))
+    if not null_groups:
+        tagged = tagged.where(f"NOT {per_tag(any_null(fd.lhs) for fd in fds)}")
     variants = aggregate_tagged(tagged, [fd.columns for fd in fds], _rows="count(*)")
     return extend(variants, **sides_per_tag(fds))
 
@@ -92,6 +92,8 @@ def conflicts_after_cleaning(df: DataFrame, fds: Dependencies) -> DataFrame:
     cleaning (``cleaned_conflicts``), and after also ignoring nulls (``real_conflicts``).
     """
     rules = per_column(fds_on(df, fds))
+    if not rules:
+        raise ValueError("there is no dependent column to examine")
     fields = [df.schema[rule.rhs[0]] for rule in rules]
     value = per_tag(map(as_text, fields))
     tagged = extend(tag_rows(df, len(rules)), _value=value)
@@ -128,19 +130,16 @@ def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -
     """
     fds, entity = fds_on(df, fds), as_columns(entity)
     require_columns(df, entity)
-    members = memberships(
-        extend(df, _entity=struct_of(entity)), fds, keep=["_entity"], null_groups=False
-    )
+    members = memberships(extend(df, _entity=struct_of(entity)), fds, keep=["_entity"])
     variants = count_variants(df, fds, null_groups=False)
     disputed = aggregate(variants, ["_group"], _variants="count(*)").where("_variants > 1")
     disputed = materialize(select(disputed, ["_group"], dst="monotonically_increasing_id()"))
 
-    ties = select(join_on(members, disputed, ["_group"]), ["_entity", "dst"]).distinct()
+    ties = materialize(project(join_on(members, disputed, ["_group"]), ["_entity", "dst"]))
     anchors = aggregate(ties, ["_entity"], src="min(dst)")
-    ties = materialize(join_on(ties, anchors, ["_entity"]))
-    components = connected_components(select(ties, ["src", "dst"]).distinct())
+    components = connected_components(project(join_on(ties, anchors, ["_entity"]), ["src", "dst"]))
 
-    placed = join_on(select(ties.where("src = dst"), ["_entity"], node="src"), components, ["node"])
+    placed = join_on(anchors.withColumnRenamed("src", "node"), components, ["node"])
     clusters = aggregate(placed, ["component"], _first="min(_entity)", _size="count(*)")
     return select(
         join_on(placed, clusters, ["component"]),
@@ -148,8 +147,3 @@ def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -
         **{f"cluster_{name}": f"_first.{quote(name)}" for name in entity},
         cluster_size="_size",
     )
-
-
-def _tag_members(df: DataFrame, fds: Sequence[Dependency], null_groups: bool) -> DataFrame:
-    tagged = tag_rows(df, len(fds))
-    return tagged if null_groups else tagged.where(f"NOT {per_tag(any_null(fd.lhs) for fd in fds)}")

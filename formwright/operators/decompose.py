@@ -128,11 +128,17 @@ def to_bcnf(relations: Sequence[Relation], fds: Dependencies) -> list[Relation]:
 def split_on_mvd(relation: Relation, mvd: Dependency, fds: Dependencies = ()) -> list[Relation]:
     """``<left side>_4NF_relation`` and ``<key>_final_relation``, without testing the dependency."""
     fds = as_fds(fds)
-    rows, key = project(relation.df, mvd.columns), _minimal_key(mvd.columns, fds)
-    return [
-        Relation(_name(mvd.lhs, "4NF_relation"), rows, key),
-        _remainder(relation, mvd, fds).renamed(_name(relation.key, "final_relation")),
-    ]
+    child = Relation(
+        _name(mvd.lhs, "4NF_relation"),
+        project(relation.df, mvd.columns),
+        _minimal_key(mvd.columns, fds),
+    )
+    remainder = Relation(
+        _name(relation.key, "final_relation"),
+        project_away(relation.df, mvd.rhs),
+        _key_after_move(relation.key, mvd, fds),
+    )
+    return [child, remainder]
 
 
 def to_4nf(
@@ -231,14 +237,16 @@ def _apply_fds(
 ) -> list[Relation]:
     moves_keys = form is NormalForm.BOYCE_CODD
 
-    def split(relation: Relation, final_name: str) -> Iterator[Relation]:
-        fd = _next_violation(relation, fds, form)
-        if fd is None:
+    def split(relation: Relation, remainder_name: str) -> Iterator[Relation]:
+        columns, key = relation.columns, relation.key
+        while fd := _next_violation(columns, key, fds, form):
+            name = _name(fd.lhs, "BCNF_relation" if moves_keys else "relation")
+            yield from split(Relation(name, project(relation.df, fd.columns), fd.lhs), name)
+            columns, key = without(columns, fd.rhs), _key_after_move(key, fd, fds)
+        if columns == relation.columns:
             yield relation
-            return
-        name = _name(fd.lhs, "BCNF_relation" if moves_keys else "relation")
-        yield from split(Relation(name, project(relation.df, fd.columns), fd.lhs), name)
-        yield from split(_remainder(relation, fd, fds).renamed(final_name), final_name)
+        else:
+            yield Relation(remainder_name, project(relation.df, columns), key)
 
     def name_of_remainder(table: Relation) -> str:
         return _name(table.key, "final_relation") if moves_keys else table.name
@@ -247,17 +255,17 @@ def _apply_fds(
 
 
 def _next_violation(
-    relation: Relation, fds: Sequence[Dependency], form: NormalForm
+    columns: Columns, key: Columns, fds: Sequence[Dependency], form: NormalForm
 ) -> Dependency | None:
     """The determinant to split on next, with every movable column that it reaches.
 
     Smallest first, but one that would take away a column which another still needs has to wait.
     """
-    columns = relation.columns
-    movable = columns if form is NormalForm.BOYCE_CODD else without(columns, relation.key)
-    determinants = dict.fromkeys(_minimal_key(fd.lhs, fds) for fd in restrict(fds, columns))
+    movable = columns if form is NormalForm.BOYCE_CODD else without(columns, key)
+    left_sides = dict.fromkeys(fd.lhs for fd in restrict(fds, columns))
+    determinants = dict.fromkeys(_minimal_key(lhs, fds) for lhs in left_sides)
     splits = [Dependency(lhs, shared(movable, closure(lhs, fds))) for lhs in determinants]
-    splits = [fd for fd in splits if violates(form, fd, relation.key, fds)]
+    splits = [fd for fd in splits if violates(form, fd, key, fds)]
 
     def strands_another(fd: Dependency) -> bool:
         return any(shared(other.lhs, fd.rhs) and without(other.lhs, fd.columns) for other in splits)
@@ -273,12 +281,11 @@ def _minimal_key(columns: Columns, fds: Sequence[Dependency]) -> Columns:
     return columns
 
 
-def _remainder(relation: Relation, moved: Dependency, fds: Sequence[Dependency]) -> Relation:
-    """What stays behind. If key columns moved, their determinant stands in for them."""
-    key = relation.key
-    if shared(key, moved.rhs):
-        key = _minimal_key(merged([without(key, moved.rhs), moved.lhs]), fds)
-    return Relation(relation.name, project_away(relation.df, moved.rhs), key)
+def _key_after_move(key: Columns, moved: Dependency, fds: Sequence[Dependency]) -> Columns:
+    """The key of what stays behind. If key columns moved, their determinant stands in for them."""
+    if not shared(key, moved.rhs):
+        return key
+    return _minimal_key(merged([without(key, moved.rhs), moved.lhs]), fds)
 
 
 def _mvds_within(

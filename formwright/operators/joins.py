@@ -6,6 +6,7 @@ otherwise adaptive execution splits the partitions of hot keys.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from formwright.functions.sql import all_of, quoted
 from formwright.model import merged, shared, without
-from formwright.operators.relational import aggregate, extend, select
+from formwright.operators.relational import aggregate, select
 
 
 def join_on(
@@ -59,7 +60,12 @@ def join_size(pieces: Sequence[DataFrame]) -> DataFrame:
         factors = aggregate(ear, on, _factor="sum(_weight)")
         return select(join_on(host, factors, on), columns, _weight="_weight * _factor")
 
-    core = _fold_ears([extend(piece, _weight="1L") for piece in pieces], multiply)
+    holders = Counter(name for piece in pieces for name in piece.columns)
+    links = [name for name, n_pieces in holders.items() if n_pieces > 1]
+    counts = [
+        aggregate(piece, shared(piece.columns, links), _weight="count(*)") for piece in pieces
+    ]
+    core = _fold_ears(counts, multiply)
     weights = [f"_weight_{position}" for position in range(len(core))]
     core = [piece.withColumnRenamed("_weight", name) for piece, name in zip(core, weights)]
     return select(_join_core(core), n_rows=f"coalesce(sum({' * '.join(weights)}), 0)")

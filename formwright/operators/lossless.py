@@ -32,7 +32,9 @@ def check_lossless(df: DataFrame, pieces: Sequence[DataFrame | Iterable[str]]) -
     which a projection does by construction.
     """
     tables = [piece for piece in pieces if isinstance(piece, DataFrame)]
-    distinct = [p.distinct() if isinstance(p, DataFrame) else project(df, p) for p in pieces]
+    distinct = [
+        piece.distinct() if isinstance(piece, DataFrame) else project(df, piece) for piece in pieces
+    ]
     _require_cover(df, distinct)
 
     rows = recovered = df.distinct()

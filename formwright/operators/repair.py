@@ -46,6 +46,8 @@ def repair_by_vote(df: DataFrame, fds: Dependencies) -> DataFrame:
     taken on the unrepaired rows, and the distinct repaired rows are returned.
     """
     rules = per_column(fds_on(df, fds))
+    if not rules:
+        return df.distinct()
     groups = aggregate(
         _variants(df.distinct(), rules),
         [TAG, "_group"],

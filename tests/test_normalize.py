@@ -17,7 +17,7 @@ from formwright import (
 )
 from formwright.cli import main
 from formwright.jobs import normalization
-from formwright.jobs.datasets import CAFE_ORDERS, third_normal_form
+from formwright.jobs.datasets import CAFE_ORDERS, DELIVERIES, third_normal_form
 from formwright.operators.lossless import check_lossless
 from formwright.plans.guarded import normalize_if_valid, normalize_majority, normalize_with_proof
 from formwright.plans.stages import RunStopped
@@ -183,6 +183,13 @@ def test_the_schema_discovered_for_the_orders_is_the_declared_one(spark, data_ro
     assert layout(TableStore(spark, str(tmp_path / "3NF")).relations()) == layout(declared)
 
 
+def test_a_chain_of_places_is_discovered_among_typed_columns(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    normalize_undeclared(DELIVERIES.read(spark, data_dir), str(tmp_path))
+    declared = third_normal_form(spark, data_dir, DELIVERIES).tables
+    assert layout(TableStore(spark, str(tmp_path / "3NF")).relations()) == layout(declared)
+
+
 def test_the_order_files_at_5nf_rejoin_to_their_first_normal_form(spark, data_root, tmp_path):
     normalization.normalize_csv_orders_to_5nf(spark, str(data_root / "sf0.01"), str(tmp_path))
     stores = [TableStore(spark, str(tmp_path / form.label)) for form in NormalForm]
