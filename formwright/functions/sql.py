@@ -55,6 +55,7 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
 
 
 def named_struct(fields: Mapping[str, str]) -> str:
+    """A struct from a mapping of field name to expression."""
     pairs = (f"{literal(name)}, {expression}" for name, expression in fields.items())
     return f"named_struct({', '.join(pairs)})"
 
@@ -65,14 +66,17 @@ def struct_of(columns: Iterable[str]) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """True if one of the conditions is; false if there are none."""
     return f"({' OR '.join(conditions) or 'false'})"
 
 
 def all_of(conditions: Iterable[str]) -> str:
+    """True if all conditions are, or if there are none."""
     return f"({' AND '.join(conditions) or 'true'})"
 
 
 def any_null(columns: Iterable[str]) -> str:
+    """True if one of the named columns is null."""
     return any_of(f"{name} IS NULL" for name in quoted(columns))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -195,11 +195,12 @@ class Declarations:
 
 @dataclass(frozen=True, eq=False)
 class Relation:
-    """A named table with its primary key."""
+    """A named table with its primary key. ``from_list`` marks a list table and its pieces."""
 
     name: str
     df: DataFrame
     key: Columns
+    from_list: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "key", as_columns(self.key))
@@ -210,10 +211,10 @@ class Relation:
         return tuple(self.df.columns)
 
     def with_rows(self, df: DataFrame) -> Relation:
-        return Relation(self.name, df, self.key)
+        return replace(self, df=df)
 
     def renamed(self, name: str) -> Relation:
-        return self if name == self.name else Relation(name, self.df, self.key)
+        return self if name == self.name else replace(self, name=name)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import count
 
 from formwright.implication import closure, restrict, violates
@@ -27,7 +28,6 @@ from formwright.model import (
     as_jd,
     as_mvds,
     jd_label,
-    label,
     merged,
     require_columns,
     shared,
@@ -44,7 +44,8 @@ from formwright.operators.lists import (
 from formwright.operators.lossless import check_lossless
 from formwright.operators.profiling import text_columns
 from formwright.operators.relational import project, project_away
-from formwright.operators.validation import check_mvds
+from formwright.operators.tagging import sums_per_tag
+from formwright.operators.validation import INCOMPLETE, combination_counts
 from formwright.parallel import map_together
 
 BASE_TABLE = "BaseTable_1NF"
@@ -224,14 +225,22 @@ def _split_each(
     result = []
     for relation, pieces in zip(relations, splits):
         for piece in pieces:
-            if not (piece is pieces[-1] and piece.name == relation.name):
-                names = (f"{piece.name}_{number}" if number else piece.name for number in count())
-                piece = piece.renamed(next(name for name in names if name.lower() not in taken))
-                taken.add(piece.name.lower())
+            name = piece.name
+            if not (piece is pieces[-1] and name == relation.name):
+                name = _claim_name(name, taken)
+            if piece is not relation:
+                piece = replace(piece, name=name, from_list=relation.from_list)
             result.append(piece)
     return result
 
 
+def _claim_name(wanted: str, taken: set[str]) -> str:
+    names = (f"{wanted}_{number}" if number else wanted for number in count())
+    name = next(name for name in names if name.lower() not in taken)
+    taken.add(name.lower())
+    return name
+
+
 def _apply_fds(
     relations: Sequence[Relation], fds: Sequence[Dependency], form: NormalForm
 ) -> list[Relation]:
@@ -307,9 +316,8 @@ def _first_holding(
     """Test all dependencies in one scan. Failures are final, and reported, only if none holds."""
     if not mvds:
         return None
-    verdicts = check_mvds(relation.df, mvds).select("lhs", "rhs", "violating_groups").collect()
-    broken = {(lhs, rhs): groups for lhs, rhs, groups in verdicts}
-    violations = {mvd: broken[label(mvd.lhs), label(mvd.rhs)] for mvd in mvds}
+    groups = combination_counts(relation.df, mvds)
+    violations = dict(zip(mvds, sums_per_tag(groups, len(mvds), INCOMPLETE)))
     holding = next((mvd for mvd in mvds if not violations[mvd]), None)
     for mvd in [holding] if holding else mvds:
         report(Finding(relation.name, "multi-valued dependency", str(mvd), violations[mvd]))

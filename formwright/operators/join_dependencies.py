@@ -24,7 +24,7 @@ from formwright.operators.tagging import (
     count_projected,
     retag,
     struct_per_tag,
-    totals,
+    sums_per_tag,
 )
 from formwright.parallel import run_together
 from formwright.sources.scratch import materialize
@@ -93,7 +93,7 @@ class _Projections:
         widths = range(1, len(self._columns) + 1)
         self._sets = [columns for n in widths for columns in combinations(self._columns, n)]
         self._rows = materialize(aggregate_projections(df, self._sets))
-        sizes = _sums_per_tag(self._rows, len(self._sets), "1")
+        sizes = sums_per_tag(self._rows, len(self._sets), "1")
         self._sizes = dict(zip(map(frozenset, self._sets), sizes))
         self.n_rows = self.size(self._columns)
 
@@ -130,7 +130,7 @@ class _Projections:
             return []
         hinges, ones, others = zip(*divisions)
         groups = count_projected(self._rows, self._sets, hinges, _ones=ones, _others=others)
-        return _sums_per_tag(groups, len(divisions), "_ones * _others")
+        return sums_per_tag(groups, len(divisions), "_ones * _others")
 
     def cycle_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
         """Per division, the size of the join of all three pieces. One join serves them all.
@@ -153,7 +153,7 @@ class _Projections:
         else:
             joined = natural_join([materialize(pairs), of_one, of_other])
         tagged = extend(joined, _tag=f"_one.{TAG}")
-        return _sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
+        return sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
 
     def lossless_cycles(self, divisions: Sequence[Blocks]) -> list[Blocks]:
         sizes = self.cycle_sizes(divisions)
@@ -171,8 +171,3 @@ def _bitmaps(piece: DataFrame, block: str, numbers: DataFrame) -> DataFrame:
     numbered = extend(join_on(piece, numbers, ["_few"]), _word="_number DIV 64")
     bits = {f"{block}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
     return materialize(aggregate(numbered, [block, "_word"], **bits))
-
-
-def _sums_per_tag(tagged: DataFrame, n_tags: int, summand: str) -> list[int]:
-    sums = totals(tagged, {"position": range(n_tags)}, total=summand)
-    return [row.total for row in sorted(sums.collect())]

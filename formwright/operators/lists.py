@@ -134,7 +134,8 @@ def extract_multivalued(
     """
     columns = (*as_columns(determinant), column)
     cells = drop_incomplete(project(df, columns))
-    return Relation(f"{column}_relation", unnest(cells, column, separator).distinct(), columns)
+    pairs = unnest(cells, column, separator).distinct()
+    return Relation(f"{column}_relation", pairs, columns, from_list=True)
 
 
 def renest(owners: DataFrame, list_tables: Sequence[DataFrame]) -> DataFrame:

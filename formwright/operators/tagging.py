@@ -155,6 +155,12 @@ def totals(
     return select(sums, **constants, **{name: name for name in summands})
 
 
+def sums_per_tag(tagged: DataFrame, n_tags: int, summand: str) -> list[int]:
+    """Compute the ``totals`` of one expression now, in the order of the tags."""
+    sums = totals(tagged, {"position": range(n_tags)}, total=summand)
+    return [row.total for row in sorted(sums.collect())]
+
+
 def _choose(options: Iterable[tuple[int, str]]) -> str:
     """SQL for the expression paired with the row's tag, or null. Equal ones share a branch."""
     tags = defaultdict(list)

@@ -26,6 +26,7 @@ from formwright.operators.tagging import (
     aggregate_tagged,
     distinct_counts,
     per_tag,
+    sums_per_tag,
     totals,
 )
 
@@ -86,29 +87,21 @@ def check_keys(df: DataFrame, column_sets: Iterable[Iterable[str]]) -> DataFrame
     return extend(summary, is_superkey="duplicate_keys = 0")
 
 
-def check_declarations(relation: Relation, fds: Dependencies) -> DataFrame:
-    """The key and all functional dependencies in one scan.
+def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
+    """Test the key and the dependencies in one scan, and return a finding for each, in order.
 
-    Returns ``kind`` ('key' or 'dependency'), ``lhs``, ``rule`` and ``violating_groups``.
+    Whole rows are shuffled only if a key value repeats, to see whether its rows are mere copies.
     """
     fds = fds_on(relation.df, fds)
     rules = [Dependency(relation.key, ()), *fds]
-    labels = {
-        "kind": ["key"] + ["dependency"] * len(fds),
-        "lhs": [label(rule.lhs) for rule in rules],
-        "rule": [label(relation.key), *map(str, fds)],
-    }
     broken = per_tag(["_rows > 1"] + ["_variants > 1"] * len(fds))
-    return totals(group_sizes(relation.df.distinct(), rules), labels, violating_groups=broken)
-
-
-def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
-    """Run ``check_declarations`` and return one finding per declaration, the key's first."""
-    findings = [
-        Finding(relation.name, row.kind, row.rule, row.violating_groups)
-        for row in check_declarations(relation, fds).collect()
+    repeated_keys, *violations = sums_per_tag(group_sizes(relation.df, rules), len(rules), broken)
+    if repeated_keys:
+        repeated_keys = verify_unique_key(relation.with_rows(relation.df.distinct())).violations
+    return [
+        Finding(relation.name, "key", label(relation.key), repeated_keys),
+        *(Finding(relation.name, "dependency", str(fd), n) for fd, n in zip(fds, violations)),
     ]
-    return sorted(findings, key=lambda finding: (finding.kind != "key", finding.rule))
 
 
 def verify_unique_key(relation: Relation) -> Finding:

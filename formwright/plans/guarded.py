@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from formwright.functions.sql import literal
-from formwright.model import BrokenDeclarations, Declarations, NormalForm, Relation
+from formwright.model import BrokenDeclarations, Declarations, NormalForm, Relation, label
 from formwright.operators.profiling import manifest
 from formwright.operators.relational import extend, summary_table
 from formwright.operators.repair import mark_contradictions
-from formwright.operators.validation import check_declarations, verify_unique_key
+from formwright.operators.validation import validate, verify_unique_key
 from formwright.parallel import map_together, run_together
 from formwright.plans.normalize import Normalization, Target, normalize, set_aside, write_findings
 from formwright.plans.stages import Output
@@ -58,8 +58,12 @@ def normalize_if_valid(
 
     def check(name: str) -> list[tuple[str, str, str, int]]:
         declared = declarations[name]
-        verdicts = check_declarations(Relation(name, tables[name], declared.key), declared.fds)
-        return [(name, row.kind, row.lhs, row.violating_groups) for row in verdicts.collect()]
+        findings = validate(Relation(name, tables[name], declared.key), declared.fds)
+        left_sides = [declared.key, *(fd.lhs for fd in declared.fds)]
+        return [
+            (name, finding.kind, label(lhs), finding.violations)
+            for lhs, finding in zip(left_sides, findings)
+        ]
 
     def publish(name: str) -> None:
         output = _final_tables(f"{folder}/{name}")

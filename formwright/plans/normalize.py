@@ -62,7 +62,7 @@ class Normalization:
     @property
     def base_pieces(self) -> list[Relation]:
         """The final tables that join back into ``base``: all but the list tables."""
-        return [table for table in self.tables if not without(table.columns, self.base.columns)]
+        return [table for table in self.tables if not table.from_list]
 
     @property
     def findings(self) -> list[Finding]:
@@ -156,6 +156,7 @@ def normalize_csv(
 
 
 def rejected_table(scan: CsvScan) -> Relation:
+    """A scan's rejected records as a table to be stored."""
     return Relation(REJECTED_RECORDS, scan.rejected, ())
 
 
@@ -167,6 +168,7 @@ def set_aside(spark: SparkSession, folder: str, relations: Sequence[Relation]) -
 
 
 def write_findings(spark: SparkSession, folder: str, findings: Sequence[Finding]) -> None:
+    """Save the verdicts as ``<folder>/findings.json``."""
     records = [asdict(finding) | {"holds": finding.holds} for finding in findings]
     files.write_text(spark, f"{folder}/{FINDINGS_FILE}", json.dumps(records, indent=1))
 

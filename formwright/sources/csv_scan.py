@@ -7,17 +7,17 @@ are columns, or if a field is not spelt like a value of its column's type.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from formwright.functions.parsing import NULL_TOKENS, parsed, unless_null_token
-from formwright.functions.sql import any_of, first_match, quote
+from formwright.functions.sql import any_of, first_match, literal, quote
 from formwright.functions.text import WHITE_SPACE, trimmed
 from formwright.model import require_distinct_names
-from formwright.operators.relational import aggregate, extend, select, summary_table
+from formwright.operators.relational import aggregate, extend, select
 from formwright.sources.csv_records import WHOLE_FILE_BYTES, fields_of, read_records
 from formwright.sources.scratch import materialize_measuring
 
@@ -114,29 +114,33 @@ def infer_column_types(records: DataFrame, null_tokens: Sequence[str] = NULL_TOK
     The type is the first that every value fits, so one misfit in any file decides. Records with
     more fields than any header are left out. Where headers disagree, the commonest name wins.
     """
-    split = extend(records, _fields=fields_of("_record"))
-    fields = extend(split, _width="size(_fields)").selectExpr(
-        "_is_header", "_width", "posexplode_outer(_fields) AS (_index, _text)"
-    )
-    cells = select(
-        fields,
-        ["_width"],
-        position="_index + 1",
-        _name=f"IF(_is_header, {trimmed('_text')}, NULL)",
-        _value=f"IF(_is_header, NULL, {unless_null_token('_text', null_tokens)})",
-    )
-    fitting = {
-        f"_fits_{data_type.simpleString()}": f"count({parsed('_value', data_type)})"
+    fits = {
+        data_type.simpleString(): f"count({parsed('_value', data_type)})"
         for data_type in INFERRED_TYPES
     }
-    groups = ["position", "_width", "_name"]
-    counts = aggregate(cells, groups, _cells="count(*)", _values="count(_value)", **fitting)
-    return summary_table(
-        records.sparkSession,
-        _describe_columns(counts.collect()),
-        "position int, column_name string, null_count bigint, value_count bigint, "
-        "inferred_type string",
+    counts, found = materialize_measuring(
+        aggregate(
+            _cells(records, null_tokens),
+            ["position", "_width", "_name"],
+            _cells="count(*)",
+            _values="count(_value)",
+            **fits,
+        ),
+        n_columns="max(IF(_name IS NULL, 0, _width))",
     )
+    counts = counts.where(f"_width <= {found.get('n_columns') or 0}")
+    verdicts = [(f"sum({name}) = nullif(sum(_values), 0)", literal(name)) for name in fits]
+    columns = aggregate(
+        counts,
+        ["position"],
+        column_name="min_by(_name, struct(-_cells, _name)) FILTER (WHERE _name IS NOT NULL)",
+        value_count="sum(_values)",
+        inferred_type=first_match(verdicts, otherwise="'string'"),
+    )
+    first_fields = counts.where("position = 1 AND _name IS NULL")
+    n_records = select(first_fields, n="coalesce(sum(_cells), 0)").scalar()
+    null_count = (n_records - columns.value_count).alias("null_count")
+    return columns.select("position", "column_name", null_count, "value_count", "inferred_type")
 
 
 def infer_schema(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> StructType:
@@ -157,22 +161,16 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _describe_columns(counts: Sequence[Row]) -> Iterator[tuple[int, str, int, int, str]]:
-    """Sum up the counts per position, record width and header name."""
-    headers = [row for row in counts if row["_name"] is not None]
-    n_columns = max((row.position for row in headers), default=0)
-    data = [row for row in counts if row["_name"] is None and row["_width"] <= n_columns]
-    n_records = sum(row["_cells"] for row in data if row.position == 1)
-    for position in range(1, n_columns + 1):
-        names = [(-row["_cells"], row["_name"]) for row in headers if row.position == position]
-        own = [row for row in data if row.position == position]
-        n_values = sum(row["_values"] for row in own)
-        fitting = (
-            name
-            for name in (data_type.simpleString() for data_type in INFERRED_TYPES)
-            if sum(row[f"_fits_{name}"] for row in own) == n_values > 0
-        )
-        yield position, min(names)[1], n_records - n_values, n_values, next(fitting, "string")
+def _cells(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    """Per field: its record's ``_width``, ``position``, and a header ``_name`` or ``_value``."""
+    split = extend(extend(records, _fields=fields_of("_record")), _width="size(_fields)")
+    return select(
+        split.selectExpr("_is_header", "_width", "posexplode_outer(_fields) AS (_index, _text)"),
+        ["_width"],
+        position="_index + 1",
+        _name=f"IF(_is_header, {trimmed('_text')}, NULL)",
+        _value=f"IF(_is_header, NULL, {unless_null_token('_text', null_tokens)})",
+    )
 
 
 def _typed(

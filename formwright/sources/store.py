@@ -36,6 +36,7 @@ class StoredTable:
 
     name: str
     key: Sequence[str]
+    from_list: bool
     schema: dict[str, Any]
     file_format: str
     folders: list[str]
@@ -82,7 +83,7 @@ class TableStore:
     def open(self, table: StoredTable) -> Relation:
         """The rows of a written table, committed or not."""
         rows = read_files(self.spark, self.paths(table), table.row_type, table.file_format)
-        return Relation(table.name, rows, table.key)
+        return Relation(table.name, rows, table.key, table.from_list)
 
     def paths(self, table: StoredTable) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in table.folders]
@@ -109,7 +110,14 @@ class TableStore:
             logger.warning("CSV cannot hold the types of %s, so it is Parquet", relation.name)
             file_format = "parquet"
         write_files(relation.df, f"{self.folder}/{folder}", file_format)
-        return StoredTable(relation.name, relation.key, schema.jsonValue(), file_format, [folder])
+        return StoredTable(
+            relation.name,
+            relation.key,
+            relation.from_list,
+            schema.jsonValue(),
+            file_format,
+            [folder],
+        )
 
     def commit(self, tables: Iterable[StoredTable], **notes: Any) -> None:
         """Make written tables the current content, with notes that later runs can read."""

@@ -124,6 +124,14 @@ def test_lists_leave_the_base_table_for_tables_with_their_own_key(table):
     has_rows(result.table("tags_relation").df, [("k", "a"), ("k", "b")])
 
 
+def test_the_pieces_of_a_list_table_are_no_part_of_the_proof(table):
+    df = table("a int, b int, tags string", [(1, 1, "x,y"), (1, 2, "x,y"), (2, 1, None)])
+    result = normalize(df, Declarations(["a", "b"], lists="tags"), 5)
+    assert "a_b_5NF_relation" in layout(result.tables)
+    assert [piece.name for piece in result.base_pieces] == ["a_b_main_relation"]
+    assert result.is_lossless()
+
+
 def test_an_atomic_table_passes_1nf_untouched(table):
     rows = [(1, " {x} ")] * 2
     has_rows(normalize(table("id int, text string", rows), Declarations("id"), 1).base.df, rows)
