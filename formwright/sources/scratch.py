@@ -29,15 +29,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/formwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, reader: SparkSession | None = None, lasting: bool = False
+) -> DataFrame:
     """Compute ``df`` once and return its rows from a table that is removed when Spark stops.
 
-    The result belongs to the session ``reader``, by default that of ``df``.
+    The result belongs to the session ``reader``, by default that of ``df``. A ``lasting`` table
+    outlives the ``short_lived_tables`` from which it is computed.
     """
     spark = reader or df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder)
-    if (made := _short_lived.get()) is None:
+    if lasting or (made := _short_lived.get()) is None:
         files.remove_at_exit(spark, folder)
     else:
         made.append(folder)
