@@ -8,7 +8,7 @@ the same order, and so no position has to travel in either direction.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,7 +94,8 @@ class Lookup:
 
     def values(self, block: Block, keys: np.ndarray) -> np.ndarray:
         """The value of each of the keys that ``block`` has given to ``look_up``."""
-        return block.note(self.topic, self.dtype)[arrays.classes(keys)[1]]
+        codes, distinct = pd.factorize(keys)
+        return block.note(self.topic, self.dtype)[arrays.classes(arrays.mix(distinct))[1]][codes]
 
 
 def look_up(
@@ -114,23 +115,26 @@ def look_up(
     n_stripes = max(1, math.ceil(n_keys / n_buckets / KEYS_PER_BUCKET))
 
     def ask(block: Block) -> pa.Table:
-        keys, _ = arrays.tally(keys_of(block))
-        addressed, offsets = _address(block, keys, n_buckets)
-        return pa.table(addressed | {"keys": arrays.as_binaries(keys, offsets)})
+        hashes = np.sort(arrays.mix(pd.unique(keys_of(block))))
+        addressed, offsets = _address(block, hashes, n_buckets)
+        return pa.table(addressed | {"hashes": arrays.as_binaries(hashes, offsets)})
+
+    def deal_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = arrays.mix(batch["key"].to_numpy().view(np.uint64))
+            columns = {"bucket": _buckets(hashes, n_buckets), "hash": hashes.view(np.int64)}
+            yield pa.record_batch(columns | {"value": batch["value"].cast(pa.float64())})
 
     def answer_bucket(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, offsets = arrays.from_binaries(asked["keys"], np.int64)
+        hashes, offsets = arrays.from_binaries(asked["hashes"], np.int64)
         values = np.append(known["value"].to_numpy(), 0).astype(lookup.dtype)
-        return _reply(asked, values[pd.Index(known["key"].to_numpy()).get_indexer(keys)], offsets)
+        places = pd.Index(known["hash"].to_numpy()).get_indexer(hashes)
+        return _reply(asked, values[places], offsets)
 
-    asked = blocks.map(ask, "block long, bucket long, keys binary")
+    asked = blocks.map(ask, "block long, bucket long, hashes binary")
     asked = asked.withColumn("stripe", F.pmod(F.hash("block"), F.lit(n_stripes)))
-    known = table.selectExpr(
-        f"shiftrightunsigned(shiftrightunsigned(key, 32) * {n_buckets}, 32) AS bucket",
-        f"explode(sequence(0, {n_stripes - 1})) AS stripe",
-        "key",
-        "value",
-    )
+    known = table.select("key", "value").mapInArrow(deal_table, "bucket long, hash long, value double")
+    known = known.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
     paired = asked.groupBy("bucket", "stripe").cogroup(known.groupBy("bucket", "stripe"))
     return blocks.with_notes(lookup.topic, stage(paired.applyInArrow(answer_bucket, NOTE)))
 
@@ -140,9 +144,13 @@ def bucket_count(blocks: Blocks, n_items: int, per_bucket: int) -> int:
     return max(shuffle_partitions(blocks.table.sparkSession), math.ceil(n_items / per_bucket))
 
 
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+
+
 def _address(block: Block, ascending: np.ndarray, n_buckets: int) -> tuple[dict, np.ndarray]:
     """The sender and bucket of each message that carries these keys, and where each begins."""
-    buckets = ((ascending >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+    buckets = _buckets(ascending, n_buckets)
     starts = np.flatnonzero(arrays.changes(buckets))
     addressed = {"block": np.full(len(starts), block.number), "bucket": buckets[starts]}
     return addressed, np.append(starts, len(buckets))

@@ -97,14 +97,17 @@ def stage_measuring(df: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[
     return stage(watched), {name: results().get(name) or 0 for name in measures}
 
 
-def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Rows with different whole texts, drawn by a hash of the text until either bound is reached."""
-    drawn = docs.where(F.octet_length("text") <= max_bytes).withColumn("_draw", F.xxhash64("text"))
-    sizes = drawn.select("_draw", F.octet_length("text").alias("size")).distinct()
-    first = sizes.orderBy("_draw").limit(max_rows).toArrow()
-    fitting = first["_draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= max_bytes]
-    chosen = drawn.where(F.col("_draw") <= int(fitting[-1])) if len(fitting) else drawn.limit(0)
-    return chosen.distinct().drop("_draw")
+def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
+    """Different whole texts in the order of their hashes, until either bound is reached."""
+    drawn = docs.select(F.xxhash64("text").alias("draw"), "text")
+    sizes = drawn.select("draw", F.octet_length("text").alias("size"))
+    first = sizes.where(F.col("size") <= max_bytes).distinct().orderBy("draw").limit(max_rows)
+    draws, sizes = np.array(first.collect(), np.int64).reshape(-1, 2).T
+    fitting = draws[np.cumsum(sizes) <= max_bytes]
+    if not len(fitting):
+        return pa.array([], pa.string())
+    chosen = drawn.where((F.col("draw") <= int(fitting[-1])) & (F.octet_length("text") <= max_bytes))
+    return chosen.distinct().toArrow().sort_by("draw")["text"].combine_chunks()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

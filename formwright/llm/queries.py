@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formwright.llm.bpe import encode_and_decode, load_vocabulary
+from formwright.llm.decontamination import flag_contaminated
+from formwright.llm.embedding_dedup import link_embeddings
+from formwright.llm.language_id import identify_language, train_profiles
+from formwright.llm.near_dedup import near_duplicate_groups
+from formwright.llm.ppm import score_documents
+from formwright.llm.quality import score_quality, train_quality
 from formwright.llm.substring_dedup import remove_repeated_windows
 from formwright.llm.suffix_dedup import remove_repeated_bytes
+from formwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from formwright.parallel import spread
 
 
@@ -20,6 +28,97 @@ def read_documents(spark: SparkSession, data_dir: str, *further: str) -> DataFra
     return (spread(docs) if len(docs.inputFiles()) == 1 else docs).select("doc_id", "text", *further)
 
 
+def read_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's passages as completion items: the first half asks, and the second answers."""
+    words = F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+"), 0)
+    half = F.ceil(F.size(words) / 2).cast("int")
+    return read(spark, data_dir, "benchmark").select(
+        "item_id",
+        F.array_join(F.slice(words, 1, half), " ").alias("question"),
+        F.array_join(F.slice(words, half + 1, half), " ").alias("answer"),
+    )
+
+
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of some repeatable folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents, of which a fifth are held out."""
+    labels = read(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return train_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether benchmark items have leaked into it, and the evidence."""
+    return flag_contaminated(read_documents(spark, data_dir), read_test_items(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, and whether its label was held out."""
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        in_fold(0, 5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_documents(spark, data_dir), threshold=0.75, width=5)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of their decoded text."""
+    return encode_and_decode(read_documents(spark, data_dir), load_vocabulary()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a word and a byte model of four fifths of them."""
+    return score_documents(read_documents(spark, data_dir), ~in_fold(1, 5)).select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        (-F.col("score") / F.log10(F.lit(2)) / F.col("n_symbols")).alias("bits_per_byte"),
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links within its label at a cosine of 0.93, and its group."""
+    return link_embeddings(read(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good text, learned without any hand-made label."""
+    docs = read_documents(spark, data_dir)
+    return score_quality(docs, train_quality(docs)).select(
+        "doc_id",
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"),
+        "weak_label",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by the profiles of two thirds of them."""
+    model = train_profiles(read_documents(spark, data_dir, "lang").where(~in_fold(1, 3)))
+    return identify_language(read_documents(spark, data_dir), model).select(
+        "doc_id", in_fold(1, 3).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to repeated strings of 200 bytes, and a digest of the rest."""
     return remove_repeated_bytes(read_documents(spark, data_dir), length=200).select(

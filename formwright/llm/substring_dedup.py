@@ -19,10 +19,7 @@ from formwright.llm import arrays
 from formwright.llm.blocks import BLOCK_BYTES, Block, Blocks
 from formwright.llm.census import Census, Keys, take_census
 from formwright.llm.frames import NewColumns
-from formwright.llm.text import SPANS, Words, window_hashes
-
-# Sizes the first count. No text has more than three times as many words as this suggests.
-BYTES_PER_WORD = 6
+from formwright.llm.text import BYTES_PER_WORD, SPANS, Words, window_hashes
 
 
 def remove_repeated_windows(

@@ -7,12 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from formwright.llm import arrays
 
 SPACE = ord(" ")
 SPANS = "array<struct<start: long, end: long>>"
 
+# Sizes work before words are counted. No text has over three times as many words as this suggests.
+BYTES_PER_WORD = 6
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -110,6 +114,16 @@ class Words:
         """The words at which ``length`` consecutive words of one text begin."""
         return arrays.ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """The words for which ``chosen`` is true."""
+        offsets = arrays.offsets_of(chosen)[self.offsets]
+        return Words(self.data, self.starts[chosen], self.ends[chosen], offsets)
+
+    def each(self, chosen: np.ndarray) -> Texts:
+        """The words with these numbers, each as a text of its own."""
+        sizes = self.ends[chosen] - self.starts[chosen]
+        return Texts(self.data[arrays.ranges(self.starts[chosen], sizes)], arrays.offsets_of(sizes))
+
     def spaced(self) -> Texts:
         """The texts made of their words alone, each followed by one space."""
         is_end = np.zeros(len(self.data), bool)
@@ -120,6 +134,16 @@ class Words:
         return Texts(data, ends[self.offsets])
 
 
+def plain_words(column: pa.Array) -> Words:
+    """The runs of letters, marks and digits of any script, in lower case."""
+    try:
+        lowered = pc.utf8_lower(column)
+    except pa.ArrowInvalid:
+        lowered = pc.utf8_lower(pa.array(Texts.of(column).strings(), pa.string()))
+    texts = Texts.of(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " "))
+    return texts.words(is_letter(texts.data) | between(texts.data, "0", "9"))
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For every position but the last ``length - 1``, a hash of the ``length`` hashes from there."""
     return arrays.over_windows(arrays.combine, hashes, length)

@@ -50,3 +50,20 @@ def numbered(table, texts, partitions=3):
 
 def in_order(df, key="doc_id"):
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key]))
+
+
+def smallest_reachable(n_nodes, links):
+    """For each node, the smallest node of its connected component."""
+    smallest = list(range(n_nodes))
+    while torn := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
+        for a, b in torn:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest
+
+
+def insulting(text, seed):
+    """``text`` with a few invented insults, which stand in for toxic language."""
+    dice, words = random.Random(seed), text.split()
+    for _ in range(2 + len(words) // 50):
+        words.insert(dice.randrange(len(words)), dice.choice(["zorble", "Quux!", "ZIGGYWUMP", "vlyx"]))
+    return " ".join(words)
