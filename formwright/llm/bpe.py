@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -40,13 +42,17 @@ _NO_MERGE = 2**62
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id of each byte, the pairs of ids by rank with what they merge to, and each id's bytes."""
+    """The id of each byte, the pairs of ids by rank with what they merge to, and each id's bytes.
+
+    ``unassigned`` is a character class of the letters and numbers that count as neither.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
     tokens: Texts
     special: dict[str, int]
+    unassigned: str
 
 
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
@@ -69,6 +75,7 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
         merged=np.array([ids[left + right] for left, right in merges]),
         tokens=Texts.of(pa.array(tokens)),
         special=special,
+        unassigned=_unassigned(),
     )
 
 
@@ -122,17 +129,36 @@ def _require_plain_byte_level(config: dict) -> None:
         raise ValueError("only byte-level BPE without a normalizer or further options is supported")
 
 
-def _encode(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """Merge each distinct piece of the batch once, and line the results up again."""
-    find_pieces = regex.compile(PIECE_PATTERN).findall
+@cache
+def _unassigned() -> str:
+    """The ``regex`` module may know a later Unicode than the tokenizers library and Arrow do."""
+    characters = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000)))))
+    later = characters.filter(pc.invert(pc.utf8_is_printable(characters))).to_pylist()
+    is_later = np.zeros(0x110000, bool)
+    is_later[[*map(ord, later), 0x10FFFF]] = True
+    starts, ends = arrays.runs(is_later, np.array([0]))
+    return f"[{''.join(f'{chr(start)}-{chr(end - 1)}' for start, end in zip(starts, ends))}]"
+
+
+def _cut(texts: list[str], vocabulary: Vocabulary) -> tuple[list[str], list[int]]:
+    """The pieces of all texts, special tokens among them, and where each text's begin."""
+    # This pattern is several times slower, so it is kept for the texts that need it.
+    exact = regex.sub(r"\\p\{[LN]\}", lambda c: f"[{c[0]}--{vocabulary.unassigned}]", PIECE_PATTERN)
+    patterns = regex.compile(PIECE_PATTERN), regex.compile(exact, regex.VERSION1)
+    needs_exact = pc.match_substring_regex(pa.array(texts), vocabulary.unassigned).to_pylist()
     longest_first = sorted(vocabulary.special, key=len, reverse=True)
     at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
     pieces, offsets = [], [0]
-    for text in Texts.of(column).strings():
+    for text, choice in zip(texts, needs_exact):
         for place, part in enumerate(at_special.split(text)):
-            pieces += [part] if place % 2 else find_pieces(part)
+            pieces += [part] if place % 2 else patterns[choice].findall(part)
         offsets.append(len(pieces))
+    return pieces, offsets
+
 
+def _encode(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Merge each distinct piece of the batch once, and line the results up again."""
+    pieces, offsets = _cut(Texts.of(column).strings(), vocabulary)
     coded = pa.array(pieces, pa.large_string()).dictionary_encode()
     distinct = Texts.of(coded.dictionary)
     symbols = _merge_pieces(distinct, vocabulary)
