@@ -3,6 +3,7 @@
 Spark's CSV reader takes one encoding and one line end per scan, and reads a file whose fields may
 hold line feeds in a single task. Here each file is UTF-8 if all its bytes are valid UTF-8 and
 ISO-8859-1 otherwise, LF and CRLF may mix, and a large file is read in chunks by many tasks.
+A compressed file, which may unpack to any size, is always read in chunks.
 
 Records come as ``_file``, ``_encoding``, ``_is_header`` and ``_record``. An empty line is none.
 """
@@ -21,10 +22,14 @@ from formwright.sources.scratch import materialize
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 LINES_PER_CHUNK = 2048
 
+# The endings by which Spark's text reader knows a compressed file.
+_COMPRESSED = literal(r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z")
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_FIELD_CONTENT = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
+_FIELD_CONTENT = rf',("{_INSIDE_QUOTES}|[^,]*+)[^,]*+'
+_NEVER_ENDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,\n])"|"{_INSIDE_QUOTES}")*+"'
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
 
@@ -32,7 +37,9 @@ _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
 def fields_of(record: str) -> str:
     """SQL for the array of a record's fields, with their quoting undone."""
     contents = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_CONTENT)})"
-    return f"""transform({contents}, content -> replace(content, '""', '"'))"""
+    unquoted = """IF(startswith(it, '"'), replace(substring(it, 2), '""', '"'), it)"""
+    quoted = f"transform({contents}, it -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
 def read_records(
@@ -40,13 +47,13 @@ def read_records(
 ) -> DataFrame:
     """The records of one file, or of all files below a folder."""
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    has_large = listing.where(f"length > {whole_file_bytes}").count() > 0
+    has_large = listing.where(_is_large(whole_file_bytes)).count() > 0
     return _records(listing, [path] if has_large else [], whole_file_bytes)
 
 
 def records_of_batch(batch: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of a micro-batch of a ``binaryFile`` stream, whose trigger limits its files."""
-    large = batch.where(f"length > {whole_file_bytes}").select("path").collect()
+    large = batch.where(_is_large(whole_file_bytes)).select("path").collect()
     exact_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large]
     return _records(batch, exact_paths, whole_file_bytes)
 
@@ -62,13 +69,17 @@ def records_of_contents(df: DataFrame, file: str, content: str) -> DataFrame:
 
 
 def _records(listing: DataFrame, large_paths: list[str], whole_file_bytes: int) -> DataFrame:
-    small = listing.where(f"length <= {whole_file_bytes}")
+    small = listing.where(f"NOT {_is_large(whole_file_bytes)}")
     records = records_of_contents(small, file="path", content="content")
     if not large_paths:
         return records
     lines = listing.sparkSession.read.text(large_paths, lineSep="\n", recursiveFileLookup=True)
-    chunks = _chunks(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
-    return records.union(_records_of_chunks(chunks))
+    large = lines.where(_is_large(whole_file_bytes, "_metadata.file_size", "_metadata.file_name"))
+    return records.union(_records_of_chunks(_chunks(large)))
+
+
+def _is_large(whole_file_bytes: int, size: str = "length", name: str = "path") -> str:
+    return f"({size} > {whole_file_bytes} OR {name} RLIKE {_COMPRESSED})"
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
@@ -98,15 +109,14 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
     whole = _cut(placed).where(f"NOT {continued} AND NOT {continues}")
 
     parts = _cut(placed.where("_starts_open OR _ends_open")).where(f"{continued} OR {continues}")
-    in_file = "PARTITION BY _file ORDER BY _chunk, _is_first DESC ROWS UNBOUNDED PRECEDING"
     numbered = extend(
         parts,
-        _number=f"count_if(NOT {continued}) OVER ({in_file})",
+        _origin=f"IF({continued}, _opened_in, _chunk)",
         _part=f"IF({continued}, substring(_record, 2), _record)",
     )
     mended = aggregate(
         numbered,
-        ["_file", "_utf8", "_number"],
+        ["_file", "_utf8", "_origin"],
         _is_header="bool_or(_is_header)",
         _record="array_join(sort_array(collect_list(struct(_chunk, _part)))._part, '')",
     )
@@ -114,7 +124,8 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def _chunk_states(chunks: DataFrame) -> DataFrame:
-    """Per chunk: ``_starts_open`` and ``_ends_open`` (inside quotes), ``_has_header``, ``_utf8``.
+    """Per chunk: ``_starts_open`` and ``_ends_open`` (inside quotes), ``_has_header``, ``_utf8``,
+    and ``_opened_in``, the chunk in which the record begins that it starts within.
 
     A chunk cannot know how it starts, so it is traced both ways. That shows whether it keeps the
     state, flips it, or sets it whatever it was. The true state is that of the last chunk to set it,
@@ -126,6 +137,7 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
         ["_file", "_chunk"],
         _from_outside=f"_lines RLIKE {pattern}",
         _from_inside=f"""'"' || _lines RLIKE {pattern}""",
+        _never_ends=f"""'"' || _lines RLIKE {literal(_NEVER_ENDS)}""",
         _valid="is_valid_utf8(_lines)",
         _blank=f"_lines RLIKE {literal(r'\A(?:\r?\n)*+\z')}",
     )
@@ -136,10 +148,11 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
     chained = extend(
         flipped, _ends_open=f"(coalesce(last({setting}, true) {so_far}, 0) + _flips) % 2 = 1"
     )
+    opener = "IF(_starts_open AND _never_ends, NULL, _chunk)"
     return select(
-        chained,
-        ["_file", "_chunk", "_ends_open"],
-        _starts_open=f"lag(_ends_open, 1, false) OVER ({in_file})",
+        extend(chained, _starts_open=f"lag(_ends_open, 1, false) OVER ({in_file})"),
+        ["_file", "_chunk", "_starts_open", "_ends_open"],
+        _opened_in=f"lag({opener}) IGNORE NULLS OVER ({in_file})",
         _has_header=f"NOT _blank AND count_if(NOT _blank) {so_far} = 1",
         _utf8="bool_and(_valid) OVER (PARTITION BY _file)",
     )

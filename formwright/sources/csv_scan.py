@@ -53,29 +53,41 @@ def read_csv(
     null_tokens: Sequence[str] = NULL_TOKENS,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> CsvScan:
-    """Parse a file or folder. Without a schema, names and types are inferred from all records."""
+    """Parse a file or folder. Without a schema, names and types are inferred from all records,
+    and a file whose header has those names in another order is refused.
+    """
     records = read_records(spark, path, whole_file_bytes)
     if schema is None:
-        schema = infer_schema(records, null_tokens)
+        return scan_records(records, infer_schema(records, null_tokens), null_tokens, in_order=True)
     return scan_records(records, schema, null_tokens)
 
 
 def scan_records(
-    records: DataFrame, schema: StructType | str, null_tokens: Sequence[str] = NULL_TOKENS
+    records: DataFrame,
+    schema: StructType | str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    in_order: bool = False,
 ) -> CsvScan:
     """Parse records into a written table, so that no later step parses text again.
 
-    Raises ``ValueError`` if the trimmed names in a file's header collide.
+    Raises ``ValueError`` if the trimmed names in a file's header collide or, where they must be
+    ``in_order``, if one of them is the name of a column at another position.
     """
-    names = f"array_remove(transform({_HEADER_NAMES}, name -> lower({trimmed('name')})), '')"
-    colliding = f"size(array_distinct({names})) < size({names})"
-    typed = _typed(records, schema, null_tokens, _colliding=colliding)
-    stored, found = materialize_measuring(typed, bad_file="min(IF(_colliding, _file, NULL))")
-    if found.get("bad_file") is not None:
-        raise ValueError(f"column names collide in the header of {found['bad_file']}")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = f"transform({_HEADER_NAMES}, name -> lower({trimmed('name')}))"
+    names = f"array_remove({header}, '')"
+    faults = [(f"size(array_distinct({names})) < size({names})", "'collide'")]
+    if in_order:
+        place = f"array_position({literal([name.lower() for name in schema.names])}, name)"
+        misplaced = f"filter({header}, (name, at) -> {place} NOT IN (0, at + 1))"
+        faults.append((f"size({misplaced}) > 0", "'are in another order'"))
+    typed = _typed(records, schema, null_tokens, _fault=f"IF(_is_header, {first_match(faults)}, NULL)")
+    stored, found = materialize_measuring(typed, fault="min(_fault || ' in the header of ' || _file)")
+    if found.get("fault"):
+        raise ValueError(f"column names {found['fault']}")
     rejected = stored.where(f"_status IN {_REASONS}")
     return CsvScan(
-        located=stored.where(_ACCEPTED).drop("_status", "_rejected", "_colliding"),
+        located=stored.where(_ACCEPTED).drop("_status", "_rejected", "_fault"),
         rejected=select(rejected, file="_file", reason="_status", record="_rejected"),
     )
 

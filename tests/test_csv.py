@@ -1,6 +1,8 @@
 """Reading CSV files as received, and writing tables so that every value survives."""
 
+import bz2
 import csv
+import gzip
 import random
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -62,6 +64,26 @@ def test_awkward_fields_in_mixed_encodings_and_line_ends(scan, tmp_path):
     assert result.rejected.isEmpty()
 
 
+def test_compressed_files_are_read_at_any_size(scan, tmp_path):
+    text = 'id,name\n1,"two\nlines"\n2,é\n'.encode("latin-1")
+    for name, pack in {"a.csv": bytes, "b.csv.gz": gzip.compress, "c.csv.bz2": bz2.compress}.items():
+        (tmp_path / name).write_bytes(pack(text))
+    has_rows(scan(tmp_path).rows, [(1, "two\nlines"), (2, "é")] * 3)
+
+
+def test_reordered_headers_are_refused_unless_a_schema_is_declared(scan, tmp_path):
+    for name, header in enumerate(["city,name", "city , name", "Name,city"]):
+        (tmp_path / f"{name}.csv").write_text(f"{header}\nx,y")
+    with pytest.raises(ValueError, match="another order in the header of .*2.csv"):
+        scan(tmp_path)
+    has_rows(scan(tmp_path, "city string, name string").rows, [("x", "y")] * 3)
+
+
+def test_quotes_are_undoubled_only_in_quoted_fields(scan, tmp_path):
+    (tmp_path / "data.csv").write_text('a,b,c\nx""y,"x""y",""""\n,,z')
+    has_rows(scan(tmp_path).rows, [('x""y', 'x"y', '"'), (None, None, "z")])
+
+
 def test_null_tokens_short_records_and_rejections(scan, tmp_path):
     # Made up for the test: deliberately spoilt records.
     bad_values = [" 5,x", "5.0,x", "9223372036854775808,x", '"5\n",x', "٥,x"]
