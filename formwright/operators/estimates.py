@@ -18,9 +18,34 @@ from formwright.parallel import spread
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Estimates that differ by less than this factor count as equal.
+NEARLY_EQUAL = 1.04
+
 # A frequent-items sketch of this size miscounts by at most 0.04% of the rows.
 TRACKED_VALUES = 10_000
 
+# The root of the number of tasks that scan a very large table, so that both merges are equally wide.
+TASKS_PER_MERGE = 512
+
+
+class SizeEstimates:
+    """Estimated distinct values per column set. The first scan covers all columns and pairs."""
+
+    def __init__(self, rows: DataFrame):
+        self.n_rows = 0
+        self._rows = rows
+        self._known: dict[frozenset[str], int] = {}
+        self.prepare([rows.columns, *combinations_with_replacement(rows.columns, 2)])
+
+    def __getitem__(self, columns: Iterable[str]) -> int:
+        return self._known[frozenset(columns)]
+
+    def prepare(self, column_sets: Iterable[Iterable[str]]) -> None:
+        """Estimate, in one scan, those of the sets that are not known yet."""
+        if unknown := list(set(map(frozenset, column_sets)) - self._known.keys()):
+            self.n_rows, sizes = _sketch_sizes(self._rows, list(map(sorted, unknown))).first()
+            self._known.update(zip(unknown, sizes))
+
 
 def estimate_projection_sizes(df: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
     """Per planned table: ``table_name``, the exact ``input_rows`` and its ``estimated_rows``."""
@@ -64,16 +89,10 @@ def estimate_heavy_values(df: DataFrame, columns: Iterable[str], share: float =
         raise ValueError(f"the share must be above 0 and at most 1, not {share}")
     contenders = ceil(2 / share)
     tracked = max(TRACKED_VALUES, 50 * contenders)
-    tops = array(
-        named_struct(
-            {
-                "column_name": literal(name),
-                "_top": f"approx_top_k({quote(name)}, {contenders}, {tracked})",
-            }
-        )
-        for name in columns
-    )
-    values = df.selectExpr("count(*) AS _rows", f"inline({tops})").selectExpr("*", "inline(_top)")
+    sketches = (f"approx_top_k_accumulate({quote(name)}, {tracked})" for name in columns)
+    merge = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {contenders})"
+    tops = _merge_in_two_levels(df, sketches, merge)
+    values = tops.selectExpr(f"{constant_per_tag(columns)} AS column_name", "*", "inline(_merged)")
     heavy = values.where(f"item IS NOT NULL AND count >= {literal(0.75 * share)} * _rows")
     return select(heavy, ["column_name"], value="item", estimated_rows="count")
 
@@ -127,12 +146,29 @@ def _sketch_sizes(df: DataFrame, column_sets: Sequence[Columns]) -> DataFrame:
     hashed = select(df, **{name: fingerprint([name]) for name in merged(column_sets)})
     if len(column_sets) > len(df.columns):
         hashed = spread(hashed)
-    sketches = array(
+    sketches = (
         f"hll_sketch_agg(xxhash64({', '.join(quoted(columns))}), {SKETCH_BITS})"
         for columns in column_sets
     )
-    sizes = f"transform({sketches}, it -> hll_sketch_estimate(it))"
-    return select(hashed, _rows="count(*)", _sizes=sizes)
+    sizes = _merge_in_two_levels(hashed, sketches, "hll_sketch_estimate(hll_union_agg(_sketch))")
+    in_order = f"sort_array(collect_list(struct({TAG}, _merged)))._merged"
+    return select(
+        sizes,
+        _rows="coalesce(max(_rows), 0)",
+        _sizes=f"IF(count(*) > 0, {in_order}, array_repeat(0L, {len(column_sets)}))",
+    )
+
+
+def _merge_in_two_levels(df: DataFrame, sketches: Iterable[str], merge: str) -> DataFrame:
+    """Per sketch (the tag): the input's ``_rows``, and ``_merged``, an aggregate over ``_sketch``.
+
+    A plain aggregate would send all sketches of all tasks to a single one. Here neighbouring tasks
+    merge theirs first, and then each sketch is finished in a task of its own.
+    """
+    teams = extend(df, _team=f"spark_partition_id() DIV {TASKS_PER_MERGE}")
+    parts = aggregate(teams, ["_team"], _rows="count(*)", _sketches=array(sketches))
+    unpivoted = parts.selectExpr("_rows", f"posexplode(_sketches) AS ({TAG}, _sketch)")
+    return aggregate(unpivoted, [TAG], _rows="sum(_rows)", _merged=merge)
 
 
 def _one_row_each(summary: DataFrame, n_tags: int) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from formwright.jobs import audits, cells, intake, quality, splits, warehouse
 from formwright.jobs.datasets import CAFE_ORDERS, third_normal_form
 from formwright.operators.conflicts import fd_violations
+from formwright.operators.estimates import estimate_heavy_values, estimate_pair_strengths
 from formwright.operators.joins import natural_join
 from formwright.operators.relational import project
 from formwright.operators.validation import check_fds
@@ -84,3 +85,8 @@ def test_the_partition_of_a_hot_group_is_split_when_conflicts_are_listed(skewed,
 def test_only_small_tables_are_dealt_out(spark, plan_of):
     assert "Exchange" in plan_of(spread(spark.range(1000, numPartitions=1)))
     assert "Exchange" not in plan_of(spread(spark.range(10**9, numPartitions=1)))
+
+
+def test_sketches_are_merged_by_teams_of_tasks_and_then_one_by_one(skewed, plan_of):
+    for estimate in (estimate_pair_strengths(skewed), estimate_heavy_values(skewed, "team")):
+        assert re.findall(r"hashpartitioning\((_[a-z]+)", plan_of(estimate)) == ["_team", "_tag"]
