@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.jobs.index import all_jobs
-from formwright.model import SEARCH_WIDTH, Columns, Declarations, NormalForm
+from formwright.model import Columns, Declarations, NormalForm
 from formwright.operators.audits import highest_normal_form
 from formwright.operators.profiling import manifest
 from formwright.plans.normalize import normalize, normalize_csv
@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _normalize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    output = Output(options.output, options.format, not options.final_only, options.resume)
+    every_stage, dialect = not options.final_only, options.dialect
+    output = Output(options.output, options.format, every_stage, options.resume, dialect=dialect)
     request = (_declarations(options), options.target, output)
     if options.input_format == "csv":
         result = normalize_csv(spark, options.input, *request, options.schema, options.on_violation)
@@ -76,7 +77,6 @@ def _declarations(options: argparse.Namespace) -> Declarations:
         lists=options.lists,
         separator=options.separator,
         verbatim=options.verbatim,
-        search_width=options.search_width,
     )
 
 
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--target", type=NormalForm.of, default="3", help="1, 2, 3, 3.5 or BCNF, 4 or 5")
     add("--on-violation", choices=["stop", "report", "trust"], default="stop")
     add("--format", choices=["csv", "parquet", "orc"], default="csv", help="of the output")
+    add("--dialect", choices=["spark", "standard"], default="spark", help="of the statements")
     add("--final-only", action="store_true", help="write no stage below the target")
     add("--resume", action="store_true", help="keep the stages that an earlier run completed")
 
@@ -129,7 +130,6 @@ def _describe_table(command: argparse.ArgumentParser) -> None:
         metavar="PIECE",
         help="a join dependency; searched for if left out, and none if given without pieces",
     )
-    add("--search-width", type=int, default=SEARCH_WIDTH, help="most columns to search among")
     add("--lists", type=_columns, help='the list columns; detected if left out, "" for none')
     add("--separator", default=",", help="between the elements of a list")
     add("--verbatim", type=_columns, default=(), help="text columns that must not be cleaned")

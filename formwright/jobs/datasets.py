@@ -131,6 +131,29 @@ DELIVERIES = Dataset(
     ),
 )
 
+EXAM_SLOTS = Dataset(
+    "exam_slots",
+    "session_id bigint, examiner string, subject string, room string, exam_form string",
+    Declarations(key=["session_id", "examiner", "subject", "room", "exam_form"], lists=[]),
+)
+
+# The stocktakes come without types, so all that is known of their columns is the header.
+STOCKTAKES = Dataset(
+    "stocktakes",
+    """count_id string, counted_on string, shop_id string, shop_name string, floor_area string,
+    audited string, checkers string, note string, item_code string, item_name string,
+    unit_weight string, chilled string, allergens string, origin string, units string,
+    waste string""",
+    Declarations(
+        key=["count_id", "item_code"],
+        fds=[
+            ("count_id", ["counted_on", "shop_id", "audited", "checkers", "note"]),
+            ("shop_id", ["shop_name", "floor_area"]),
+            ("item_code", ["item_name", "unit_weight", "chilled", "allergens", "origin"]),
+        ],
+    ),
+)
+
 COMMA_CELLS = Dataset(
     "comma_cells", "cell_id bigint, cell_text string, is_list boolean", Declarations(key="cell_id")
 )
@@ -157,6 +180,7 @@ class Archive:
 
 ORDER_FILES = Archive("order_files", CAFE_ORDERS)
 ENROLMENT_FILES = Archive("enrolment_files", ENROLMENTS)
+STOCK_FILES = Archive("stock_files", STOCKTAKES)
 
 
 def third_normal_form(spark: SparkSession, data_dir: str, dataset: Dataset) -> Normalization:

@@ -100,3 +100,25 @@ FROM (
     GROUP BY supplier_id, ingredient
 )
 GROUP BY supplier_id"""
+
+
+def _removals(rhs: str) -> str:
+    """Per set of the roll's other columns, given as ``bits``, how nearly it determines ``rhs``."""
+    names = sorted(sql.names(sql.minus(sql.ROLL_COLUMNS, [rhs])))
+    member = "lambda it, place: (bits >> (place - 1)) & 1 = 1"
+    cells = ", ".join(f"{name}::TEXT" for name in names)
+    return f"""SELECT bits, array_to_string(list_filter({names}, {member}), ',') AS lhs,
+        '{rhs}' AS rhs, sum(n - most)::BIGINT AS rows_to_remove, count(*) AS n_groups,
+        sum(if(n > 1, n, 0))::BIGINT AS tested_rows
+    FROM (SELECT bits, sum(n) AS n, max(n) AS most
+        FROM (SELECT bits, list_filter([{cells}], {member}) AS value, {rhs}, count(*) AS n
+            FROM {sql.distinct("enrolments")}, range({2 ** len(names)}) sets(bits) GROUP BY ALL)
+        GROUP BY bits, value)
+    GROUP BY bits HAVING 50 * rows_to_remove <= sum(n)"""
+
+
+COMPOSITE_NEAR_DEPENDENCIES = f"""
+WITH holding AS MATERIALIZED ({sql.union(map(_removals, sql.names(sql.ROLL_COLUMNS)))})
+SELECT * EXCLUDE (bits) FROM holding AS rule
+WHERE bit_count(bits) > 1 AND NOT EXISTS (FROM holding AS part
+    WHERE part.rhs = rule.rhs AND part.bits < rule.bits AND part.bits & rule.bits = part.bits)"""

@@ -55,7 +55,7 @@ def csv_encoding_fallback(
     store = TableStore(spark, folder, "csv")
     run_together(
         spark,
-        lambda: store.replace([Relation(ENROLMENTS.name, records, ())]),
+        lambda: store.export([Relation(ENROLMENTS.name, records, ())]),
         lambda: set_aside(spark, folder, [rejected_table(scan)]),
     )
     return store.read(ENROLMENTS.name).df
@@ -93,5 +93,5 @@ def csv_write_round_trip(
     table = Relation("delivery_id_main_relation", rows, DELIVERIES.declared.key)
     folder = output or new_folder(spark, "export")
     store = TableStore(spark, f"{folder}/{NormalForm.THIRD.label}", "csv")
-    store.replace([table])
+    store.export([table])
     return store.read(table.name).df

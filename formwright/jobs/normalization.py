@@ -14,14 +14,25 @@ from formwright.jobs.datasets import (
     DELIVERIES,
     ENROLMENT_FILES,
     ENROLMENTS,
+    EXAM_SLOTS,
     MENU_OPTIONS,
     ORDER_FILES,
+    STOCK_FILES,
     SUPPLY_DEALS,
     TUTORIALS,
     Archive,
 )
 from formwright.model import NormalForm, label
-from formwright.operators.relational import empty_table, extend, select, stack_tables, union_all
+from formwright.operators.profiling import rows_as_text
+from formwright.operators.relational import (
+    empty_table,
+    extend,
+    select,
+    stack_tables,
+    union_all,
+    union_labelled,
+)
+from formwright.parallel import map_together
 from formwright.plans.guarded import normalize_if_valid, normalize_majority
 from formwright.plans.normalize import Normalization, OnViolation, Target, normalize, normalize_csv
 from formwright.plans.stages import Output, RunStopped
@@ -54,6 +65,22 @@ def normalize_csv_enrolments_to_3nf(
     return stack_tables(result.tables, ENROLMENTS.columns)
 
 
+def normalize_csv_without_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take rolls and stocktakes to 3NF from key and dependencies alone; returns their rows as text."""
+    folder, archives = output or new_folder(spark, "inferred"), (ENROLMENT_FILES, STOCK_FILES)
+
+    def final_rows(archive: Archive) -> DataFrame:
+        declared, path = replace(archive.content.declared, lists=None), archive.unpack(spark, data_dir)
+        target = f"{folder}/{archive.name}"
+        result = normalize_csv(spark, path, declared, 3, target, on_violation="report")
+        return rows_as_text(result.tables, archive.content.columns)
+
+    names = [archive.name for archive in archives]
+    return union_labelled(dict(zip(names, map_together(spark, final_rows, archives))), "source")
+
+
 def normalize_orders_to_1nf(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -132,6 +159,16 @@ def normalize_supply_deals_to_5nf(
     return stack_tables(result.tables, SUPPLY_DEALS.columns)
 
 
+def normalize_by_full_join_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Recover the lost lists from which the exam slots were joined, however many there are."""
+    result = _normalize(spark, data_dir, EXAM_SLOTS, 5, output)
+    if not result.is_lossless():
+        raise RuntimeError("the stored tables do not rejoin to the exam slots")
+    return stack_tables(result.tables, EXAM_SLOTS.columns)
+
+
 def normalize_with_validation_gate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formwright.jobs.datasets import CAFE_ORDERS, ENROLMENTS
+from formwright.jobs.datasets import CAFE_ORDERS, ENROLMENTS, EXAM_SLOTS
 from formwright.operators.conflicts import (
     conflict_clusters,
     conflicts_after_cleaning,
@@ -12,6 +12,8 @@ from formwright.operators.conflicts import (
 )
 from formwright.operators.relational import union_labelled
 from formwright.operators.repair import fill_forced_nulls, mark_consistent_subset, repair_by_vote
+from formwright.operators.spellings import case_collisions
+from formwright.parallel import map_together
 
 ROLL_KEY = ENROLMENTS.declared.key
 ROLL_FDS = ENROLMENTS.declared.fds
@@ -50,3 +52,13 @@ def cluster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_consistent_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll's rows, with ``kept`` marking a set that can be split without loss."""
     return mark_consistent_subset(ENROLMENTS.read(spark, data_dir), ROLL_KEY, ROLL_FDS)
+
+
+def find_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key values of exam slots and roll that a case-insensitive database would confuse."""
+    keys = {
+        EXAM_SLOTS: [EXAM_SLOTS.declared.key, "examiner"],
+        ENROLMENTS: [ROLL_KEY, "professor_email", ("first_name", "last_name")],
+    }
+    found = map_together(spark, lambda of: case_collisions(of.read(spark, data_dir), keys[of]), keys)
+    return union_labelled({dataset.name: rows for dataset, rows in zip(keys, found)})

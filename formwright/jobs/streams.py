@@ -87,6 +87,7 @@ def stream_daily_dependency_check(
         made_at="changed_at",
         logged_at="logged_at",
         exempt="withdrawn",
+        days_per_range=28,
     )
     replay_table(ENROLMENT_CHANGES.read(spark, data_dir), job.writer)
     names = {"day": "change_day", "n_events": "n_changes", "late_events": "late_changes"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formwright.jobs.datasets import (
@@ -14,6 +16,8 @@ from formwright.jobs.datasets import (
     ORDER_FILES,
     third_normal_form,
 )
+from formwright.functions.sql import literal
+from formwright.model import Columns, Relation, merged, shared
 from formwright.operators.anomalies import copies_left_stale, facts_lost_by_deletion
 from formwright.operators.ddl import as_script, create_statements, foreign_key_statements
 from formwright.operators.decompose import split_on_mvd
@@ -25,6 +29,7 @@ from formwright.operators.relational import (
     aggregate,
     diff_relations,
     drop_incomplete,
+    extend,
     project,
     select,
     stack_tables,
@@ -33,8 +38,10 @@ from formwright.operators.relational import (
 from formwright.operators.surrogates import with_surrogate_keys
 from formwright.parallel import run_together
 from formwright.plans.append import append_new_rows
+from formwright.plans.export import export_load_files
 from formwright.plans.merge import VersionedTables
-from formwright.plans.normalize import rejected_table
+from formwright.plans.migrate import migrate
+from formwright.plans.normalize import normalize, rejected_table
 from formwright.plans.stages import STATEMENTS_FILE
 from formwright.sources import files
 from formwright.sources.catalog import load_relations, save_relations
@@ -44,6 +51,21 @@ from formwright.sources.store import TableStore
 
 LINKS_FILE = "foreign_keys.sql"
 
+CONTACT_COLUMNS = {
+    "contact_email": "supplier_contact.email",
+    "contact_extension": "supplier_contact.extension",
+}
+
+# The deliveries' tables before the migration, each keyed by its first column.
+EARLIER_DELIVERY_TABLES = {
+    "delivery_id_main_relation": (
+        ("delivery_id", "shop_id", "supplier_id", "ingredient", "quantity", "unit_price")
+    ),
+    "shop_id_relation": ("shop_id", "shop_name", "town"),
+    "town_relation": ("town", "district", "province"),
+    "ingredient_relation": ("ingredient", "chilled"),
+}
+
 
 def publish_catalog_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = "cafe"
@@ -82,6 +104,35 @@ def create_foreign_key_statements(
     return links
 
 
+def export_database_load_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the deliveries' 3NF tables as CSV and standard SQL that a database loads unchanged."""
+
+    def flat(columns: Columns) -> Columns:
+        return merged(CONTACT_COLUMNS if name == "supplier_contact" else [name] for name in columns)
+
+    rows = select(extend(DELIVERIES.read(spark, data_dir), **CONTACT_COLUMNS), flat(DELIVERIES.columns))
+    fds = [(lhs, flat(rhs)) for lhs, rhs in DELIVERIES.declared.fds]
+    schema = normalize(rows, replace(DELIVERIES.declared, fds=fds), on_violation="trust")
+    return export_load_files(schema.tables, output or new_folder(spark, "load-files"))
+
+
+def migrate_normalized_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Withdraw one rule of the stored deliveries and add two; rows say what became of their table."""
+    store = TableStore(spark, output or new_folder(spark, "migrated"))
+    if not store.tables:
+        wide, layout = DELIVERIES.read(spark, data_dir), EARLIER_DELIVERY_TABLES.items()
+        store.replace(Relation(name, project(wide, own), own[0]) for name, own in layout)
+    added = [("district", "province"), (["supplier_id", "ingredient"], "unit_price")]
+    actions = migrate(store, added, withdrawn=[("ingredient", "chilled")]).actions
+    tables = [t.with_rows(extend(t.df, action=literal(actions[t.name]))) for t in store.relations()]
+    columns = shared(DELIVERIES.columns, merged(EARLIER_DELIVERY_TABLES.values()))
+    return stack_tables(tables, ["action", *columns])
+
+
 def merge_enrolment_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

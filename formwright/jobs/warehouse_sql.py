@@ -62,9 +62,11 @@ def _link(child: str, key: str) -> str:
     parent, listed = f"{key.replace(',', '_')}_relation", key.replace(",", "`, `")
     rows = sql.distinct("wide", sql.ORDER_TABLES[parent])
     return f"""SELECT '{child}' AS child_table, '{parent}' AS parent_table, '{key}' AS key_columns,
-        0::BIGINT AS orphan_rows, count(*) AS duplicate_parent_keys, count(*) = 0 AS enforceable,
+        0::BIGINT AS orphan_rows, count(*) FILTER (n > 1) AS duplicate_parent_keys,
+        coalesce(sum(n) FILTER ({key.replace(",", " + ")} IS NULL), 0)::BIGINT AS null_parent_keys,
+        duplicate_parent_keys + null_parent_keys = 0 AS enforceable,
         'ALTER TABLE `{child}` ADD FOREIGN KEY (`{listed}`) REFERENCES `{parent}` (`{listed}`);' ddl
-    FROM (SELECT 1 FROM {rows} GROUP BY {key} HAVING count(*) > 1)"""
+    FROM (SELECT {key}, count(*) AS n FROM {rows} GROUP BY {key})"""
 
 
 FOREIGN_KEY_STATEMENTS = f"""
@@ -127,7 +129,7 @@ _STALE_FACTS = (
 UPDATE_ANOMALIES = f"""
 WITH {_CHANGED_ROLL}
 SELECT lhs, {sql.ROLL_COLUMNS}, n_rows, stale_rows FROM ({sql.union(_STALE_FACTS)})
-WHERE stale_rows > 0"""
+WHERE stale_rows > 0 AND stale_rows < n_rows"""
 
 SNAPSHOT_DIFFERENCE = f"""
 WITH {_CHANGED_ROLL}
@@ -184,3 +186,82 @@ FROM ({sql.union(_EXPOSURES)})
 JOIN {sql.distinct("cafe_orders", "order_id, customer_id")} USING (order_id)
 WHERE customer_id IS NOT NULL AND allergen <> 'NONE'
 GROUP BY customer_id, allergen"""
+
+# Per exported table: its columns in input order, and its key.
+_LOAD_FILES = {
+    "shop_id_relation": ("shop_id,shop_name,town", "shop_id"),
+    "town_relation": ("town,district", "town"),
+    "district_relation": ("district,province", "district"),
+    "supplier_id_relation": (
+        "supplier_id,supplier_name,contact_email,contact_extension",
+        "supplier_id",
+    ),
+    "ingredient_relation": ("ingredient,chilled", "ingredient"),
+    "delivery_id_main_relation": (
+        "delivery_id,delivered_at,shop_id,supplier_id,ingredient,quantity,unit_price,handling,"
+        "remark",
+        "delivery_id",
+    ),
+    "lot_codes_relation": ("delivery_id,lot_codes", "delivery_id,lot_codes"),
+}
+_LOAD_TYPES = {
+    "delivery_id": "BIGINT",
+    "delivered_at": "TIMESTAMP",
+    "shop_id": "BIGINT",
+    "supplier_id": "BIGINT",
+    "contact_extension": "INTEGER",
+    "chilled": "BOOLEAN",
+    "quantity": "INTEGER",
+    "unit_price": "DECIMAL(10,2)",
+}
+
+
+def _load_file(table: str, columns: str, key: str) -> str:
+    def declared(name: str) -> str:
+        text = f"VARCHAR(' || greatest(255, max(length({name})) FILTER (loads)) || ')"
+        return f'"{name}" {_LOAD_TYPES.get(name, text)}'
+
+    rows = sql.distinct("lots" if table == "lot_codes_relation" else "flat", columns)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in sql.names(key))
+    lines = [*map(declared, sql.names(columns)), f"""PRIMARY KEY ("{key.replace(",", '", "')}")"""]
+    return f"""SELECT '{table}' AS table_name, '3NF/{table}' AS path,
+        count(*) FILTER (NOT loads) AS held_rows, count(*) FILTER (loads) AS file_rows,
+        'CREATE TABLE "{table}" ({", ".join(lines)});' AS ddl
+    FROM (SELECT *, {complete} AND count(*) OVER (PARTITION BY {key}) = 1 AS loads FROM {rows})"""
+
+
+LOAD_FILE_REPORT = f"""
+WITH flat AS (SELECT *, supplier_contact.email AS contact_email,
+    supplier_contact.extension AS contact_extension FROM deliveries),
+lots AS (SELECT delivery_id, lot_code AS lot_codes FROM {sql.LOT_CODES})
+{sql.union(_load_file(table, *shape) for table, shape in _LOAD_FILES.items())}"""
+
+
+def _holds(lhs: str, rhs: str) -> str:
+    return f"{sql.size('deliveries', lhs)} = {sql.size('deliveries', f'{lhs},{rhs}')}"
+
+
+_PLACED, _PRICED = _holds("district", "province"), _holds("supplier_id,ingredient", "unit_price")
+_MAIN = "delivery_id,shop_id,supplier_id,ingredient,chilled,quantity"
+
+# Table, action, columns, and when the table ends up so.
+_MIGRATED = [
+    ("shop_id_relation", "kept", "shop_id,shop_name,town", "true"),
+    ("town_relation", "kept", "town,district,province", f"NOT {_PLACED}"),
+    ("town_relation", "rewritten", "town,district", _PLACED),
+    ("district_relation", "created", "district,province", _PLACED),
+    ("delivery_id_main_relation", "rewritten", f"{_MAIN},unit_price", f"NOT {_PRICED}"),
+    ("delivery_id_main_relation", "rewritten", _MAIN, _PRICED),
+    ("supplier_id_ingredient_relation", "created", "supplier_id,ingredient,unit_price", _PRICED),
+]
+_MIGRATED_ROWS = sql.union(
+    sql.table_rows(table, "folded", f"'{action}' AS action, {columns}", condition)
+    for table, action, columns, condition in _MIGRATED
+)
+
+MIGRATED_DELIVERIES = f"""
+WITH folded AS (SELECT d.* EXCLUDE (chilled), i.chilled FROM deliveries AS d
+    JOIN {sql.distinct("deliveries", "ingredient,chilled")} AS i ON {sql.same("d", "i", "ingredient")})
+SELECT table_name, action, delivery_id, shop_id, shop_name, town, district, province, supplier_id,
+    ingredient, chilled, quantity, unit_price
+FROM ({_MIGRATED_ROWS})"""

@@ -13,8 +13,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 Columns = tuple[str, ...]
 JoinDependency = tuple[Columns, ...]
 
-SEARCH_WIDTH = 6
-
 
 def as_columns(names: str | Iterable[str]) -> Columns:
     """One name or several as a tuple without repeats, in the order given."""
@@ -38,6 +36,14 @@ def merged(column_sets: Iterable[Iterable[str]]) -> Columns:
     return as_columns(name for columns in column_sets for name in columns)
 
 
+def unused_name(wanted: str, columns: Iterable[str]) -> str:
+    """A name for a new column: ``wanted``, with underscores added until no column has it."""
+    taken = {name.lower() for name in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def label(columns: Iterable[str]) -> str:
     """A column list as reports print it."""
     return ",".join(columns)
@@ -154,8 +160,7 @@ class Declarations:
 
     ``jds`` and ``lists`` are searched for in the rows when ``None``; ``()`` says there are none.
     ``separator`` divides the elements of a list cell, and ``verbatim`` names text columns that
-    must keep their braces and padding, such as JSON. ``search_width`` is the most columns that a
-    table may have to be searched for join dependencies, whose candidates triple with each.
+    must keep their braces and padding, such as JSON.
     """
 
     key: Columns
@@ -165,7 +170,6 @@ class Declarations:
     lists: Columns | None = None
     separator: str = ","
     verbatim: Columns = ()
-    search_width: int = SEARCH_WIDTH
 
     def __post_init__(self) -> None:
         fields = {
@@ -222,21 +226,20 @@ class Finding:
     """The verdict of the rows on one key or dependency.
 
     ``violations`` counts the groups that break it, or the spurious rows of a join dependency.
-    It is ``None`` for a question that was left open.
     """
 
     table_name: str
     kind: str
     rule: str
-    violations: int | None
+    violations: int
 
     @property
-    def holds(self) -> bool | None:
-        return None if self.violations is None else self.violations == 0
+    def holds(self) -> bool:
+        return self.violations == 0
 
     def __str__(self) -> str:
-        verdicts = {True: "holds", False: f"fails (violations: {self.violations})", None: "is open"}
-        return f"{self.table_name}: {self.kind} {self.rule} {verdicts[self.holds]}"
+        verdict = "holds" if self.holds else f"fails (violations: {self.violations})"
+        return f"{self.table_name}: {self.kind} {self.rule} {verdict}"
 
 
 class BrokenDeclarations(ValueError):

@@ -26,10 +26,10 @@ from formwright.model import (
     merged,
     mvds_on,
 )
-from formwright.operators.join_dependencies import violations_of_5nf
+from formwright.operators.fifth_form import SplitSearch
 from formwright.operators.lists import check_1nf
 from formwright.operators.lossless import check_lossless
-from formwright.operators.relational import select, summary_table
+from formwright.operators.relational import cells_of_distinct_rows, select, summary_table
 from formwright.operators.tagging import totals
 from formwright.operators.validation import INCOMPLETE, combination_counts, group_sizes, side_labels
 from formwright.parallel import run_together
@@ -91,8 +91,7 @@ def highest_normal_form(name: str, df: DataFrame, declared: Declarations) -> Dat
     """One row per form: ``table_name, normal_form, violations, satisfied, is_highest``.
 
     Functional dependencies count as declared; lists, multi-valued and join dependencies count if
-    the rows show them. Undeclared join dependencies are searched for in tables of up to
-    ``search_width`` columns; for a wider table, the violations of 5NF are null, meaning unknown.
+    the rows show them. Undeclared join dependencies are searched for until one is found.
     """
     declared.require_fit(df)
     relation, fds = Relation(name, df, declared.key), declared.fds
@@ -108,7 +107,7 @@ def highest_normal_form(name: str, df: DataFrame, declared: Declarations) -> Dat
             violations = measured[form]
         else:
             violations = sum(violates(form, fd, relation.key, fds) for fd in fds)
-        satisfied = satisfied and (None if violations is None else violations == 0)
+        satisfied = satisfied and violations == 0
         highest = form.label if satisfied else highest
         rows.append((name, form.label, violations, satisfied))
     return summary_table(
@@ -133,10 +132,9 @@ def _count_mvds(relation: Relation, declared: Declarations) -> int:
     return sum(row.violates for row in audit.collect())
 
 
-def _count_jds(relation: Relation, declared: Declarations) -> int | None:
+def _count_jds(relation: Relation, declared: Declarations) -> int:
     if declared.jds is None:
-        searchable = len(relation.columns) <= declared.search_width
-        return len(list(violations_of_5nf(relation.df))) if searchable else None
+        return int(SplitSearch(relation.df, relation.key).needed_split() is not None)
     return sum(
         check_lossless(select(relation.df, merged(jd)), jd).first().lossless
         for jd in declared.jds
@@ -146,7 +144,7 @@ def _count_jds(relation: Relation, declared: Declarations) -> int | None:
 
 def _audit_fds(relation: Relation, fds: Dependencies, form: NormalForm) -> DataFrame:
     fds = fds_on(relation.df, fds)
-    groups = group_sizes(relation.df.distinct(), fds)
+    groups = group_sizes(cells_of_distinct_rows(relation.df, merged(fd.columns for fd in fds)), fds)
     labels = _labels(relation, fds) | {
         "_harmful": [violates(form, fd, relation.key, fds) for fd in fds]
     }

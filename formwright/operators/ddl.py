@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -10,40 +11,56 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from formwright.functions.sql import quote, quoted
 from formwright.model import Relation, label
 from formwright.operators.inclusion import check_foreign_key, foreign_keys_among
-from formwright.operators.profiling import DEFAULT_WIDTH, longest, text_columns
+from formwright.operators.profiling import DEFAULT_WIDTH, width_measures
 from formwright.operators.relational import select, summary_table
-from formwright.operators.validation import verify_unique_key
+from formwright.operators.validation import primary_key_faults
 from formwright.parallel import map_together
 
+Dialect = Literal["spark", "standard"]
 
-def width_measures(df: DataFrame) -> dict[str, str]:
-    """Per text column, the SQL aggregate that finds its longest value."""
-    return {name: longest(name) for name in text_columns(df)}
+# The standard SQL names of the types that Spark calls otherwise.
+_STANDARD_TYPES = {
+    "tinyint": "SMALLINT",
+    "int": "INTEGER",
+    "float": "REAL",
+    "double": "DOUBLE PRECISION",
+    "string": "VARCHAR",
+    "binary": "BLOB",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "timestamp_ntz": "TIMESTAMP",
+}
 
 
-def create_statement(relation: Relation, widths: Mapping[str, int]) -> str:
-    """The statement for one table, given the longest value of each of its text columns."""
+def create_statement(
+    relation: Relation, widths: Mapping[str, int], dialect: Dialect = "spark"
+) -> str:
+    """The statement for one table, given the longest value of each of its text columns.
+
+    The dialect "spark" has Spark's quotes and type names, to document the table. "standard" is one
+    line of standard SQL, for a relational database to run.
+    """
+    name_of, type_of = (quote, _spark_type) if dialect == "spark" else (_delimited, _standard_type)
     lines = []
     for field in relation.df.schema:
         if isinstance(field.dataType, StringType):
             width = max(widths.get(field.name, 0), DEFAULT_WIDTH)
-            lines.append(f"{quote(field.name)} VARCHAR({width})")
+            lines.append(f"{name_of(field.name)} VARCHAR({width})")
         else:
-            lines.append(f"{quote(field.name)} {_sql_type(field.dataType)}")
+            lines.append(f"{name_of(field.name)} {type_of(field.dataType)}")
     if relation.key:
-        lines.append(f"PRIMARY KEY ({', '.join(quoted(relation.key))})")
-    body = ",\n".join(f"    {line}" for line in lines)
-    return f"CREATE TABLE {quote(relation.name)} (\n{body}\n);"
+        lines.append(f"PRIMARY KEY ({', '.join(map(name_of, relation.key))})")
+    body = "\n    " + ",\n    ".join(lines) + "\n" if dialect == "spark" else ", ".join(lines)
+    return f"CREATE TABLE {name_of(relation.name)} ({body});"
 
 
-def create_statements(relations: Sequence[Relation]) -> DataFrame:
+def create_statements(relations: Sequence[Relation], dialect: Dialect = "spark") -> DataFrame:
     """Measure the tables and return ``table_name, ddl``, in the order of ``relations``."""
     spark = relations[0].df.sparkSession
 
     def describe(relation: Relation) -> tuple[str, str]:
         measures = width_measures(relation.df)
         widths = select(relation.df, **measures).first().asDict() if measures else {}
-        return relation.name, create_statement(relation, widths)
+        return relation.name, create_statement(relation, widths, dialect)
 
     rows = map_together(spark, describe, relations)
     return summary_table(spark, rows, "table_name string, ddl string")
@@ -53,29 +70,30 @@ def foreign_key_statements(relations: Sequence[Relation]) -> DataFrame:
     """The statements that link normalized tables, and whether a database would accept each.
 
     Returns ``child_table, parent_table, key_columns, orphan_rows, duplicate_parent_keys,
-    enforceable, ddl``. Tables split on a broken dependency have duplicate keys.
+    null_parent_keys, enforceable, ddl``. A link needs a parent whose primary key is valid, which a
+    table that was split on a broken dependency or on a determinant with nulls is not.
     """
     spark = relations[0].df.sparkSession
     links = foreign_keys_among(relations)
     parents = list(dict.fromkeys(parent for _, parent in links))
-    key_checks = dict(zip(parents, map_together(spark, verify_unique_key, parents)))
+    key_checks = dict(zip(parents, map_together(spark, primary_key_faults, parents)))
 
     def describe(link: tuple[Relation, Relation]) -> tuple:
         child, parent = link
         orphans = check_foreign_key(child.df, parent.df, parent.key).first().orphan_rows
-        duplicates, columns = key_checks[parent].violations, ", ".join(quoted(parent.key))
+        faults, columns = key_checks[parent], ", ".join(quoted(parent.key))
         ddl = (
             f"ALTER TABLE {quote(child.name)} ADD FOREIGN KEY ({columns}) "
             f"REFERENCES {quote(parent.name)} ({columns});"
         )
-        enforceable = not orphans and not duplicates
-        return child.name, parent.name, label(parent.key), orphans, duplicates, enforceable, ddl
+        enforceable = not orphans and not any(faults)
+        return child.name, parent.name, label(parent.key), orphans, *faults, enforceable, ddl
 
     return summary_table(
         spark,
         map_together(spark, describe, links),
         "child_table string, parent_table string, key_columns string, orphan_rows bigint, "
-        "duplicate_parent_keys bigint, enforceable boolean, ddl string",
+        "duplicate_parent_keys bigint, null_parent_keys bigint, enforceable boolean, ddl string",
     )
 
 
@@ -84,10 +102,23 @@ def as_script(statements: Iterable[str]) -> str:
     return "\n\n".join(statements) + "\n"
 
 
-def _sql_type(data_type: DataType) -> str:
+def _spark_type(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
-        return f"ARRAY<{_sql_type(data_type.elementType)}>"
+        return f"ARRAY<{_spark_type(data_type.elementType)}>"
     if isinstance(data_type, StructType):
-        fields = (f"{quote(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
+        fields = (f"{quote(field.name)}: {_spark_type(field.dataType)}" for field in data_type)
         return f"STRUCT<{', '.join(fields)}>"
     return data_type.simpleString().upper()
+
+
+def _delimited(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _standard_type(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"{_standard_type(data_type.elementType)} ARRAY"
+    if isinstance(data_type, StructType):
+        fields = (f"{_delimited(field.name)} {_standard_type(field.dataType)}" for field in data_type)
+        return f"ROW({', '.join(fields)})"
+    return _STANDARD_TYPES.get(data_type.simpleString(), data_type.simpleString().upper())

@@ -14,7 +14,6 @@ from itertools import count
 
 from formwright.implication import closure, restrict, violates
 from formwright.model import (
-    SEARCH_WIDTH,
     Columns,
     Dependencies,
     Dependency,
@@ -34,7 +33,7 @@ from formwright.model import (
     without,
 )
 from formwright.operators.audits import implied_by_key, would_break_4nf
-from formwright.operators.join_dependencies import violations_of_5nf
+from formwright.operators.fifth_form import SplitSearch
 from formwright.operators.lists import (
     clean_cells,
     determinant_of,
@@ -137,7 +136,7 @@ def split_on_mvd(relation: Relation, mvd: Dependency, fds: Dependencies = ()) ->
     remainder = Relation(
         _name(relation.key, "final_relation"),
         project_away(relation.df, mvd.rhs),
-        _key_after_move(relation.key, mvd, fds),
+        key_after_move(relation.key, mvd, fds),
     )
     return [child, remainder]
 
@@ -178,36 +177,31 @@ def to_5nf(
     jds: Iterable[Iterable[Iterable[str]]] | None = None,
     fds: Dependencies = (),
     report: Report = log_finding,
-    search_width: int = SEARCH_WIDTH,
 ) -> list[Relation]:
     """Split on join dependencies that hold and are not implied by keys, until none is left.
 
     A declared one applies to the tables that have exactly its columns. With ``jds=None`` they are
-    inferred from the rows, and may then be accidents of today's data. The candidates triple with
-    each column, so a table wider than ``search_width`` stays whole and is reported as open.
+    inferred from the rows, and may then be accidents of today's data. A search that cannot finish
+    raises ``SearchUnfinished``.
     """
-    declared, fds = None if jds is None else [as_jd(jd) for jd in jds], as_fds(fds)
-    too_wide = f"among more than {search_width} columns"
-
-    def split_once(relation: Relation) -> list[Relation]:
-        if declared is not None:
-            for jd in declared:
-                fits = set(merged(jd)) == set(relation.columns)
-                if fits and not implied_by_key(relation, jd, fds):
-                    if len(pieces := split_on_jd(relation, jd, report)) > 1:
-                        return pieces
-        elif len(relation.columns) > search_width:
-            report(Finding(relation.name, "search for join dependencies", too_wide, None))
-        elif jd := next(violations_of_5nf(relation.df), None):
-            report(Finding(relation.name, "join dependency", jd_label(jd), 0))
-            return _jd_pieces(relation, jd, fds)
+    declared, fds = [as_jd(jd) for jd in jds or ()], as_fds(fds)
+
+    def split_as_declared(relation: Relation) -> list[Relation]:
+        for jd in declared:
+            if set(merged(jd)) == set(relation.columns) and not implied_by_key(relation, jd, fds):
+                if len(pieces := split_on_jd(relation, jd, report)) > 1:
+                    return [part for piece in pieces for part in split_as_declared(piece)]
         return [relation]
 
-    def split(relation: Relation) -> list[Relation]:
-        pieces = split_once(relation)
-        return pieces if len(pieces) == 1 else [part for piece in pieces for part in split(piece)]
+    def split_as_found(relation: Relation) -> list[Relation]:
+        if len(relation.columns) < 3:
+            return [relation]
+        if len(jd := SplitSearch(relation.df, relation.key).final_pieces()) == 1:
+            return [relation]
+        report(Finding(relation.name, "join dependency", jd_label(jd), 0))
+        return _jd_pieces(relation, jd, fds)
 
-    return _split_each(relations, split)
+    return _split_each(relations, split_as_found if jds is None else split_as_declared)
 
 
 def _name(columns: Columns, suffix: str) -> str:
@@ -251,7 +245,7 @@ def _apply_fds(
         while fd := _next_violation(columns, key, fds, form):
             name = _name(fd.lhs, "BCNF_relation" if moves_keys else "relation")
             yield from split(Relation(name, project(relation.df, fd.columns), fd.lhs), name)
-            columns, key = without(columns, fd.rhs), _key_after_move(key, fd, fds)
+            columns, key = without(columns, fd.rhs), key_after_move(key, fd, fds)
         if columns == relation.columns:
             yield relation
         else:
@@ -290,7 +284,7 @@ def _minimal_key(columns: Columns, fds: Sequence[Dependency]) -> Columns:
     return columns
 
 
-def _key_after_move(key: Columns, moved: Dependency, fds: Sequence[Dependency]) -> Columns:
+def key_after_move(key: Columns, moved: Dependency, fds: Sequence[Dependency]) -> Columns:
     """The key of what stays behind. If key columns moved, their determinant stands in for them."""
     if not shared(key, moved.rhs):
         return key

@@ -10,9 +10,11 @@ discovery", 2016). Only sets of column names leave the executors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import combinations, permutations
+from fractions import Fraction
+from functools import partial
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from formwright.functions.sql import array, quote, struct_of
 from formwright.model import (
@@ -34,7 +36,7 @@ from formwright.operators.tagging import (
     tag_rows,
     totals,
 )
-from formwright.operators.validation import group_sizes, side_labels, sum_up_variants
+from formwright.operators.validation import side_labels, sum_up_variants
 from formwright.sources.scratch import materialize, materialize_measuring
 
 ColumnSet = frozenset[str]
@@ -49,22 +51,21 @@ def find_minimal_fds(df: DataFrame) -> DataFrame:
     A constant column is determined by the empty set.
     """
     require_comparable(df)
-    columns = ColumnSet(df.columns)
-
-    def claims(agreements: set[ColumnSet]) -> dict[ColumnSet, ColumnSet]:
-        open_claims: dict[ColumnSet, ColumnSet] = {}
-        for name in columns:
-            differences = [columns - agreed - {name} for agreed in agreements if name not in agreed]
-            for lhs in _minimal_hitting_sets(differences):
-                open_claims[lhs] = open_claims.get(lhs, ColumnSet()) | {name}
-        return open_claims
-
+    columns = tuple(df.columns)
     rows = materialize(extend(df.distinct(), _row="monotonically_increasing_id()"))
-    found = _refine(rows, tuple(df.columns), claims)
+    found = _unrefuted_fds(find_agreements(rows, columns), ColumnSet(columns))
     listed = [(label(sorted(lhs)), name, len(lhs)) for lhs, rhs in found.items() for name in rhs]
     return summary_table(df.sparkSession, sorted(listed), "lhs string, rhs string, lhs_size int")
 
 
+def find_agreements(rows: DataFrame, columns: Columns) -> set[ColumnSet]:
+    """Column sets on which two rows agree, enough of them to refute every false dependency.
+
+    ``rows`` are distinct, written, and numbered by ``_row``.
+    """
+    return _refine(rows, columns, partial(_unrefuted_fds, columns=ColumnSet(columns)))
+
+
 def find_candidate_keys(df: DataFrame) -> DataFrame:
     """Every minimal non-empty column set that identifies the distinct rows.
 
@@ -75,7 +76,7 @@ def find_candidate_keys(df: DataFrame) -> DataFrame:
 
     def claims(agreements: set[ColumnSet]) -> dict[ColumnSet, ColumnSet]:
         differences = [columns, *(columns - agreed for agreed in agreements)]
-        return dict.fromkeys(_minimal_hitting_sets(differences), columns)
+        return dict.fromkeys(minimal_hitting_sets(differences), columns)
 
     rows, nulls = materialize_measuring(
         extend(df.distinct(), _row="monotonically_increasing_id()"),
@@ -83,12 +84,61 @@ def find_candidate_keys(df: DataFrame) -> DataFrame:
     )
     listed = [
         (label(sorted(key)), len(key), any(nulls.get(name) for name in key))
-        for key in _refine(rows, tuple(df.columns), claims)
+        for key in claims(_refine(rows, tuple(df.columns), claims))
     ]
     schema = "key_columns string, n_columns int, has_nulls boolean"
     return summary_table(df.sparkSession, sorted(listed), schema)
 
 
+def find_near_fds(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Every minimal dependency that holds once ``tolerance`` of the distinct rows may be removed.
+
+    Returns ``lhs`` (sorted names), ``rhs, lhs_size, rows_to_remove, n_groups`` and ``tested_rows``,
+    the rows that share their left value. A pair of rows refutes nothing here, but a left side that
+    fails rules out all its subsets. So each pass measures the smallest left sides that are still
+    open, and the largest ones that contain no known rule.
+    """
+    require_comparable(df)
+    columns, share = ColumnSet(df.columns), Fraction(str(tolerance))
+    rows = materialize(df.distinct())
+    measured: dict[str, dict[ColumnSet, Row]] = {name: {} for name in df.columns}
+
+    def holds(score: Row) -> bool:
+        return score.rows_to_remove <= share * score.n_rows
+
+    def smallest(name: str) -> Sequence[ColumnSet]:
+        failed = [lhs for lhs, score in measured[name].items() if not holds(score)]
+        return minimal_hitting_sets(columns - lhs - {name} for lhs in failed)
+
+    def still_open(name: str) -> set[ColumnSet]:
+        low = set(smallest(name)) - measured[name].keys()
+        rules = set(smallest(name)) - low
+        high = {columns - gap - {name} for gap in minimal_hitting_sets(rules)}
+        return low | {lhs for lhs in high if any(part < lhs for part in low)} - measured[name].keys()
+
+    while claims := [
+        Dependency(shared(df.columns, lhs), name) for name in df.columns for lhs in still_open(name)
+    ]:
+        scores = totals(
+            _groups_of(rows, claims),
+            {"position": range(len(claims))},
+            n_rows="_rows",
+            rows_to_remove="_rows - _most",
+            n_groups="1",
+            tested_rows="IF(_rows > 1, _rows, 0)",
+        )
+        for fd, score in zip(claims, sorted(scores.collect())):
+            measured[fd.rhs[0]][ColumnSet(fd.lhs)] = score
+
+    listed = [
+        (label(sorted(lhs)), name, len(lhs), *measured[name][lhs][2:])
+        for name in df.columns
+        for lhs in smallest(name)
+    ]
+    counts = "rows_to_remove bigint, n_groups bigint, tested_rows bigint"
+    return summary_table(df.sparkSession, listed, f"lhs string, rhs string, lhs_size int, {counts}")
+
+
 def score_column_pairs(df: DataFrame) -> DataFrame:
     """Per ordered pair of columns, how nearly the first determines the second.
 
@@ -96,38 +146,51 @@ def score_column_pairs(df: DataFrame) -> DataFrame:
     fewest distinct rows that must go for the dependency to hold. Both directions of a pair are
     read from one count of its value combinations.
     """
-    pairs = list(combinations(df.columns, 2))
-    fds = [Dependency(*turned) for pair in pairs for turned in permutations(pair)]
-    combos = aggregate_projections(df.distinct(), pairs, _rows="count(*)")
-    return _scores(sum_up_variants(retag(combos, pairs, [fd.columns for fd in fds]), fds), fds)
+    return score_fds(df.distinct(), permutations(df.columns, 2))
 
 
 def score_fds(rows: DataFrame, fds: Dependencies) -> DataFrame:
     """The scores of ``score_column_pairs`` for chosen dependencies. Repeated rows all count."""
     fds = fds_on(rows, fds)
-    return _scores(group_sizes(rows, fds), fds)
-
-
-def _scores(groups: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
     summary = totals(
-        groups, side_labels(fds), n_rows="_rows", n_groups="1", rows_to_remove="_rows - _most"
+        _groups_of(rows, fds),
+        side_labels(fds),
+        n_rows="_rows",
+        n_groups="1",
+        rows_to_remove="_rows - _most",
     )
     return extend(summary, confidence="1 - coalesce(try_divide(rows_to_remove, n_rows), 0D)")
 
 
+def _groups_of(rows: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
+    """``group_sizes``, with one count of value combinations for dependencies on the same columns."""
+    combos = list(dict.fromkeys(shared(rows.columns, fd.columns) for fd in fds))
+    counts = aggregate_projections(rows, combos, _rows="count(*)")
+    return sum_up_variants(retag(counts, combos, [fd.columns for fd in fds]), fds)
+
+
+def _unrefuted_fds(agreements: set[ColumnSet], columns: ColumnSet) -> dict[ColumnSet, ColumnSet]:
+    claims: dict[ColumnSet, ColumnSet] = {}
+    for name in columns:
+        differences = [columns - agreed - {name} for agreed in agreements if name not in agreed]
+        for lhs in minimal_hitting_sets(differences):
+            claims[lhs] = claims.get(lhs, ColumnSet()) | {name}
+    return claims
+
+
 def _refine(
     rows: DataFrame,
     columns: Columns,
     claims: Callable[[set[ColumnSet]], dict[ColumnSet, ColumnSet]],
-) -> dict[ColumnSet, ColumnSet]:
-    """Test the claims that the known agreements allow, until all of them have stood the test."""
+) -> set[ColumnSet]:
+    """Learn agreements from the claims that fail, until all claims that they allow have held."""
     agreements: set[ColumnSet] = set()
     proven: dict[ColumnSet, ColumnSet] = {}
     while True:
         current = claims(agreements)
         untested = {lhs: rhs for lhs, rhs in current.items() if not rhs <= proven.get(lhs, lhs)}
         if not untested:
-            return current
+            return agreements
         refuted = _counterexamples(rows, columns, untested)
         for lhs, rhs in untested.items():
             if lhs in refuted:
@@ -165,7 +228,7 @@ def _counterexamples(
     return refuted
 
 
-def _minimal_hitting_sets(sets: Iterable[ColumnSet]) -> Sequence[ColumnSet]:
+def minimal_hitting_sets(sets: Iterable[ColumnSet]) -> Sequence[ColumnSet]:
     """The minimal column sets that share a column with each of ``sets``."""
     hitters = [ColumnSet()]
     for target in sorted(set(sets), key=lambda names: (len(names), sorted(names))):

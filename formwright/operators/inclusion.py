@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, LongType, StringType
 
 from formwright.functions.sql import any_null, as_text, literal
 from formwright.model import Relation, as_columns, require_columns, without
-from formwright.operators.relational import aggregate, extend, select, union_all
+from formwright.operators.relational import aggregate, cells_of_distinct_rows, extend, select, union_all
 from formwright.operators.tagging import TAG, constant_per_tag, per_tag, tag_rows
 
 KEY_TYPES = (LongType(), StringType())
@@ -25,7 +25,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, columns: Iterable[str
     columns = as_columns(columns)
     require_columns(child, columns)
     require_columns(parent, columns)
-    stacked = select(child.distinct(), columns, _is_child="true").union(
+    stacked = select(cells_of_distinct_rows(child, columns), columns, _is_child="true").union(
         select(parent, columns, _is_child="false")
     )
     keys = aggregate(stacked, columns, _rows="count_if(_is_child)", _alone="bool_and(_is_child)")

@@ -1,21 +1,21 @@
-"""Search the rows of a table for the ways in which it is the join of its own projections.
+"""Report how many rows each split of a narrow table into two or three pieces would invent.
 
 Each division of the columns into three non-empty blocks gives three pieces, the unions of two
 blocks. Any two of these pieces, or all three, are a candidate. That covers every split in two and
 every cyclic split in three whose pieces have no column common to all. Three to six columns have 4,
-24, 100 and 360 candidates, so the search is for narrow tables, such as 4NF leaves.
+24, 100 and 360 candidates, each with a row in the report. To normalize a table of any width, without
+sizing every candidate, use ``fifth_form.SplitSearch``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
-from formwright.operators.estimates import sample_groups
 from formwright.operators.joins import join_on, natural_join
 from formwright.operators.relational import aggregate, extend, select, summary_table
 from formwright.operators.tagging import (
@@ -62,29 +62,6 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
     )
 
 
-def violations_of_5nf(df: DataFrame, trial_rows: int = 5000) -> Iterator[JoinDependency]:
-    """The candidates that hold and are not implied by keys; fewest pieces, smallest overlap first.
-
-    Splits in three, which need joins, are tested only if the caller reads that far. One that holds
-    also holds for the rows with chosen values in a column, so a trial on about ``trial_rows`` such
-    rows refutes most of them for certain. The rest are tested on all rows.
-    """
-    if len(df.columns) < 3:
-        return
-    table = _Projections(df)
-    hinged = [blocks for blocks in table.hinged_divisions() if not table.has_key(blocks[:1])]
-    hinged = [blocks for blocks in hinged if table.least_pair_size(blocks) <= table.n_rows]
-    for blocks, size in zip(hinged, table.pair_sizes(hinged)):
-        if size == table.n_rows:
-            yield table.pieces(blocks)[:2]
-    cycles = [blocks for blocks in table.divisions() if not table.has_key(blocks)]
-    if len(cycles) > 1 and table.n_rows > 10 * trial_rows:
-        most_varied = max(df.columns, key=lambda name: table.size([name]))
-        part = sample_groups(df, most_varied, fraction=trial_rows / table.n_rows)
-        cycles = _Projections(part).lossless_cycles(cycles)
-    yield from map(table.pieces, table.lossless_cycles(cycles))
-
-
 class _Projections:
     """All projections of a table, written once, from which the size of any rejoin follows."""
 
@@ -119,11 +96,6 @@ class _Projections:
     def has_key(self, blocks: Iterable[Columns]) -> bool:
         return any(self.size(block) == self.n_rows for block in blocks)
 
-    def least_pair_size(self, blocks: Blocks) -> int:
-        """A lower bound that refutes most candidates for free: per hinge value, m·n ≥ m + n - 1."""
-        hinge, one, other = blocks
-        return self.size(hinge + one) + self.size(hinge + other) - self.size(hinge)
-
     def pair_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
         """Per division, the size of the join of two pieces on the hinge, from counts alone."""
         if not divisions:
@@ -155,10 +127,6 @@ class _Projections:
         tagged = extend(joined, _tag=f"_one.{TAG}")
         return sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
 
-    def lossless_cycles(self, divisions: Sequence[Blocks]) -> list[Blocks]:
-        sizes = self.cycle_sizes(divisions)
-        return [blocks for blocks, size in zip(divisions, sizes) if size == self.n_rows]
-
     def _piece(self, **blocks: Sequence[Columns]) -> DataFrame:
         """For every division, the distinct values of the named blocks, each block as one struct."""
         wanted = [merged(own) for own in zip(*blocks.values())]

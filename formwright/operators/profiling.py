@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DoubleType, StringType, StructField
 
 from formwright.functions.sql import array, as_text, literal, named_struct, quote
-from formwright.model import Columns, Dependencies, Relation, fds_on, label
+from formwright.model import Columns, Dependencies, Relation, fds_on, label, shared
 from formwright.operators.relational import extend, select, union_all, union_labelled
 from formwright.operators.tagging import aggregate_projections, per_tag, totals
 
@@ -26,6 +26,11 @@ def longest(column: str) -> str:
     return f"coalesce(max(length({quote(column)})), 0)"
 
 
+def width_measures(df: DataFrame) -> dict[str, str]:
+    """Per text column, the SQL aggregate that finds its longest value."""
+    return {name: longest(name) for name in text_columns(df)}
+
+
 def column_report(df: DataFrame, rows: Iterable[Mapping[str, str]], schema: str) -> DataFrame:
     """A report whose cells are SQL aggregates over ``df``, all computed in one pass."""
     return df.selectExpr(
@@ -81,6 +86,26 @@ def manifest(relations: Sequence[Relation]) -> DataFrame:
     )
 
 
+def rows_as_text(relations: Sequence[Relation], order: Columns) -> DataFrame:
+    """The rows of tables of any types as ``table_name, column_types, row_text``, for review.
+
+    Columns stand in the given ``order``. Null reads NULL, and doubles have six decimals.
+    """
+
+    def spelt(field: StructField) -> str:
+        name, is_double = quote(field.name), isinstance(field.dataType, DoubleType)
+        text = f"format_string('%.6f', {name})" if is_double else as_text(field)
+        return f"IF({name} IS NULL, 'NULL', {text})"
+
+    def listed(relation: Relation) -> DataFrame:
+        fields = [relation.df.schema[name] for name in shared(order, relation.columns)]
+        types = label(field.simpleString() for field in fields)
+        row_text = f"array_join({array(map(spelt, fields))}, '|')"
+        return select(relation.df, column_types=literal(types), row_text=row_text)
+
+    return union_labelled({relation.name: listed(relation) for relation in relations})
+
+
 def measure_savings(df: DataFrame, fds: Dependencies) -> DataFrame:
     """What moving each dependency into its own table would save.
 

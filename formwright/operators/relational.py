@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from formwright.functions.sql import aliased, any_null, literal, quoted
-from formwright.model import Relation, as_columns, require_columns, without
+from formwright.functions.sql import aliased, any_null, as_text, fingerprint, literal, quoted
+from formwright.model import Relation, as_columns, require_columns, unused_name, without
 
 
 def select(df: DataFrame, columns: Iterable[str] = (), /, **computed: str) -> DataFrame:
@@ -52,6 +52,18 @@ def deduplicate(df: DataFrame, count_as: str | None = None) -> DataFrame:
     return aggregate(df, df.columns, **{count_as: "count(*)"}) if count_as else df.distinct()
 
 
+def cells_of_distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``columns`` once per distinct row of ``df``. Its other cells are shuffled as a 128-bit hash."""
+    columns = as_columns(columns)
+    require_columns(df, columns)
+    others = [df.schema[name] for name in without(df.columns, columns)]
+    if len(others) <= 2:
+        return select(df.distinct(), columns)
+    nested = {f.name: as_text(f) for f in others if not isinstance(f.dataType, AtomicType)}
+    digest = {f"_digest_{seed}": fingerprint([f.name for f in others], seed) for seed in (1, 2)}
+    return select(select(rewrite(df, nested), columns, **digest).distinct(), columns)
+
+
 def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """The rows without a null in ``columns`` (default: all). NaN is a value and stays."""
     return df.where(f"NOT {any_null(df.columns if columns is None else as_columns(columns))}")
@@ -78,14 +90,16 @@ def stack_tables(relations: Iterable[Relation], columns: Iterable[str]) -> DataF
 def diff_relations(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct rows that only one table has, with ``side`` saying which. Empty if equal.
 
-    Columns are matched by name. One shuffle answers both directions.
+    Columns are matched by name, and ``side`` becomes ``side_`` if they have that one. One shuffle
+    answers both directions.
     """
     if set(left.columns) != set(right.columns):
         raise ValueError(f"the tables differ in their columns: {left.columns}, {right.columns}")
     both = union_all([extend(left, _is_left="true"), extend(right, _is_left="false")])
     rows = aggregate(both, left.columns, _left="bool_or(_is_left)", _right="bool_or(NOT _is_left)")
     lone = rows.where("_left <> _right")
-    return lone.selectExpr("IF(_left, 'left', 'right') AS side", *quoted(left.columns))
+    side = unused_name("side", left.columns)
+    return lone.selectExpr(f"IF(_left, 'left', 'right') AS {side}", *quoted(left.columns))
 
 
 def summary_table(

@@ -1,7 +1,7 @@
 """Make a dirty table obey its dependencies, by changing cells or by setting rows aside.
 
 Each method first reduces the table to the groups that need attention, which are usually few, and
-joins only those back to the rows.
+joins only those back to the rows. A new column whose name the table has gains an underscore.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from formwright.model import (
     per_column,
     require_columns,
     shared,
+    unused_name,
 )
 from formwright.operators.conflicts import count_variants, memberships
 from formwright.operators.joins import join_on
@@ -114,11 +115,9 @@ def mark_contradictions(df: DataFrame, key: Iterable[str], fds: Dependencies) ->
     judged = materialize(select(rows, df.columns, _reason=f"CAST({first_match(cases)} AS STRING)"))
 
     claims = aggregate(judged.where("_reason IS NULL"), key, _claims="count(*)")
-    return select(
-        join_on(judged, claims.where("_claims > 1"), key, "left"),
-        df.columns,
-        reason=f"coalesce(_reason, IF(_claims > 1, {literal(KEY_REASON)}, NULL))",
-    )
+    contested = join_on(judged, claims.where("_claims > 1"), key, "left")
+    reason = f"coalesce(_reason, IF(_claims > 1, {literal(KEY_REASON)}, NULL))"
+    return select(contested, df.columns, **{unused_name("reason", df.columns): reason})
 
 
 def mark_consistent_subset(df: DataFrame, key: Iterable[str], fds: Dependencies) -> DataFrame:
@@ -149,10 +148,11 @@ def mark_consistent_subset(df: DataFrame, key: Iterable[str], fds: Dependencies)
         waiting = votes.where("NOT _kept").drop("_kept", "_wins")
         undecided = join_on(waiting, dropped[-1], ["_row"], "anti")
 
+    kept = unused_name("kept", df.columns)
     if not dropped:
-        return select(rows, df.columns, kept="true")
+        return select(rows, df.columns, **{kept: "true"})
     marked = join_on(rows, extend(union_all(dropped), _dropped="true"), ["_row"], "left")
-    return select(marked, df.columns, kept="_dropped IS NULL")
+    return select(marked, df.columns, **{kept: "_dropped IS NULL"})
 
 
 def _backed_variants(undecided: DataFrame, step: int) -> DataFrame | None:

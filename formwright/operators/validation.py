@@ -20,7 +20,7 @@ from formwright.model import (
     mvds_on,
     require_columns,
 )
-from formwright.operators.relational import aggregate, extend
+from formwright.operators.relational import aggregate, cells_of_distinct_rows, extend
 from formwright.operators.tagging import (
     aggregate_projections,
     aggregate_tagged,
@@ -77,7 +77,7 @@ def check_keys(df: DataFrame, column_sets: Iterable[Iterable[str]]) -> DataFrame
     keys = [as_columns(columns) for columns in column_sets]
     require_columns(df, merged(keys))
     summary = totals(
-        aggregate_projections(df.distinct(), keys, _rows="count(*)"),
+        aggregate_projections(cells_of_distinct_rows(df, merged(keys)), keys, _rows="count(*)"),
         {"key_columns": [label(key) for key in keys]},
         n_rows="_rows",
         distinct_keys="1",
@@ -90,14 +90,15 @@ def check_keys(df: DataFrame, column_sets: Iterable[Iterable[str]]) -> DataFrame
 def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
     """Test the key and the dependencies in one scan, and return a finding for each, in order.
 
-    Whole rows are shuffled only if a key value repeats, to see whether its rows are mere copies.
+    Whole rows are read only if a key value repeats, to see whether its rows are mere copies.
     """
     fds = fds_on(relation.df, fds)
     rules = [Dependency(relation.key, ()), *fds]
     broken = per_tag(["_rows > 1"] + ["_variants > 1"] * len(fds))
     repeated_keys, *violations = sums_per_tag(group_sizes(relation.df, rules), len(rules), broken)
     if repeated_keys:
-        repeated_keys = verify_unique_key(relation.with_rows(relation.df.distinct())).violations
+        keys = cells_of_distinct_rows(relation.df, relation.key)
+        repeated_keys = verify_unique_key(relation.with_rows(keys)).violations
     return [
         Finding(relation.name, "key", label(relation.key), repeated_keys),
         *(Finding(relation.name, "dependency", str(fd), n) for fd, n in zip(fds, violations)),
@@ -105,11 +106,18 @@ def validate(relation: Relation, fds: Dependencies = ()) -> list[Finding]:
 
 
 def verify_unique_key(relation: Relation) -> Finding:
-    """Whether a database would accept the rows under their key. Here even a copy is a duplicate."""
+    """Whether no key value occurs twice. Here even a copy is a duplicate, and null is a value."""
     keys = aggregate(relation.df, relation.key, _rows="count(*)")
     return Finding(relation.name, "key", label(relation.key), keys.where("_rows > 1").count())
 
 
+def primary_key_faults(relation: Relation) -> tuple[int, int]:
+    """What a database would refuse: the key values that repeat, and the rows with a null in theirs."""
+    keys = aggregate(relation.df, relation.key, _rows="count(*)")
+    with_nulls = f"coalesce(sum(IF({any_null(relation.key)}, _rows, 0)), 0)"
+    return tuple(keys.selectExpr("count_if(_rows > 1)", with_nulls).first())
+
+
 def combination_counts(df: DataFrame, mvds: Sequence[MultivaluedDependency]) -> DataFrame:
     """Per dependency (the tag) and left value: its distinct ``_rights``, ``_rests``, ``_rows``."""
     rests = [mvd.rest(df.columns) for mvd in mvds]
@@ -150,9 +158,9 @@ def check_fd_per_group(df: DataFrame, fd: Dependency, within: Iterable[str]) ->
     """
     [fd] = fds_on(df, [fd])
     within = as_columns(within)
-    require_columns(df, within)
+    rows = cells_of_distinct_rows(df, within + fd.columns)
     summary = aggregate(
-        group_sizes(df.distinct(), [Dependency(within + fd.lhs, fd.rhs)]),
+        group_sizes(rows, [Dependency(within + fd.lhs, fd.rhs)]),
         within,
         n_rows="sum(_rows)",
         n_groups="count(*)",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from formwright.model import Relation
-from formwright.operators.incoming import judge_insertions
+from formwright.operators.incoming import judge_insertions, rows_not_in
 from formwright.operators.relational import select, union_all
 from formwright.operators.tagging import TAG, constant_per_tag, totals, untag
 from formwright.plans.normalize import SET_ASIDE
@@ -23,8 +23,8 @@ def append_new_rows(
     """Add to every table of ``store`` the rows of ``incoming`` whose key is free and uncontested.
 
     Stored rows never change, so loading the same rows again inserts nothing. Conflicting rows are
-    added to ``<store>/set_aside`` before the tables are committed. Returns per table ``table_name,
-    rows_before, unchanged_rows, conflicting_rows, inserted_rows, rows_after``.
+    added to ``<store>/set_aside``, unless it has them, before the tables are committed. Returns per
+    table ``table_name, rows_before, unchanged_rows, conflicting_rows, inserted_rows, rows_after``.
     """
     before = store.relations()
     names = [table.name for table in before]
@@ -33,7 +33,7 @@ def append_new_rows(
     conflicting = judged.where("_verdict = 'conflicting'")
     named = conflicting.selectExpr(f"{constant_per_tag(names)} AS table_name", "*")
     held_back = [Relation(CONFLICTING_ROWS, named.drop(TAG, "_verdict"), ()), *also_set_aside]
-    TableStore(store.spark, f"{store.folder}/{SET_ASIDE}").update(appended=held_back)
+    _set_aside_once(TableStore(store.spark, f"{store.folder}/{SET_ASIDE}"), held_back)
 
     inserted = judged.where("_verdict = 'inserted'")
     additions = [
@@ -56,3 +56,9 @@ def append_new_rows(
         inserted_rows="_verdict = 'inserted'",
         rows_after="_verdict = 'after'",
     )
+
+
+def _set_aside_once(aside: TableStore, tables: Sequence[Relation]) -> None:
+    known = {table.name: table.df for table in aside.relations()}
+    new = [t.with_rows(rows_not_in(t.df, known[t.name])) if t.name in known else t for t in tables]
+    aside.update(appended=new)

@@ -78,7 +78,7 @@ def normalize_if_valid(
         "table_name string, kind string, lhs string, violating_groups bigint, published boolean",
     )
     store = TableStore(spark, folder, "csv")
-    store.replace([Relation(VALIDATION_REPORT, report.coalesce(1), ("table_name", "kind", "lhs"))])
+    store.export([Relation(VALIDATION_REPORT, report.coalesce(1), ("table_name", "kind", "lhs"))])
     return store.read(VALIDATION_REPORT).df
 
 
@@ -93,8 +93,9 @@ def normalize_majority(
     spark = df.sparkSession
     declared.require_fit(df)
     judged = materialize(mark_contradictions(df, declared.key, declared.fds))
-    kept = judged.where("reason IS NULL").drop("reason")
-    quarantine = Relation(QUARANTINE, judged.where("reason IS NOT NULL"), ())
+    reason = judged.columns[-1]
+    kept = judged.where(f"{reason} IS NULL").drop(reason)
+    quarantine = Relation(QUARANTINE, judged.where(f"{reason} IS NOT NULL"), ())
     result, store = run_together(
         spark,
         partial(normalize, kept, declared, target, _final_tables(folder), on_violation="trust"),

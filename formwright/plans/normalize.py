@@ -26,7 +26,7 @@ from formwright.model import (
 from formwright.operators import decompose
 from formwright.operators.lossless import rejoins_exactly
 from formwright.operators.profiling import count_rows
-from formwright.operators.relational import empty_table
+from formwright.operators.relational import empty_table, rewrite
 from formwright.operators.validation import validate
 from formwright.parallel import run_together
 from formwright.plans.stages import Output, Stage, StageWriter
@@ -115,7 +115,7 @@ def normalize(
     if on_violation not in get_args(OnViolation):
         raise ValueError(f"on_violation must be one of {get_args(OnViolation)}")
     output = Output(output) if isinstance(output, str) else output
-    writer = output and StageWriter(df.sparkSession, output, f"{df.dtypes} {declared}", forms)
+    writer = output and StageWriter(df, output, f"{df.dtypes} {declared}", forms)
 
     source = Relation(decompose.BASE_TABLE, df, declared.key)
     stages = _derive(source, declared, forms, writer.completed() if writer else [])
@@ -156,14 +156,15 @@ def normalize_csv(
 
 
 def rejected_table(scan: CsvScan) -> Relation:
-    """A scan's rejected records as a table to be stored."""
-    return Relation(REJECTED_RECORDS, scan.rejected, ())
+    """A scan's rejected records as a table to be stored. A file is known by its name alone."""
+    named = rewrite(scan.rejected, {"file": "substring_index(file, '/', -1)"})
+    return Relation(REJECTED_RECORDS, named, ())
 
 
 def set_aside(spark: SparkSession, folder: str, relations: Sequence[Relation]) -> TableStore:
     """Keep rows that were left out of the tables under ``<folder>/set_aside``, for correction."""
     store = TableStore(spark, f"{folder}/{SET_ASIDE}")
-    store.update(rewritten=relations)
+    store.export(relations)
     return store
 
 
@@ -204,9 +205,7 @@ def _step(
         case NormalForm.FOURTH:
             return decompose.to_4nf(relations, declared.mvds, declared.fds, report)
         case NormalForm.FIFTH:
-            return decompose.to_5nf(
-                relations, declared.jds, declared.fds, report, declared.search_width
-            )
+            return decompose.to_5nf(relations, declared.jds, declared.fds, report)
 
 
 def _validate_base(

@@ -1,7 +1,7 @@
 """Write the tables of each normal form, so that a stopped run can be resumed.
 
-``<folder>/<form>/`` is a ``TableStore`` with that form's tables and a ``create_tables.sql``.
-A stage is complete once its store has a commit, whose notes hold its run and its findings.
+``<folder>/<form>/`` is a ``TableStore`` with one folder per table and a ``create_tables.sql``.
+A stage is complete once its store has committed tables; the notes hold its run and its findings.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
+from formwright.functions.sql import fingerprint
 from formwright.model import Finding, NormalForm, Relation
-from formwright.operators.ddl import as_script, create_statement, width_measures
+from formwright.operators.ddl import Dialect, as_script, create_statement
 from formwright.parallel import JobPool
 from formwright.sources import files
-from formwright.sources.scratch import measuring
 from formwright.sources.store import StoredTable, TableStore
 
 STATEMENTS_FILE = "create_tables.sql"
@@ -38,8 +39,9 @@ class Output:
     """Where and how a normalization is written.
 
     ``every_stage=False`` writes only the target form. ``resume=True`` keeps the stages that earlier
-    runs of the same job completed. ``should_stop(form, table_name)`` is asked before each table is
-    written, for example to end a run when its time slot is over.
+    runs of the same job completed on the same rows. ``should_stop(form, table_name)`` is asked before
+    each table is written, for example to end a run when its time slot is over. ``dialect`` is that of
+    the ``CREATE TABLE`` statements.
     """
 
     folder: str
@@ -47,6 +49,7 @@ class Output:
     every_stage: bool = True
     resume: bool = False
     should_stop: Callable[[NormalForm, str], bool] | None = None
+    dialect: Dialect = "spark"
 
     def __post_init__(self) -> None:
         if self.resume and not self.every_stage:
@@ -57,18 +60,12 @@ class RunStopped(RuntimeError):
     """``Output.should_stop`` ended a run. Its complete stages are kept for a resumed one."""
 
 
-@dataclass(frozen=True)
-class _Written:
-    store: TableStore
-    table: StoredTable
-    widths: dict[str, int]
-
-
 class StageWriter:
-    """One run on an output folder. ``job`` describes the work, to recognize it when resuming."""
+    """One run on an output folder. It knows a stage of its own by ``job`` and the ``source`` rows."""
 
-    def __init__(self, spark: SparkSession, output: Output, job: str, forms: Sequence[NormalForm]):
-        self._spark = spark
+    def __init__(self, source: DataFrame, output: Output, job: str, forms: Sequence[NormalForm]):
+        self._source = source
+        self._spark = spark = source.sparkSession
         self._output = output
         self._forms = forms if output.every_stage else forms[-1:]
         self._job = hashlib.sha256(job.encode()).hexdigest()
@@ -80,10 +77,12 @@ class StageWriter:
         for form in self._forms if self._output.resume else ():
             store = self._store(form)
             # A stage older than the one below it was derived from tables since replaced.
-            if not store.version or (stages and store.notes["run"] < stages[-1].run):
+            if not store.tables or (stages and store.notes["run"] < stages[-1].run):
                 break
             if store.notes["job"] != self._job:
                 raise ValueError(f"{store.folder} was written for other columns or declarations")
+            if store.notes["rows"] != self._checksum:
+                raise ValueError(f"{store.folder} was written from other rows")
             findings = [Finding(**finding) for finding in store.notes["findings"]]
             stages.append(Stage(form, store.relations(), findings, store.notes["run"]))
         return stages
@@ -94,56 +93,62 @@ class StageWriter:
         Tables of all stages are written side by side, but stages are committed in order. A table
         that passes a stage unchanged is copied from its first files and not computed again.
         """
-        firsts: dict[Relation, Future[_Written]] = {}
+        firsts: dict[Relation, Future[Stage]] = {}
         commits: list[Future[Stage]] = []
         passed: list[Stage] = []
-        with JobPool(self._spark) as pool:
+        with JobPool(self._spark) as pool, JobPool(self._spark) as followers:
+            checksum = pool.submit(lambda: self._output.every_stage and self._checksum)
             for stage in stages:
                 if stage.run or stage.form not in self._forms:
                     passed.append(stage)
                     continue
                 if not commits:
                     files.write_text(self._spark, f"{self._output.folder}/_runs/{self._run}", "")
+                # Whatever waits for an earlier step has its own pool, so that it holds up no write.
                 store, writes = self._store(stage.form), []
                 for table in stage.relations:
-                    write = pool.submit(self._write, store, stage.form, table, firsts.get(table))
-                    firsts.setdefault(table, write)
-                    writes.append(write)
-                commits.append(pool.submit(self._commit, store, stage, writes, commits[-1:]))
+                    submit = (followers if table in firsts else pool).submit
+                    writes.append(submit(self._write, store, stage.form, table, firsts.get(table)))
+                commit = followers.submit(self._commit, store, stage, writes, commits[-1:], checksum)
+                commits.append(commit)
+                firsts = dict.fromkeys(stage.relations, commit) | firsts
         return passed + [commit.result() for commit in commits]
 
+    @cached_property
+    def _checksum(self) -> str:
+        """The same for the same rows, in whatever order and files they come."""
+        total = f"sum(CAST({fingerprint(self._source.columns)} AS DECIMAL(38, 0)))"
+        return str(self._source.selectExpr(total).first()[0])
+
     def _store(self, form: NormalForm) -> TableStore:
         folder = f"{self._output.folder}/{form.label}"
         return TableStore(self._spark, folder, self._output.file_format)
 
     def _write(
-        self,
-        store: TableStore,
-        form: NormalForm,
-        relation: Relation,
-        first: Future[_Written] | None,
-    ) -> _Written:
+        self, store: TableStore, form: NormalForm, relation: Relation, first: Future[Stage] | None
+    ) -> StoredTable:
         if self._output.should_stop and self._output.should_stop(form, relation.name):
             raise RunStopped(f"stopped before writing {relation.name} of {form.label}")
         if first:
-            source = first.result()
-            return _Written(store, store.write(source.store.open(source.table)), source.widths)
-        rows, widths = measuring(relation.df, width_measures(relation.df))
-        return _Written(store, store.write(relation.with_rows(rows)), widths())
+            relation = next(own for own in first.result().relations if own.name == relation.name)
+        return store.write(relation)
 
     def _commit(
         self,
         store: TableStore,
         stage: Stage,
-        writes: Sequence[Future[_Written]],
+        writes: Sequence[Future[StoredTable]],
         earlier: Sequence[Future[Stage]],
+        checksum: Future[str],
     ) -> Stage:
-        written = [write.result() for write in writes]
+        tables = [write.result() for write in writes]
         for commit in earlier:
             commit.result()
-        statements = map(create_statement, stage.relations, (write.widths for write in written))
+        statements = (
+            create_statement(relation, table.widths, self._output.dialect)
+            for relation, table in zip(stage.relations, tables)
+        )
         files.write_text(self._spark, f"{store.folder}/{STATEMENTS_FILE}", as_script(statements))
-        findings = [asdict(finding) for finding in stage.findings]
-        tables = [write.table for write in written]
-        store.commit(tables, run=self._run, job=self._job, findings=findings)
+        notes = {"run": self._run, "job": self._job, "rows": checksum.result()}
+        store.commit_export(tables, findings=list(map(asdict, stage.findings)), **notes)
         return replace(stage, relations=store.relations(), run=self._run)

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, BinaryType, StructType
 
+# A table whose last column is RANGE has a subfolder for each value of it, so that a filter on that
+# column skips the others. Folders that are read together then are siblings named "<PART>=...".
+RANGE = "_range"
+PART = "_part"
+
 # RFC 4180 with a header. Null is an empty field and empty text is "", as databases expect.
 _CSV = {
     "header": True,
@@ -39,7 +44,8 @@ def write_files(df: DataFrame, folder: str, file_format: str) -> None:
     options = dict(_CSV) if file_format == "csv" else {}
     if file_format == "csv" and len(df.columns) == 1:
         options["nullValue"] = _NULL_MARK  # A lone null would be a blank line, which is no record.
-    df.write.save(folder, format=file_format, **options)
+    writer = df.hint("rebalance", RANGE).write.partitionBy(RANGE) if RANGE in df.columns else df.write
+    writer.save(folder, format=file_format, **options)
 
 
 def read_files(
@@ -47,4 +53,7 @@ def read_files(
 ) -> DataFrame:
     """The rows that ``write_files`` put into these folders."""
     options = _CSV | _CSV_READING if file_format == "csv" else {}
-    return spark.read.load(list(folders), format=file_format, schema=schema, **options)
+    if RANGE in schema.names:
+        options["basePath"] = folders[0].rpartition("/")[0]
+    rows = spark.read.load(list(folders), format=file_format, schema=schema, **options)
+    return rows.drop(PART) if RANGE in schema.names else rows

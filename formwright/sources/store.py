@@ -1,38 +1,48 @@
 """A folder of related tables that changes all at once or not at all.
 
-Rows always go into a new folder, ``<folder>/<table>/<write>/``. A numbered JSON file under
+Rows always go into a new folder under ``<folder>/_parts/``. A numbered JSON file under
 ``<folder>/_commits/`` then lists the folders that make up each table, with its schema and key.
 Readers follow the newest commit, so a job that dies midway changes nothing, and tables can be
-rewritten from themselves. Nothing is ever deleted; ``obsolete_folders`` names what may go.
+rewritten from themselves. An *export* also serves readers that know nothing of commits: it moves
+each table to ``<folder>/<table>/``. Nothing is ever deleted; ``obsolete_folders`` names what may go.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from formwright.model import Relation
+from formwright.model import Relation, merged, without
+from formwright.operators.profiling import width_measures
 from formwright.parallel import map_together
 from formwright.sources import files
-from formwright.sources.formats import fits_csv, read_files, write_files
+from formwright.sources.formats import PART, fits_csv, read_files, write_files
+from formwright.sources.scratch import measuring
 
 # Folders per table beyond which listing them starts to cost more than rewriting some.
 MAX_FOLDERS = 64
 
+PARTS = "_parts"
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a commit. ``folders`` are relative to the store."""
+    """A table's entry in a commit. ``folders`` are relative to the store.
+
+    ``widths`` has the length of the longest value of each text column.
+    """
 
     name: str
     key: Sequence[str]
@@ -40,6 +50,7 @@ class StoredTable:
     schema: dict[str, Any]
     file_format: str
     folders: list[str]
+    widths: dict[str, int] = field(default_factory=dict)
 
     @property
     def row_type(self) -> StructType:
@@ -51,7 +62,8 @@ class StoredTable:
         offered = f"{more.row_type.simpleString()} as {more.file_format}"
         if offered != mine:
             raise ValueError(f"cannot append {offered} to {self.name}, which is {mine}")
-        return replace(self, folders=self.folders + more.folders)
+        widths = dict(Counter(self.widths) | Counter(more.widths))
+        return replace(self, folders=self.folders + more.folders, widths=widths)
 
 
 class TableStore:
@@ -92,6 +104,10 @@ class TableStore:
         """Make these relations the whole content of the store."""
         self.commit(map_together(self.spark, self.write, relations), **notes)
 
+    def export(self, relations: Iterable[Relation], **notes: Any) -> None:
+        """``replace``, with each table's files, and no others, directly in ``<folder>/<table>/``."""
+        self.commit_export(map_together(self.spark, self.write, relations), **notes)
+
     def update(
         self, appended: Sequence[Relation] = (), rewritten: Sequence[Relation] = (), **notes: Any
     ) -> None:
@@ -104,12 +120,13 @@ class TableStore:
 
     def write(self, relation: Relation) -> StoredTable:
         """Write a relation's files. No reader sees them until they are passed to ``commit``."""
-        folder = f"{_folder_name(relation.name)}/v{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_part(relation.name)
         schema, file_format = relation.df.schema, self.file_format
         if file_format == "csv" and not fits_csv(schema):
             logger.warning("CSV cannot hold the types of %s, so it is Parquet", relation.name)
             file_format = "parquet"
-        write_files(relation.df, f"{self.folder}/{folder}", file_format)
+        rows, widths = measuring(relation.df, width_measures(relation.df))
+        write_files(rows, f"{self.folder}/{folder}", file_format)
         return StoredTable(
             relation.name,
             relation.key,
@@ -117,6 +134,7 @@ class TableStore:
             schema.jsonValue(),
             file_format,
             [folder],
+            widths(),
         )
 
     def commit(self, tables: Iterable[StoredTable], **notes: Any) -> None:
@@ -132,6 +150,25 @@ class TableStore:
         files.publish(self.spark, draft, f"{self.folder}/_commits/{version:010d}.json")
         self.version, self.tables, self.notes = version, by_name, notes
 
+    def commit_export(self, tables: Sequence[StoredTable], **notes: Any) -> None:
+        """``commit`` for newly written tables, which first move to their fixed paths.
+
+        The tables of this store's earlier export move out of the way and are kept. A folder that it
+        has not made is never touched. While folders move, the store is committed as empty.
+        """
+        earlier, names = self.notes.get("exported", []), [table.name for table in tables]
+        for name in without(names, earlier):
+            if files.exists(self.spark, self._fixed_path(name)):
+                raise FileExistsError(f"{self._fixed_path(name)} is not from an earlier export")
+        self.commit([], exported=merged([earlier, names]))
+        for name in earlier:
+            if files.exists(self.spark, path := self._fixed_path(name)):
+                files.publish(self.spark, path, f"{self.folder}/{self._new_part(name)}")
+        for table in tables:
+            files.publish(self.spark, *self.paths(table), self._fixed_path(table.name))
+        placed = [replace(table, folders=[_folder_name(table.name)]) for table in tables]
+        self.commit(placed, exported=names, **notes)
+
     def sizes(self, table: StoredTable) -> list[int]:
         """The bytes in each of a table's folders."""
         return [files.size_in_bytes(self.spark, path) for path in self.paths(table)]
@@ -148,7 +185,7 @@ class TableStore:
     def obsolete_folders(self) -> list[str]:
         """Folders of the current tables that were superseded or never committed."""
         current = {path for table in self.tables.values() for path in self.paths(table)}
-        parents = [f"{self.folder}/{_folder_name(name)}" for name in self.tables]
+        parents = [f"{self.folder}/{PARTS}/{_folder_name(name)}" for name in self.tables]
         return [
             path
             for parent in parents
@@ -156,7 +193,13 @@ class TableStore:
             if (path := f"{parent}/{name}") not in current
         ]
 
+    def _fixed_path(self, name: str) -> str:
+        return f"{self.folder}/{_folder_name(name)}"
+
+    def _new_part(self, name: str) -> str:
+        return f"{PARTS}/{_folder_name(name)}/{PART}=v{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
+
 
 def _folder_name(table_name: str) -> str:
-    """Table names derive from file headers, so they must not be able to leave the store."""
-    return quote(table_name, safe="").replace(".", "%2E")
+    """Table names derive from file headers, so they must not leave the store or hide in it."""
+    return re.sub("^_", "%5F", quote(table_name, safe="").replace(".", "%2E"))

@@ -31,6 +31,7 @@ from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, empty_table, extend, select
 from formwright.operators.tagging import TAG, aggregate_projections, constant_per_tag
 from formwright.plans.merge import VersionedTables
+from formwright.sources.formats import RANGE
 from formwright.sources.scratch import materialize, measuring
 from formwright.sources.store import TableStore
 from formwright.streaming.runtime import append_once, checkpointed
@@ -110,6 +111,7 @@ class DailyDependencyCheck:
 
     An event is late if ``logged_at`` is more than ``allowed_delay`` after ``made_at``. Events for
     which the boolean column ``exempt`` is true are counted, but make no claim on the dependency.
+    The groups are stored in ranges of ``days_per_range``, and a batch reads those that it touches.
     """
 
     def __init__(
@@ -124,18 +126,20 @@ class DailyDependencyCheck:
         logged_at: str,
         exempt: str,
         allowed_delay: timedelta = timedelta(hours=1),
+        days_per_range: int = 1,
     ):
         self._folder = folder
         self._event_id = event_id
         self._key = ("day", *fd.lhs)
+        self._range = {RANGE: f"unix_date(day) DIV {days_per_range}"}
         deadline = f"{quote(made_at)} + make_dt_interval(0, 0, 0, {allowed_delay.total_seconds()})"
         self._facts = {
             "day": f"date({quote(made_at)})",
             "_late": f"{quote(logged_at)} > {deadline}",
             "_claim": f"IF({quote(exempt)}, NULL, {struct_of(fd.rhs)})",
         }
-        groups = self._count_groups(empty_table(spark, schema))
-        self._groups = _CountTable(folder, "groups", groups, self._key, version="_events")
+        groups = extend(self._count_groups(empty_table(spark, schema)), **self._range)
+        self._groups = _CountTable(folder, "groups", groups, (RANGE, *self._key), version="_events")
         self._days = _CountTable(folder, "days", self._sum_up(groups), ("day",), version="n_events")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -146,6 +150,10 @@ class DailyDependencyCheck:
         """``day, n_events, late_events, n_keys, conflicting_keys``."""
         return self._days.read()
 
+    def recount(self, ranges: Sequence[int]) -> DataFrame:
+        """The rows of ``days`` for some ranges, summed up from their stored groups alone."""
+        return self._sum_up(self._groups.read().where(f"{RANGE} IN ({', '.join(map(str, ranges))})"))
+
     def _count_groups(self, events: DataFrame) -> DataFrame:
         """A group has several right sides exactly if its smallest and its greatest differ."""
         return aggregate(
@@ -157,12 +165,12 @@ class DailyDependencyCheck:
         )
 
     def _update_days(self, changed_groups: DataFrame, _batch_id: int) -> None:
-        """Store the batch's groups, then recount only the days that they belong to."""
-        watched, touched = measuring(changed_groups, {"days": "collect_set(string(day))"})
+        """Store the batch's groups, then recount only the ranges that they belong to."""
+        placed = extend(changed_groups, **self._range)
+        watched, touched = measuring(placed, {"ranges": f"collect_set({RANGE})"})
         self._groups.upsert(watched)
-        if days := touched().get("days"):
-            listed = ", ".join(f"DATE {literal(day)}" for day in days)
-            self._days.upsert(self._sum_up(self._groups.read().where(f"day IN ({listed})")))
+        if ranges := touched().get("ranges"):
+            self._days.upsert(self.recount(ranges))
 
     @staticmethod
     def _sum_up(groups: DataFrame) -> DataFrame:

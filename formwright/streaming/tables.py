@@ -6,32 +6,48 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegralType
 
+from formwright.functions.sql import quote
 from formwright.model import Declarations, NormalForm, Relation, as_columns
-from formwright.operators.incoming import rows_not_in, within_key_range
+from formwright.operators.incoming import rows_not_in
 from formwright.operators.lists import unnest
-from formwright.operators.relational import drop_incomplete, empty_table, select
+from formwright.operators.relational import drop_incomplete, empty_table, extend, select
 from formwright.plans.merge import Feed, VersionedTables
 from formwright.plans.normalize import REJECTED_RECORDS, normalize, rejected_table
 from formwright.sources import files
 from formwright.sources.csv_records import records_of_batch
 from formwright.sources.csv_scan import scan_records
+from formwright.sources.formats import RANGE
 from formwright.sources.store import TableStore
 from formwright.streaming.runtime import append_once, checkpointed
 
+# Ranges wrap around, so that even scattered ids make no more folders than this.
+MAX_RANGES = 1024
+
 
 class CsvFolderTables:
     """The 3NF tables, without list tables, of all CSV files that have arrived; each row once.
 
-    ``declared`` must name its list columns, so that every batch yields the same tables.
+    ``declared`` must name its list columns, so that every batch yields the same tables. A table whose
+    key starts with an integer is stored in ranges of ``ids_per_range``. Ids tend to grow with time,
+    so a batch is compared with few ranges, and a late file adds only its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, declared: Declarations):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        declared: Declarations,
+        ids_per_range: int = 2**22,
+    ):
         if declared.lists is None:
             raise ValueError("a stream's list columns must be declared; () says there are none")
         self._store = TableStore(spark, folder)
         self._schema = schema
         self._declared = declared
+        self._ids_per_range = ids_per_range
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """``arrivals`` is a ``binaryFile`` stream, such as ``watch_files`` gives."""
@@ -41,7 +57,17 @@ class CsvFolderTables:
     def relations(self) -> list[Relation]:
         if not self._store.tables:
             return self._split(empty_table(self._store.spark, self._schema))
-        return [table for table in self._store.relations() if table.name != REJECTED_RECORDS]
+        tables = [table for table in self._store.relations() if table.name != REJECTED_RECORDS]
+        return [table.with_rows(table.df.drop(RANGE)) for table in tables]
+
+    def stored_near(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """Per table, the stored rows in the ranges that these wide ``rows`` fall into."""
+        tables = [table for table in self._store.relations() if table.name != REJECTED_RECORDS]
+        touched = select(rows, **{t.name: f"collect_set({self._range_of(t)})" for t in tables})
+        return {
+            table.name: table.df.where(table.df[RANGE].isin(ranges)).drop(RANGE)
+            for table, ranges in zip(tables, touched.first())
+        }
 
     def rejected(self) -> DataFrame:
         return self._store.read(REJECTED_RECORDS).df
@@ -53,11 +79,15 @@ class CsvFolderTables:
         scan = scan_records(records_of_batch(listing), self._schema)
         tables = self._split(scan.rows)
         if self._store.tables:
-            nearby = within_key_range([self._store.read(table.name) for table in tables], scan.rows)
-            tables = [
-                new.with_rows(rows_not_in(new.df, old.df)) for new, old in zip(tables, nearby)
-            ]
-        return [*tables, rejected_table(scan)]
+            nearby = self.stored_near(scan.rows)
+            tables = [table.with_rows(rows_not_in(table.df, nearby[table.name])) for table in tables]
+        placed = [t.with_rows(extend(t.df, **{RANGE: self._range_of(t)})) for t in tables]
+        return [*placed, rejected_table(scan)]
+
+    def _range_of(self, table: Relation) -> str:
+        leading = table.df.schema[table.key[0]]
+        number = quote(leading.name) if isinstance(leading.dataType, IntegralType) else "0"
+        return f"pmod(coalesce({number}, 0) DIV {self._ids_per_range}, {MAX_RANGES})"
 
 
 class ListTable:

@@ -53,14 +53,15 @@ def subsets(columns):
 
 
 def joined(pieces):
-    """The natural join of ``(columns, rows)`` pieces by nested loops, in column name order."""
+    """The natural join of ``(columns, rows)`` pieces in column name order."""
     partial = [{}]
     for columns, rows in pieces:
+        shared = [name for name in columns if partial and name in partial[0]]
+        partners = defaultdict(list)
+        for cells in (dict(zip(columns, row)) for row in rows):
+            partners[tuple(map(cells.get, shared))].append(cells)
         partial = [
-            known | dict(zip(columns, row))
-            for known in partial
-            for row in rows
-            if all(known.get(name, cell) == cell for name, cell in zip(columns, row))
+            known | cells for known in partial for cells in partners[tuple(map(known.get, shared))]
         ]
     return [tuple(row[name] for name in sorted(row)) for row in partial]
 

@@ -200,11 +200,6 @@ def test_a_cyclic_join_dependency_splits_in_three_only_if_it_holds(integers, jds
     assert list(layout(unsplit.tables)) == ["a_b_c_main_relation"]
 
 
-def test_a_table_too_wide_to_search_is_reported_as_open(integers):
-    [finding] = normalize(integers("abcdefg"), Declarations("a"), 5).stages[-1].findings
-    assert (finding.table_name, finding.holds) == ("a_main_relation", None)
-
-
 def test_the_search_for_join_dependencies_can_be_turned_off(integers):
     result = normalize(integers("abc", CYCLIC), Declarations(list("abc"), jds=()), 5)
     assert list(layout(result.tables)) == ["a_b_c_main_relation"]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from formwright import TableStore
 from formwright.jobs import intake, normalization, streams, warehouse
 from tests.support import bag
 
@@ -12,6 +13,7 @@ from tests.support import bag
         intake.csv_write_round_trip,
         normalization.normalize_course_books_to_4nf,
         warehouse.merge_enrolment_changes,
+        warehouse.migrate_normalized_tables,
         warehouse.publish_catalog_tables,
         streams.stream_list_extraction,
     ],
@@ -28,12 +30,16 @@ def test_a_second_export_replaces_the_first(spark, data_root, tmp_path):
     assert bag(replaced) == bag(intake.csv_write_round_trip(spark, str(data_root / "sf0.001")))
 
 
-def test_loading_the_same_files_again_inserts_nothing(spark, data_root, tmp_path):
+def test_loading_the_same_files_again_inserts_and_sets_aside_nothing(spark, data_root, tmp_path):
     def load():
         tally = warehouse.append_order_files(spark, str(data_root / "sf0.01"), str(tmp_path))
         return sorted(tally.collect())
 
-    first, second = load(), load()
+    def set_aside():
+        return [bag(table.df) for table in TableStore(spark, f"{tmp_path}/set_aside").relations()]
+
+    first, aside, second = load(), set_aside(), load()
+    assert all(aside) and set_aside() == aside
     assert any(row.inserted_rows for row in first)
     assert not any(row.inserted_rows for row in second)
     assert [row.rows_after for row in first] == [row.rows_after for row in second]

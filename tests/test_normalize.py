@@ -9,6 +9,7 @@ import pytest
 from formwright import (
     BrokenDeclarations,
     Declarations,
+    Dependency,
     NormalForm,
     Output,
     TableStore,
@@ -18,11 +19,14 @@ from formwright import (
 from formwright.cli import main
 from formwright.jobs import normalization
 from formwright.jobs.datasets import CAFE_ORDERS, DELIVERIES, third_normal_form
+from formwright.operators.exceptions import apply_exceptions, split_off_exceptions
+from formwright.operators.lists import clean_cells
 from formwright.operators.lossless import check_lossless
+from formwright.operators.plausibility import near_dependencies
 from formwright.plans.guarded import normalize_if_valid, normalize_majority, normalize_with_proof
 from formwright.plans.stages import RunStopped
-from formwright.plans.undeclared import normalize_undeclared
-from tests.support import has_rows, layout
+from formwright.plans.undeclared import normalize_undeclared, propose_declarations, propose_lists
+from tests.support import bag, has_rows, layout
 
 # Made up for the test: the people and their loans.
 LOANS_CSV = """\
@@ -75,7 +79,7 @@ def test_a_csv_file_becomes_tables_statements_and_findings(spark, loans, tmp_pat
         script = (output / stage.form.label / "create_tables.sql").read_text()
         assert script.count("PRIMARY KEY") == len(stage.relations)
         for table in stage.relations:
-            file = next(output.glob(f"{stage.form.label}/{table.name}/*/*.csv"))
+            file = next(output.glob(f"{stage.form.label}/{table.name}/*.csv"))
             assert file.read_text().splitlines()[0] == ",".join(table.columns)
     findings = json.loads((output / "findings.json").read_text())
     assert [finding["holds"] for finding in findings] == [True] * 4
@@ -104,15 +108,18 @@ def test_a_resumed_run_keeps_complete_stages_and_redoes_the_unfinished_one(table
     stop = stop_at(NormalForm.THIRD, "id_main_relation")
     with pytest.raises(RunStopped):
         normalize(df, STAFF, 3, replace(output, should_stop=stop))
-    assert list(tmp_path.glob("3NF/team_relation/*/*.csv"))
+    assert list(tmp_path.glob("3NF/_parts/team_relation/*/*.csv"))
+    assert not (tmp_path / "3NF" / "team_relation").exists()
     complete = {path: path.stat().st_mtime_ns for path in tmp_path.glob("[12]NF/**/*")}
 
-    result = normalize(df.limit(0), STAFF, 3, output)
+    result = normalize(df.repartition(2), STAFF, 3, output)
     assert [stage.run for stage in result.stages] == [1, 1, 2]
     assert complete == {path: path.stat().st_mtime_ns for path in tmp_path.glob("[12]NF/**/*")}
     has_rows(result.table("team_relation").df, [("a", 1), (None, 2)])
     with pytest.raises(ValueError, match="other columns or declarations"):
         normalize(df, replace(STAFF, fds=()), 3, output)
+    with pytest.raises(ValueError, match="other rows"):
+        normalize(df.limit(1), STAFF, 3, output)
 
 
 def test_stages_left_from_older_input_are_not_resumed(table, tmp_path):
@@ -157,7 +164,7 @@ def test_minorities_ties_and_repeated_keys_are_quarantined(table, tmp_path):
     has_rows(result.normalization.table("team_relation").df, [("a", 1), (None, 2), ("e", 1)])
 
 
-def test_declarations_are_recovered_from_dirty_rows(table, tmp_path):
+def test_declarations_are_recovered_from_dirty_rows(spark, table, tmp_path):
     rows = [
         (visit, item, f"guest {guest}", guest, f"{{t{item}, u{item % 7}}}", visit * item % 11)
         for visit, guest in zip(range(300), cycle(range(40)))
@@ -167,7 +174,9 @@ def test_declarations_are_recovered_from_dirty_rows(table, tmp_path):
     rows[5] = (*rows[5][:2], "geust", *rows[5][3:])
     df = table("visit int, item int, name string, guest int, tags string, amount int", rows)
     manifest = {row.table_name: row for row in normalize_undeclared(df, str(tmp_path)).collect()}
-    assert manifest.pop("quarantine").n_rows == 1
+    exceptions = {t.name: t.df for t in TableStore(spark, str(tmp_path / "exceptions")).relations()}
+    assert sum(manifest.pop(name).n_rows for name in exceptions) == 1
+    has_rows(exceptions["guest_exceptions"], [(*rows[5][:2], 0, "geust")])
     assert {name: row.column_names for name, row in manifest.items()} == {
         "visit_item_main_relation": "visit,item,amount",
         "visit_relation": "visit,guest",
@@ -176,6 +185,31 @@ def test_declarations_are_recovered_from_dirty_rows(table, tmp_path):
     }
 
 
+def test_standard_rows_and_exceptions_give_back_every_row(table):
+    rows = table("a int, b int, c int, d int, e int", set(random_rows(1, 80, 9, 2, 3, 2, 1)))
+    declared = Declarations(["a", "b"], [("c", "d"), ("a", "c")], lists=())
+    standard, exceptions = split_off_exceptions(rows, declared)
+    assert all(finding.holds for finding in normalize(standard, declared).findings)
+    assert [own.name for own in exceptions] == ["a_b_exceptions", "a_exceptions", "c_exceptions"]
+    assert bag(apply_exceptions(standard, exceptions)) == bag(rows)
+
+
+@pytest.mark.parametrize("n_rows", [2_000, 20_000, 200_000])
+def test_a_fixed_rate_of_typos_hides_no_rule_at_any_size(spark, n_rows):
+    # Made up for the test: one name in 200 has a typo of its own.
+    name = "concat('item ', id % 20, IF(pmod(hash(id), 200) = 0, concat(' ', id), ''))"
+    rows = spark.range(n_rows).selectExpr("id", "id % 20 AS item", f"{name} AS item_name")
+    rule = Dependency("item", "item_name")
+    assert propose_declarations(rows) == Declarations("id", [rule], lists=())
+    found = {fd.columns for fd in near_dependencies(rows)}
+    assert found == {("id", "item"), ("id", "item_name"), rule.columns, ("item_name", "item")}
+
+
+def test_lists_are_found_without_their_braces(spark, data_root):
+    orders = clean_cells(CAFE_ORDERS.read(spark, str(data_root / "sf0.01")))
+    assert propose_lists(orders) == CAFE_ORDERS.declared.lists
+
+
 def test_the_schema_discovered_for_the_orders_is_the_declared_one(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     normalization.normalize_from_discovered_dependencies(spark, data_dir, str(tmp_path))

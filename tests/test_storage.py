@@ -108,19 +108,21 @@ def test_only_short_lived_tables_are_removed_early(spark):
     assert set(scratch.iterdir()) == before and lasting.count() == 3
 
 
-def test_a_link_is_enforceable_only_without_orphans_and_duplicate_keys(table):
+def test_a_link_is_enforceable_only_without_orphans_and_duplicate_or_null_keys(table):
     relations = [
         Relation("members", table("id int, team int, desk int", [(1, 1, 1), (2, 9, None)]), "id"),
         Relation("teams", table("team int, floor int", [(1, 1)]), "team"),
         Relation("floors", table("floor int, wing int", [(1, 1), (1, 2)]), "floor"),
-        Relation("desks", table("desk int", [(1,)]), "desk"),
+        Relation("desks", table("desk int, lamp int", [(1, 1)]), "desk"),
+        Relation("lamps", table("lamp int", [(1,), (None,)]), "lamp"),
     ]
     has_rows(
         foreign_key_statements(relations).drop("key_columns", "ddl"),
         [
-            ("members", "teams", 1, 0, False),
-            ("members", "desks", 0, 0, True),
-            ("teams", "floors", 0, 1, False),
+            ("members", "teams", 1, 0, 0, False),
+            ("members", "desks", 0, 0, 0, True),
+            ("teams", "floors", 0, 1, 0, False),
+            ("desks", "lamps", 0, 0, 1, False),
         ],
     )
 

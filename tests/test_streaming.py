@@ -1,5 +1,6 @@
 """What the streaming jobs have stored between batches, and after a crash at the worst moment."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -62,6 +63,20 @@ def test_arriving_files_add_each_row_and_rejection_once(spark, folder, tmp_path,
     has_rows(job.rejected().select("record"), [("x,a,1",)])
 
 
+def test_a_late_file_adds_only_its_own_range_to_the_scan(spark, table, folder, tmp_path, capsys):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = tables.CsvFolderTables(spark, folder, EVENTS, STAFF, ids_per_range=10)
+    for number, ids in enumerate([range(50), [3, 49, 50]]):
+        (inbox / f"{number}.csv").write_text("id,team,floor" + "".join(f"\n{n},a,1" for n in ids))
+        run_available(spark, job.writer(watch_files(spark, str(inbox))))
+    assert job.relations()[1].df.count() == 51
+
+    nearby = job.stored_near(table(EVENTS, [(3, "a", 1), (51, "a", 1)]))["id_main_relation"]
+    has_rows(nearby, [(n, "a") for n in [*range(10), 50]])
+    nearby.explain("formatted")
+    assert "PartitionFilters: [_range" in capsys.readouterr().out
+
+
 def test_a_large_arriving_file_is_read_in_chunks(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -108,7 +123,7 @@ def test_the_first_conflict_moves_when_an_earlier_event_arrives(spark, folder, s
     has_rows(conflicts_after([(5, None, 1), (2, None, None)]), [("team", None, 3, 2, 5)])
 
 
-def test_a_late_event_updates_its_own_day(spark, folder, send):
+def test_a_late_event_updates_its_own_day(spark, folder, send, capsys):
     schema = f"{EVENTS}, made timestamp_ntz, logged timestamp_ntz, gone boolean"
     columns = {"event_id": "id", "made_at": "made", "logged_at": "logged", "exempt": "gone"}
 
@@ -126,6 +141,8 @@ def test_a_late_event_updates_its_own_day(spark, folder, send):
     has_rows(days, [(date(2025, 1, 1), 1, 0, 1, 0), second_day])
     days = days_after(punctual, (3, "a", None, 1, timedelta(days=30), False))
     has_rows(days, [(date(2025, 1, 1), 2, 1, 1, 1), second_day])
+    job.recount([0]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*_range", capsys.readouterr().out)
 
 
 def test_a_group_leaves_the_report_once_it_is_complete(spark, folder, send):

@@ -5,7 +5,7 @@ import pytest
 from formwright import Declarations, Dependency, Relation
 from formwright.operators import audits, lossless, validation
 from formwright.operators.inclusion import check_foreign_key, find_inclusions
-from formwright.operators.join_dependencies import find_join_dependencies, violations_of_5nf
+from formwright.operators.join_dependencies import find_join_dependencies
 from tests.support import determines, groups, has_rows, random_rows, rejoined, values
 
 SCHEMA = "a int, b int, c int, d int"
@@ -87,11 +87,12 @@ def test_highest_normal_form(table, rows, declared, highest):
     assert [row.normal_form for row in rating.collect()] == ([highest] if highest else [])
 
 
-def test_a_table_too_wide_to_search_has_an_unknown_fifth_form(table):
-    rating = audits.highest_normal_form("t", table(SCHEMA, []), Declarations("a", search_width=3))
+def test_a_split_in_three_with_a_common_column_counts_against_the_fifth_form(table):
+    rows = [(*row, 1) for row in CYCLIC] + [(3 - a, 3 - b, 3 - c, 2) for a, b, c in CYCLIC]
+    rating = audits.highest_normal_form("t", table(SCHEMA, rows), Declarations(list("abcd")))
     assert [tuple(row)[1:] for row in rating.collect()[-2:]] == [
         ("4NF", 0, True, True),
-        ("5NF", None, None, False),
+        ("5NF", 1, False, False),
     ]
 
 
@@ -137,15 +138,11 @@ def test_missing_combinations_do_not_depend_on_the_tiling(table, tile_side):
 def test_join_dependency_search_matches_building_every_join(table, rows):
     found = find_join_dependencies(table(SCHEMA, rows)).collect()
     assert len({row.components for row in found}) == 24
-    harmful = set()
     for row in found:
         pieces = [piece.split(",") for piece in row.components.split("|")]
         overlaps = [set(one) & set(other) for one in pieces for other in pieces if one < other]
         assert row.spurious_rows == len(rejoined(rows, pieces)) - len(set(rows))
         assert row.implied_by_keys == any(determines(rows, shared, "abcd") for shared in overlaps)
-        if row.holds and not row.implied_by_keys:
-            harmful.add(frozenset(map(tuple, pieces)))
-    assert set(map(frozenset, violations_of_5nf(table(SCHEMA, rows)))) == harmful
 
 
 def test_cyclic_splits_are_sized_when_every_block_has_many_values(table):
@@ -154,13 +151,6 @@ def test_cyclic_splits_are_sized_when_every_block_has_many_values(table):
     has_rows(found.where("n_components = 3"), [("a,b|a,c|b,c", 3, 600, False, False)])
 
 
-def test_a_trial_on_some_rows_neither_hides_nor_invents_a_join_dependency(table):
-    rows = [(3 * n + a, 3 * n + b, c, c) for n in range(100) for a, b, c in CYCLIC]
-    cycle = (("a", "b"), ("a", "c", "d"), ("b", "c", "d"))
-    assert cycle in violations_of_5nf(table(SCHEMA, rows), trial_rows=30)
-    assert cycle not in violations_of_5nf(table(SCHEMA, rows[:-1]), trial_rows=30)
-
-
 def test_rows_with_a_null_in_the_foreign_key_are_no_orphans(table):
     child = table("a int, b int, c int", [(1, 1, 1), (1, None, 1), (1, 2, 1), (1, 2, 2), (1, 2, 2)])
     parent = table("a int, b int", [(1, 1), (1, 1), (2, 2)])
