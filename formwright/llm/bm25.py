@@ -40,7 +40,7 @@ class Bm25Index:
 
     @classmethod
     def of(cls, terms: np.ndarray, offsets: np.ndarray) -> Bm25Index:
-        """Index the entries whose term hashes are the segments of ``terms``. One must have a term."""
+        """Index the entries whose term hashes are the segments of ``terms``, which is not empty."""
         lengths = np.diff(offsets)
         term_of, distinct = pd.factorize(terms)
         postings, frequency = arrays.tally(term_of * len(lengths) + arrays.owners(offsets))
@@ -73,7 +73,9 @@ class Bm25Index:
         WAND's first step is taken for all at once. Most queries end there: their terms' best scores
         together fall short of the threshold, so they have no pivot.
         """
-        queries, terms = np.divmod(arrays.tally(queries * len(self.terms) + terms)[0], len(self.terms))
+        queries, terms = np.divmod(
+            arrays.tally(queries * len(self.terms) + terms)[0], len(self.terms)
+        )
         offsets = np.append(np.flatnonzero(arrays.changes(queries)), len(queries))
         for at in np.flatnonzero(arrays.sums(self.term_max[terms], offsets) >= threshold):
             for entry, score in self.search(terms[offsets[at] : offsets[at + 1]], threshold):
@@ -104,7 +106,9 @@ class Bm25Index:
                 target = pivot + 1
             else:
                 # No entry can do better until one of these blocks ends or another term joins in.
-                joining = [entries[cursor.at] for cursor in cursors[len(leading) : len(leading) + 1]]
+                joining = [
+                    entries[cursor.at] for cursor in cursors[len(leading) : len(leading) + 1]
+                ]
                 target = min([block_last[at] + 1 for at in places] + joining)
             for cursor in leading:
                 cursor.at = bisect_left(entries, target, cursor.at, cursor.end)

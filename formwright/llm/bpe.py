@@ -56,7 +56,7 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
-    """Read a byte-level BPE file of the ``tokenizers`` library, by default from ``TOKENIZER_DIR``."""
+    """Read a byte-level BPE file of the tokenizers library, by default from ``TOKENIZER_DIR``."""
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     config = json.loads(path.read_text(encoding="utf-8"))
     _require_plain_byte_level(config)
@@ -83,8 +83,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with ``ids``, the tokens of its whole ``text``.
 
     A null or empty text has no token. The string of a special token becomes that token. Of equally
-    ranked pairs the leftmost merges first. A piece of any length is merged whole. Other columns, null
-    or not, and repeated rows pass through; a column named ``ids`` gives way.
+    ranked pairs the leftmost merges first. A piece of any length is merged whole. Other columns,
+    null or not, and repeated rows pass through; a column named ``ids`` gives way.
     """
 
     def compute(column: pa.Array) -> NewColumns:

@@ -12,7 +12,6 @@ so every leaked piece lies whole in some passage.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +54,7 @@ class LeakRule:
 def find_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
-    """``doc_id, item_id, score, question_overlap, answer_overlap, leaked`` for all that is retrieved.
+    """``doc_id, item_id, score, question_overlap, answer_overlap, leaked`` per retrieved pair.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are indexed in shards of about
     ``index_bytes``, each with its own term statistics and one scan of the documents. A null or

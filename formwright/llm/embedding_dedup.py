@@ -51,8 +51,8 @@ def link_embeddings(
 
     Vectors of equal ``label`` and length are linked if the index brings them together and their
     cosine, in double precision, is ``threshold`` or more. ``component_id`` is the smallest id that
-    links lead to, and the row with that id is ``kept``. Every row is indexed. The pivots are a sample
-    of ``pivots_per_root`` times the root of the number of vectors, ``max_pivots`` at most.
+    links lead to, and the row with that id is ``kept``. Every row is indexed. The pivots are a
+    sample of ``pivots_per_root`` times the root of the number of vectors, ``max_pivots`` at most.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link
     with nothing. Equal vectors, repeated rows included, link with each other. A row with a null id
@@ -124,7 +124,7 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     sizes = column.value_lengths().to_numpy()
     rows = np.zeros((len(column), sizes.max(initial=max(length, 1))))
-    rows[np.arange(rows.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = column.flatten().to_numpy()
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return (rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, :length]
 
@@ -163,7 +163,9 @@ def _compare(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
     lists = postings.groupBy(key).agg(F.ceil(F.count("*") / index.tile).alias("slices"))
     tiles = (
         postings.join(lists, key)
-        .selectExpr("*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS met")
+        .selectExpr(
+            "*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS met"
+        )
         .selectExpr("node", *key, "own", "least(own, met) AS low", "greatest(own, met) AS high")
         .join(nodes.select("node", "copies", "signature", "embedding"), "node")
     )
@@ -176,7 +178,9 @@ def _compare(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
 
 
 def _tile_links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    pivot, low, high, length = (tile[name][0].as_py() for name in ("pivot", "low", "high", "length"))
+    pivot, low, high, length = (
+        tile[name][0].as_py() for name in ("pivot", "low", "high", "length")
+    )
     nodes, copies, own = (tile[name].to_numpy() for name in ("node", "copies", "own"))
     left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
@@ -189,7 +193,8 @@ def _tile_links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table
 
     # A pair that meets in several lists is counted in the one with the lowest pivot.
     candidate = shared_pivots(index.lists, pivots.searchsorted(pivot)) == 0
-    candidate &= shared_pivots(index.signature, len(pivots)) >= min(index.shared, len(signatures[0]))
+    enough = min(index.shared, signatures.shape[1])
+    candidate &= shared_pivots(index.signature, len(pivots)) >= enough
     a, b = np.nonzero(np.triu(candidate, 1) if low == high else candidate)
     unit = _unit_rows(tile["embedding"], length)
     near = (unit[left] @ unit[right].T)[a, b] >= threshold

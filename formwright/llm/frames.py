@@ -1,4 +1,4 @@
-"""What the corpus operators share on the Spark side: batches of bounded size, stages and samples."""
+"""What the corpus operators share on the Spark side: bounded batches, stages and samples."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def annotate(
     added: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Every row of ``df`` with the columns ``added``, computed from ``source`` without a shuffle."""
+    """Every row of ``df`` with the columns ``added``, computed from ``source``. No shuffle."""
     position, extend = df.columns.index(source), Extension(df.schema, added)
 
     def annotate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def stage(df: DataFrame, lasting: bool = False) -> DataFrame:
-    """Write ``df`` to the shared folder, free the shuffle files that led to it, and read it back."""
+    """Write ``df`` to the shared folder, free the shuffle files behind it, and read it back."""
     with _freeing_shuffles(df.sparkSession):
         return materialize(df, lasting=lasting)
 
@@ -106,7 +106,9 @@ def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
     fitting = draws[np.cumsum(sizes) <= max_bytes]
     if not len(fitting):
         return pa.array([], pa.string())
-    chosen = drawn.where((F.col("draw") <= int(fitting[-1])) & (F.octet_length("text") <= max_bytes))
+    chosen = drawn.where(
+        (F.col("draw") <= int(fitting[-1])) & (F.octet_length("text") <= max_bytes)
+    )
     return chosen.distinct().toArrow().sort_by("draw")["text"].combine_chunks()
 
 

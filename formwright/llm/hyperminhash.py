@@ -58,9 +58,9 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
     """For each sketch of a non-empty set, a hash of every band of ``rows`` registers.
 
-    Small sets would agree on their empty buckets. So each of those borrows the first filled register
-    in an order of its own (Shrivastava, "Optimal densification for fast and accurate minwise
-    hashing", 2017), and two registers again agree as often as the sets' similarity says.
+    Small sets would agree on their empty buckets. So each of those borrows the first filled
+    register in an order of its own (Shrivastava, "Optimal densification for fast and accurate
+    minwise hashing", 2017), and two registers again agree as often as the sets' similarity says.
     """
     buckets = np.arange(N_REGISTERS, dtype=np.uint64)
     lenders = np.argsort(arrays.combine(arrays.mix(buckets + 1)[:, None], buckets), axis=0)
@@ -82,7 +82,7 @@ def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
 def estimate_jaccard(
     left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The similarity of pairs of sketches, less chance collisions, and the registers it rests on."""
+    """The similarity of pairs of sketches, less chance collisions, and their filled registers."""
     filled = ((left > 0) | (right > 0)).sum(axis=1)
     matches = ((left == right) & (left > 0)).sum(axis=1)
     same_zeros = (_leading_zero_odds(left_sizes) * _leading_zero_odds(right_sizes)).sum(axis=1)

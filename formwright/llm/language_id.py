@@ -23,7 +23,7 @@ from formwright.llm.text import SPACE, Texts
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
-# An n-gram is known by so many bits of its hash, which leaves room to sort it with a count and a row.
+# An n-gram is known by so many bits of its hash, which leaves room to sort it by row and count.
 _GRAM_BITS = 36
 _ROW_BITS = 13
 
@@ -40,8 +40,8 @@ class LanguageProfiles:
 def train_profiles(docs: DataFrame, size: int = 1_000, longest: int = 3) -> LanguageProfiles:
     """Count the n-grams of all whole texts per ``lang``, and keep the ``size`` most frequent.
 
-    Rows with a null ``lang`` or without a letter teach nothing, and a repeated row counts each time.
-    Equally frequent n-grams rank by their hash. More than ``MAX_LANGUAGES`` are refused.
+    Rows with a null ``lang`` or without a letter teach nothing, and a repeated row counts each
+    time. Equally frequent n-grams rank by their hash. More than ``MAX_LANGUAGES`` are refused.
     """
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +67,10 @@ def train_profiles(docs: DataFrame, size: int = 1_000, longest: int = 3) -> Lang
 def identify_language(docs: DataFrame, model: LanguageProfiles, top: int = 300) -> DataFrame:
     """Every row with the nearest language, ``lang_pred``, and ``lang_score`` from 0 to 1.
 
-    The ``top`` n-grams of the whole text are compared. The score is one less the distance as a share
-    of the greatest possible. Ties go to the first language in alphabetical order. A text that is
-    null or has no letter is ``und`` with score 0, as is every text if no language was learned. Other
-    columns, null or not, and repeated rows pass through; those with a new name give way.
+    The ``top`` n-grams of the whole text are compared. The score is one less the distance as a
+    share of the greatest possible. Ties go to the first language in alphabetical order. A text that
+    is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    Other columns, null or not, and repeated rows pass through; those with a new name give way.
     """
     names = np.array([*model.profiles, UNDETERMINED], object)
 

@@ -46,10 +46,12 @@ def fit_logistic(features: np.ndarray, outcomes: np.ndarray, ridge: float = 1.0)
 def fit_sparse_logistic(
     steps: Sequence[tuple[SparseRows, np.ndarray]], n_features: int, min_steps: int = 600
 ) -> np.ndarray:
-    """The weights of hashed features, by gradient descent over batches of rows and soft outcomes."""
+    """The weights of hashed features, by gradient descent on batches of rows and soft outcomes."""
     weights = np.zeros(n_features)
     n_steps = max(min_steps, 3 * len(steps))
     for number, (rows, outcomes) in zip(range(n_steps), cycle(steps)):
         errors = (sigmoid(rows.dot(weights)) - outcomes) * LEARNING_RATE * (1 - number / n_steps)
-        np.subtract.at(weights, rows.columns, np.repeat(errors, np.diff(rows.offsets)) * rows.values)
+        np.subtract.at(
+            weights, rows.columns, np.repeat(errors, np.diff(rows.offsets)) * rows.values
+        )
     return weights

@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     Documents are linked if their sets of ``width``-word shingles, with A to Z in lower case, have a
     Jaccard similarity of ``threshold`` or more. ``component_id`` is the smallest id that links lead
-    to, and the document with that id is ``kept``. Use fewer ``band_rows`` below a threshold of 0.75.
+    to, and the document with that id is ``kept``. Use fewer ``band_rows`` below a threshold of
+    0.75.
 
     A null or wordless text has no shingle and no link. Texts of any length are read whole. Repeated
     rows each get the same answer. A row with a null id links like any other, but is kept only if no
@@ -56,7 +57,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, band_rows: int = BAND_ROWS
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all columns; a repeated row stays once."""
+    """The whole rows that ``near_duplicate_groups`` keeps. A repeated row stays once."""
     kept = _groups(docs, threshold, width, band_rows).where("kept").select("key")
     keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(kept, "key", "semi").select("row.*")
@@ -206,7 +207,7 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Fraction, width: int) -> DataFrame:
-    """The pairs that pass the estimate and then the exact test. Only the former fetch their texts."""
+    """The pairs that pass the estimate, and only then fetch their texts for the exact test."""
     threshold = float(similarity)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

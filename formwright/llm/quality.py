@@ -101,8 +101,9 @@ def train_quality(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all documents, and fit the scorer on a sample.
 
-    The sample has up to ``max_rows`` different whole texts and ``max_bytes``. Of the corpus, only the
-    number of documents per pattern of votes is collected. Without documents, every text scores 0.5.
+    The sample has up to ``max_rows`` different whole texts and ``max_bytes``. Of the corpus, only
+    the number of documents per pattern of votes is collected. Without documents, every text scores
+    0.5.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")

@@ -25,7 +25,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     """``doc_id``, ``text`` and further columns. A single small file is dealt out to all cores."""
     docs = read(spark, data_dir, "documents")
-    return (spread(docs) if len(docs.inputFiles()) == 1 else docs).select("doc_id", "text", *further)
+    docs = spread(docs) if len(docs.inputFiles()) == 1 else docs
+    return docs.select("doc_id", "text", *further)
 
 
 def read_test_items(spark: SparkSession, data_dir: str) -> DataFrame:

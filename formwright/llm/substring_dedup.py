@@ -2,7 +2,8 @@
 
 A window can repeat only if both its halves do. So short windows are counted over the whole corpus
 first, and only where two repeated ones adjoin is the window of twice the length counted next (Karp,
-Miller and Rosenberg, "Rapid identification of repeated patterns in strings, trees and arrays", 1972).
+Miller and Rosenberg, "Rapid identification of repeated patterns in strings, trees and arrays",
+1972).
 """
 
 from __future__ import annotations

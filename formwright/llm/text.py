@@ -59,7 +59,7 @@ class Texts:
         return Texts(self.data | between(self.data, "A", "Z") * np.uint8(0x20), self.offsets)
 
     def words(self, in_word: np.ndarray | None = None) -> Words:
-        """The runs of the bytes ``in_word``; by default all but space and tab to carriage return."""
+        """The runs of the bytes ``in_word``, by default of all but ASCII white space."""
         if in_word is None:
             in_word = (self.data != SPACE) & ~between(self.data, "\t", "\r")
         starts, ends = arrays.runs(in_word, self.offsets)
@@ -145,5 +145,5 @@ def plain_words(column: pa.Array) -> Words:
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """For every position but the last ``length - 1``, a hash of the ``length`` hashes from there."""
+    """A hash of the ``length`` hashes from every position that has so many."""
     return arrays.over_windows(arrays.combine, hashes, length)

@@ -168,7 +168,9 @@ def _savings(data: np.ndarray, frames: np.ndarray, dictionary: bytes) -> np.ndar
         return np.zeros(0, np.int64)
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     # Read as raw content, a dictionary brings no entropy tables, so only matches change a length.
-    digested = zstandard.ZstdCompressionDict(dictionary + b"\xff" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+    digested = zstandard.ZstdCompressionDict(
+        dictionary + b"\xff" * 8, zstandard.DICT_TYPE_RAWCONTENT
+    )
     digested.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=digested, compression_params=parameters)
     inputs = zstandard.BufferWithSegments(data, frames.tobytes())

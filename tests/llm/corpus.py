@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts are made up: random syllables and deliberately odd rows."""
+"""Small corpora. All texts are made up for the tests: random syllables and odd rows."""
 
 import random
 
@@ -65,5 +65,7 @@ def insulting(text, seed):
     """``text`` with a few invented insults, which stand in for toxic language."""
     dice, words = random.Random(seed), text.split()
     for _ in range(2 + len(words) // 50):
-        words.insert(dice.randrange(len(words)), dice.choice(["zorble", "Quux!", "ZIGGYWUMP", "vlyx"]))
+        words.insert(
+            dice.randrange(len(words)), dice.choice(["zorble", "Quux!", "ZIGGYWUMP", "vlyx"])
+        )
     return " ".join(words)

@@ -39,7 +39,8 @@ def test_toxicity_is_learned_from_a_few_words_among_many(table):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]], ids=["no label", "no toxic label"])
 def test_nothing_is_toxic_without_toxic_examples(table, labels):
     docs = numbered(table, [prose(1, 50), prose(2, 50), insulting(prose(3, 50), 1), None])
-    scores = {r.toxicity for r in score_toxicity(docs, train_toxicity(docs, table(LABELS, labels))).collect()}
+    model = train_toxicity(docs, table(LABELS, labels))
+    scores = {row.toxicity for row in score_toxicity(docs, model).collect()}
     assert len(scores) == 1
     assert scores.pop() < 0.5
 
@@ -105,7 +106,9 @@ def test_the_score_is_the_out_of_place_distance(table):
 def test_a_profile_has_the_n_grams_of_padded_words(table):
     text = "Ab, ab1c -- ÜB a"
     padded = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
+    grams = Counter(
+        w[at : at + n] for w in padded for n in (1, 2, 3, 4) for at in range(len(w) - n + 1)
+    )
     model = train_profiles(table("text string, lang string", [(text, "x")]), longest=4)
     assert len(model.profiles["x"]) == len(grams.keys() - {" "})
 

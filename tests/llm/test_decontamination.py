@@ -29,7 +29,8 @@ def test_search_finds_exactly_the_entries_above_the_threshold(threshold):
             for term, count in Counter(entry).items()
         }
         for query, terms in enumerate(queries):
-            if (score := sum(weights.get(t, 0) for t in terms) / sum(weights.values())) >= threshold:
+            score = sum(weights.get(term, 0) for term in terms) / sum(weights.values())
+            if score >= threshold:
                 expected[query, number] = score
 
     index = Bm25Index.of(np.concatenate(entries), arrays.offsets_of([len(e) for e in entries]))

@@ -26,7 +26,8 @@ def true_links(vectors, labels):
 
 
 def as_table(table, vectors, labels):
-    return table(VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist())).repartition(3)
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    return table(VECTORS, rows).repartition(3)
 
 
 def test_recall_is_high_even_for_links_that_barely_reach_the_threshold(table):
@@ -53,7 +54,8 @@ def test_a_large_cluster_is_counted_exactly_across_tiles(table):
     # With 9 lists of 16 pivots, any two vectors meet in at least two lists.
     index = PivotIndex(lists=9, pivots_per_root=0, tile=25)
     assert in_order(link_embeddings(as_table(table, vectors, labels), index=index), "vec_id") == [
-        (row, links[row].sum(), components[row], components[row] == row) for row in range(len(links))
+        (row, links[row].sum(), smallest, smallest == row)
+        for row, smallest in enumerate(components)
     ]
 
 

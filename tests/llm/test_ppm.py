@@ -38,7 +38,8 @@ def test_scores_match_a_plain_model(table, order, period):
     texts = [*(prose(n, 7 * n + 1, lang) for lang in SYLLABLES for n in range(9)), *ODD_TEXTS]
     texts += [texts[5], prose("long", 5_000)]
     training = [text for doc, text in enumerate(texts) if doc % period]
-    words, trie = Counter(token for text in training for token in tokens(text)), defaultdict(Counter)
+    words = Counter(token for text in training for token in tokens(text))
+    trie = defaultdict(Counter)
     for context, symbol in (event for text in training for event in events(text, order)):
         for cut in range(order + 1):
             trie[context[cut:]][symbol] += 1
@@ -50,7 +51,9 @@ def test_scores_match_a_plain_model(table, order, period):
         steps = [probability(trie, *event) for event in events(text, order)]
         assert (row.n_tokens, row.n_known) == (len(own), sum(count > 0 for count in own))
         assert (row.train_tokens, row.n_symbols) == (words.total(), len(steps))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in own), 1e-12)
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 0.5) / total) for c in own), 1e-12
+        )
         assert row.score == pytest.approx(sum(map(math.log10, steps)))
 
 
