@@ -68,11 +68,12 @@ def normalize_csv_enrolments_to_3nf(
 def normalize_csv_without_schema(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Take rolls and stocktakes to 3NF from key and dependencies alone; returns their rows as text."""
+    """Take rolls and stocktakes to 3NF from key and dependencies alone; returns rows as text."""
     folder, archives = output or new_folder(spark, "inferred"), (ENROLMENT_FILES, STOCK_FILES)
 
     def final_rows(archive: Archive) -> DataFrame:
-        declared, path = replace(archive.content.declared, lists=None), archive.unpack(spark, data_dir)
+        declared = replace(archive.content.declared, lists=None)
+        path = archive.unpack(spark, data_dir)
         target = f"{folder}/{archive.name}"
         result = normalize_csv(spark, path, declared, 3, target, on_violation="report")
         return rows_as_text(result.tables, archive.content.columns)

@@ -60,5 +60,7 @@ def find_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         EXAM_SLOTS: [EXAM_SLOTS.declared.key, "examiner"],
         ENROLMENTS: [ROLL_KEY, "professor_email", ("first_name", "last_name")],
     }
-    found = map_together(spark, lambda of: case_collisions(of.read(spark, data_dir), keys[of]), keys)
+    found = map_together(
+        spark, lambda of: case_collisions(of.read(spark, data_dir), keys[of]), keys
+    )
     return union_labelled({dataset.name: rows for dataset, rows in zip(keys, found)})

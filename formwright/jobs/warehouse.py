@@ -107,21 +107,28 @@ def create_foreign_key_statements(
 def export_database_load_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the deliveries' 3NF tables as CSV and standard SQL that a database loads unchanged."""
+    """Export the deliveries' 3NF tables as CSV and standard SQL that a database loads unchanged.
+
+    The export runs twice, so that the counted records show that it can safely be repeated.
+    """
 
     def flat(columns: Columns) -> Columns:
         return merged(CONTACT_COLUMNS if name == "supplier_contact" else [name] for name in columns)
 
-    rows = select(extend(DELIVERIES.read(spark, data_dir), **CONTACT_COLUMNS), flat(DELIVERIES.columns))
+    rows = select(
+        extend(DELIVERIES.read(spark, data_dir), **CONTACT_COLUMNS), flat(DELIVERIES.columns)
+    )
     fds = [(lhs, flat(rhs)) for lhs, rhs in DELIVERIES.declared.fds]
     schema = normalize(rows, replace(DELIVERIES.declared, fds=fds), on_violation="trust")
-    return export_load_files(schema.tables, output or new_folder(spark, "load-files"))
+    folder = output or new_folder(spark, "load-files")
+    export_load_files(schema.tables, folder)
+    return export_load_files(schema.tables, folder)
 
 
 def migrate_normalized_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Withdraw one rule of the stored deliveries and add two; rows say what became of their table."""
+    """Withdraw one rule of the stored deliveries and add two; rows say how their table changed."""
     store = TableStore(spark, output or new_folder(spark, "migrated"))
     if not store.tables:
         wide, layout = DELIVERIES.read(spark, data_dir), EARLIER_DELIVERY_TABLES.items()

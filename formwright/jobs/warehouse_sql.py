@@ -261,7 +261,8 @@ _MIGRATED_ROWS = sql.union(
 
 MIGRATED_DELIVERIES = f"""
 WITH folded AS (SELECT d.* EXCLUDE (chilled), i.chilled FROM deliveries AS d
-    JOIN {sql.distinct("deliveries", "ingredient,chilled")} AS i ON {sql.same("d", "i", "ingredient")})
+    JOIN {sql.distinct("deliveries", "ingredient,chilled")} AS i
+    ON {sql.same("d", "i", "ingredient")})
 SELECT table_name, action, delivery_id, shop_id, shop_name, town, district, province, supplier_id,
     ingredient, chilled, quantity, unit_price
 FROM ({_MIGRATED_ROWS})"""

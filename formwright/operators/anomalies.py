@@ -21,8 +21,8 @@ def copies_left_stale(
     """The facts whose latest change has reached only some of their copies in a wide table.
 
     Returns ``lhs``, the current fact in the dependencies' columns, ``n_rows``, the distinct rows
-    with its left value, and ``stale_rows``, those of them that still say something else. A fact that
-    no row holds, as when the changed row has since been deleted, is no such anomaly.
+    with its left value, and ``stale_rows``, those of them that still say something else. A fact
+    that no row holds, as when the changed row has since been deleted, is no such anomaly.
     """
     fds = fds_on(df, fds)
     current = latest(memberships(changes, fds, keep=version), [TAG, "_group"], version)

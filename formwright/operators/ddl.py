@@ -119,6 +119,8 @@ def _standard_type(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"{_standard_type(data_type.elementType)} ARRAY"
     if isinstance(data_type, StructType):
-        fields = (f"{_delimited(field.name)} {_standard_type(field.dataType)}" for field in data_type)
+        fields = (
+            f"{_delimited(field.name)} {_standard_type(field.dataType)}" for field in data_type
+        )
         return f"ROW({', '.join(fields)})"
     return _STANDARD_TYPES.get(data_type.simpleString(), data_type.simpleString().upper())

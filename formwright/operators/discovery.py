@@ -114,7 +114,8 @@ def find_near_fds(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
         low = set(smallest(name)) - measured[name].keys()
         rules = set(smallest(name)) - low
         high = {columns - gap - {name} for gap in minimal_hitting_sets(rules)}
-        return low | {lhs for lhs in high if any(part < lhs for part in low)} - measured[name].keys()
+        wider = {lhs for lhs in high if any(part < lhs for part in low)}
+        return low | (wider - measured[name].keys())
 
     while claims := [
         Dependency(shared(df.columns, lhs), name) for name in df.columns for lhs in still_open(name)
@@ -163,7 +164,7 @@ def score_fds(rows: DataFrame, fds: Dependencies) -> DataFrame:
 
 
 def _groups_of(rows: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
-    """``group_sizes``, with one count of value combinations for dependencies on the same columns."""
+    """``group_sizes``; dependencies on the same columns share a count of value combinations."""
     combos = list(dict.fromkeys(shared(rows.columns, fd.columns) for fd in fds))
     counts = aggregate_projections(rows, combos, _rows="count(*)")
     return sum_up_variants(retag(counts, combos, [fd.columns for fd in fds]), fds)

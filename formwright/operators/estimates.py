@@ -8,7 +8,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import array, fingerprint, literal, named_struct, quote, quoted
+from formwright.functions.sql import array, fingerprint, literal, quote, quoted
 from formwright.model import Columns, as_columns, merged, require_columns
 from formwright.operators.profiling import text_columns
 from formwright.operators.relational import aggregate, extend, select
@@ -24,7 +24,7 @@ NEARLY_EQUAL = 1.04
 # A frequent-items sketch of this size miscounts by at most 0.04% of the rows.
 TRACKED_VALUES = 10_000
 
-# The root of the number of tasks that scan a very large table, so that both merges are equally wide.
+# About the root of the number of tasks that scan a very large table, which balances both merges.
 TASKS_PER_MERGE = 512
 
 

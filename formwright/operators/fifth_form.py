@@ -41,8 +41,8 @@ class SearchUnfinished(RuntimeError):
 class SplitSearch:
     """The needed splits of ``df`` and of its projections.
 
-    With a declared ``key`` of one column, only splits in two can remove redundancy, so no others are
-    tried (Darwen, Date and Fagin, "A normal form for preventing redundant tuples in relational
+    With a declared ``key`` of one column, only splits in two can remove redundancy, so no others
+    are tried (Darwen, Date and Fagin, "A normal form for preventing redundant tuples in relational
     databases", 2012). A search that needs more than ``max_joins`` raises ``SearchUnfinished``.
     """
 
@@ -187,7 +187,7 @@ def _widest(column_sets: Iterable[ColumnSet]) -> Pieces:
 
 
 def _widest_needed(pieces: Pieces, keys: Sequence[ColumnSet], seen: set) -> Iterator[Pieces]:
-    """The ways to narrow ``pieces`` until no two share a key: one keeps it, and the rest break it."""
+    """The ways to narrow ``pieces`` until no two share a key: one keeps it, the rest break it."""
     if pieces in seen:
         return
     seen.add(pieces)

@@ -10,7 +10,13 @@ from pyspark.sql.types import DataType, LongType, StringType
 
 from formwright.functions.sql import any_null, as_text, literal
 from formwright.model import Relation, as_columns, require_columns, without
-from formwright.operators.relational import aggregate, cells_of_distinct_rows, extend, select, union_all
+from formwright.operators.relational import (
+    aggregate,
+    cells_of_distinct_rows,
+    extend,
+    select,
+    union_all,
+)
 from formwright.operators.tagging import TAG, constant_per_tag, per_tag, tag_rows
 
 KEY_TYPES = (LongType(), StringType())

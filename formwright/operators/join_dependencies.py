@@ -3,8 +3,8 @@
 Each division of the columns into three non-empty blocks gives three pieces, the unions of two
 blocks. Any two of these pieces, or all three, are a candidate. That covers every split in two and
 every cyclic split in three whose pieces have no column common to all. Three to six columns have 4,
-24, 100 and 360 candidates, each with a row in the report. To normalize a table of any width, without
-sizing every candidate, use ``fifth_form.SplitSearch``.
+24, 100 and 360 candidates, each with a row in the report. To normalize a table of any width,
+without sizing every candidate, use ``fifth_form.SplitSearch``.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def deduplicate(df: DataFrame, count_as: str | None = None) -> DataFrame:
 
 
 def cells_of_distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """``columns`` once per distinct row of ``df``. Its other cells are shuffled as a 128-bit hash."""
+    """``columns`` once per distinct row of ``df``. The other cells travel as a 128-bit hash."""
     columns = as_columns(columns)
     require_columns(df, columns)
     others = [df.schema[name] for name in without(df.columns, columns)]

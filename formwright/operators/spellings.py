@@ -34,8 +34,12 @@ def case_collisions(df: DataFrame, keys: Iterable[Iterable[str]]) -> DataFrame:
     def folded(cells: pa.Array) -> pa.Array:
         texts = cells.flatten().dictionary_encode()
         wide = pc.invert(pc.string_is_ascii(texts.dictionary))
-        decomposed = (unicodedata.normalize("NFD", t.as_py()) for t in texts.dictionary.filter(wide))
-        matched = pa.array([unicodedata.normalize("NFD", t.casefold()) for t in decomposed], "string")
+        decomposed = (
+            unicodedata.normalize("NFD", t.as_py()) for t in texts.dictionary.filter(wide)
+        )
+        matched = pa.array(
+            [unicodedata.normalize("NFD", t.casefold()) for t in decomposed], "string"
+        )
         forms = pc.replace_with_mask(pc.ascii_lower(texts.dictionary), wide, matched)
         offsets = pc.subtract(cells.offsets, cells.offsets[0])
         return pa.ListArray.from_arrays(offsets, forms.take(texts.indices))

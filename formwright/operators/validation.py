@@ -112,7 +112,7 @@ def verify_unique_key(relation: Relation) -> Finding:
 
 
 def primary_key_faults(relation: Relation) -> tuple[int, int]:
-    """What a database would refuse: the key values that repeat, and the rows with a null in theirs."""
+    """What a database would refuse: the key values that repeat, and the rows with a null key."""
     keys = aggregate(relation.df, relation.key, _rows="count(*)")
     with_nulls = f"coalesce(sum(IF({any_null(relation.key)}, _rows, 0)), 0)"
     return tuple(keys.selectExpr("count_if(_rows > 1)", with_nulls).first())

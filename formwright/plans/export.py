@@ -1,4 +1,4 @@
-"""Export normalized tables as files and statements that a relational database imports as they are."""
+"""Export normalized tables as files and statements that a relational database takes unchanged."""
 
 from __future__ import annotations
 
@@ -26,9 +26,10 @@ def export_load_files(
 ) -> DataFrame:
     """Write each table as CSV to ``<folder>/<form>/<table>``, in place of an earlier export.
 
-    ``<folder>/<form>/create_tables.sql`` creates the tables in standard SQL. Rows that their primary
-    key would refuse go to ``<folder>/set_aside``, with the reason 'null_key' or 'shared_key'. Returns
-    ``table_name, path, held_rows, file_rows, ddl``, with ``file_rows`` counted under that path.
+    ``<folder>/<form>/create_tables.sql`` creates the tables in standard SQL. Rows that their
+    primary key would refuse go to ``<folder>/set_aside``, with the reason 'null_key' or
+    'shared_key'. Returns ``table_name, path, held_rows, file_rows, ddl``, with ``file_rows``
+    counted under that path.
     """
     spark = relations[0].df.sparkSession
     if nested := [table.name for table in relations if not fits_csv(table.df.schema)]:

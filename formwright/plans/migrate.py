@@ -49,10 +49,11 @@ def migrate(store: TableStore, added: Dependencies = (), withdrawn: Dependencies
             findings.append(_add(tables, fd))
 
         def stored(table: Relation) -> StoredTable:
-            return store.tables[table.name] if table is before.get(table.name) else store.write(table)
+            is_kept = table is before.get(table.name)
+            return store.tables[table.name] if is_kept else store.write(table)
 
         actions = {
-            name: "created" if name not in before else "kept" if own is before[name] else "rewritten"
+            name: ("kept" if own is before[name] else "rewritten") if name in before else "created"
             for name, own in tables.items()
         }
         outcome = {"request": request, "actions": actions, "findings": list(map(asdict, findings))}
@@ -68,7 +69,7 @@ def migrate(store: TableStore, added: Dependencies = (), withdrawn: Dependencies
 
 
 def _withdraw(tables: Tables, fd: Dependency) -> None:
-    """Join the rule's facts to the table that refers to them. Nothing happens if it has no table."""
+    """Join the rule's facts, if they have a table, to the table that refers to them."""
     owners = [table for table in _holding(tables, fd.columns) if set(table.key) == set(fd.lhs)]
     hosts = [table for table in _holding(tables, fd.lhs) if table not in owners]
     if not owners or not hosts:

@@ -39,9 +39,9 @@ class Output:
     """Where and how a normalization is written.
 
     ``every_stage=False`` writes only the target form. ``resume=True`` keeps the stages that earlier
-    runs of the same job completed on the same rows. ``should_stop(form, table_name)`` is asked before
-    each table is written, for example to end a run when its time slot is over. ``dialect`` is that of
-    the ``CREATE TABLE`` statements.
+    runs of the same job completed on the same rows. ``should_stop(form, table_name)`` is asked
+    before each table is written, for example to end a run when its time slot is over. ``dialect``
+    is that of the ``CREATE TABLE`` statements.
     """
 
     folder: str
@@ -61,7 +61,7 @@ class RunStopped(RuntimeError):
 
 
 class StageWriter:
-    """One run on an output folder. It knows a stage of its own by ``job`` and the ``source`` rows."""
+    """One run on an output folder. It recognizes its stages by ``job`` and the ``source`` rows."""
 
     def __init__(self, source: DataFrame, output: Output, job: str, forms: Sequence[NormalForm]):
         self._source = source
@@ -109,7 +109,9 @@ class StageWriter:
                 for table in stage.relations:
                     submit = (followers if table in firsts else pool).submit
                     writes.append(submit(self._write, store, stage.form, table, firsts.get(table)))
-                commit = followers.submit(self._commit, store, stage, writes, commits[-1:], checksum)
+                commit = followers.submit(
+                    self._commit, store, stage, writes, commits[-1:], checksum
+                )
                 commits.append(commit)
                 firsts = dict.fromkeys(stage.relations, commit) | firsts
         return passed + [commit.result() for commit in commits]

@@ -81,8 +81,12 @@ def scan_records(
         place = f"array_position({literal([name.lower() for name in schema.names])}, name)"
         misplaced = f"filter({header}, (name, at) -> {place} NOT IN (0, at + 1))"
         faults.append((f"size({misplaced}) > 0", "'are in another order'"))
-    typed = _typed(records, schema, null_tokens, _fault=f"IF(_is_header, {first_match(faults)}, NULL)")
-    stored, found = materialize_measuring(typed, fault="min(_fault || ' in the header of ' || _file)")
+    typed = _typed(
+        records, schema, null_tokens, _fault=f"IF(_is_header, {first_match(faults)}, NULL)"
+    )
+    stored, found = materialize_measuring(
+        typed, fault="min(_fault || ' in the header of ' || _file)"
+    )
     if found.get("fault"):
         raise ValueError(f"column names {found['fault']}")
     rejected = stored.where(f"_status IN {_REASONS}")

@@ -44,7 +44,9 @@ def write_files(df: DataFrame, folder: str, file_format: str) -> None:
     options = dict(_CSV) if file_format == "csv" else {}
     if file_format == "csv" and len(df.columns) == 1:
         options["nullValue"] = _NULL_MARK  # A lone null would be a blank line, which is no record.
-    writer = df.hint("rebalance", RANGE).write.partitionBy(RANGE) if RANGE in df.columns else df.write
+    writer = df.write
+    if RANGE in df.columns:
+        writer = df.hint("rebalance", RANGE).write.partitionBy(RANGE)
     writer.save(folder, format=file_format, **options)
 
 

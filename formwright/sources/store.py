@@ -4,7 +4,8 @@ Rows always go into a new folder under ``<folder>/_parts/``. A numbered JSON fil
 ``<folder>/_commits/`` then lists the folders that make up each table, with its schema and key.
 Readers follow the newest commit, so a job that dies midway changes nothing, and tables can be
 rewritten from themselves. An *export* also serves readers that know nothing of commits: it moves
-each table to ``<folder>/<table>/``. Nothing is ever deleted; ``obsolete_folders`` names what may go.
+each table to ``<folder>/<table>/``. Nothing is ever deleted; ``obsolete_folders`` names what may
+go.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ class TableStore:
         self.commit(map_together(self.spark, self.write, relations), **notes)
 
     def export(self, relations: Iterable[Relation], **notes: Any) -> None:
-        """``replace``, with each table's files, and no others, directly in ``<folder>/<table>/``."""
+        """``replace``, with each table's files, and no others, right in ``<folder>/<table>/``."""
         self.commit_export(map_together(self.spark, self.write, relations), **notes)
 
     def update(

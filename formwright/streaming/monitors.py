@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from formwright.functions.sql import literal, quote, struct_of
+from formwright.functions.sql import quote, struct_of
 from formwright.model import (
     Columns,
     Dependencies,
@@ -152,7 +152,9 @@ class DailyDependencyCheck:
 
     def recount(self, ranges: Sequence[int]) -> DataFrame:
         """The rows of ``days`` for some ranges, summed up from their stored groups alone."""
-        return self._sum_up(self._groups.read().where(f"{RANGE} IN ({', '.join(map(str, ranges))})"))
+        return self._sum_up(
+            self._groups.read().where(f"{RANGE} IN ({', '.join(map(str, ranges))})")
+        )
 
     def _count_groups(self, events: DataFrame) -> DataFrame:
         """A group has several right sides exactly if its smallest and its greatest differ."""

@@ -29,9 +29,9 @@ MAX_RANGES = 1024
 class CsvFolderTables:
     """The 3NF tables, without list tables, of all CSV files that have arrived; each row once.
 
-    ``declared`` must name its list columns, so that every batch yields the same tables. A table whose
-    key starts with an integer is stored in ranges of ``ids_per_range``. Ids tend to grow with time,
-    so a batch is compared with few ranges, and a late file adds only its own.
+    ``declared`` must name its list columns, so that every batch yields the same tables. A table
+    whose key starts with an integer is stored in ranges of ``ids_per_range``. Ids tend to grow with
+    time, so a batch is compared with few ranges, and a late file adds only its own.
     """
 
     def __init__(
@@ -80,7 +80,9 @@ class CsvFolderTables:
         tables = self._split(scan.rows)
         if self._store.tables:
             nearby = self.stored_near(scan.rows)
-            tables = [table.with_rows(rows_not_in(table.df, nearby[table.name])) for table in tables]
+            tables = [
+                table.with_rows(rows_not_in(table.df, nearby[table.name])) for table in tables
+            ]
         placed = [t.with_rows(extend(t.df, **{RANGE: self._range_of(t)})) for t in tables]
         return [*placed, rejected_table(scan)]
 

@@ -66,7 +66,7 @@ def test_awkward_fields_in_mixed_encodings_and_line_ends(scan, tmp_path):
 
 def test_compressed_files_are_read_at_any_size(scan, tmp_path):
     text = 'id,name\n1,"two\nlines"\n2,é\n'.encode("latin-1")
-    for name, pack in {"a.csv": bytes, "b.csv.gz": gzip.compress, "c.csv.bz2": bz2.compress}.items():
+    for name, pack in {"a.csv": bytes, "b.csv.gz": gzip.compress, "c.bz2": bz2.compress}.items():
         (tmp_path / name).write_bytes(pack(text))
     has_rows(scan(tmp_path).rows, [(1, "two\nlines"), (2, "é")] * 3)
 
@@ -170,12 +170,12 @@ def test_written_text_comes_back_exactly_and_is_standard_csv(spark, table, tmp_p
     rows += [(None, None), ("", None), (None, "")]
     df = table("a string, b string", rows)
     store = TableStore(spark, str(tmp_path), "csv")
-    store.replace([Relation("pairs", df, ()), Relation("single", df.select("a"), ())])
+    store.export([Relation("pairs", df, ()), Relation("single", df.select("a"), ())])
     has_rows(store.read("pairs").df, rows)
     has_rows(store.read("single").df, [row[:1] for row in rows])
 
     records = []
-    for path in tmp_path.glob("pairs/*/*.csv"):
+    for path in tmp_path.glob("pairs/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             records += [(record["a"], record["b"]) for record in csv.DictReader(file)]
     assert Counter(records) == Counter((a or "", b or "") for a, b in rows)

@@ -21,7 +21,7 @@ def load(folder, report):
     database.execute((folder / "3NF" / "create_tables.sql").read_text())
     for row in report:
         options = "HEADER, ALLOW_QUOTED_NULLS false, AUTO_DETECT false, NEW_LINE '\\n'"
-        database.execute(f"""COPY "{row.table_name}" FROM '{folder / row.path}/*.csv' ({options})""")
+        database.execute(f"COPY {row.table_name} FROM '{folder / row.path}/*.csv' ({options})")
     return database
 
 
@@ -47,11 +47,13 @@ def test_a_database_loads_the_deliveries(spark, data_root, tmp_path):
     report = warehouse.export_database_load_files(spark, str(data_root / "sf0.01"), str(tmp_path))
     database = load(tmp_path, report := report.collect())
     for row in report:
-        assert database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone() == (row.file_rows,)
+        assert len(database.table(row.table_name)) == row.file_rows
 
 
 def test_standard_statements_run_for_nested_types_too(spark, table, data_root):
-    typed = table("a tinyint, b float, c double, d binary, e timestamp, f date, g array<string>", [])
+    typed = table(
+        "a tinyint, b float, c double, d binary, e timestamp, f date, g array<string>", []
+    )
     tables = third_normal_form(spark, str(data_root / "sf0.001"), DELIVERIES).tables
     database = duckdb.connect()
     for row in create_statements([*tables, Relation("typed", typed, "a")], "standard").collect():
@@ -63,12 +65,15 @@ def test_a_table_folder_holds_each_row_once_after_a_second_export(spark, data_ro
     for _ in range(2):
         rows = intake.csv_write_round_trip(spark, str(data_root / "sf0.001"), str(tmp_path))
     folder = str(tmp_path / "3NF" / "delivery_id_main_relation")
-    plain = spark.read.csv(folder, header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    plain = spark.read.csv(
+        folder, header=True, multiLine=True, escape='"', recursiveFileLookup=True
+    )
     assert plain.count() == rows.count()
 
 
 def test_a_table_folder_holds_each_row_once_after_a_resume(spark, data_root, tmp_path):
-    sizes = normalization.normalize_resume_after_stop(spark, str(data_root / "sf0.001"), str(tmp_path))
+    data_dir = str(data_root / "sf0.001")
+    sizes = normalization.normalize_resume_after_stop(spark, data_dir, str(tmp_path))
     for form, name, n_rows, _ in sizes.collect():
         assert len(duckdb.sql(f"FROM '{tmp_path / form / name}/**/*.parquet'")) == n_rows
 
@@ -88,8 +93,11 @@ def test_an_export_deletes_nothing_and_moves_only_its_own_folders(spark, table,
     has_rows(spark.read.parquet(str(tmp_path / "own")), [(3,)])
 
 
-def test_an_export_that_dies_while_moving_folders_can_be_repeated(spark, table, tmp_path, monkeypatch):
-    relations, publish = [Relation(name, table("n int", [(1,)]), "n") for name in "ab"], files.publish
+def test_an_export_that_dies_while_moving_folders_can_be_repeated(
+    spark, table, tmp_path, monkeypatch
+):
+    relations = [Relation(name, table("n int", [(1,)]), "n") for name in "ab"]
+    publish = files.publish
 
     def die_before_the_second_table(spark, draft, target):
         if target == str(tmp_path / "b"):

@@ -37,7 +37,9 @@ def needs_split(rows, columns):
 def assert_final(rows, columns, pieces):
     assert is_split(rows, columns, pieces)
     assert not any(needs_split(rows, piece) for piece in pieces)
-    assert not any(is_split(rows, columns, fewer) for fewer in combinations(pieces, len(pieces) - 1))
+    assert not any(
+        is_split(rows, columns, fewer) for fewer in combinations(pieces, len(pieces) - 1)
+    )
 
 
 def joined_from(seed, n_rows, pieces):
@@ -107,7 +109,8 @@ def test_the_deliveries_reach_the_fifth_form(spark, data_root, tmp_path):
 def test_the_exam_slots_fall_into_their_lists(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     tables = normalization.normalize_by_full_join_search(spark, data_dir).collect()
-    rows, letters = EXAM_SLOTS.read(spark, data_dir).collect(), dict(zip(EXAM_SLOTS.columns, "abcde"))
+    rows = EXAM_SLOTS.read(spark, data_dir).collect()
+    letters = dict(zip(EXAM_SLOTS.columns, "abcde"))
     pieces = {
         name: [letter for column, letter in letters.items() if column in name]
         for name in sorted({row.table_name for row in tables}, reverse=True)
@@ -116,4 +119,5 @@ def test_the_exam_slots_fall_into_their_lists(spark, data_root):
     assert_final(rows, "abcde", list(pieces.values()))
     for name, piece in pieces.items():
         stored = [row[1:] for row in tables if row.table_name == name]
-        assert len(stored) == len(values(rows, piece)) and values(stored, piece) == values(rows, piece)
+        assert values(stored, piece) == values(rows, piece)
+        assert len(stored) == len(set(stored))

@@ -16,8 +16,12 @@ def store(spark, table, tmp_path):
     store.replace(
         [
             Relation("members", table("id int, team string, desk int", members), "id"),
-            Relation("teams", table("team string, floor int, wing string, budget int", teams), "team"),
-            Relation("desks", table("desk int, lamp boolean", [(7, True), (7, None), (8, True)]), "desk"),
+            Relation(
+                "teams", table("team string, floor int, wing string, budget int", teams), "team"
+            ),
+            Relation(
+                "desks", table("desk int, lamp boolean", [(7, True), (7, None), (8, True)]), "desk"
+            ),
         ]
     )
     return store

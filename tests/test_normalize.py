@@ -26,7 +26,7 @@ from formwright.operators.plausibility import near_dependencies
 from formwright.plans.guarded import normalize_if_valid, normalize_majority, normalize_with_proof
 from formwright.plans.stages import RunStopped
 from formwright.plans.undeclared import normalize_undeclared, propose_declarations, propose_lists
-from tests.support import bag, has_rows, layout
+from tests.support import bag, has_rows, layout, random_rows
 
 # Made up for the test: the people and their loans.
 LOANS_CSV = """\

@@ -28,16 +28,20 @@ def test_an_update_anomaly_needs_both_a_current_and_a_stale_copy(table):
 
 
 def test_a_fact_is_lost_only_with_its_last_row(table):
-    rows = table(STAFF, [(1, "a", 1), (2, "a", 1), (3, None, 2), (3, None, 2), (4, None, 2), (5, "a", 9)])
+    rows = table(
+        STAFF, [(1, "a", 1), (2, "a", 1), (3, None, 2), (3, None, 2), (4, None, 2), (5, "a", 9)]
+    )
     lost = facts_lost_by_deletion(rows, table("id int", [(1,), (3,), (4,), (4,), (5,)]), TEAM_FLOOR)
     has_rows(lost, [("team", None, 2, 2), ("team", "a", 9, 1)])
 
 
 def test_the_latest_change_replaces_or_removes_all_rows_of_its_key(table):
     rows = table(STAFF, [(1, "a", 1), (1, "b", 1), (2, "a", 1), (3, "c", 3)])
-    changes = [(1, "new", 2, 2, False), (1, "old", 2, 1, True), (2, None, None, 1, True), (4, "d", 4, 1, None)]
+    changes = [(1, "new", 2, 2, False), (1, "old", 2, 1, True)]
+    changes += [(2, None, None, 1, True), (4, "d", 4, 1, None)]
     feed = table(f"{STAFF}, version int, gone boolean", changes)
-    has_rows(apply_changes(rows, feed, "id", ["version"], "gone"), [(1, "new", 2), (3, "c", 3), (4, "d", 4)])
+    changed = apply_changes(rows, feed, "id", ["version"], "gone")
+    has_rows(changed, [(1, "new", 2), (3, "c", 3), (4, "d", 4)])
 
 
 def test_conflicts_are_told_apart_by_their_cause(table):
@@ -55,20 +59,29 @@ def test_a_profile_counts_code_points_and_nulls(table):
     rows = table("id int, name string", [(1, "é" * 256), (1, None), (None, "")])
     has_rows(
         profile_schema([Relation("t", rows, "id")]),
-        [("t", "id", 1, "int", None, 1, True, 3, None), ("t", "name", 2, "string", 256, 1, False, 3, False)],
+        [
+            ("t", "id", 1, "int", None, 1, True, 3, None),
+            ("t", "name", 2, "string", 256, 1, False, 3, False),
+        ],
     )
 
 
 def test_a_dependency_holds_fails_or_is_untested_per_group(table):
     rows = [(1, 1, "a", 1), (1, 2, "a", 1), (2, 1, "a", 1), (2, 2, "a", None), (2, 3, "b", 1)]
     rows += [(3, 1, "a", 1), (3, 1, "a", 1)]
-    report = check_fd_per_group(table(f"site int, {STAFF}", rows), Dependency("team", "floor"), "site")
-    has_rows(report, [(1, 2, 1, 1, 0, "holds"), (2, 3, 2, 1, 1, "fails"), (3, 1, 1, 0, 0, "untested")])
+    report = check_fd_per_group(
+        table(f"site int, {STAFF}", rows), Dependency("team", "floor"), "site"
+    )
+    has_rows(
+        report, [(1, 2, 1, 1, 0, "holds"), (2, 3, 2, 1, 1, "fails"), (3, 1, 1, 0, 0, "untested")]
+    )
 
 
 def test_a_lossy_split_is_sized_per_left_value(table):
     rows = table(STAFF, [(1, "a", 1), (2, "a", 1), (3, "a", 2), (3, "a", 2), (4, None, None)])
-    has_rows(size_split(rows, Dependency("team", "floor")), [("a", 2, 3, 3, 6, 3), (None, 1, 1, 1, 1, 0)])
+    has_rows(
+        size_split(rows, Dependency("team", "floor")), [("a", 2, 3, 3, 6, 3), (None, 1, 1, 1, 1, 0)]
+    )
 
 
 def test_the_intake_report_counts_each_kind_of_record(table):
@@ -84,7 +97,8 @@ def test_the_intake_report_counts_each_kind_of_record(table):
 
 def test_only_case_and_unicode_form_collide(table):
     decomposed = "Rene\N{COMBINING ACUTE ACCENT}"
-    names = ["Weiß", "WEISS", "WEISS", "οδός", "ΟΔΌΣ", "RENÉ", decomposed, "Rene", "ＷＥＩＳＳ", "weiss ", "", None]
+    names = ["Weiß", "WEISS", "WEISS", "οδός", "ΟΔΌΣ", "RENÉ", decomposed]
+    names += ["Rene", "ＷＥＩＳＳ", "weiss ", "", None]
     rows = [(place // 2, name) for place, name in enumerate(names)] + [(0, "Weiß"), (None, "weiß")]
     has_rows(
         case_collisions(table("id int, name string", rows), ["name", ["id", "name"]]),
@@ -100,11 +114,14 @@ def test_only_case_and_unicode_form_collide(table):
             ("id,name", "0|Weiß", "0|WEISS", 2, 1),
         ],
     )
-    assert case_collisions(table("a string, b string", [("x|y", "z"), ("X", "y|z")]), [["a", "b"]]).isEmpty()
+    shifted = table("a string, b string", [("x|y", "z"), ("X", "y|z")])
+    assert case_collisions(shifted, [["a", "b"]]).isEmpty()
 
 
 def test_files_without_a_schema_are_compared_as_typed(spark, tmp_path):
-    records = ['007,1,2.5,TRUE,"{x, y}"', '+7,2,25e-1,true,"y,x"', "8,1,NULL,,", "9,1,1,true,z,surplus"]
+    records = [
+        '007,1,2.5,TRUE,"{x, y}"', '+7,2,25e-1,true,"y,x"', "8,1,NULL,,", "9,1,1,true,z,surplus"
+    ]
     (tmp_path / "stock.csv").write_text("\n".join(["item, shop,weight,cold,tags", *records]))
     declared = Declarations(["shop", "item"], [("item", ["weight", "cold", "tags"])])
     result = normalize_csv(spark, str(tmp_path / "stock.csv"), declared, 3, str(tmp_path / "out"))

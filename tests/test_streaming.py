@@ -127,21 +127,23 @@ def test_a_late_event_updates_its_own_day(spark, folder, send, capsys):
     schema = f"{EVENTS}, made timestamp_ntz, logged timestamp_ntz, gone boolean"
     columns = {"event_id": "id", "made_at": "made", "logged_at": "logged", "exempt": "gone"}
 
+    def job():
+        fd = Dependency("team", "floor")
+        return monitors.DailyDependencyCheck(spark, folder, schema, fd, **columns)
+
     def days_after(*events):
         rows = [
             (*event, datetime(2025, 1, day, 23), datetime(2025, 1, day, 23) + delay, gone)
             for *event, day, delay, gone in events
         ]
-        fd = Dependency("team", "floor")
-        job = monitors.DailyDependencyCheck(spark, folder, schema, fd, **columns)
-        return send(job, schema, rows).days()
+        return send(job(), schema, rows).days()
 
     punctual, second_day = (1, "a", 1, 1, timedelta(hours=1), False), (date(2025, 1, 2), 1, 0, 0, 0)
     days = days_after(punctual, (2, "a", 2, 2, timedelta(0), True))
     has_rows(days, [(date(2025, 1, 1), 1, 0, 1, 0), second_day])
     days = days_after(punctual, (3, "a", None, 1, timedelta(days=30), False))
     has_rows(days, [(date(2025, 1, 1), 2, 1, 1, 1), second_day])
-    job.recount([0]).explain("formatted")
+    job().recount([0]).explain("formatted")
     assert re.search(r"PartitionFilters: .*_range", capsys.readouterr().out)
 
 
