@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. The folder
 ``sf_dir`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. All stages but the
-last return the columns that they are given, further ones included. A null or empty text passes every
-stage and ends without tokens, a null in another column changes nothing, texts of any length are
-read whole, and an empty table gives an empty one.
+last return the columns that they are given, further ones included. A null or empty text passes
+every stage and ends without tokens, a null in another column changes nothing, texts of any length
+are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
