@@ -83,8 +83,9 @@ def link_embeddings(
             "copies - 1 + coalesce(links, 0) AS n_links",
             "coalesce(component, node) AS component",
         )
+        nodes = stage(nodes)
         smallest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        answers = stage(nodes.join(smallest, "component"), lasting=True)
+        answers = stage(nodes.join(stage(smallest), "component"), lasting=True)
     linked = usable.join(answers, "content").select("vec_id", "n_links", "component_id")
     result = linked.union(unusable.select("vec_id", F.lit(0), "vec_id"))
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -162,7 +163,7 @@ def _compare(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
     postings = nodes.select("node", "label", "length", pivot)
     lists = postings.groupBy(key).agg(F.ceil(F.count("*") / index.tile).alias("slices"))
     tiles = (
-        postings.join(lists, key)
+        postings.join(stage(lists), key)
         .selectExpr(
             "*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS met"
         )
