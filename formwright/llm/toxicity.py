@@ -39,9 +39,11 @@ PRIOR_WORDS = 64
 BATCH_BYTES = 4 * 2**20
 
 # A word sets toxic texts apart if it, or its stem, is so many times as frequent there, and if the
-# logarithm of the odds against that being chance is so high.
+# logarithm of the odds against that being chance is so high. One text supplies only so many uses,
+# which are never enough.
 TELLING_RATIO = 10
-TELLING_SURPRISE = 8
+TELLING_SURPRISE = 9
+USES_PER_TEXT = 3
 STEM_BYTES = 6
 
 # A deep search finds the longest match, which tells a whole word from a part of it.
@@ -205,17 +207,18 @@ def _telling(toxic_words: Words, ordinary_words: Words) -> np.ndarray:
     share, uses = len(toxic_uses) / (len(toxic_uses) + len(ordinary_uses)), toxic + ordinary
     surprise = toxic * np.log(toxic / uses / share)
     surprise += ordinary * np.log(np.maximum(ordinary, 1) / uses / (1 - share))
-    frequent = toxic / share >= TELLING_RATIO * ordinary / (1 - share)
+    frequent = (toxic / share >= TELLING_RATIO * ordinary / (1 - share)) & (toxic > USES_PER_TEXT)
     return np.isin(toxic_words.hashes(), words[frequent & (surprise >= TELLING_SURPRISE)])
 
 
 def _uses(words: Words) -> np.ndarray:
-    """A word's hash once per text in which it has new neighbours, so that copies add no weight."""
+    """A word's hash for each use between new neighbours, so that copies add no weight."""
     hashes = words.hashes()
     contexts = arrays.combine(arrays.combine(np.roll(hashes, 1), hashes), np.roll(hashes, -1))
     new = np.unique(contexts, return_index=True)[1]
     hashes, texts = hashes[new], arrays.owners(words.offsets)[new]
-    return hashes[arrays.classes(arrays.combine(hashes, texts.view(np.uint64)))[0]]
+    first, class_of = arrays.classes(arrays.combine(hashes, texts.view(np.uint64)))
+    return np.repeat(hashes[first], np.bincount(class_of).clip(max=USES_PER_TEXT))
 
 
 def _train_dictionary(words: Words) -> bytes:
