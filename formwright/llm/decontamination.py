@@ -12,7 +12,9 @@ so every leaked piece lies whole in some passage.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ INDEX_BYTES = 4 * 2**20
 
 _EVIDENCE = "score: double, question_overlap: double, answer_overlap: double, leaked: boolean"
 
+# A document, as the sorted hashes of its runs of any given number of words.
+Runs = Callable[[int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -146,12 +151,18 @@ class _Searcher:
         for passage, piece, score in self.index.search_all(passages, terms, self.rule.min_score):
             pair = passage >> 26, self.item_of[piece]
             best[pair] = max(score, best.get(pair, 0))
-        for (row, item), score in best.items():
+
+        @lru_cache(maxsize=8)
+        def runs_of(row: int, length: int) -> np.ndarray:
             own = hashes[words.offsets[row] : words.offsets[row + 1]]
-            hits[row].append((self.numbers[item], round(score, 9), *self._verify(item, own)))
+            return np.sort(window_hashes(own, length))
+
+        for (row, item), score in best.items():
+            verdict = self._verify(item, partial(runs_of, row))
+            hits[row].append((self.numbers[item], round(score, 9), *verdict))
         return [hits]
 
-    def _verify(self, item: int, document: np.ndarray) -> tuple[float, float, bool]:
+    def _verify(self, item: int, document: Runs) -> tuple[float, float, bool]:
         """The shares of question and answer that ``document`` has, and whether that is a leak."""
         rule, words = self.rule, self.hashes[self.offsets[item] : self.offsets[item + 1]]
         parts = np.split(words, [self.question_words[item]])
@@ -161,7 +172,8 @@ class _Searcher:
         return *shares, in_both or _found(words, document, rule.long_run) > 0
 
 
-def _found(words: np.ndarray, document: np.ndarray, run: int) -> int:
-    """How many of the words lie in ``run`` consecutive ones that the document has too."""
-    starts = np.flatnonzero(np.isin(window_hashes(words, run), window_hashes(document, run)))
-    return int(arrays.covered(starts, starts + run, len(words)).sum())
+def _found(words: np.ndarray, document: Runs, length: int) -> int:
+    """How many of the words lie in ``length`` consecutive ones that the document has too."""
+    wanted, present = window_hashes(words, length), document(length)
+    starts = np.flatnonzero(present.searchsorted(wanted, "right") > present.searchsorted(wanted))
+    return int(arrays.covered(starts, starts + length, len(words)).sum())

@@ -86,7 +86,11 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def stage(df: DataFrame, lasting: bool = False) -> DataFrame:
-    """Write ``df`` to the shared folder, free the shuffle files behind it, and read it back."""
+    """Write ``df`` to the shared folder, free the shuffle files behind it, and read it back.
+
+    A summary that is joined back to its rows is staged too. Spark can split the hot key of a join
+    only if both sides are shuffled for it, and would otherwise reuse the summary's own shuffle.
+    """
     with _freeing_shuffles(df.sparkSession):
         return materialize(df, lasting=lasting)
 
