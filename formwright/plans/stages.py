@@ -68,6 +68,10 @@ class StageWriter:
         self._spark = spark = source.sparkSession
         self._output = output
         self._forms = forms if output.every_stage else forms[-1:]
+        self._stores = {
+            form: TableStore(spark, f"{output.folder}/{form.label}", output.file_format)
+            for form in self._forms
+        }
         self._job = hashlib.sha256(job.encode()).hexdigest()
         self._run = len(files.list_names(spark, f"{output.folder}/_runs")) + 1
 
@@ -75,7 +79,7 @@ class StageWriter:
         """The leading stages that need not be written again."""
         stages: list[Stage] = []
         for form in self._forms if self._output.resume else ():
-            store = self._store(form)
+            store = self._stores[form]
             # A stage older than the one below it was derived from tables since replaced.
             if not store.tables or (stages and store.notes["run"] < stages[-1].run):
                 break
@@ -105,7 +109,7 @@ class StageWriter:
                 if not commits:
                     files.write_text(self._spark, f"{self._output.folder}/_runs/{self._run}", "")
                 # Whatever waits for an earlier step has its own pool, so that it holds up no write.
-                store, writes = self._store(stage.form), []
+                store, writes = self._stores[stage.form], []
                 for table in stage.relations:
                     submit = (followers if table in firsts else pool).submit
                     writes.append(submit(self._write, store, stage.form, table, firsts.get(table)))
@@ -122,17 +126,13 @@ class StageWriter:
         total = f"sum(CAST({fingerprint(self._source.columns)} AS DECIMAL(38, 0)))"
         return str(self._source.selectExpr(total).first()[0])
 
-    def _store(self, form: NormalForm) -> TableStore:
-        folder = f"{self._output.folder}/{form.label}"
-        return TableStore(self._spark, folder, self._output.file_format)
-
     def _write(
         self, store: TableStore, form: NormalForm, relation: Relation, first: Future[Stage] | None
     ) -> StoredTable:
         if self._output.should_stop and self._output.should_stop(form, relation.name):
             raise RunStopped(f"stopped before writing {relation.name} of {form.label}")
         if first:
-            relation = next(own for own in first.result().relations if own.name == relation.name)
+            return store.copy(self._stores[first.result().form], relation.name)
         return store.write(relation)
 
     def _commit(

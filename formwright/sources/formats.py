@@ -50,6 +50,15 @@ def write_files(df: DataFrame, folder: str, file_format: str) -> None:
     writer.save(folder, format=file_format, **options)
 
 
+def copy_csv(spark: SparkSession, folders: Sequence[str], target: str) -> None:
+    """Copy written CSV files line by line, unparsed. Each task copies one whole file."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", str(2**40))
+    session.read.text(list(folders), lineSep="\n").write.text(target, lineSep="\n")
+
+
 def read_files(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from formwright.model import Relation, merged, without
 from formwright.operators.profiling import width_measures
 from formwright.parallel import map_together
 from formwright.sources import files
-from formwright.sources.formats import PART, fits_csv, read_files, write_files
+from formwright.sources.formats import PART, copy_csv, fits_csv, read_files, write_files
 from formwright.sources.scratch import measuring
 
 # Folders per table beyond which listing them starts to cost more than rewriting some.
@@ -138,6 +138,14 @@ class TableStore:
             widths(),
         )
 
+    def copy(self, source: TableStore, name: str) -> StoredTable:
+        """``write`` for a table of another store, which keeps its files as they are if it can."""
+        table, folder = source.tables[name], self._new_part(name)
+        if not table.file_format == self.file_format == "csv":
+            return self.write(source.open(table))
+        copy_csv(self.spark, source.paths(table), f"{self.folder}/{folder}")
+        return replace(table, folders=[folder])
+
     def commit(self, tables: Iterable[StoredTable], **notes: Any) -> None:
         """Make written tables the current content, with notes that later runs can read."""
         tables = list(tables)
