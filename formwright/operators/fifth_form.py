@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
+from math import prod
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from formwright.functions.sql import fingerprint
 from formwright.model import Columns, JoinDependency, MultivaluedDependency, label, shared, without
 from formwright.operators.discovery import ColumnSet, find_agreements, minimal_hitting_sets
 from formwright.operators.estimates import sample_groups
+from formwright.operators.join_dependencies import FEW_VALUES
 from formwright.operators.joins import join_size
 from formwright.operators.relational import extend, project, select
 from formwright.operators.tagging import sums_per_tag
@@ -157,9 +159,10 @@ class SplitSearch:
             return sorted((self._variety[name] for name in piece), reverse=True)
 
         ordered = sorted(self._ordered(pieces), key=variety, reverse=True)
+        is_safe = prod(variety(without(columns, ordered[0]))) <= FEW_VALUES
 
         def rejoins(rows: DataFrame) -> bool:
-            rejoined = join_size([project(rows, piece) for piece in ordered])
+            rejoined = join_size([project(rows, piece) for piece in ordered], from_first=is_safe)
             sizes = rejoined.union(select(project(rows, columns), n_rows="count(*)")).collect()
             return sizes[0] == sizes[1]
 

@@ -47,11 +47,13 @@ def natural_join(pieces: Sequence[DataFrame]) -> DataFrame:
     return select(_join_core(core), merged(piece.columns for piece in pieces))
 
 
-def join_size(pieces: Sequence[DataFrame]) -> DataFrame:
+def join_size(pieces: Sequence[DataFrame], from_first: bool = False) -> DataFrame:
     """One row whose ``n_rows`` is the exact size of the natural join, which is not built.
 
     Each piece hands its neighbour only a count per shared value, so a join of trillions of rows is
-    sized in linear time (Yannakakis, "Algorithms for acyclic database schemes", 1981).
+    sized in linear time (Yannakakis, "Algorithms for acyclic database schemes", 1981). Pieces that
+    form cycles have to be joined. ``from_first`` simply extends the first of them by the others,
+    for a caller who knows that they add only a few values.
     """
 
     def multiply(host: DataFrame, ear: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def join_size(pieces: Sequence[DataFrame]) -> DataFrame:
     core = _fold_ears(counts, multiply)
     weights = [f"_weight_{position}" for position in range(len(core))]
     core = [piece.withColumnRenamed("_weight", name) for piece, name in zip(core, weights)]
-    return select(_join_core(core), n_rows=f"coalesce(sum({' * '.join(weights)}), 0)")
+    joined = _extend_first(core) if from_first else _join_core(core)
+    return select(joined, n_rows=f"coalesce(sum({' * '.join(weights)}), 0)")
 
 
 def _join_shared(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -95,8 +98,10 @@ def _fold_ears(
 
 
 def _join_core(pieces: Sequence[DataFrame]) -> DataFrame:
-    if len(pieces) == 3:
-        return _join_triangle(*pieces)
+    return _join_triangle(*pieces) if len(pieces) == 3 else _extend_first(pieces)
+
+
+def _extend_first(pieces: Sequence[DataFrame]) -> DataFrame:
     joined, *waiting = pieces
     while waiting:
         overlaps = [len(shared(joined.columns, piece.columns)) for piece in waiting]
