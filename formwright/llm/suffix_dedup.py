@@ -2,14 +2,16 @@
 
 1. Every window of the given length has an *anchor*: the start of its lowest-hashed core, a third
    of its length. Equal windows have the same core at the same offset, so the suffixes at anchors
-   stand for all others (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015).
+   stand for all others (Grabowski and Raniszewski, "Sampling the suffix array with minimizers",
+   2015).
 2. A census of the cores drops the anchors that occur once.
 3. The others are shuffled by their core, with the bytes of their windows. Each bucket sorts the
-   suffixes after its anchors and the reversed prefixes before them by deep-shallow sorting. A window
-   repeats if another anchor agrees far enough in both arrays.
+   suffixes after its anchors and the reversed prefixes before them by deep-shallow sorting.
+   A window repeats if another anchor agrees far enough in both arrays.
 
-A core can be too frequent for any one task, as in boilerplate. Its windows are spread over all
-tasks by their own fingerprints of over 96 bits and counted there, so none goes unjudged.
+A core can be too frequent for any one task, as in boilerplate. The bytes around such *crowded*
+anchors are set aside in step 3, and their windows are spread over all tasks by fingerprints of over
+96 bits and counted there, so none goes unjudged.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -35,9 +38,10 @@ SUFFIXES_AT_ONCE = 2**15
 BYTES_AT_ONCE = 2**15
 
 CROWDED_WINDOWS = Census("crowded windows", cap=2)
-SORTED_RANGES = "sorted ranges"
+REPEATED_RANGES = "repeated ranges"
 
-CONTEXT = "block long, bucket long, anchors array<int>, before int, context binary"
+# The places of equal contexts in a block, the bytes before the anchor, and all the bytes.
+CONTEXT = "anchors array<int>, before int, text binary"
 
 
 def remove_repeated_bytes(
@@ -58,21 +62,25 @@ def remove_repeated_bytes(
     sampler = _Sampler(length, Census("cores", cap=crowd))
     blocks = Blocks.of(docs, block_bytes)
     n_anchors = 2 * blocks.n_bytes // (sampler.slack + 2)
-
-    blocks, n_crowded = take_census(blocks, sampler.census, sampler.core_keys, n_anchors)
-    n_buckets = bucket_count(blocks, n_anchors, SUFFIXES_PER_BUCKET)
-    contexts = blocks.map(partial(_contexts, sampler=sampler, n_buckets=n_buckets), CONTEXT)
+    counted, n_crowded = take_census(blocks, sampler.census, sampler.core_keys, n_anchors)
 
     def sort_bucket(bucket: pa.Table) -> pa.Table:
-        return _repeated_ranges(bucket, sampler)
+        crowded, contexts = bucket["crowded"], bucket.drop_columns("crowded")
+        notes = _sorted_ranges(contexts.filter(pc.invert(crowded)), sampler)
+        return pa.concat_tables([notes, contexts.filter(crowded)], promote_options="default")
 
-    ranges = stage(contexts.groupBy("bucket").applyInArrow(sort_bucket, NOTE))
+    n_buckets = bucket_count(blocks, n_anchors, SUFFIXES_PER_BUCKET)
+    contexts = counted.map(
+        partial(_contexts, sampler=sampler, n_buckets=n_buckets),
+        f"block long, bucket long, {CONTEXT}, crowded boolean",
+    )
+    results = stage(contexts.groupBy("bucket").applyInArrow(sort_bucket, f"{NOTE}, {CONTEXT}"))
+    notes = results.where("text IS NULL").select("block", "bucket", "note")
     if n_crowded:
-        n_windows = n_crowded * (sampler.slack + 1)
-        blocks, _ = take_census(blocks, CROWDED_WINDOWS, sampler.crowded_keys, n_windows)
-    return blocks.with_notes(SORTED_RANGES, ranges).annotate(
-        partial(_cut, sampler=sampler),
-        f"n_bytes long, n_removed long, removed_spans {SPANS}, kept binary",
+        crowded = Blocks.of(results.where("text IS NOT NULL").drop("note"), block_bytes // 4)
+        notes = notes.union(stage(_counted_ranges(crowded, length)))
+    return blocks.with_notes(REPEATED_RANGES, notes).annotate(
+        _cut, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept binary"
     )
 
 
@@ -119,27 +127,6 @@ class _Sampler:
     def core_keys(self, block: Block) -> Keys:
         return (self.anchors(block.texts).cores,)
 
-    def counted(self, block: Block) -> tuple[_Anchors, np.ndarray]:
-        """The anchors of a block, and how often the corpus has the core of each as an anchor."""
-        anchors = self.anchors(block.texts)
-        return anchors, self.census.counts(block, (anchors.cores,))
-
-    def crowded(self, block: Block) -> tuple[np.ndarray, Keys]:
-        """Starts and fingerprints of the windows whose core is too frequent for one task."""
-        starts, data = np.zeros(0, np.int64), block.texts.data
-        if (block.note(self.census.topic, self.census.dtype) == self.census.cap).any():
-            anchors, counts = self.counted(block)
-            chosen = counts == self.census.cap
-            sizes = (anchors.ends - anchors.starts)[chosen] - self.length + 1
-            starts = arrays.ranges(anchors.starts[chosen], sizes)
-
-        needed = np.flatnonzero(arrays.covered(starts, starts + self.length, len(data)))
-        data, places = data[needed], np.searchsorted(needed, starts)
-        return starts, tuple(_string_hashes(data, self.length, seed)[places] for seed in (1, 2))
-
-    def crowded_keys(self, block: Block) -> Keys:
-        return self.crowded(block)[1]
-
 
 def _string_hashes(data: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """A hash of the ``length`` bytes from every position that has so many."""
@@ -161,8 +148,10 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 def _contexts(block: Block, sampler: _Sampler, n_buckets: int) -> pa.Table:
     """The bytes around each anchor that may repeat. Equal contexts travel as one row."""
     data = block.texts.data
-    anchors, counts = sampler.counted(block)
-    chosen = np.flatnonzero((counts > 1) & (counts < sampler.census.cap))
+    anchors = sampler.anchors(block.texts)
+    counts = sampler.census.counts(block, (anchors.cores,))
+    chosen, crowded = np.flatnonzero(counts > 1), counts == sampler.census.cap
+    salted = anchors.cores.view(np.int64) + crowded * (block.number + anchors.positions)
     tables = []
     for part in np.array_split(chosen, len(chosen) // SUFFIXES_AT_ONCE + 1):
         starts, sizes = anchors.starts[part], anchors.ends[part] - anchors.starts[part]
@@ -174,10 +163,11 @@ def _contexts(block: Block, sampler: _Sampler, n_buckets: int) -> pa.Table:
         first = members[offsets[:-1]]
         columns = {
             "block": np.full(len(first), block.number),
-            "bucket": anchors.cores[first].view(np.int64) % n_buckets,
+            "bucket": salted[first] % n_buckets,
             "anchors": arrays.as_lists(anchors.positions[members].astype(np.int32), offsets),
             "before": (anchors.positions[first] - anchors.starts[first]).astype(np.int32),
-            "context": contexts.dictionary,
+            "text": contexts.dictionary,
+            "crowded": crowded[first],
         }
         tables.append(pa.table(columns))
     return pa.concat_tables(tables)
@@ -186,7 +176,7 @@ def _contexts(block: Block, sampler: _Sampler, n_buckets: int) -> pa.Table:
 def _rows(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, longest: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Strings of ``data`` as matrix rows, padded with zeros to whole octets, and their true cells."""
+    """Strings of ``data`` as matrix rows, padded with zeros to whole octets, and the real cells."""
     width = 8 * (longest // 8 + 1)
     filled = np.arange(width) < sizes[:, None]
     rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
@@ -194,59 +184,75 @@ def _rows(
     return rows, filled
 
 
-def _repeated_ranges(bucket: pa.Table, sampler: _Sampler) -> pa.Table:
+def _sorted_ranges(bucket: pa.Table, sampler: _Sampler) -> pa.Table:
     """Notes with the start and end of the repeated windows around each anchor of a bucket."""
-    data, offsets = arrays.from_binaries(bucket["context"], np.uint8)
+    data, offsets = arrays.from_binaries(bucket["text"], np.uint8)
     before = bucket["before"].to_numpy().astype(np.int64)
     at, after = offsets[:-1] + before, np.diff(offsets) - before
-    anchors = bucket["anchors"].combine_chunks()
-    copies = anchors.value_lengths().to_numpy()
+    copies = pc.list_value_length(bucket["anchors"]).to_numpy()
     forward = sort_suffixes(_rows(data, at, after, sampler.length)[0])
     backward = sort_suffixes(_rows(data[::-1], len(data) - at, before, sampler.slack)[0])
 
-    # The windows of one anchor all overlap, so the outermost repeated ones bound what is cut.
-    most_lead, least_lead = np.full(len(at), -1), np.full(len(at), sampler.slack)
+    first, last = np.full((2, len(at)), -1)
     for lead in range(sampler.slack + 1):
         fits = np.flatnonzero((before >= lead) & (after >= sampler.length - lead))
         left, right = _intervals(*backward, lead), _intervals(*forward, sampler.length - lead)
         shared = pd.Index(left[fits] * (len(at) + 1) + right[fits]).duplicated(keep=False)
         repeated = fits[shared | (copies[fits] > 1)]
-        most_lead[repeated] = lead
-        least_lead[repeated] = np.minimum(least_lead[repeated], lead)
+        first[repeated] = before[repeated] - lead
+        last[repeated] = np.maximum(last[repeated], first[repeated])
+    return _notes(bucket, first, last + sampler.length)
+
+
+def _counted_ranges(contexts: Blocks, length: int) -> DataFrame:
+    """The same notes for crowded anchors, from a census of all their windows."""
 
-    row, positions = np.repeat(np.arange(len(at)), copies), anchors.flatten().to_numpy()
-    blocks = bucket["block"].to_numpy()[row]
-    cut = np.flatnonzero(most_lead[row] >= 0)
+    def n_windows(block: Block) -> np.ndarray:
+        return np.diff(block.texts.offsets) - length + 1
+
+    def keys_of(block: Block) -> Keys:
+        starts = arrays.ranges(block.texts.offsets[:-1], n_windows(block))
+        return tuple(_string_hashes(block.texts.data, length, seed)[starts] for seed in (1, 2))
+
+    def find_ranges(block: Block) -> pa.Table:
+        copies = np.repeat(block.rows["anchors"].value_lengths().to_numpy(), n_windows(block))
+        repeats = (CROWDED_WINDOWS.counts(block, keys_of(block)) > 1) | (copies > 1)
+        starts, rows = arrays.ranges(0, n_windows(block)), arrays.offsets_of(n_windows(block))[:-1]
+        first = np.minimum.reduceat(np.where(repeats, starts, length), rows)
+        last = np.maximum.reduceat(np.where(repeats, starts, -1), rows)
+        return _notes(pa.table(block.rows), np.minimum(first, last), last + length)
+
+    counted, _ = take_census(contexts, CROWDED_WINDOWS, keys_of, contexts.n_bytes)
+    return counted.map(find_ranges, NOTE)
+
+
+def _notes(contexts: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Tell the blocks which range of each context repeats; none does where the start is negative.
+
+    The windows of one anchor all overlap, so the outermost repeated ones bound a single range.
+    """
+    anchors = contexts["anchors"].combine_chunks()
+    row = pc.list_parent_indices(anchors).to_numpy()
+    origins = anchors.flatten().to_numpy() - contexts["before"].to_numpy()[row]
+    ranges = np.column_stack([origins + starts[row], origins + ends[row]]).astype(np.uint32)
+    blocks, cut = contexts["block"].to_numpy()[row], np.flatnonzero(starts[row] >= 0)
     cut = cut[np.argsort(blocks[cut])]
-    starts, ends = positions - most_lead[row], positions - least_lead[row] + sampler.length
-    ranges = np.column_stack([starts[cut], ends[cut]]).astype(np.uint32).ravel()
     numbers, sizes = arrays.tally(blocks[cut])
-    return pa.table(
-        {
-            "block": numbers,
-            "bucket": np.full(len(numbers), bucket["bucket"][0].as_py()),
-            "note": arrays.as_binaries(ranges, arrays.offsets_of(2 * sizes)),
-        }
-    )
+    notes = arrays.as_binaries(ranges[cut].ravel(), arrays.offsets_of(2 * sizes))
+    return pa.table({"block": numbers, "bucket": np.zeros_like(numbers), "note": notes})
 
 
 def _intervals(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
-    """A number for each suffix that is equal for those which agree in their first ``depth`` bytes."""
+    """A number for each suffix, equal for those that agree in their first ``depth`` bytes."""
     numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(common < depth)
     return numbers
 
 
-def _cut(block: Block, sampler: _Sampler) -> NewColumns:
+def _cut(block: Block) -> NewColumns:
     texts = block.texts
-    ranges = block.note(SORTED_RANGES, np.uint32).astype(np.int64)
-    crowded, keys = sampler.crowded(block)
-    crowded = crowded[CROWDED_WINDOWS.counts(block, keys) > 1]
-    removed = arrays.covered(
-        np.append(ranges[0::2], crowded),
-        np.append(ranges[1::2], crowded + sampler.length),
-        len(texts.data),
-    )
+    ranges = block.note(REPEATED_RANGES, np.uint32).astype(np.int64)
+    removed = arrays.covered(ranges[0::2], ranges[1::2], len(texts.data))
     starts, ends = arrays.runs(removed, texts.offsets)
     kept, sizes = texts.without(starts, ends), np.diff(texts.offsets)
     return [sizes, sizes - np.diff(kept.offsets), texts.spans(starts, ends), kept.column()]
