@@ -1,4 +1,4 @@
-"""Answer, for every hash key of every block, how often the corpus has it or what a table says of it.
+"""Tell every block how often the corpus has each of its hash keys, or what a table says of them.
 
 A block sends each distinct key once, so a key that fills a third of the corpus costs one entry per
 block. Keys go in ascending order to the bucket that owns their hash range. The answers come back in
@@ -23,6 +23,9 @@ from formwright.llm.frames import shuffle_partitions, stage, stage_measuring
 
 KEYS_PER_BUCKET = 2**20
 
+# Beyond so many buckets, a block's messages get too short to be worth their envelopes.
+SHORT_MESSAGE_BUCKETS = 2**10
+
 # One array of 64-bit hashes, or two independent ones where a chance match would be an error.
 Keys = tuple[np.ndarray, ...]
 
@@ -51,7 +54,7 @@ class Census:
 def take_census(
     blocks: Blocks, census: Census, keys_of: Callable[[Block], Keys], n_keys: int
 ) -> tuple[Blocks, int]:
-    """Count about ``n_keys`` keys. Returns the informed blocks and how many answers reach the cap."""
+    """Count about ``n_keys`` keys. Returns the informed blocks, and the answers at the cap."""
     n_buckets = bucket_count(blocks, n_keys, KEYS_PER_BUCKET)
 
     def ask(block: Block) -> pa.Table:
@@ -75,7 +78,7 @@ def take_census(
         checks, _ = arrays.from_binaries(asked["checks"], np.uint64)
         counts, _ = arrays.from_binaries(asked["counts"], census.dtype)
         class_of = arrays.classes(checks, keys)[1] if len(checks) else arrays.classes(keys)[1]
-        totals = np.minimum(np.bincount(class_of, counts), census.cap).astype(census.dtype)[class_of]
+        totals = np.bincount(class_of, counts).clip(max=census.cap).astype(census.dtype)[class_of]
         at_cap = pa.array(arrays.sums(totals == census.cap, offsets))
         return _reply(asked, totals, offsets).append_column("at_cap", at_cap)
 
@@ -105,13 +108,15 @@ def look_up(
     n_keys: int,
     table: DataFrame,
     n_rows: int,
-) -> Blocks:
-    """Tell the blocks the values of about ``n_keys`` keys, from a table of about ``n_rows`` rows.
+) -> DataFrame:
+    """Notes with the values of about ``n_keys`` keys, from a table of about ``n_rows`` rows.
 
-    The table is cut into buckets by its own size. The blocks are dealt into as many stripes as keep
-    the questions to one bucket within a task's memory, and each stripe gets a copy of the bucket.
+    Table and questions are cut into buckets that fit a task. Where the questions alone would call
+    for very many, the blocks are dealt into stripes instead, and each stripe gets a copy of the
+    table. All copies together have about a sixteenth as many rows as there are keys, at most.
     """
-    n_buckets = bucket_count(blocks, n_rows, KEYS_PER_BUCKET // 16)
+    load = max(16 * n_rows, min(n_keys, SHORT_MESSAGE_BUCKETS * KEYS_PER_BUCKET))
+    n_buckets = bucket_count(blocks, load, KEYS_PER_BUCKET)
     n_stripes = max(1, math.ceil(n_keys / n_buckets / KEYS_PER_BUCKET))
 
     def ask(block: Block) -> pa.Table:
@@ -133,10 +138,12 @@ def look_up(
 
     asked = blocks.map(ask, "block long, bucket long, hashes binary")
     asked = asked.withColumn("stripe", F.pmod(F.hash("block"), F.lit(n_stripes)))
-    known = table.select("key", "value").mapInArrow(deal_table, "bucket long, hash long, value double")
+    known = table.select("key", "value").mapInArrow(
+        deal_table, "bucket long, hash long, value double"
+    )
     known = known.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
     paired = asked.groupBy("bucket", "stripe").cogroup(known.groupBy("bucket", "stripe"))
-    return blocks.with_notes(lookup.topic, stage(paired.applyInArrow(answer_bucket, NOTE)))
+    return stage(paired.applyInArrow(answer_bucket, NOTE))
 
 
 def bucket_count(blocks: Blocks, n_items: int, per_bucket: int) -> int:

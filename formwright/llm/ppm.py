@@ -58,7 +58,9 @@ def score_documents(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    marked = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
+    marked = docs.select(
+        "doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training")
+    )
     grams_of = partial(_grams, order=order)
     with short_lived_tables(docs.sparkSession):
         blocks = Blocks.of(marked, block_bytes)
@@ -73,12 +75,14 @@ def score_documents(
             ends=f"sum(IF(unit & 255 = {BOUNDARY}, count, 0))",
         )
         n_texts, n_keys = trie["ends"], blocks.n_bytes // BYTES_PER_WORD
+        informed = blocks
         for lookup, units_of, table, n_rows in (
             (WORD_COUNTS, _words, words, vocabulary["size"]),
             (CODE_LENGTHS, grams_of, stage(code_lengths(grams, order)), trie["size"]),
         ):
             keys_of = partial(_keys, units_of=units_of)
-            blocks = look_up(blocks, lookup, keys_of, n_keys, table, n_rows)
+            notes = look_up(blocks, lookup, keys_of, n_keys, table, n_rows)
+            informed = informed.with_notes(lookup.topic, notes)
 
         compute = partial(
             _score,
@@ -88,7 +92,8 @@ def score_documents(
             n_distinct=vocabulary["size"] + (n_texts > 0),
         )
         added = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        return stage(blocks.annotate(compute, f"{added}, n_symbols long").drop("text"), lasting=True)
+        scored = informed.annotate(compute, f"{added}, n_symbols long")
+        return stage(scored.drop("text"), lasting=True)
 
 
 def code_lengths(grams: DataFrame, order: int) -> DataFrame:
@@ -106,11 +111,13 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
     # An escape rules out all symbols of its node, and with them their counts in the parent.
     parent = f"{_last_bytes('context', 'greatest(depth - 1, 0)')} AS parent"
     above = edges.selectExpr("depth + 1 AS depth", "context AS parent", "symbol", "seen AS above")
-    nodes = (
+    nodes = stage(
         edges.selectExpr("*", parent)
         .join(above, ["depth", "parent", "symbol"], "left")
         .groupBy("depth", "context")
-        .agg(F.sum("seen").alias("total"), F.count("*").alias("kinds"), F.sum("above").alias("above"))
+        .agg(
+            F.sum("seen").alias("total"), F.count("*").alias("kinds"), F.sum("above").alias("above")
+        )
     )
 
     longer = Window.partitionBy("unit").orderBy(F.desc("depth"))
@@ -150,7 +157,8 @@ def _grams(words: Words, order: int) -> Units:
     sizes = np.diff(spaced.offsets) + 1
     ends = np.cumsum(sizes + 7)
     symbols = np.full(ends[-1], BOUNDARY, np.uint8)
-    symbols[arrays.covered(ends - sizes, ends - 1, len(symbols))] = spaced.data.clip(max=BOUNDARY - 1)
+    is_text = arrays.covered(ends - sizes, ends - 1, len(symbols))
+    symbols[is_text] = spaced.data.clip(max=BOUNDARY - 1)
     octets = np.ndarray(len(symbols) - 7, ">u8", symbols, strides=(1,))
     grams = octets[arrays.covered(ends - sizes, ends, len(symbols))[7:]].astype(np.uint64)
     grams &= np.uint64(N_SYMBOLS ** (order + 1) - 1)
@@ -168,7 +176,9 @@ def _count(blocks: Blocks, units_of: Callable[[Words], Units]) -> DataFrame:
         units, offsets = units_of(block.texts.lowered().words())
         is_training = block.rows["is_training"].to_numpy(zero_copy_only=False)
         codes, distinct = pd.factorize(units.view(np.int64))
-        counts = np.bincount(codes[np.repeat(is_training, np.diff(offsets))], minlength=len(distinct))
+        counts = np.bincount(
+            codes[np.repeat(is_training, np.diff(offsets))], minlength=len(distinct)
+        )
         return pa.table({"unit": distinct, "count": counts})
 
     counted = blocks.map(count_block, "unit long, count long")
