@@ -34,13 +34,18 @@ USABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. More ``lists`` and fewer ``shared`` pivots find more links."""
+    """The shape of the index. More ``lists`` and fewer ``shared`` pivots find more links.
+
+    Pivots are at least ``spacing`` times as far apart as linked vectors may be. Otherwise a large
+    group of near copies would hold many pivots, and noise would scatter it over their lists.
+    """
 
     signature: int = 16
     lists: int = 6
     shared: int = 3
     pivots_per_root: float = 4
     max_pivots: int = 2**15
+    spacing: float = 2
     tile: int = 512
 
 
@@ -71,7 +76,8 @@ def link_embeddings(
             count="count(*)",
             length="max(size(embedding))",
         )
-        pivots = _sample_pivots(nodes, measured["count"], measured["length"], index)
+        sample = _sample(nodes, measured["count"], measured["length"], index)
+        pivots = _spaced_out(sample, min(index.spacing * math.acos(threshold), math.pi))
         found = stage(_compare(stage(_with_signatures(nodes, pivots, index)), threshold, index))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -135,13 +141,22 @@ def _batch_size(others: np.ndarray) -> int:
     return 2**28 // max(len(others), 2**8)
 
 
-def _sample_pivots(nodes: DataFrame, n_nodes: int, length: int, index: PivotIndex) -> np.ndarray:
+def _sample(nodes: DataFrame, n_nodes: int, length: int, index: PivotIndex) -> np.ndarray:
     wanted = max(index.signature, round(index.pivots_per_root * math.sqrt(n_nodes)))
     count = min(wanted, index.max_pivots, max(1, MAX_COMPONENTS // max(length, 1)))
     sample = nodes.orderBy("content").select("embedding").limit(count).toArrow()
     return _unit_rows(sample["embedding"], length)
 
 
+def _spaced_out(sample: np.ndarray, angle: float) -> np.ndarray:
+    """The vectors that are at least ``angle`` away from all earlier ones that stay."""
+    stays = np.ones(len(sample), bool)
+    for row, vector in enumerate(sample):
+        if stays[row]:
+            stays[row + 1 :] &= sample[row + 1 :] @ vector <= math.cos(angle)
+    return sample[stays]
+
+
 def _with_signatures(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
     size = min(index.signature, len(pivots))
 

@@ -51,7 +51,7 @@ def test_a_large_cluster_is_counted_exactly_across_tiles(table):
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     links = true_links(vectors, labels)
     components = smallest_reachable(len(links), np.argwhere(links).tolist())
-    # With 9 lists of 16 pivots, any two vectors meet in at least two lists.
+    # With 9 lists of at most 16 pivots, any two vectors meet in several lists.
     index = PivotIndex(lists=9, pivots_per_root=0, tile=25)
     assert in_order(link_embeddings(as_table(table, vectors, labels), index=index), "vec_id") == [
         (row, links[row].sum(), smallest, smallest == row)
@@ -59,6 +59,14 @@ def test_a_large_cluster_is_counted_exactly_across_tiles(table):
     ]
 
 
+def test_a_third_of_all_rows_as_near_copies_lose_no_link(table):
+    dice = np.random.default_rng(3)
+    copies = dice.normal(size=64) + 0.05 * dice.normal(size=(700, 64))
+    vectors = np.vstack([copies, dice.normal(size=(1_400, 64))])
+    linked = link_embeddings(as_table(table, vectors, np.zeros(2_100, int)))
+    assert [row.n_links for row in in_order(linked, "vec_id")] == [699] * 700 + [0] * 1_400
+
+
 def test_odd_vectors_link_with_nothing(table):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
