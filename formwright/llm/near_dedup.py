@@ -77,7 +77,7 @@ def _groups(docs: DataFrame, threshold: float, width: int, band_rows: int) -> Da
         members = rows.join(sets, "set", "left").withColumn("node", F.coalesce("node", "row"))
         members = stage(_with_component(members.select("key", "n_shingles", "node"), components))
         smallest = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
-        groups = members.join(smallest, "component").selectExpr(
+        groups = members.join(stage(smallest), "component").selectExpr(
             "key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept"
         )
         return stage(groups, lasting=True)
@@ -110,7 +110,7 @@ def _components(
 
     followers = _with_component(followers, components)
     spans = followers.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_open"))
-    unsettled = followers.join(spans.where("is_open"), "bucket").select("node", "component")
+    unsettled = followers.join(stage(spans.where("is_open")), "bucket").select("node", "component")
     unsettled, found = stage_measuring(unsettled.distinct(), nodes="count(*)")
     if not found["nodes"]:
         return components
@@ -137,7 +137,7 @@ def _shared_buckets(nodes: DataFrame, band_rows: int) -> DataFrame:
     bands = nodes.select("node", "registers").mapInArrow(each_band, "bucket long, node long")
     bands = stage(bands)
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return bands.join(sizes, "bucket")
+    return bands.join(stage(sizes), "bucket")
 
 
 def _with_leaders(seats: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _with_leaders(seats: DataFrame) -> DataFrame:
     met = seats.groupBy("node").agg(F.sum("size").alias("met"))
     ranked = seats.join(met, "node").groupBy("bucket")
     leaders = ranked.agg(F.expr("max_by(node, struct(met, -node)) AS leader"))
-    return seats.join(leaders, "bucket").drop("size")
+    return seats.join(stage(leaders), "bucket").drop("size")
 
 
 def _rare_shingles(nodes: DataFrame, similarity: Fraction, width: int) -> DataFrame:
