@@ -85,6 +85,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def boxed(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns in the struct ``row``, where no new column can clash."""
+    return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def unboxed(df: DataFrame) -> DataFrame:
+    """The columns that ``boxed`` was given, with the current ``text``."""
+    return df.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def stage(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder, free the shuffle files behind it, and read it back.
 

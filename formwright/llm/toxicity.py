@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwright.llm import arrays
-from formwright.llm.frames import NewColumns, annotate, sample_texts, stage
+from formwright.llm.frames import NewColumns, annotate, boxed, sample_texts, stage, unboxed
 from formwright.llm.linear import fit_logistic, sigmoid
 from formwright.llm.text import SPACE, Texts, Words, plain_words
 from formwright.sources.scratch import short_lived_tables
@@ -112,8 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose toxicity is below ``threshold``."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("toxicity") < threshold).select("row.*")
+    return unboxed(score_toxicity(boxed(docs), model).where(F.col("toxicity") < threshold))
 
 
 def _fit(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
