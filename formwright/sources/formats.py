@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, BinaryType, StructType
@@ -52,11 +53,8 @@ def write_files(df: DataFrame, folder: str, file_format: str) -> None:
 
 def copy_csv(spark: SparkSession, folders: Sequence[str], target: str) -> None:
     """Copy written CSV files line by line, unparsed. Each task copies one whole file."""
-    session = spark.newSession()
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    for setting in ("maxPartitionBytes", "openCostInBytes"):
-        session.conf.set(f"spark.sql.files.{setting}", str(2**40))
-    session.read.text(list(folders), lineSep="\n").write.text(target, lineSep="\n")
+    lines = _one_task_per_file(spark).read.text(list(folders), lineSep="\n")
+    lines.write.text(target, lineSep="\n")
 
 
 def read_files(
@@ -68,3 +66,16 @@ def read_files(
         options["basePath"] = folders[0].rpartition("/")[0]
     rows = spark.read.load(list(folders), format=file_format, schema=schema, **options)
     return rows.drop(PART) if RANGE in schema.names else rows
+
+
+@lru_cache(maxsize=4)
+def _one_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that neither splits files nor packs several into one task."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(setting) or not setting.startswith("spark."):
+            session.conf.set(setting, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", str(2**40))
+    return session
