@@ -76,8 +76,8 @@ def check_lossless_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         "supply_deals_5nf": (deals, DEAL_PAIRS),
         "supply_deals_two_pairs": (deals, [pair for pair in DEAL_PAIRS if "supplier_id" in pair]),
     }
-    verdicts = {name: check_lossless(table, pieces) for name, (table, pieces) in splits.items()}
-    return union_labelled(verdicts, "split_name")
+    verdicts = map_together(spark, lambda split: check_lossless(*split), splits.values())
+    return union_labelled(dict(zip(splits, verdicts)), "split_name")
 
 
 def list_spurious_rows(spark: SparkSession, data_dir: str) -> DataFrame:

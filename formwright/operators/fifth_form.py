@@ -22,8 +22,7 @@ from formwright.functions.sql import fingerprint
 from formwright.model import Columns, JoinDependency, MultivaluedDependency, label, shared, without
 from formwright.operators.discovery import ColumnSet, find_agreements, minimal_hitting_sets
 from formwright.operators.estimates import sample_groups
-from formwright.operators.join_dependencies import FEW_VALUES
-from formwright.operators.joins import join_size
+from formwright.operators.joins import FEW_VALUES, join_size
 from formwright.operators.relational import extend, project, select
 from formwright.operators.tagging import sums_per_tag
 from formwright.operators.validation import INCOMPLETE, combination_counts

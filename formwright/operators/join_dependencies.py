@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
-from formwright.operators.joins import join_on, natural_join
+from formwright.operators.joins import FEW_VALUES, join_on, natural_join
 from formwright.operators.relational import aggregate, extend, select, summary_table
 from formwright.operators.tagging import (
     TAG,
@@ -32,9 +32,6 @@ from formwright.sources.scratch import materialize
 # In a candidate of two pieces, the first block is the hinge: the columns that both pieces have.
 Blocks = tuple[Columns, Columns, Columns]
 
-# Bitmaps of up to this many values have so few words that no join order can blow up.
-FEW_VALUES = 1024
-
 
 def find_join_dependencies(df: DataFrame) -> DataFrame:
     """Every candidate: ``components, n_components, spurious_rows, holds, implied_by_keys``.

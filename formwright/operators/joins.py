@@ -6,32 +6,43 @@ otherwise adaptive execution splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formwright.functions.sql import all_of, quoted
-from formwright.model import merged, shared, without
-from formwright.operators.relational import aggregate, select
+from formwright.functions.sql import all_of, fingerprint, quote, quoted
+from formwright.model import Columns, merged, shared, without
+from formwright.operators.relational import aggregate, extend, project, select, union_all
+from formwright.parallel import map_together
+from formwright.sources.scratch import materialize
+
+# Bitmaps of up to this many values have so few words that no join order can blow up.
+FEW_VALUES = 1024
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, columns: Iterable[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, columns: Iterable[str], how: str = "inner", turn: int = 0
 ) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns, which appear once."""
+    """An inner, left, semi or anti join on equally named columns, which appear once.
+
+    Successive joins on the same columns share their partitions, and Spark then splits a hot key in
+    none of them. Give each another ``turn``, and it is shuffled and split by itself.
+    """
     columns = list(columns)
     if not columns:
         raise ValueError(f"no shared column connects {left.columns} with {right.columns}")
     # Spark sorts by a prefix of the first key, which a struct lacks, so its hash goes in front.
     structs = [name for name in columns[:1] if isinstance(left.schema[name].dataType, StructType)]
-    condition = all_of(
-        [f"xxhash64(_left.{name}) = xxhash64(_right.{name})" for name in quoted(structs)]
-        + [f"_left.{name} <=> _right.{name}" for name in quoted(columns)]
-    )
-    joined = left.alias("_left").join(right.alias("_right"), F.expr(condition), how)
+    keys = [f"xxhash64(_left.{name}) = xxhash64(_right.{name})" for name in quoted(structs)]
+    keys += [f"_left.{name} <=> _right.{name}" for name in quoted(columns)]
+    if turn:
+        first = quote(columns[0])
+        keys.append(f"nvl2(_left.{first}, {turn}, 0) = nvl2(_right.{first}, {turn}, 0)")
+    joined = left.alias("_left").join(right.alias("_right"), F.expr(all_of(keys)), how)
     if how in ("semi", "anti"):
         return joined
     added = quoted(without(right.columns, columns))
@@ -43,7 +54,13 @@ def natural_join(pieces: Sequence[DataFrame]) -> DataFrame:
 
     Raises ``ValueError`` if shared columns do not connect them, rather than multiply them.
     """
-    core = _fold_ears(pieces, _join_shared)
+    turns: dict[frozenset[str], Iterator[int]] = defaultdict(count)
+
+    def attach(host: DataFrame, ear: DataFrame) -> DataFrame:
+        on = shared(host.columns, ear.columns)
+        return join_on(host, ear, on, turn=next(turns[frozenset(on)]))
+
+    core = _fold_ears(pieces, attach)
     return select(_join_core(core), merged(piece.columns for piece in pieces))
 
 
@@ -51,27 +68,76 @@ def join_size(pieces: Sequence[DataFrame], from_first: bool = False) -> DataFram
     """One row whose ``n_rows`` is the exact size of the natural join, which is not built.
 
     Each piece hands its neighbour only a count per shared value, so a join of trillions of rows is
-    sized in linear time (Yannakakis, "Algorithms for acyclic database schemes", 1981). Pieces that
-    form cycles have to be joined. ``from_first`` simply extends the first of them by the others,
-    for a caller who knows that they add only a few values.
+    sized in linear time (Yannakakis, "Algorithms for acyclic database schemes", 1981). A cycle of
+    three pieces is counted with bitmaps, and longer ones have to be joined. ``from_first`` simply
+    extends the first piece of a cycle by the others, for a caller who knows that they add only a
+    few values.
     """
+    links = link_columns([piece.columns for piece in pieces])
+    counts = [aggregate(piece, own, _weight="count(*)") for piece, own in zip(pieces, links)]
+    return weighted_join_size(counts, from_first)
+
+
+def weighted_join_size(counts: Sequence[DataFrame], from_first: bool = False) -> DataFrame:
+    """``join_size`` from each piece's ``_weight``: its rows per value of its ``link_columns``."""
 
     def multiply(host: DataFrame, ear: DataFrame) -> DataFrame:
         columns = without(host.columns, ["_weight"])
         on = shared(columns, ear.columns)
-        factors = aggregate(ear, on, _factor="sum(_weight)")
+        factors = _summed_by(ear, on).withColumnRenamed("_weight", "_factor")
         return select(join_on(host, factors, on), columns, _weight="_weight * _factor")
 
-    holders = Counter(name for piece in pieces for name in piece.columns)
-    links = [name for name, n_pieces in holders.items() if n_pieces > 1]
-    counts = [
-        aggregate(piece, shared(piece.columns, links), _weight="count(*)") for piece in pieces
-    ]
     core = _fold_ears(counts, multiply)
+    if len(core) == 3 and not from_first:
+        return _triangle_size(core)
     weights = [f"_weight_{position}" for position in range(len(core))]
     core = [piece.withColumnRenamed("_weight", name) for piece, name in zip(core, weights)]
-    joined = _extend_first(core) if from_first else _join_core(core)
-    return select(joined, n_rows=f"coalesce(sum({' * '.join(weights)}), 0)")
+    return select(_extend_first(core), n_rows=f"coalesce(sum({' * '.join(weights)}), 0)")
+
+
+def link_columns(pieces: Sequence[Sequence[str]]) -> list[Columns]:
+    """For each piece, those of its columns that another piece has too."""
+    holders = Counter(name for piece in pieces for name in piece)
+    return [tuple(name for name in piece if holders[name] > 1) for piece in pieces]
+
+
+def _summed_by(counts: DataFrame, columns: Columns) -> DataFrame:
+    """One ``_weight`` per value of ``columns``. If there are no others, nothing is shuffled."""
+    if not without(counts.columns, [*columns, "_weight"]):
+        return counts
+    return aggregate(counts, columns, _weight="sum(_weight)")
+
+
+def _triangle_size(counts: Sequence[DataFrame]) -> DataFrame:
+    """The size of the join of three weighted pieces that overlap pairwise.
+
+    The corner with the fewest values becomes bitmaps on its two sides, one per weight. Each row of
+    the opposite side then meets 64 of those values at a time.
+    """
+    links = link_columns([without(piece.columns, ["_weight"]) for piece in counts])
+    corners = [without(links[at - 1], links[at]) for at in range(3)]
+    varieties = union_all(
+        select(counts[at - 1], n_values=f"approx_count_distinct({fingerprint(own)})", at=str(at))
+        for at, own in enumerate(corners)
+    )
+    n_values, at = min(varieties.collect())
+    base, first, second = (_summed_by(counts[at - step], links[at - step]) for step in range(3))
+    corner = corners[at]
+    numbers = materialize(extend(project(first, corner), _number="monotonically_increasing_id()"))
+
+    def bitmaps(side: DataFrame, name: str) -> DataFrame:
+        numbered = extend(join_on(side, numbers, corner), _word="_number DIV 64")
+        bits = {f"{name}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
+        words = aggregate(numbered, [*without(side.columns, corner), "_word"], **bits)
+        return words.withColumnRenamed("_weight", f"{name}_weight")
+
+    sides = [base, bitmaps(first, "_first"), bitmaps(second, "_second")]
+    if n_values <= FEW_VALUES:
+        joined = _extend_first(sides)
+    else:
+        joined = _join_triangle(*map_together(base.sparkSession, materialize, sides))
+    matches = "_weight * _first_weight * _second_weight * bit_count(_first_bits & _second_bits)"
+    return select(joined, n_rows=f"coalesce(sum({matches}), 0)")
 
 
 def _join_shared(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -6,9 +6,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import fingerprint, struct_of
+from formwright.functions.sql import all_of, fingerprint, struct_of
 from formwright.model import Columns, Dependency, merged, mvds_on
-from formwright.operators.joins import join_on, join_size, natural_join
+from formwright.operators.joins import (
+    join_on,
+    join_size,
+    link_columns,
+    natural_join,
+    weighted_join_size,
+)
 from formwright.operators.relational import (
     aggregate,
     diff_relations,
@@ -17,6 +23,7 @@ from formwright.operators.relational import (
     select,
     union_all,
 )
+from formwright.operators.tagging import distinct_counts, untag
 from formwright.operators.validation import INCOMPLETE, combination_counts
 from formwright.sources.scratch import materialize
 
@@ -29,22 +36,17 @@ def check_lossless(df: DataFrame, pieces: Sequence[DataFrame | Iterable[str]]) -
 
     A piece is a table, or a column list that stands for that projection of ``df``. The join is
     counted and not built. An original row is in it if every piece holds its part of the row,
-    which a projection does by construction.
+    which a projection does by construction. A split into projections reads ``df`` only once.
     """
-    tables = [piece for piece in pieces if isinstance(piece, DataFrame)]
     distinct = [
         piece.distinct() if isinstance(piece, DataFrame) else project(df, piece) for piece in pieces
     ]
     _require_cover(df, distinct)
 
-    rows = recovered = df.distinct()
-    for table in tables:
-        recovered = join_on(recovered, table.distinct(), table.columns, "semi")
-    counts = [select(join_size(distinct), _rejoined="n_rows")]
-    if tables:
-        counts += [select(rows, _original="1L"), select(recovered, _recovered="1L")]
+    if tables := [own for own, piece in zip(distinct, pieces) if isinstance(piece, DataFrame)]:
+        counts = [select(join_size(distinct), _rejoined="n_rows"), _recovered_rows(df, tables)]
     else:
-        counts += [select(rows, _original="1L", _recovered="1L")]
+        counts = _count_projections(df, [piece.columns for piece in distinct])
     names = ("_original", "_rejoined", "_recovered")
     sums = aggregate(union_all(counts), [], **{name: f"coalesce(sum({name}), 0)" for name in names})
     return select(
@@ -123,6 +125,25 @@ def missing_combinations(
     return select(join_on(combinations, project(rows, columns), columns, "anti"), columns)
 
 
+def _count_projections(df: DataFrame, components: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """The sizes of the join and of ``df``. Only counts per linking value are written, not rows."""
+    groupings = [*link_columns(components), ()]
+    counts = materialize(distinct_counts(df, groupings, _weight=[*components, df.columns]))
+    *weights, whole = (untag(counts, tag, [*own, "_weight"]) for tag, own in enumerate(groupings))
+    return [
+        select(weighted_join_size(weights), _rejoined="n_rows"),
+        select(whole, _original="_weight", _recovered="_weight"),
+    ]
+
+
+def _recovered_rows(df: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Per distinct row a 1 as ``_original``, and as ``_recovered`` if every table has its part."""
+    rows, flags = df.distinct(), [f"_held_{position}" for position in range(len(tables))]
+    for table, flag in zip(tables, flags):
+        rows = join_on(rows, extend(table, **{flag: "true"}), table.columns, "left")
+    return select(rows, _original="1L", _recovered=f"IF({all_of(flags)}, 1L, 0L)")
+
+
 def _one_strip(columns: Columns, n_strips: str) -> str:
     return f"pmod({fingerprint(columns)}, {n_strips})"
 

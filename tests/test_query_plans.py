@@ -9,6 +9,7 @@ from formwright.jobs.datasets import CAFE_ORDERS, third_normal_form
 from formwright.operators.conflicts import fd_violations
 from formwright.operators.estimates import estimate_heavy_values, estimate_pair_strengths
 from formwright.operators.joins import natural_join
+from formwright.operators.lossless import check_lossless
 from formwright.operators.relational import project
 from formwright.operators.validation import check_fds
 from formwright.parallel import spread
@@ -76,6 +77,30 @@ def test_the_partition_of_a_hot_key_is_split_when_pieces_are_joined(skewed, plan
     assert "skew=true" in plan_of(rejoined)
 
 
+@pytest.mark.parametrize(("place", "hot_joins"), [(0, 2), (2, 1)])
+def test_a_hot_key_is_split_in_successive_joins_on_it(skewed, plan_of, place, hot_joins):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    pieces = [skewed.selectExpr("team", f"-team AS {name}").distinct() for name in ("wing", "desk")]
+    pieces.insert(place, skewed)
+    rejoined = natural_join(pieces).selectExpr("count(*)", "sum(id + wing + desk)")
+    assert rejoined.collect()[0][0] == 200_000
+    assert plan_of(rejoined).split("== Initial Plan ==")[0].count("skew=true") == hot_joins
+
+
+def test_a_split_into_projections_is_judged_from_one_pass_over_the_rows(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(60).selectExpr("id % 3 AS a", "id % 4 AS b", "id % 5 AS c")
+    cycle = [["a", "b"], ["b", "c"], ["a", "c"]]
+    assert check_lossless(rows.mapInArrow(counted, rows.schema), cycle).first().lossless
+    assert rows_read.value == 60
+
+
 def test_the_partition_of_a_hot_group_is_split_when_conflicts_are_listed(skewed, plan_of):
     conflicts = fd_violations(skewed, [("team", "id")]).selectExpr("sum(id + n_rows + n_variants)")
     conflicts.collect()

@@ -79,3 +79,24 @@ def test_a_join_of_a_trillion_rows_is_sized_without_building_it(spark):
 def test_a_triangle_with_a_hot_value_on_every_corner_stays_linear(spark):
     star = spark.range(1, 100_001).selectExpr("stack(2, 0L, id, id, 0L)")
     assert natural_join([star.toDF(*names) for names in ("ab", "bc", "ac")]).count() == 0
+
+
+def test_a_triangle_with_a_hot_value_on_every_corner_is_sized_in_linear_time(spark):
+    star = spark.range(100_001).selectExpr("stack(2, 0L, id, id, 0L)").distinct()
+    has_rows(join_size([star.toDF(*names) for names in ("ab", "bc", "ac")]), [(300_001,)])
+
+
+def test_a_dense_triangle_is_sized_from_bitmaps_of_several_words(spark):
+    grid = spark.range(300**2).selectExpr("id DIV 300", "nullif(id % 300, 299)")
+    pieces = [grid.toDF(*names) for names in ("ab", "bc", "ac")]
+    # The first piece has a null for b where the second has 299, so one value of b finds no match.
+    has_rows(join_size(pieces), [(300 * 299 * 300,)])
+
+
+@pytest.mark.parametrize("shape", [("abx", "bcy", "acz"), ("abd", "bcd", "acd", "cx")])
+def test_a_triangle_whose_rows_have_different_weights_is_sized_exactly(table, shape):
+    pieces = [(names, random_rows(seed, 20, *[2] * len(names))) for seed, names in enumerate(shape)]
+    frames = [table(", ".join(f"{name} int" for name in columns), rows) for columns, rows in pieces]
+    assert joined(pieces)
+    has_rows(join_size(frames), [(len(joined(pieces)),)])
+    has_rows(join_size([frames[0].limit(0), *frames[1:]]), [(0,)])
