@@ -18,6 +18,13 @@ _EVERYWHERE = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_ON_ONE_MACHINE = {
+    # Each aggregation and sort of a task clears a page first, by default one of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Batch jobs need throughput from the garbage collector, not short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def get_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -25,6 +32,6 @@ def get_session(
     """The session that ``spark-submit`` has configured, or a local one with that many cores."""
     builder = SparkSession.builder.appName("formwright").config(map=_EVERYWHERE)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=_ON_ONE_MACHINE)
         builder = builder.config("spark.sql.shuffle.partitions", str(local_cores))
     return builder.config(map=dict(settings or {})).getOrCreate()
