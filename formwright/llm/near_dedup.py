@@ -7,7 +7,8 @@ A pair must pass the sketches' estimate, and is then confirmed on the full sets
 That settles a bucket if all who follow its leader end up in one component. Other buckets, as those
 of a passage that unrelated documents share, may hide further links. All of them are found without
 forming all pairs: similar sets must share one of their rarest shingles (Xiao et al., "Efficient
-similarity joins for near duplicate detection", 2008).
+similarity joins for near duplicate detection", 2008). Where even those are shared by a crowd, its
+members are compared in tiles, so the pairs that are shuffled stay linear in the documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from formwright.llm.blocks import Block, Blocks
 from formwright.llm.census import Census, Keys, take_census
 from formwright.llm.frames import NewColumns, annotate, row_key, slices, stage, stage_measuring
 from formwright.llm.hyperminhash import BAND_ROWS, N_REGISTERS
+from formwright.llm.set_tiles import connect_crowds
 from formwright.llm.text import BYTES_PER_WORD, Texts
 from formwright.operators.components import connected_components
 from formwright.sources.scratch import short_lived_tables
@@ -33,6 +35,10 @@ from formwright.sources.scratch import short_lived_tables
 # An estimate rejects a pair if it falls short of the threshold by so many standard deviations.
 ESTIMATE_SIGMAS = 5
 
+# A rare shingle's holders are paired if at most so many lie outside their largest component.
+# More are a crowd, which gives the same components by way of tiles.
+PAIRED_OUTSIDERS = 32
+
 SHINGLE_CENSUS = Census("shingles", cap=2**32 - 1)
 
 
@@ -115,7 +121,8 @@ def _components(
     if not found["nodes"]:
         return components
     prefixes = _rare_shingles(unsettled.join(suspects, "node"), similarity, width)
-    further = _confirm(_pairs_across_components(stage(prefixes)), suspects, similarity, width)
+    held = stage(_across_components(stage(prefixes)))
+    further = _confirm(_candidates(held, suspects, similarity, width), suspects, similarity, width)
     further, found = stage_measuring(further, links="count(*)")
     return connected_components(links.union(further)) if found["links"] else components
 
@@ -179,10 +186,8 @@ def _rare_shingles(nodes: DataFrame, similarity: Fraction, width: int) -> DataFr
     return blocks.map(prefixes, "shingle long, node long, component long, size long, reach long")
 
 
-def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
-    """The pairs from different components that share a rare shingle and are within each other's
-    reach. Members of a shingle's largest component are never paired among themselves.
-    """
+def _across_components(prefixes: DataFrame) -> DataFrame:
+    """The prefix shingles that could link components, each with its largest one as ``main``."""
     parts = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
@@ -199,11 +204,34 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     # Of the shingles that the same nodes hold, the rarest finds every pair that the others would.
     useful = shingles.where("components > 1").groupBy("holders", "main", "smallest")
     useful = useful.agg(F.expr("max_by(shingle, struct(widest, shingle)) AS shingle"))
-    held = stage(prefixes.join(useful, "shingle").where("reach >= smallest"))
+    return prefixes.join(stage(useful), "shingle").where("reach >= smallest")
+
+
+def _candidates(
+    held: DataFrame, suspects: DataFrame, similarity: Fraction, width: int
+) -> DataFrame:
+    """Pairs of holders of a rare shingle, enough to find every link between components."""
+    outsiders = held.where("component <> main")
+    crowded = outsiders.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("dst"))
+    crowded, found = stage_measuring(crowded.where(f"n > {PAIRED_OUTSIDERS}"), shingles="count(*)")
+    if not found["shingles"]:
+        return _pairs_within_reach(outsiders, held).distinct()
+
+    seats = held.join(crowded, "shingle").selectExpr("node AS src", "component", "dst")
+    seats = stage(seats.distinct())
+    crowds = connected_components(seats).withColumnRenamed("component", "crowd")
+    members = seats.selectExpr("src AS node", "component").distinct().join(crowds, "node")
+    spanning = connect_crowds(members.join(suspects.drop("registers"), "node"), similarity, width)
+    pairs = _pairs_within_reach(stage(outsiders.join(crowded, "shingle", "anti")), held)
+    return stage(pairs.union(spanning).distinct())
+
+
+def _pairs_within_reach(outsiders: DataFrame, held: DataFrame) -> DataFrame:
+    """Each outsider with its shingle's holders in other components, if their sizes fit."""
     condition = """a.shingle = b.shingle AND a.component <> b.component
         AND (b.component = b.main OR a.node < b.node) AND a.size <= b.reach AND b.size <= a.reach"""
-    pairs = held.where("component <> main").alias("a").join(held.alias("b"), F.expr(condition))
-    return pairs.selectExpr("a.node AS src", "b.node AS dst").distinct()
+    pairs = outsiders.alias("a").join(held.alias("b"), F.expr(condition))
+    return pairs.selectExpr("a.node AS src", "b.node AS dst")
 
 
 def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Fraction, width: int) -> DataFrame:

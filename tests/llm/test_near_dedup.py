@@ -1,13 +1,15 @@
 """HyperMinHash sketches, and near-duplicate groups against comparing all pairs in Python."""
 
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from formwright.llm import hyperminhash
+from formwright.llm import hyperminhash, near_dedup
 from formwright.llm.near_dedup import near_duplicate_groups
+from formwright.llm.set_tiles import connect_crowds
 from formwright.llm.text import Texts
 from tests.llm.corpus import ODD_TEXTS, edited, in_order, numbered, prose, smallest_reachable
 
@@ -17,6 +19,20 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))}
 
 
+def similar_pairs(sets):
+    return [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+
+
+def edits_of_a_lost_original(n_texts, n_words=160, n_edits=4):
+    """Texts that all resemble each other, but reach the threshold only where edits coincide."""
+    original = prose("lost", n_words)
+    return [edited(original, seed, n_edits) for seed in range(n_texts)]
+
+
 def related_texts():
     original, template, long = prose("original", 150), prose("template", 100), prose("long", 9_000)
     sliding, exact = prose("chain", 400).split(), prose("exact", 104).split()
@@ -41,17 +57,44 @@ def related_texts():
 def test_groups_match_comparing_all_pairs(table, band_rows):
     texts = related_texts()
     sets = [shingles(text) for text in texts]
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
-    ]
-    components = smallest_reachable(len(sets), links)
+    components = smallest_reachable(len(sets), similar_pairs(sets))
     assert in_order(near_duplicate_groups(numbered(table, texts), band_rows=band_rows)) == [
         (doc, len(sets[doc]), components[doc], components[doc] == doc) for doc in range(len(sets))
     ]
 
 
+def test_a_crowd_is_grouped_exactly_without_a_row_for_each_of_its_pairs(table, monkeypatch):
+    confirm, n_pairs = near_dedup._confirm, []
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    texts = edits_of_a_lost_original(400) + edits_of_a_lost_original(20, 100, 2)
+    components = smallest_reachable(len(texts), similar_pairs(list(map(shingles, texts))))
+    assert 10 < len(set(components)) < len(texts) - 10
+    groups = in_order(near_duplicate_groups(numbered(table, texts)))
+    assert [row.component_id for row in groups] == components
+    assert len(n_pairs) == 2 and n_pairs[-1] < 10 * len(texts)
+
+
+@pytest.mark.parametrize("side_shingles", [4_000, 2**18], ids=["many tiles", "one tile"])
+def test_tiles_connect_what_all_similar_pairs_connect(table, side_shingles):
+    texts = edits_of_a_lost_original(90, 130, 3) + edits_of_a_lost_original(3, 6_000, 20)
+    sets = list(map(shingles, texts))
+    known = [(0, node) for node in range(1, 10)]
+    rows = zip(range(len(texts)), smallest_reachable(len(texts), known), map(len, sets), texts)
+    members = table(
+        "crowd long, node long, component long, n_shingles long, text string",
+        [(1, *row) for row in rows],
+    )
+    links = list(map(tuple, connect_crowds(members, Fraction(3, 4), 5, side_shingles).collect()))
+    expected = similar_pairs(sets)
+    assert links and {tuple(sorted(link)) for link in links} <= set(expected)
+    assert smallest_reachable(93, known + links) == smallest_reachable(93, known + expected)
+
+
 def test_a_register_holds_leading_zeros_and_mantissa_of_its_lowest_hash():
     lowest = int("00000011" + "0001" + "1000000011" + "0" * 42, 2)
     registers = hyperminhash.sketch(np.array([lowest, lowest + 2**54], np.uint64), np.array([0, 2]))
