@@ -21,8 +21,6 @@ _EVERYWHERE = {
 _ON_ONE_MACHINE = {
     # Each aggregation and sort of a task clears a page first, by default one of up to 64 MB.
     "spark.buffer.pageSize": "2m",
-    # Batch jobs need throughput from the garbage collector, not short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
