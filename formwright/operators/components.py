@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,34 +13,36 @@ from formwright.operators.joins import join_on
 from formwright.operators.relational import aggregate, extend, select
 from formwright.sources.scratch import materialize, materialize_measuring
 
+# The edges that a task merges at once: 8 MB with their ranks.
+BATCH_EDGES = 2**18
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """``node, component`` for every node in ``edges``, whose ``src`` and ``dst`` are integers.
 
     Each pass merges the nodes that are connected within one batch of edges, and continues with the
     edges between the merged nodes. A node joins the best-ranked node that any batch connects it
     to. Ranks are hashes that change with every pass, so even a long chain shrinks by a constant
     factor per pass (Lacki et al., "Connected components at scale via local contractions", 2018).
+
+    Sparse batches have little to merge, so the edges that a pass leaves are dealt out to only as
+    many tasks as they can fill with ``batch_edges`` each. A pass of one batch is the last.
     """
     levels = []
     while True:
-        stars = materialize(_local_stars(edges, seed=len(levels)))
-        parents, found = materialize_measuring(
-            aggregate(
-                stars,
-                ["node"],
-                component="min_by(root, struct(rank, root))",
-                _torn="min(root) <> max(root)",
-            ),
-            torn="count_if(_torn)",
-        )
-        parents = parents.drop("_torn")
+        stars = materialize(_local_stars(edges, len(levels), batch_edges))
+        parents, edges_left = _choose_parents(stars)
         levels.append(parents)
-        if not found.get("torn"):
+        if not edges_left:
             break
         ends = join_on(stars, parents.toDF("node", "src"), ["node"])
         ends = join_on(ends, parents.toDF("root", "dst"), ["root"])
         edges = select(ends, ["src", "dst"]).where("src <> dst").distinct()
+        edges = edges.repartition(math.ceil(edges_left / batch_edges))
+        if edges_left <= batch_edges:
+            stars = _local_stars(edges, len(levels), batch_edges)
+            levels.append(materialize(select(stars, ["node"], component="root")))
+            break
 
     components = levels.pop()
     for parents in reversed(levels):
@@ -48,23 +51,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_parents(stars: DataFrame) -> tuple[DataFrame, int]:
+    """Each node's best root as ``component``, and an upper bound of the edges between those.
+
+    Only a node that is torn between roots leaves edges: at most one for each star that it is in,
+    and one for all the nodes whose root it is.
+    """
+    parents = aggregate(
+        stars,
+        ["node"],
+        component="min_by(root, struct(rank, root))",
+        _edges="IF(min(root) < max(root), count(*) + 1, 0)",
+    )
+    parents, found = materialize_measuring(parents, edges="sum(_edges)")
+    return parents.drop("_edges"), found.get("edges") or 0
+
+
+def _local_stars(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """``node, root, rank``: per batch of edges, the best-ranked node that each node reaches."""
 
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting, n_edges = [], 0
         for batch in batches:
+            waiting.append(batch)
+            n_edges += len(batch)
+            if n_edges >= batch_edges:
+                yield pa.Table.from_batches(waiting)
+                waiting, n_edges = [], 0
+        if n_edges:
+            yield pa.Table.from_batches(waiting)
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filled(batches):
             src, dst, src_rank, dst_rank = (column.to_numpy() for column in batch.columns)
-            ranked = np.column_stack([np.append(src_rank, dst_rank), np.append(src, dst)])
-            nodes, ends = np.unique(ranked, axis=0, return_inverse=True)
-            ends = ends.reshape(2, len(src))
+            nodes, ends = np.unique(np.append(src, dst), return_inverse=True)
+            ranks = np.empty_like(nodes)
+            ranks[ends] = np.append(src_rank, dst_rank)
+            order = np.argsort(ranks, kind="stable")
+            nodes, ranks, ends = nodes[order], ranks[order], np.argsort(order)[ends].reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
                 while (root[root] != root).any():
                     root = root[root]
-            yield pa.record_batch(
-                {"node": nodes[:, 1], "root": nodes[root, 1], "rank": nodes[root, 0]}
-            )
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     ranked = extend(
         select(edges, src="CAST(src AS BIGINT)", dst="CAST(dst AS BIGINT)"),
