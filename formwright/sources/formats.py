@@ -8,6 +8,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, BinaryType, StructType
 
+from formwright.sources import files
+
 # A table whose last column is RANGE has a subfolder for each value of it, so that a filter on that
 # column skips the others. Folders that are read together then are siblings named "<PART>=...".
 RANGE = "_range"
@@ -55,6 +57,10 @@ def copy_csv(spark: SparkSession, folders: Sequence[str], target: str) -> None:
     """Copy written CSV files line by line, unparsed. Each task copies one whole file."""
     lines = _one_task_per_file(spark).read.text(list(folders), lineSep="\n")
     lines.write.text(target, lineSep="\n")
+    # The text writer has a fixed suffix, but other tools look for CSV files by theirs.
+    for path in spark.read.text(target).inputFiles():
+        name = path.rpartition("/")[2]
+        files.publish(spark, f"{target}/{name}", f"{target}/{name.replace('.txt', '.csv')}")
 
 
 def read_files(
