@@ -79,9 +79,14 @@ def train_toxicity(
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1, ids with both labels, and
     null ids and texts are left out; equal texts count once. Without examples of both classes, all
     texts get the same score, which is below one half unless every example is toxic.
+
+    The scores follow the classes' shares among all labelled texts, not their shares in the sample.
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("toxic"))
+    hashes = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("key"))
+    classes = known.where(F.col("toxic").isin(0, 1)).join(hashes, "doc_id").groupBy("toxic")
+    n_texts = dict(classes.agg(F.count_distinct("key")).collect())
     known = known.join(docs.select("doc_id"), "doc_id", "semi")
     toxic_ids, ordinary_ids = (
         known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -94,7 +99,7 @@ def train_toxicity(
             sample_texts(labelled.where(F.col("toxic") == value), max_rows, max_bytes)
             for value in (1, 0)
         )
-    return _fit(toxic, ordinary)
+    return _fit(toxic, ordinary, n_texts.get(1, 0), n_texts.get(0, 0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,8 +120,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return unboxed(score_toxicity(boxed(docs), model).where(F.col("toxicity") < threshold))
 
 
-def _fit(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
-    """Calibrate on each half of the sample as the other half's dictionaries see it."""
+def _fit(toxic: pa.Array, ordinary: pa.Array, n_toxic: int, n_ordinary: int) -> ToxicityModel:
+    """Calibrate on each half of the sample as the other half's dictionaries see it.
+
+    The sample was drawn from ``n_toxic`` and ``n_ordinary`` texts.
+    """
     # An empty text is ordinary, which also settles the score where there is nothing to learn.
     evidence, outcomes = [_evidence(pa.array([""]), (b"", b""))], [0]
     for half in (0, 1):
@@ -125,6 +133,9 @@ def _fit(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
             evidence.append(_evidence(texts, dictionaries))
             outcomes += [outcome] * len(texts)
     weights = fit_logistic(np.concatenate(evidence), np.array(outcomes))
+    if len(toxic) and len(ordinary):
+        # Drawing the classes at different rates multiplies all odds by the ratio of the rates.
+        weights[0] -= np.log((len(toxic) / n_toxic) / (len(ordinary) / n_ordinary))
     return ToxicityModel(_train_dictionaries(toxic, ordinary), weights)
 
 

@@ -45,6 +45,15 @@ def test_nothing_is_toxic_without_toxic_examples(table, labels):
     assert scores.pop() < 0.5
 
 
+@pytest.mark.parametrize("bound", [{"max_rows": 80}, {"max_bytes": 16_000}], ids=["rows", "bytes"])
+def test_a_bounded_sample_keeps_the_share_of_toxic_texts(table, bound):
+    # No word tells these classes apart, so the right score is the share of toxic labels.
+    docs = numbered(table, [prose(seed, 30) for seed in range(1_000)])
+    labels = table(LABELS, [(doc, int(doc % 10 == 0)) for doc in range(1_000)])
+    scored = score_toxicity(docs, train_toxicity(docs, labels, **bound))
+    assert np.mean([row.toxicity for row in scored.collect()]) == pytest.approx(0.1, abs=0.01)
+
+
 def junk(seed):
     """Deliberately corrupted prose, in one of five ways."""
     words = mixed_prose(seed).split()
