@@ -23,6 +23,20 @@ B = 0.75
 POSTINGS_PER_BLOCK = 32
 
 
+def term_scores(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place in the entries, what a query that has its term scores against that entry."""
+    lengths, entries = np.diff(offsets), arrays.owners(offsets)
+    term_of, _ = pd.factorize(terms)
+    first, posting_of = arrays.classes(term_of * len(lengths) + entries)
+    term, entry, frequency = term_of[first], entries[first], np.bincount(posting_of)
+
+    spread = np.bincount(term)
+    idf = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
+    damping = K1 * (1 - B + B * lengths / lengths.mean())
+    scores = idf[term] * frequency * (K1 + 1) / (frequency + damping[entry])
+    return (scores / np.bincount(entry, scores)[entry])[posting_of]
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Term ``t`` has the postings ``offsets[t]:offsets[t + 1]``, in ascending order of their entry.
@@ -39,18 +53,18 @@ class Bm25Index:
     block_last: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, offsets: np.ndarray) -> Bm25Index:
-        """Index the entries whose term hashes are the segments of ``terms``, which is not empty."""
-        lengths = np.diff(offsets)
+    def of(
+        cls, terms: np.ndarray, offsets: np.ndarray, scores: np.ndarray | None = None
+    ) -> Bm25Index:
+        """Index the entries whose term hashes are the segments of ``terms``, which is not empty.
+
+        ``scores`` takes the place of their plain ``term_scores``.
+        """
         term_of, distinct = pd.factorize(terms)
-        postings, frequency = arrays.tally(term_of * len(lengths) + arrays.owners(offsets))
-        term, entry = np.divmod(postings, len(lengths))
-
-        spread = np.bincount(term)
-        idf = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
-        scores = idf[term] * frequency * (K1 + 1) / (frequency + damping[entry])
-        scores /= np.bincount(entry, scores)[entry]
+        entries = arrays.owners(offsets)
+        first, _ = arrays.classes(term_of * len(offsets) + entries)
+        scores = (term_scores(terms, offsets) if scores is None else scores)[first]
+        entry, spread = entries[first], np.bincount(term_of[first])
 
         lists = arrays.offsets_of(spread)
         blocks = np.flatnonzero(arrays.ranges(0, spread) % POSTINGS_PER_BLOCK == 0)

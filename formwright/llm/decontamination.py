@@ -6,7 +6,8 @@ its answer, lie in runs that the document has too? Case and punctuation are igno
 
 The index terms are short runs of words. Single words would have every passage visit the postings of
 every common word. Passages overlap by half, and long items are indexed in pieces of half a passage,
-so every leaked piece lies whole in some passage.
+so every leaked piece lies whole in some passage. Pieces overlap too, and none asks for more than
+its weakest long run scores, so a run that is a leak by itself is retrieved wherever it lies.
 """
 
 from __future__ import annotations
@@ -23,14 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwright.llm import arrays
-from formwright.llm.bm25 import Bm25Index
+from formwright.llm.bm25 import Bm25Index, term_scores
 from formwright.llm.frames import NewColumns, annotate, row_key, stage, stage_measuring
-from formwright.llm.text import plain_words, window_hashes
+from formwright.llm.text import Words, plain_words, window_hashes
 from formwright.operators.relational import union_all
 
 PIECE_WORDS = 64
 INDEX_BYTES = 4 * 2**20
 
+# The same scores may add up to slightly less in another order.
+_ROUNDING_MARGIN = 1 + 1e-9
+
 _EVIDENCE = "score: double, question_overlap: double, answer_overlap: double, leaked: boolean"
 
 # A document, as the sorted hashes of its runs of any given number of words.
@@ -45,7 +49,8 @@ class LeakRule:
     terms of ``term_words``. A word of the item is *found* if it lies in ``run_words`` consecutive
     words, or the whole of a shorter question or answer, that the document has. The item has leaked
     if ``min_overlap`` of both question and answer is found, or ``long_run`` consecutive words are.
-    Fewer than ``min_words`` found words can be chance and are never a leak.
+    Fewer than ``min_words`` found words can be chance and are never a leak. A leak of ``long_run``
+    words is retrieved even if it scores below ``min_score``.
     """
 
     term_words: int = 3
@@ -55,6 +60,11 @@ class LeakRule:
     long_run: int = 13
     min_words: int = 8
 
+    @property
+    def run_terms(self) -> int:
+        """So many consecutive terms always retrieve their item. Every long run has as many."""
+        return min(max(self.long_run - self.term_words + 1, 1), PIECE_WORDS // 2)
+
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
@@ -126,13 +136,14 @@ class _Searcher:
         words = plain_words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
         self.hashes, self.offsets = words.hashes(), words.offsets
 
-        n_terms = np.maximum(words.counts - rule.term_words + 1, 0)
-        n_pieces = -(-n_terms // PIECE_WORDS)
-        self.item_of = item = np.repeat(np.arange(len(n_terms)), n_pieces)
-        first_terms = arrays.offsets_of(n_terms)
-        borders = first_terms[item] + arrays.ranges(0, n_pieces) * n_terms[item] // n_pieces[item]
-        terms = window_hashes(self.hashes, rule.term_words)[words.window_starts(rule.term_words)]
-        self.index = Bm25Index.of(terms, np.append(borders, len(terms))) if len(terms) else None
+        terms, borders, n_pieces = _pieces(words, rule)
+        self.item_of, self.index = np.repeat(np.arange(len(n_pieces)), n_pieces), None
+        if len(terms):
+            scores = term_scores(terms, borders)
+            # A search has one threshold, so a piece that needs a lower one has its scores raised.
+            weakest = _weakest_runs(terms, borders, scores, rule.run_terms)
+            self.boosts = np.maximum(rule.min_score * _ROUNDING_MARGIN / weakest, 1)
+            self.index = Bm25Index.of(terms, borders, scores * self.boosts[arrays.owners(borders)])
 
     def __call__(self, column: pa.Array) -> NewColumns:
         hits = [[] for _ in range(len(column))]
@@ -150,7 +161,7 @@ class _Searcher:
         best: dict[tuple[int, int], float] = {}
         for passage, piece, score in self.index.search_all(passages, terms, self.rule.min_score):
             pair = passage >> 26, self.item_of[piece]
-            best[pair] = max(score, best.get(pair, 0))
+            best[pair] = max(score / self.boosts[piece], best.get(pair, 0))
 
         @lru_cache(maxsize=8)
         def runs_of(row: int, length: int) -> np.ndarray:
@@ -158,8 +169,9 @@ class _Searcher:
             return np.sort(window_hashes(own, length))
 
         for (row, item), score in best.items():
-            verdict = self._verify(item, partial(runs_of, row))
-            hits[row].append((self.numbers[item], round(score, 9), *verdict))
+            *shares, leaked = self._verify(item, partial(runs_of, row))
+            if leaked or score >= self.rule.min_score:
+                hits[row].append((self.numbers[item], round(float(score), 9), *shares, leaked))
         return [hits]
 
     def _verify(self, item: int, document: Runs) -> tuple[float, float, bool]:
@@ -172,6 +184,35 @@ class _Searcher:
         return *shares, in_both or _found(words, document, rule.long_run) > 0
 
 
+def _pieces(words: Words, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of all pieces, the offsets of the pieces in them, and the pieces per item."""
+    terms = window_hashes(words.hashes(), rule.term_words)
+    n_terms, overlap = np.maximum(words.counts - rule.term_words + 1, 0), rule.run_terms - 1
+    n_runs = np.maximum(n_terms - overlap, n_terms > 0)
+    n_pieces = -(-n_runs // (PIECE_WORDS - overlap))
+    item, place = np.repeat(np.arange(len(n_terms)), n_pieces), arrays.ranges(0, n_pieces)
+    starts = place * n_runs[item] // n_pieces[item]
+    ends = np.minimum((place + 1) * n_runs[item] // n_pieces[item] + overlap, n_terms[item])
+    chosen = arrays.ranges(words.offsets[item] + starts, ends - starts)
+    return terms[chosen], arrays.offsets_of(ends - starts), n_pieces
+
+
+def _weakest_runs(
+    terms: np.ndarray, borders: np.ndarray, scores: np.ndarray, length: int
+) -> np.ndarray:
+    """Per piece, the lowest score of ``length`` consecutive terms; infinite if it has fewer."""
+    n_runs = np.maximum(np.diff(borders) - length + 1, 0)
+    starts = arrays.ranges(borders[:-1], n_runs)
+    totals, is_new = np.zeros(len(starts)), np.ones(len(terms), bool)
+    for step in range(1, length + 1):
+        totals += (scores * is_new)[starts + step - 1]
+        # A term that a run repeats scores once.
+        is_new[step:] &= terms[step:] != terms[:-step]
+    weakest = np.full(len(n_runs), np.inf)
+    np.minimum.at(weakest, np.repeat(np.arange(len(n_runs)), n_runs), totals)
+    return weakest
+
+
 def _found(words: np.ndarray, document: Runs, length: int) -> int:
     """How many of the words lie in ``length`` consecutive ones that the document has too."""
     wanted, present = window_hashes(words, length), document(length)

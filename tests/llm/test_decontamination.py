@@ -80,6 +80,18 @@ def test_a_sharded_index_finds_the_same_leaks(planted):
     assert [(r.question_overlap, r.answer_overlap) for r in rows if r.item_id == 33] == [(1, 0)]
 
 
+@pytest.mark.parametrize("filler", [prose("middle", 20), "la " * 20], ids=["common", "repetitive"])
+def test_a_long_run_is_a_leak_wherever_it_lies_in_an_item(table, filler):
+    words = f"{prose('start', 90)} {filler} {prose('end', 84)}".split()
+    items = [(0, " ".join(words[:120]), " ".join(words[120:]))]
+    items += [(n, filler, prose(n, 30, "south")) for n in range(1, 20)]
+    runs = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    shorter = [run.rpartition(" ")[0] for run in runs]
+    docs = [f"{prose(n, n % 70, 'east')} {run}" for n, run in enumerate(runs + shorter)]
+    rows = find_leaks(numbered(table, docs), table(ITEMS, items)).collect()
+    assert sorted(r.doc_id for r in rows if r.leaked and r.item_id == 0) == [*range(len(runs))]
+
+
 def test_without_items_every_document_is_clean(table):
     flagged = flag_contaminated(numbered(table, ODD_TEXTS), table(ITEMS, []))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ODD_TEXTS)
