@@ -23,16 +23,32 @@ B = 0.75
 POSTINGS_PER_BLOCK = 32
 
 
-def term_scores(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each place in the entries, what a query that has its term scores against that entry."""
+@dataclass(frozen=True)
+class Collection:
+    """The number and mean length of all entries, and by term hash how many have that term."""
+
+    n_entries: int
+    mean_length: float
+    spread: pd.Series
+
+
+def term_scores(
+    terms: np.ndarray, offsets: np.ndarray, whole: Collection | None = None
+) -> np.ndarray:
+    """For each place in the entries, what a query that has its term scores against that entry.
+
+    The entries are part of ``whole``. By default there are no others.
+    """
     lengths, entries = np.diff(offsets), arrays.owners(offsets)
-    term_of, _ = pd.factorize(terms)
+    term_of, distinct = pd.factorize(terms)
     first, posting_of = arrays.classes(term_of * len(lengths) + entries)
     term, entry, frequency = term_of[first], entries[first], np.bincount(posting_of)
 
-    spread = np.bincount(term)
-    idf = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    damping = K1 * (1 - B + B * lengths / lengths.mean())
+    if whole is None:
+        whole = Collection(len(lengths), lengths.mean(), pd.Series(np.bincount(term), distinct))
+    spread = whole.spread.loc[distinct].to_numpy()
+    idf = np.log1p((whole.n_entries - spread + 0.5) / (spread + 0.5))
+    damping = K1 * (1 - B + B * lengths / whole.mean_length)
     scores = idf[term] * frequency * (K1 + 1) / (frequency + damping[entry])
     return (scores / np.bincount(entry, scores)[entry])[posting_of]
 

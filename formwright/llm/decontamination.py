@@ -13,18 +13,19 @@ its weakest long run scores, so a run that is a leak by itself is retrieved wher
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwright.llm import arrays
-from formwright.llm.bm25 import Bm25Index, term_scores
+from formwright.llm.bm25 import Bm25Index, Collection, term_scores
 from formwright.llm.frames import NewColumns, annotate, row_key, stage, stage_measuring
 from formwright.llm.text import Words, plain_words, window_hashes
 from formwright.operators.relational import union_all
@@ -72,8 +73,9 @@ def find_leaks(
     """``doc_id, item_id, score, question_overlap, answer_overlap, leaked`` per retrieved pair.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are indexed in shards of about
-    ``index_bytes``, each with its own term statistics and one scan of the documents. A null or
-    wordless question or answer counts as found; an item that has neither is never retrieved.
+    ``index_bytes``, each with one scan of the documents. Term statistics are those of all items, so
+    the shards do not change the result. A null or wordless question or answer counts as found; an
+    item that has neither is never retrieved.
     """
     return _matches(docs, items, rule, index_bytes).select("key.doc_id", "*").drop("key")
 
@@ -119,18 +121,42 @@ def _matches(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int
     n_shards = max(1, math.ceil(measured["size"] / index_bytes))
     shard_of = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(n_shards))
     found = []
-    for shard in range(n_shards):
-        searcher = _Searcher(items.where(shard_of == shard).drop("item_id").toArrow(), rule)
+    for searcher in _searchers(items.withColumn("shard", shard_of).drop("item_id"), n_shards, rule):
         hits = annotate(texts, "text", searcher, f"hits array<struct<item: long, {_EVIDENCE}>>")
         found.append(stage(hits.select("key", F.inline("hits"))))
     matches = union_all(found).distinct().join(items.select("item", "item_id"), "item")
     return matches.select("key", "item_id", *found[0].columns[2:])
 
 
+def _searchers(items: DataFrame, n_shards: int, rule: LeakRule) -> Iterator[_Searcher]:
+    """One searcher per ``shard`` of the items. All weigh a term by its counts over all items."""
+
+    def cut(column: pa.Array) -> NewColumns:
+        terms, borders, n_pieces = _pieces(plain_words(column), rule)
+        pieces = arrays.as_lists(terms.view(np.int64), borders)
+        return [arrays.as_lists(pieces, arrays.offsets_of(n_pieces))]
+
+    texts = items.select("shard", F.concat_ws(" ", "question", "answer").alias("text"))
+    texts = annotate(texts, "text", cut, "pieces array<array<long>>")
+    pieces, sizes = stage_measuring(
+        texts.select("shard", F.explode("pieces").alias("terms")),
+        n_entries="count(*)",
+        mean_length="avg(size(terms))",
+    )
+    postings = pieces.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = stage(postings.groupBy("term").count())
+    counts = stage(postings.distinct().join(counts, "term"))
+    for shard in range(n_shards):
+        in_shard = F.col("shard") == shard
+        own = counts.where(in_shard).toArrow()
+        spread = pd.Series(own["count"].to_numpy(), own["term"].to_numpy().view(np.uint64))
+        yield _Searcher(items.where(in_shard).toArrow(), rule, Collection(**sizes, spread=spread))
+
+
 class _Searcher:
     """One shard of the items, with its index. Called with texts, it lists the hits of each."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, whole: Collection):
         self.rule, self.numbers = rule, items["item"].to_numpy()
         self.question_words = plain_words(items["question"]).counts
         words = plain_words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
@@ -139,7 +165,7 @@ class _Searcher:
         terms, borders, n_pieces = _pieces(words, rule)
         self.item_of, self.index = np.repeat(np.arange(len(n_pieces)), n_pieces), None
         if len(terms):
-            scores = term_scores(terms, borders)
+            scores = term_scores(terms, borders, whole)
             # A search has one threshold, so a piece that needs a lower one has its scores raised.
             weakest = _weakest_runs(terms, borders, scores, rule.run_terms)
             self.boosts = np.maximum(rule.min_score * _ROUNDING_MARGIN / weakest, 1)

@@ -80,6 +80,18 @@ def test_a_sharded_index_finds_the_same_leaks(planted):
     assert [(r.question_overlap, r.answer_overlap) for r in rows if r.item_id == 33] == [(1, 0)]
 
 
+def test_shards_change_neither_scores_nor_what_is_retrieved(table):
+    items = [(n, f"{prose(n % 3, 8)} {prose(f'q{n}', 12)}", prose(f"a{n}", n)) for n in range(40)]
+    docs = numbered(table, [" ".join(question.split()[:14]) for _, question, _ in items])
+    whole, sharded = (
+        {(r.doc_id, r.item_id, r.leaked): r.score for r in leaks.collect()}
+        for size in (2**20, 2_500)
+        for leaks in [find_leaks(docs, table(ITEMS, items), index_bytes=size)]
+    )
+    assert len(whole) > len(items)
+    assert sharded == pytest.approx(whole)
+
+
 @pytest.mark.parametrize("filler", [prose("middle", 20), "la " * 20], ids=["common", "repetitive"])
 def test_a_long_run_is_a_leak_wherever_it_lies_in_an_item(table, filler):
     words = f"{prose('start', 90)} {filler} {prose('end', 84)}".split()
