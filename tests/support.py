@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 
@@ -91,3 +93,24 @@ def assert_matches_sql(df, folder, sql):
     missing = connection.execute("FROM expected EXCEPT ALL FROM actual LIMIT 5").fetchall()
     surplus = connection.execute("FROM actual EXCEPT ALL FROM expected LIMIT 5").fetchall()
     assert not missing and not surplus, f"{folder.name}: lacks {missing}, has {surplus}"
+
+
+def shuffle_files(spark):
+    """The size of every file of shuffled rows that a local session has on disk."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def with_shuffled_bytes(spark, action):
+    """The result of ``action``, and the bytes of shuffled rows that it has left on disk."""
+    before, result = shuffle_files(spark), action()
+    return result, sum(size for path, size in shuffle_files(spark).items() if path not in before)
+
+
+def long_text(number):
+    """SQL for 256 hex digits, made up for the tests, that differ for each value of ``number``."""
+    return f"concat(sha2(string({number}), 512), sha2(concat('-', {number}), 512))"
