@@ -8,7 +8,7 @@ import pytest
 from formwright import Declarations, Output, normalize
 from formwright.jobs import normalization
 from formwright.jobs.datasets import DELIVERIES, EXAM_SLOTS
-from formwright.operators import decompose
+from formwright.operators import decompose, fifth_form
 from formwright.operators.fifth_form import SearchUnfinished, SplitSearch
 from tests.support import determines, random_rows, rejoined, subsets, values
 
@@ -121,3 +121,18 @@ def test_the_exam_slots_fall_into_their_lists(spark, data_root):
         stored = [row[1:] for row in tables if row.table_name == name]
         assert values(stored, piece) == values(rows, piece)
         assert len(stored) == len(set(stored))
+
+
+def test_false_splits_are_refuted_without_counting_all_rows(spark, monkeypatch):
+    # The few values of a that a trial takes hardly ever meet in one value of b.
+    rows = spark.range(12_000).selectExpr("id DIV 2 AS a", "id DIV 4 AS b", "id % 4 AS c")
+    tested, count_combinations = [], fifth_form.combination_counts
+
+    def watched(df, claims):
+        tested.extend(claims if df.count() == 12_000 else [])
+        return count_combinations(df, claims)
+
+    monkeypatch.setattr(fifth_form, "combination_counts", watched)
+    search = SplitSearch(rows.select("b", "a", "c"), trial_rows=30)
+    assert search.needed_split() == (("b", "a"), ("a", "c"))
+    assert not [claim for claim in tested if claim.lhs == ("b",)]
