@@ -9,24 +9,28 @@ without sizing every candidate, use ``fifth_form.SplitSearch``.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 
+from formwright.functions.sql import quote
 from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
+from formwright.operators.codes import coded
 from formwright.operators.joins import FEW_VALUES, join_on, natural_join
 from formwright.operators.relational import aggregate, extend, select, summary_table
 from formwright.operators.tagging import (
     TAG,
     aggregate_projections,
     count_projected,
+    per_tag,
     retag,
-    struct_per_tag,
     sums_per_tag,
+    totals,
 )
-from formwright.parallel import run_together
+from formwright.parallel import map_together, run_together
 from formwright.sources.scratch import materialize
 
 # In a candidate of two pieces, the first block is the hinge: the columns that both pieces have.
@@ -66,7 +70,7 @@ class _Projections:
         self._columns = tuple(df.columns)
         widths = range(1, len(self._columns) + 1)
         self._sets = [columns for n in widths for columns in combinations(self._columns, n)]
-        self._rows = materialize(aggregate_projections(df, self._sets))
+        self._rows = materialize(aggregate_projections(materialize(coded(df)), self._sets))
         sizes = sums_per_tag(self._rows, len(self._sets), "1")
         self._sizes = dict(zip(map(frozenset, self._sets), sizes))
         self.n_rows = self.size(self._columns)
@@ -94,12 +98,25 @@ class _Projections:
         return any(self.size(block) == self.n_rows for block in blocks)
 
     def pair_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
-        """Per division, the size of the join of two pieces on the hinge, from counts alone."""
-        if not divisions:
-            return []
-        hinges, ones, others = zip(*divisions)
-        groups = count_projected(self._rows, self._sets, hinges, _ones=ones, _others=others)
-        return sums_per_tag(groups, len(divisions), "_ones * _others")
+        """Per division, the size of the join of two pieces on the hinge, from counts alone.
+
+        All counts of a hinge's value share a row, and hinges of one width have equally many.
+        """
+        by_width: dict[int, dict[Columns, list[Blocks]]] = defaultdict(dict)
+        for blocks in divisions:
+            by_width[len(blocks[0])].setdefault(blocks[0], []).append(blocks)
+
+        def measure(hinges: dict[Columns, list[Blocks]]) -> Iterable[tuple[Blocks, int]]:
+            counted, products = {}, {}
+            for at, alike in enumerate(zip(*hinges.values())):
+                _, counted[f"_ones_{at}"], counted[f"_others_{at}"] = zip(*alike)
+                products[f"_size_{at}"] = f"_ones_{at} * _others_{at}"
+            groups = count_projected(self._rows, self._sets, list(hinges), **counted)
+            sums = sorted(totals(groups, {"position": range(len(hinges))}, **products).collect())
+            return zip(chain(*hinges.values()), chain(*(row[1:] for row in sums)))
+
+        sizes = dict(chain(*map_together(self._rows.sparkSession, measure, by_width.values())))
+        return [sizes[blocks] for blocks in divisions]
 
     def cycle_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
         """Per division, the size of the join of all three pieces. One join serves them all.
@@ -109,30 +126,41 @@ class _Projections:
         if not divisions:
             return []
         fews, ones, others = zip(*(sorted(blocks, key=self.size) for blocks in divisions))
-        ordered = self._piece(_few=fews).repartitionByRange("_few").sortWithinPartitions("_few")
+        few, one, other = _slots("_few", fews), _slots("_one", ones), _slots("_other", others)
+        ordered = self._piece(_few=fews).repartitionByRange(*few).sortWithinPartitions(*few)
         numbers = materialize(extend(ordered, _number="monotonically_increasing_id()"))
         of_one, of_other = run_together(
             numbers.sparkSession,
-            partial(_bitmaps, self._piece(_one=ones, _few=fews), "_one", numbers),
-            partial(_bitmaps, self._piece(_other=others, _few=fews), "_other", numbers),
+            partial(_bitmaps, self._piece(_one=ones, _few=fews), one, numbers, "_ones"),
+            partial(_bitmaps, self._piece(_other=others, _few=fews), other, numbers, "_others"),
         )
         pairs = self._piece(_one=ones, _other=others)
         if max(map(self.size, fews)) <= FEW_VALUES:
-            joined = join_on(join_on(pairs, of_one, ["_one"]), of_other, ["_other", "_word"])
+            joined = join_on(pairs, of_one, [*one[1:], TAG])
+            joined = join_on(joined, of_other, [*other[1:], TAG, "_word"])
         else:
             joined = natural_join([materialize(pairs), of_one, of_other])
-        tagged = extend(joined, _tag=f"_one.{TAG}")
-        return sums_per_tag(tagged, len(divisions), "bit_count(_one_bits & _other_bits)")
+        return sums_per_tag(joined, len(divisions), "bit_count(_ones & _others)")
 
     def _piece(self, **blocks: Sequence[Columns]) -> DataFrame:
-        """For every division, the distinct values of the named blocks, each block as one struct."""
+        """For every division (the tag), the distinct values of the named blocks, in ``_slots``."""
         wanted = [merged(own) for own in zip(*blocks.values())]
-        values = {name: struct_per_tag(column_sets) for name, column_sets in blocks.items()}
-        return select(retag(self._rows, self._sets, wanted), **values)
+        cells = {
+            slot: per_tag(quote(own[place]) if place < len(own) else "0L" for own in column_sets)
+            for name, column_sets in blocks.items()
+            for place, slot in enumerate(_slots(name, column_sets)[1:])
+        }
+        return select(retag(self._rows, self._sets, wanted), [TAG], **cells)
+
+
+def _slots(block: str, column_sets: Sequence[Columns]) -> Columns:
+    """The columns that hold a block of any division: the tag, and one per place in the widest."""
+    return (TAG, *(f"{block}_{place}" for place in range(max(map(len, column_sets)))))
 
 
-def _bitmaps(piece: DataFrame, block: str, numbers: DataFrame) -> DataFrame:
+def _bitmaps(piece: DataFrame, block: Columns, numbers: DataFrame, name: str) -> DataFrame:
     """Per value of ``block``, the numbers of the ``_few`` values it occurs with, 64 to a row."""
-    numbered = extend(join_on(piece, numbers, ["_few"]), _word="_number DIV 64")
-    bits = {f"{block}_bits": "bit_or(shiftleft(1L, int(_number % 64)))"}
-    return materialize(aggregate(numbered, [block, "_word"], **bits))
+    numbered = join_on(piece, numbers, shared(numbers.columns, piece.columns))
+    bits = {name: "bit_or(shiftleft(1L, int(_number % 64)))"}
+    words = aggregate(extend(numbered, _word="_number DIV 64"), [*block, "_word"], **bits)
+    return materialize(words)
