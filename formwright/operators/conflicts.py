@@ -7,13 +7,15 @@ single one may hold much of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from formwright.functions.sql import any_null, as_text, quote, struct_of
+from formwright.functions.sql import any_null, array, as_text, named_struct, quote, struct_of
 from formwright.functions.text import cleaned
 from formwright.model import (
+    Columns,
     Dependencies,
     Dependency,
     as_columns,
@@ -27,7 +29,7 @@ from formwright.model import (
 from formwright.operators.components import connected_components
 from formwright.operators.joins import join_on
 from formwright.operators.profiling import text_columns
-from formwright.operators.relational import aggregate, extend, project, select
+from formwright.operators.relational import aggregate, extend, project, select, union_all
 from formwright.operators.tagging import (
     TAG,
     aggregate_tagged,
@@ -94,33 +96,39 @@ def conflicts_after_cleaning(df: DataFrame, fds: Dependencies) -> DataFrame:
     rules = per_column(fds_on(df, fds))
     if not rules:
         raise ValueError("there is no dependent column to examine")
-    fields = [df.schema[rule.rhs[0]] for rule in rules]
-    value = per_tag(map(as_text, fields))
-    tagged = extend(tag_rows(df, len(rules)), _value=value)
-    raw = aggregate_tagged(tagged, [(*rule.lhs, "_value") for rule in rules])
-
-    is_text = constant_per_tag([field.name in text_columns(df) for field in fields])
-    spellings = aggregate_tagged(
-        extend(raw, _cleaned=f"IF({is_text}, {cleaned('_value')}, _value)"),
-        [(*rule.lhs, "_cleaned") for rule in rules],
-        _spellings="count(*)",
-    )
-    groups = aggregate_tagged(
-        spellings,
-        [rule.lhs for rule in rules],
-        _raw="sum(_spellings)",
-        _clean="count(*)",
-        _real="count(_cleaned)",
-    )
+    by_left: dict[Columns, dict[int, str]] = defaultdict(dict)
+    for tag, rule in enumerate(rules):
+        by_left[rule.lhs][tag] = rule.rhs[0]
     return totals(
-        groups,
-        {"column_name": [field.name for field in fields]},
-        raw_conflicts="_raw > 1",
-        cleaned_conflicts="_clean > 1",
-        real_conflicts="_real > 1",
+        union_all(_kinds_of_conflict(df, lhs, rights) for lhs, rights in by_left.items()),
+        {"column_name": [rule.rhs[0] for rule in rules]},
+        raw_conflicts="_spellings OR _gaps",
+        cleaned_conflicts="_values OR _gaps",
+        real_conflicts="_values",
     )
 
 
+def _kinds_of_conflict(df: DataFrame, lhs: Columns, rights: Mapping[int, str]) -> DataFrame:
+    """Per group and right column (the tag): several ``_spellings``, cleaned ``_values``, ``_gaps``.
+
+    A group has several values if its least and greatest differ, so one row per group is enough for
+    all its columns, however many variants they have.
+    """
+    verdicts = {}
+    for tag, name in rights.items():
+        raw = as_text(df.schema[name])
+        clean = cleaned(raw) if name in text_columns(df) else raw
+        kinds = {
+            TAG: str(tag),
+            "_spellings": f"NOT (min({raw}) <=> max({raw}))",
+            "_values": f"NOT (min({clean}) <=> max({clean}))",
+            "_gaps": f"count({raw}) NOT IN (0, count(*))",
+        }
+        verdicts[f"_verdict_{tag}"] = named_struct(kinds)
+    groups = aggregate(df, lhs, **verdicts)
+    return groups.selectExpr(f"inline({array(verdicts)})")
+
+
 def conflict_clusters(df: DataFrame, entity: Iterable[str], fds: Dependencies) -> DataFrame:
     """Cluster the entities that disputed groups tie together, through chains of any length.
 
