@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 from formwright.functions.sql import literal
 from formwright.sources import files
 
+# Files reach Python in chunks of this size, so a batch of 10,000 rows has 5 MB at most.
+CHUNK_BYTES = 512
+
 _FILE_NAME = r"(-?[0-9]+)\.csv\z"
 
 
@@ -33,15 +37,30 @@ def unpack_files(archive: DataFrame, folder: str, subfolder: str = "NULL") -> No
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
-            for parent in {path.rpartition("/")[0] for path in paths}:
-                file_system.create_dir(parent)
-            for path, content in zip(paths, batch["csv_bytes"]):
-                with file_system.open_output_stream(path) as stream:
-                    stream.write(content.as_py())
-            yield batch.select(["name"])
+        parents = set()
+        with ExitStack() as open_file:
+            for batch in batches:
+                for name, chunk in zip(batch["name"].to_pylist(), batch["chunk"]):
+                    if name is not None:
+                        open_file.close()
+                        path = f"{root}/{name}"
+                        if (parent := path.rpartition("/")[0]) not in parents:
+                            file_system.create_dir(parent)
+                            parents.add(parent)
+                        stream = open_file.enter_context(file_system.open_output_stream(path))
+                    stream.write(chunk.as_py())
+                yield pa.record_batch({"chunks": [len(batch)]})
 
+    # A file's chunks follow each other within a task, and the first one bears its name.
     name = f"concat_ws('/', {subfolder}, concat(file_id, '.csv')) AS name"
-    written = archive.selectExpr(name, "csv_bytes").mapInArrow(write, "name string")
+    chunks = archive.selectExpr(name, f"posexplode_outer({_chunks('csv_bytes')}) AS (place, chunk)")
+    chunks = chunks.selectExpr("IF(place > 0, NULL, name) AS name", "chunk")
+    written = chunks.mapInArrow(write, "chunks bigint")
     written.write.format("noop").mode("append").save()
+
+
+def _chunks(content: str) -> str:
+    """SQL for at least one chunk. The outer loop reads the bytes once, and not once per chunk."""
+    starts = f"sequence(1, greatest(length(whole), 1), {CHUNK_BYTES})"
+    cut = f"transform({starts}, start -> substring(whole, start, {CHUNK_BYTES}))"
+    return f"transform(array({content}), whole -> {cut})[0]"
