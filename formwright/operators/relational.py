@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from formwright.functions.sql import aliased, any_null, as_text, fingerprint, literal, quoted
 from formwright.model import Relation, as_columns, require_columns, unused_name, without
+from formwright.parallel import bring_copies_together
 
 
 def select(df: DataFrame, columns: Iterable[str] = (), /, **computed: str) -> DataFrame:
@@ -49,7 +50,8 @@ def project_away(df: DataFrame, moved: Iterable[str], keep: Iterable[str] = ())
 
 def deduplicate(df: DataFrame, count_as: str | None = None) -> DataFrame:
     """The distinct rows, with the number of copies of each if ``count_as`` names a column."""
-    return aggregate(df, df.columns, **{count_as: "count(*)"}) if count_as else df.distinct()
+    rows = bring_copies_together(df)
+    return aggregate(rows, df.columns, **{count_as: "count(*)"}) if count_as else rows.distinct()
 
 
 def cells_of_distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -7,14 +7,24 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from formwright.functions.sql import quoted
+
 CONCURRENT_JOBS = 16
 
 # Below this size a table may be a single row group or shuffle partition, and so a single task.
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
+# Compressed columns of this size may take forty times as much as rows in a hash table.
+BYTES_PER_PART = 4 * 1024 * 1024
+MAX_PARTS = 100_000
+
+# What Spark reports for a source without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,9 +36,28 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if size < SMALL_TABLE_BYTES else df
+    return df.repartition(cores) if _plan(df).stats().sizeInBytes() < SMALL_TABLE_BYTES else df
+
+
+def bring_copies_together(df: DataFrame) -> DataFrame:
+    """Partition by the whole row, into more parts the more is read, ahead of grouping by it.
+
+    Rows that mostly differ gain nothing from being combined before the shuffle, and to try it, a
+    task would hold all of its input in memory, unpacked.
+    """
+    if df.isStreaming:
+        return df
+    leaves = _plan(df).collectLeaves()
+    size = sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    if size >= _UNKNOWN_SIZE:
+        return df
+    parts = max(size // BYTES_PER_PART, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(min(parts, MAX_PARTS), *quoted(df.columns))
+
+
+def _plan(df: DataFrame) -> JavaObject:
+    return df._jdf.queryExecution().optimizedPlan()
 
 
 class JobPool(ThreadPoolExecutor):

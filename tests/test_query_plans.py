@@ -10,7 +10,7 @@ from formwright.operators.conflicts import fd_violations
 from formwright.operators.estimates import estimate_heavy_values, estimate_pair_strengths
 from formwright.operators.joins import natural_join
 from formwright.operators.lossless import check_lossless
-from formwright.operators.relational import project
+from formwright.operators.relational import deduplicate, project
 from formwright.operators.validation import check_fds
 from formwright.parallel import spread
 
@@ -115,3 +115,12 @@ def test_only_small_tables_are_dealt_out(spark, plan_of):
 def test_sketches_are_merged_by_teams_of_tasks_and_then_one_by_one(skewed, plan_of):
     for estimate in (estimate_pair_strengths(skewed), estimate_heavy_values(skewed, "team")):
         assert re.findall(r"hashpartitioning\((_[a-z]+)", plan_of(estimate)) == ["_team", "_tag"]
+
+
+def test_copies_are_counted_after_the_shuffle_in_parts_that_multiply_with_the_input(spark, plan_of):
+    def parts(n_rows):
+        plan = plan_of(deduplicate(spark.range(n_rows).selectExpr("string(id) AS text"), "copies"))
+        assert plan.rindex(") Exchange") < plan.index(") HashAggregate")
+        return int(re.search(r"hashpartitioning\(text#\d+, (\d+)\)", plan)[1])
+
+    assert parts(2**30) == 8 * parts(2**27)
