normalize_csv_without_schema: size tasks by the CSV text

Symptom: Deduplicating the wide 1NF table spills as the CSV files grow.
Evidence: Tasks were sized by compressed bytes and a fixed partition count, but 198 MB of stocktake text is only 24 MB of Parquet. In a local run on those files with 3 shuffle partitions and about 600 MB of Spark memory, the deduplication held 78 MB in a task and made all of the spill.
Fix: normalize_csv works in a session of its own that has a scan and shuffle partition per 16 MB of text and packs small files by their real size. The tables come back in the caller's session, whose settings are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2474 -> 2039 s, shuffle 4.47 -> 4.50 GB, spill 0.30 -> 0.00 GB, read 13.24 -> 11.71 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 865 -> 72 MB; at 6 GB of input CPU 9868 -> 9204 s, shuffle 27.68 -> 29.22 GB, spill 0.32 -> 0.00 GB, read 80.54 -> 71.09 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 906 -> 110 MB; with hot keys, at 1 GB of input CPU 2306 -> 2352 s, shuffle 4.48 -> 4.49 GB, spill 0.15 -> 0.00 GB, read 13.24 -> 11.70 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 883 -> 72 MB.

@@ -116,3 +116,8 @@ def summary_table(
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, to derive the shape of results before any data has arrived."""
     return summary_table(spark, [], schema)
+
+
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` as a DataFrame of ``spark``: a union belongs to the session of its first table."""
+    return empty_table(spark, df.schema).union(df)

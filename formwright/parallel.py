@@ -40,6 +40,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if _plan(df).stats().sizeInBytes() < SMALL_TABLE_BYTES else df
 
 
+def listed_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files that Spark would read for a file, folder or pattern. None is opened."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return _plan(listing).stats().sizeInBytes()
+
+
 def bring_copies_together(df: DataFrame) -> DataFrame:
     """Partition by the whole row, into more parts the more is read, ahead of grouping by it.
 

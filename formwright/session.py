@@ -6,6 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from formwright.parallel import BYTES_PER_PART, MAX_PARTS
+
+# The rows of this much text take a few times as much in a task's hash table or sort.
+TEXT_BYTES_PER_TASK = 16 * 1024 * 1024
+
+# Spark counts every file as 4 MB more than it is, which outweighs a task's compressed share.
+_OPEN_COST_BYTES = 128 * 1024
+
 _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -44,6 +52,30 @@ def session_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+def session_for_text(spark: SparkSession, text_bytes: int) -> SparkSession:
+    """A session like ``spark`` in which a task gets a bounded share of the rows of that much text.
+
+    Spark sizes tasks by compressed bytes, and the more a table repeats itself, the more rows those
+    unpack to. Here the number of tasks in scans and shuffles follows the text instead. Settings
+    that ask for more or smaller partitions are kept.
+    """
+    session = session_like(spark)
+    parts = min(text_bytes // TEXT_BYTES_PER_TASK + 1, MAX_PARTS)
+    for setting in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+        current = session.conf.get(setting) or spark.sparkContext.defaultParallelism
+        session.conf.set(setting, max(int(current), parts))
+
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TEXT_BYTES_PER_TASK,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_PART,
+    }
+    for setting, limit in limits.items():
+        session.conf.set(setting, min(as_bytes(session.conf.get(setting)), limit))
+    return session
+
+
 def tidy_session(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` in which Spark frees a query's shuffle files as soon as it ends.
 
