discover_join_dependencies: compute each projection once

Symptom: The search read all projections of a table up to nine times, and computed the narrow ones twice.
Evidence: On the large input it read 76.9 M rows for 1.6 M input rows. The narrow projections were made from the input and then again as the groups of the pair counts, and cycles were joined even where a lossless pair had already fixed their size.
Fix: Only the widest projections come from the input; the narrower ones are kept from the counting, one table per width, and sized as they are written. A step reads only the widths it needs, and a cycle is joined only if none of its pairs is lossless.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2015 -> 1584 s, shuffle 11.08 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.32 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 12737 -> 9330 s, shuffle 51.81 -> 43.24 GB, spill 25.60 -> 16.54 GB, read 21.91 -> 14.22 GB, longest task 115 -> 80 s, peak JVM execution memory of a task 1711 -> 1443 MB; with hot keys, at 1 GB of input CPU 2161 -> 1869 s, shuffle 11.12 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.62 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 772 -> 440 MB.

@@ -9,10 +9,9 @@ without sizing every candidate, use ``fifth_form.SplitSearch``.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from itertools import chain, combinations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -20,18 +19,18 @@ from formwright.functions.sql import quote
 from formwright.model import Columns, JoinDependency, jd_label, merged, shared, without
 from formwright.operators.codes import coded
 from formwright.operators.joins import FEW_VALUES, join_on, natural_join
-from formwright.operators.relational import aggregate, extend, select, summary_table
+from formwright.operators.relational import aggregate, extend, select, summary_table, union_all
 from formwright.operators.tagging import (
     TAG,
     aggregate_projections,
+    constant_per_tag,
     count_projected,
     per_tag,
     retag,
     sums_per_tag,
-    totals,
 )
-from formwright.parallel import map_together, run_together
-from formwright.sources.scratch import materialize
+from formwright.parallel import run_together
+from formwright.sources.scratch import materialize, measuring
 
 # In a candidate of two pieces, the first block is the hinge: the columns that both pieces have.
 Blocks = tuple[Columns, Columns, Columns]
@@ -47,9 +46,7 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
     if len(df.columns) >= 3:
         table = _Projections(df)
         hinged, cycles = table.hinged_divisions(), table.divisions()
-        pair_sizes, cycle_sizes = run_together(
-            df.sparkSession, partial(table.pair_sizes, hinged), partial(table.cycle_sizes, cycles)
-        )
+        pair_sizes, cycle_sizes = table.pair_sizes(hinged), table.cycle_sizes(cycles)
         candidates = [(table.pieces(blocks)[:2], blocks[:1]) for blocks in hinged]
         candidates += [(table.pieces(blocks), blocks) for blocks in cycles]
         for (pieces, overlaps), size in zip(candidates, pair_sizes + cycle_sizes):
@@ -64,15 +61,24 @@ def find_join_dependencies(df: DataFrame) -> DataFrame:
 
 
 class _Projections:
-    """All projections of a table, written once, from which the size of any rejoin follows."""
+    """All projections of a table, written once, from which the size of any rejoin follows.
+
+    Only the widest are taken from the table's rows. Each narrower one is a hinge, and its values
+    are the groups in which the wider ones are counted. Every width is a written table of its own.
+    """
 
     def __init__(self, df: DataFrame):
         self._columns = tuple(df.columns)
         widths = range(1, len(self._columns) + 1)
         self._sets = [columns for n in widths for columns in combinations(self._columns, n)]
-        self._rows = materialize(aggregate_projections(materialize(coded(df)), self._sets))
-        sizes = sums_per_tag(self._rows, len(self._sets), "1")
-        self._sizes = dict(zip(map(frozenset, self._sets), sizes))
+        self._by_width: dict[int, DataFrame] = {}
+        self._sizes: dict[frozenset[str], int] = {}
+        self._pair_sizes: dict[frozenset[Columns], int] = {}
+
+        widest = [columns for columns in self._sets if len(columns) in widths[-2:]]
+        self._store(widths[-2], aggregate_projections(materialize(coded(df)), widest), widest, {})
+        for width in reversed(widths[:-2]):
+            self._count_hinges(width)
         self.n_rows = self.size(self._columns)
 
     def size(self, columns: Iterable[str]) -> int:
@@ -98,28 +104,67 @@ class _Projections:
         return any(self.size(block) == self.n_rows for block in blocks)
 
     def pair_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
-        """Per division, the size of the join of two pieces on the hinge, from counts alone.
+        """Per division, the size of the join of two pieces on the hinge."""
+        return [self._pair_sizes[frozenset(self.pieces(blocks)[:2])] for blocks in divisions]
 
-        All counts of a hinge's value share a row, and hinges of one width have equally many.
+    def cycle_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
+        """Per division, the size of the join of all three pieces.
+
+        If two of them already rejoin to the table, the third removes nothing and need not be tried.
         """
-        by_width: dict[int, dict[Columns, list[Blocks]]] = defaultdict(dict)
-        for blocks in divisions:
-            by_width[len(blocks[0])].setdefault(blocks[0], []).append(blocks)
-
-        def measure(hinges: dict[Columns, list[Blocks]]) -> Iterable[tuple[Blocks, int]]:
-            counted, products = {}, {}
-            for at, alike in enumerate(zip(*hinges.values())):
-                _, counted[f"_ones_{at}"], counted[f"_others_{at}"] = zip(*alike)
-                products[f"_size_{at}"] = f"_ones_{at} * _others_{at}"
-            groups = count_projected(self._rows, self._sets, list(hinges), **counted)
-            sums = sorted(totals(groups, {"position": range(len(hinges))}, **products).collect())
-            return zip(chain(*hinges.values()), chain(*(row[1:] for row in sums)))
-
-        sizes = dict(chain(*map_together(self._rows.sparkSession, measure, by_width.values())))
-        return [sizes[blocks] for blocks in divisions]
 
-    def cycle_sizes(self, divisions: Sequence[Blocks]) -> list[int]:
-        """Per division, the size of the join of all three pieces. One join serves them all.
+        def has_lossless_pair(blocks: Blocks) -> bool:
+            pairs = map(frozenset, combinations(self.pieces(blocks), 2))
+            return any(self._pair_sizes[pair] == self.n_rows for pair in pairs)
+
+        unsettled = [blocks for blocks in divisions if not has_lossless_pair(blocks)]
+        sizes = dict(zip(unsettled, self._join_cycles(unsettled)))
+        return [sizes.get(blocks, self.n_rows) for blocks in divisions]
+
+    def _count_hinges(self, width: int) -> None:
+        """Find the projections of one width, and from counts alone the size of each join on them.
+
+        All counts of a hinge's value share a row, and hinges of one width have equally many.
+        """
+        hinges: dict[Columns, list[Blocks]] = {}
+        for blocks in self.hinged_divisions():
+            if len(blocks[0]) == width:
+                hinges.setdefault(blocks[0], []).append(blocks)
+        counted, products = {}, {}
+        for at, alike in enumerate(zip(*hinges.values())):
+            _, counted[f"_ones_{at}"], counted[f"_others_{at}"] = zip(*alike)
+            products |= dict.fromkeys(alike, f"_ones_{at} * _others_{at}")
+        wider = self._rows(range(width + 1, len(self._columns)))
+        groups = count_projected(wider, self._sets, list(hinges), **counted)
+        self._store(width, groups, list(hinges), products)
+
+    def _store(
+        self, width: int, tagged: DataFrame, sets: Sequence[Columns], products: Mapping[Blocks, str]
+    ) -> None:
+        """Write the projections of one width from rows tagged by ``sets``.
+
+        On the way, count the rows of every set, and sum each division's product over its hinge.
+        """
+        measures = {f"rows_{tag}": f"count_if({TAG} = {tag})" for tag in range(len(sets))}
+        for at, (blocks, product) in enumerate(products.items()):
+            measures[f"joined_{at}"] = f"sum(IF({TAG} = {sets.index(blocks[0])}, {product}, 0))"
+        watched, results = measuring(tagged, measures)
+        kept = watched.where(constant_per_tag([len(columns) == width for columns in sets]))
+        place = constant_per_tag([self._sets.index(columns) for columns in sets])
+        self._by_width[width] = materialize(select(kept, self._columns, _tag=place))
+
+        found = results()
+        for tag, columns in enumerate(sets):
+            self._sizes[frozenset(columns)] = found.get(f"rows_{tag}") or 0
+        for at, blocks in enumerate(products):
+            self._pair_sizes[frozenset(self.pieces(blocks)[:2])] = found.get(f"joined_{at}") or 0
+
+    def _rows(self, widths: Iterable[int]) -> DataFrame:
+        """The projections of these widths, tagged by their position in ``_sets``."""
+        return union_all(self._by_width[width] for width in sorted(set(widths)))
+
+    def _join_cycles(self, divisions: Sequence[Blocks]) -> list[int]:
+        """Count the join of all three pieces of each division. One join serves them all.
 
         The block with the fewest values is held as bitmaps, so 64 of them are matched at a time.
         """
@@ -150,7 +195,7 @@ class _Projections:
             for name, column_sets in blocks.items()
             for place, slot in enumerate(_slots(name, column_sets)[1:])
         }
-        return select(retag(self._rows, self._sets, wanted), [TAG], **cells)
+        return select(retag(self._rows(map(len, wanted)), self._sets, wanted), [TAG], **cells)
 
 
 def _slots(block: str, column_sets: Sequence[Columns]) -> Columns:

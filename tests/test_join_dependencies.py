@@ -1,7 +1,13 @@
 """Sizing every split compares numbers, however long the texts of the table are."""
 
+from itertools import combinations
+from unittest.mock import Mock
+
+import pytest
+
+from formwright.operators import join_dependencies
 from formwright.operators.join_dependencies import find_join_dependencies
-from tests.support import long_text, rejoined, with_shuffled_bytes
+from tests.support import determines, long_text, random_rows, rejoined, with_shuffled_bytes
 
 
 def test_texts_are_not_shuffled_once_per_candidate(spark, table):
@@ -13,3 +19,29 @@ def test_texts_are_not_shuffled_once_per_candidate(spark, table):
         pieces = [piece.split(",") for piece in split.components.split("|")]
         assert split.spurious_rows == len(rejoined(rows, pieces)) - len(rows)
     assert shuffled < 3 * len(rows) * 256
+
+
+def test_only_wider_projections_are_read_again_and_none_for_a_settled_cycle(table, monkeypatch):
+    readers = []
+    for name in ("count_projected", "retag"):
+        readers.append(Mock(wraps=getattr(join_dependencies, name)))
+        monkeypatch.setattr(join_dependencies, name, readers[-1])
+    df = table("a int, b int, c int, d int", [(n, n, n, n) for n in range(10)])
+    assert [split.holds for split in find_join_dependencies(df).collect()] == [True] * 24
+    rows_read = sum(call.args[0].count() for reader in readers for call in reader.call_args_list)
+    triples, pairs = 4 * 10, 6 * 10
+    assert rows_read <= 2 * triples + pairs
+
+
+@pytest.mark.parametrize(
+    "rows", [random_rows(3, 40, 3, 2, 2, 1, 0), []], ids=["nulls and repeats", "empty"]
+)
+def test_all_splits_of_five_columns_are_sized_on_odd_rows(table, rows):
+    df = table("a int, b int, c int, d int, e int", rows)
+    found = find_join_dependencies(df.withColumn("b", df.b.cast("string"))).collect()
+    assert len({split.components for split in found}) == 100
+    for split in found:
+        pieces = [piece.split(",") for piece in split.components.split("|")]
+        overlaps = [set(one) & set(other) for one, other in combinations(pieces, 2)]
+        assert split.spurious_rows == len(rejoined(rows, pieces)) - len(set(rows))
+        assert split.implied_by_keys == any(determines(rows, own, "abcde") for own in overlaps)
