@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from itertools import count
 
-from formwright.implication import closure, restrict, violates
+from formwright.implication import closure, is_superkey, restrict, violates
 from formwright.model import (
     Columns,
     Dependencies,
@@ -46,6 +46,7 @@ from formwright.operators.relational import project, project_away
 from formwright.operators.tagging import sums_per_tag
 from formwright.operators.validation import INCOMPLETE, combination_counts
 from formwright.parallel import map_together
+from formwright.sources.scratch import materialize
 
 BASE_TABLE = "BaseTable_1NF"
 
@@ -59,12 +60,33 @@ def log_finding(finding: Finding) -> None:
     logger.log(logging.INFO if finding.holds else logging.WARNING, "%s", finding)
 
 
+class SharedFacts:
+    """Distinct projections of the input, written once so that several tables are cut from each."""
+
+    def __init__(self) -> None:
+        self._stored: list[DataFrame] = []
+
+    def store(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Write the distinct rows of ``columns`` now, and return them as written."""
+        rows = materialize(project(df, columns))
+        self._stored.append(rows)
+        return rows
+
+    def cut(self, table: Relation) -> Relation:
+        """A piece of the base table, taken from stored rows if they have all its columns."""
+        for rows in self._stored:
+            if not table.from_list and not without(table.columns, rows.columns):
+                return table.with_rows(project(rows, table.columns))
+        return table
+
+
 def to_1nf(
     relation: Relation,
     fds: Dependencies,
     lists: Iterable[str] | None = None,
     separator: str = ",",
     verbatim: Iterable[str] = (),
+    facts: SharedFacts | None = None,
 ) -> list[Relation]:
     """``BaseTable_1NF``, then one ``<column>_relation`` per list column.
 
@@ -74,6 +96,9 @@ def to_1nf(
     A table without lists keeps its rows untouched. Lists written as text mark a hand-made export,
     so then all text outside ``verbatim`` loses its braces and padding; arrays alone leave the other
     columns as they are.
+
+    With ``facts``, a part of the key that owns several lists is read once for them all, along with
+    the columns that it will take away at 2NF.
     """
     df, fds = relation.df, as_fds(fds)
     editable = without(df.columns, as_columns(verbatim))
@@ -91,24 +116,39 @@ def to_1nf(
     atomic_fds = [fd for fd in fds if not shared(fd.lhs, lists)]
     if shared(lists, text_columns(df)):
         df = clean_cells(df, without(editable, lists))
+    owners = {column: determinant_of(column, atomic_fds) for column in lists}
+
+    def cells_of(owner: Columns) -> tuple[Columns, DataFrame]:
+        own = [column for column in lists if owners[column] == owner]
+        repeats = not is_superkey(owner, relation.key, atomic_fds)
+        if facts and len(own) > 1 and repeats and not without(owner, relation.key):
+            reached = shared(without(df.columns, lists), closure(owner, atomic_fds))
+            return owner, facts.store(df, [*reached, *own])
+        return owner, df
+
+    cells = dict(map_together(df.sparkSession, cells_of, dict.fromkeys(owners.values())))
     children = [
-        extract_multivalued(df, column, determinant_of(column, atomic_fds), separator)
-        for column in lists
+        extract_multivalued(cells[owner], column, owner, separator)
+        for column, owner in owners.items()
     ]
     return [Relation(BASE_TABLE, project_away(df, lists), relation.key), *children]
 
 
-def to_2nf(relations: Sequence[Relation], fds: Dependencies) -> list[Relation]:
+def to_2nf(
+    relations: Sequence[Relation], fds: Dependencies, facts: SharedFacts | None = None
+) -> list[Relation]:
     """Move what depends on a part of the key into ``<part>_relation``, chains included.
 
-    The base table becomes ``<key>_main_relation`` and loses its repeated rows.
+    The base table becomes ``<key>_main_relation`` and loses its repeated rows. ``facts`` are those
+    that ``to_1nf`` has stored for it.
     """
 
     def as_main(base: Relation) -> Relation:
         return Relation(_name(base.key, "main_relation"), base.df.distinct(), base.key)
 
     named = [as_main(table) if table.name == BASE_TABLE else table for table in relations]
-    return _apply_fds(named, as_fds(fds), NormalForm.SECOND)
+    tables = _apply_fds(named, as_fds(fds), NormalForm.SECOND)
+    return [facts.cut(table) for table in tables] if facts else tables
 
 
 def to_3nf(relations: Sequence[Relation], fds: Dependencies) -> list[Relation]:
